@@ -6,6 +6,7 @@ below a folder named `file_name=<its name>`; that is how a cluster writes one fi
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +52,15 @@ def read_csv_inferred(spark: SparkSession, folder: str, **options: str) -> DataF
     """Read any CSV files with names from their header and types inferred from all their values.
 
     This is for exploring unknown files. It costs an extra pass, one stray word turns a column into
-    text, and codes such as zips lose their leading zeros.
+    text, and codes such as zips lose their leading zeros. An empty folder has no columns.
     """
     inferring = {"header": "true", "inferSchema": "true", "recursiveFileLookup": "true"}
-    return spark.read.options(**{**DIALECT, **inferring, **options}).csv(folder)
+    try:
+        return spark.read.options(**{**DIALECT, **inferring, **options}).csv(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0).select()
 
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from martwright.operators.frames import content_digest
 from martwright.plans.cleaning import has_all_keys
 from martwright.plans.dimensions import largest_ids, stage_lines
 from martwright.plans.star import Star, build_fact
-from martwright.schema import DIMENSIONS, FACT, FACT_IDS, MART_COLUMNS, SALES_ID
+from martwright.schema import DIMENSIONS, FACT, FACT_IDS, MART_COLUMNS, SALES_ID, STAGING
 from martwright.session import run_together
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
@@ -41,9 +41,9 @@ class Load:
     last_sales_id: int
     fact_count: int
 
-    @property
-    def staging_table(self) -> str:
-        return f"staging_sales_from_{self.first_sales_id}_to_{self.last_sales_id}"
+    def own_table(self, table: str) -> str:
+        """The name of this load's edition of a table, such as its staged lines."""
+        return f"{table}_{self.first_sales_id}_to_{self.last_sales_id}"
 
     def owns_fact(self) -> Column:
         """A filter for this load's facts; file statistics let a scan skip all other loads."""
@@ -69,7 +69,7 @@ def append_extract(warehouse: Warehouse, lines: DataFrame, run_date: date | None
 
         def stage() -> DataFrame:
             staged = stage_lines(lines, load.first_sales_id)
-            return warehouse.write(load.staging_table, staged, overwrite=True)
+            return warehouse.write(load.own_table(STAGING), staged, overwrite=True)
 
         staging, members = run_together(
             warehouse.spark,
@@ -85,11 +85,9 @@ def _reserve_ids(warehouse: Warehouse, lines: DataFrame, largest_stored: int) ->
     digest, line_count, fact_count = lines.agg(
         content_digest(MART_COLUMNS), F.count("*"), F.count_if(has_all_keys())
     ).first()
-    own_first, last_reserved = (
-        warehouse.read_appended(LEDGER, _LEDGER_SCHEMA)
-        .agg(F.min(F.when(F.col("digest") == digest, F.col("first_sales_id"))), F.max("last_sales_id"))
-        .first()
-    )
+    ledger = warehouse.read_appended(LEDGER, _LEDGER_SCHEMA)
+    own_entry = F.when(F.col("digest") == digest, F.col("first_sales_id"))
+    own_first, last_reserved = ledger.agg(F.min(own_entry), F.max("last_sales_id")).first()
     first = own_first or max(largest_stored, last_reserved or 0) + 1
     load = Load(first, first + line_count - 1, fact_count)
     if own_first is None:

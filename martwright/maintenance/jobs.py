@@ -27,6 +27,7 @@ from martwright.schema import (
     ITEMS,
     SALES_ID,
     SOURCE,
+    STAGING,
     Dimension,
 )
 from martwright.sources.scratch import Scratch, materialize
@@ -61,7 +62,7 @@ def sales_mart_append(
         name = f"stored_{dimension.id_column.lower()}"
         return F.when(member_id <= largest, member_id).alias(name)
 
-    staged = warehouse.read(load.staging_table)
+    staged = warehouse.read(load.own_table(STAGING))
     return (
         warehouse.read(FACT)
         .where(load.owns_fact())
@@ -141,7 +142,7 @@ def customer_address_history(
 ) -> DataFrame:
     """Store each customer's successive addresses with the dates between which they were valid."""
     history = changes.address_history(read_sales_lines(spark, data_dir))
-    return Warehouse.at(spark, target).write(ADDRESS_HISTORY, history)
+    return Warehouse.at(spark, target).write(ADDRESS_HISTORY, history, overwrite=True)
 
 
 def address_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:

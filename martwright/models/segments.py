@@ -17,11 +17,10 @@ def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 0) ->
     1. Otherwise a few resellers would take segments of their own and leave one for everybody else.
     """
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _FEATURES]
-    customers, means, spreads = activity.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if not customers:
+    segments = activity.select(*logs).distinct().limit(segments).count()
+    if segments < 2:
         return activity.withColumn("segment", F.lit(0))
+    means, spreads = activity.agg(*(F.array(*map(f, logs)) for f in (F.avg, F.stddev_pop))).first()
     scaled = [
         (log - mean) / spread if spread > 1e-12 else F.lit(0.0)
         for log, mean, spread in zip(logs, means, spreads)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.rows import all_of, row_hash
 
-_EXPANSION_CHUNK = 50_000
+EXPANSION_CHUNK = 50_000
 _MIN_SKETCH_TASKS = 1_024
 
 
@@ -59,14 +59,14 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
 
     Long ranges are cut into chunks that are shuffled first, so that no task expands one alone.
     """
-    is_long = last - first >= _EXPANSION_CHUNK
+    is_long = last - first >= EXPANSION_CHUNK
     short = rows.where(~is_long).withColumn(name, F.explode(F.sequence(first, last)))
     start = F.col("_chunk_start")
     chunked = (
         rows.where(is_long)
-        .withColumn("_chunk_start", F.explode(F.sequence(first, last, F.lit(_EXPANSION_CHUNK))))
+        .withColumn("_chunk_start", F.explode(F.sequence(first, last, F.lit(EXPANSION_CHUNK))))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, start)
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + _EXPANSION_CHUNK - 1, last))))
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + EXPANSION_CHUNK - 1, last))))
     )
     return short.unionByName(chunked.drop("_chunk_start"))
 

@@ -83,7 +83,7 @@ class MartBuild:
         for layer in _LAYERS:
             due = [table for table in layer if table in tables]
             if if_exists is IfExists.RESUME:
-                due = [table for table in due if not self._is_finished(table, written)]
+                due = [table for table in due if not self._is_finished(table, tables, written)]
             writes = [partial(self._write, table, lines, overwrite) for table in due]
             run_together(self.warehouse.spark, writes)
             written += due
@@ -91,13 +91,13 @@ class MartBuild:
                 lines = self.warehouse.read(SOURCE)
         return written
 
-    def _is_finished(self, table: str, written: Collection[str]) -> bool:
-        """Committed, and not older than its inputs, as an interrupted overwrite would leave it."""
+    def _is_finished(self, table: str, tables: Collection[str], written: Collection[str]) -> bool:
         committed = self.warehouse.committed_at(table)
-        return committed is not None and not any(
-            source in written or (self.warehouse.committed_at(source) or 0) > committed
-            for source in _INPUTS[table]
-        )
+        if committed is None or any(source in written for source in _INPUTS[table]):
+            return False
+        # An interrupted overwrite leaves complete tables of the old mart beside a newer source.
+        origins = (SOURCE,) if SOURCE in tables else _INPUTS[table]
+        return all((self.warehouse.committed_at(origin) or 0) <= committed for origin in origins)
 
     def _write(self, table: str, lines: DataFrame, overwrite: bool) -> None:
         with Scratch(self.warehouse.spark) as scratch:

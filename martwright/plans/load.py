@@ -1,4 +1,4 @@
-"""The whole load: a folder of sales CSV files in, a checked mart out."""
+"""Whole loads: a folder of sales CSV files in, a checked or an extended mart out."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.ingest.landing import read_landing_folder
 from martwright.ingest.records import QUARANTINE, sound_records, unsound_lines
+from martwright.maintenance.append import Load, append_extract
 from martwright.plans.build import IfExists, MartBuild
 from martwright.plans.cleaning import clean_sales
 from martwright.plans.star import Star
@@ -18,6 +19,7 @@ from martwright.quality.profile import null_counts
 from martwright.quality.reconcile import check_mart
 from martwright.schema import MART_COLUMNS, MART_TABLES, REPORT, SOURCE
 from martwright.session import run_together
+from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 
 NULL_COUNTS, CHECKS = "source_null_counts", "mart_checks"
@@ -68,3 +70,16 @@ def load_sales_mart(
     if failed := warehouse.read(CHECKS).where(~F.col("passed")).count():
         log.warning("%d checks failed; see %s", failed, warehouse.location(CHECKS))
     return warehouse
+
+
+def append_csv_files(warehouse: Warehouse, input_folder: str, run_date: date | None = None) -> Load:
+    """Add the CSV files in `input_folder` to a mart's dimensions and facts, at most once.
+
+    Their unsound lines go to a quarantine table that is named after the load.
+    """
+    fields = read_landing_folder(warehouse.spark, input_folder)
+    with Scratch(warehouse.spark) as scratch:
+        # An append scans its lines once per dimension, so they are parsed once and stored.
+        load = append_extract(warehouse, scratch.save(clean_sales(sound_records(fields))), run_date)
+    warehouse.write(load.own_table(QUARANTINE), unsound_lines(fields), overwrite=True)
+    return load

@@ -44,6 +44,14 @@ def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
         spark.catalog.setCurrentDatabase(current)
 
 
+def query_warehouse(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a SQL statement over a warehouse's tables by name, as views and without a catalog."""
+    for table in warehouse.tables():
+        if table.lower() in statement.lower():
+            warehouse.read(table).createOrReplaceTempView(_quoted(table))
+    return warehouse.spark.sql(statement)
+
+
 def describe_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:
     """One row per column of each catalog table, with the table's format and location."""
     return union_all(_describe(spark, database, table) for table in tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Collection, Sequence
 
@@ -17,6 +18,8 @@ from martwright.sources.scratch import new_folder
 _COMMIT_MARKERS = (storage.SUCCESS_MARKER, "_spark_metadata", "_delta_log")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+log = logging.getLogger(__name__)
+
 
 class TableExistsError(RuntimeError):
     """A write would replace a table and was not told that it may."""
@@ -62,6 +65,10 @@ class Warehouse:
         """Whether the table is there and its write finished."""
         return self.committed_at(table) is not None
 
+    def tables(self) -> list[str]:
+        """The names of the finished tables."""
+        return list(filter(self.is_complete, storage.child_names(self.spark, self.root)))
+
     def is_partitioned(self, table: str) -> bool:
         """Whether a finished table is partitioned. Others have a data file even when empty."""
         return not storage.holds_data_file(self.spark, self.location(table))
@@ -94,6 +101,7 @@ class Warehouse:
             self.refuse_existing([table])
         writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
         writer.mode("overwrite" if overwrite else "errorifexists").save(self.location(table))
+        log.info("wrote %s", self.location(table))
         self._schemas[table] = rows.schema
         return self._load(table, rows.schema)
 
