@@ -10,16 +10,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.ingest.landing import STRICT_HEADER
 from martwright.maintenance.merge import merge_feed
+from martwright.maintenance.repair import repair_star
 from martwright.plans.build import IfExists
 from martwright.plans.load import CHECKS, LOAD_TABLES, append_csv_files, load_sales_mart
+from martwright.plans.star import Star
+from martwright.quality import integrity
+from martwright.quality.reconcile import ReconciliationError, control_totals_of_star
 from martwright.registry import all_jobs
+from martwright.reports import revenue
+from martwright.reports.export import REPORT_EXPORT, export_report
 from martwright.schema import FEED_SCHEMA
 from martwright.session import create_session
 from martwright.sources.catalog import query_warehouse, register_tables
 from martwright.sources.warehouse import IncompleteTableError, TableExistsError, Warehouse
 from martwright.streaming import loads
-from martwright.streaming.runner import StreamTarget, await_all, csv_stream, feed_stream
+from martwright.streaming.runner import StreamTarget, csv_stream, feed_stream
 from martwright.streaming.star import start_star_load
 
 _STREAMS = {
@@ -30,6 +37,19 @@ _STREAMS = {
     "hourly-revenue": (feed_stream, loads.start_hourly_revenue),
     "load-monitor": (feed_stream, loads.start_load_monitor),
 }
+_REPORTS = {
+    "monthly-revenue": revenue.monthly_revenue_by_category,
+    "daily-trend": revenue.daily_trend,
+    "geography": revenue.geography_rollup,
+    "demographics": revenue.demographic_cube,
+    "discounts": revenue.discount_bands,
+    "top-items": revenue.top_items_by_region,
+    "item-pareto": revenue.item_pareto,
+    "control-totals": control_totals_of_star,
+    "broken-links": integrity.broken_links,
+    "id-audit": integrity.audit_surrogate_ids,
+    "order-dates": integrity.order_date_mismatches,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (TableExistsError, IncompleteTableError) as error:
+    except (TableExistsError, IncompleteTableError, ReconciliationError) as error:
         raise SystemExit(f"martwright: {error}") from error
 
 
@@ -53,6 +73,7 @@ def _load(args: argparse.Namespace) -> None:
         if_exists=IfExists(args.if_exists),
         null_safe=args.null_safe,
         fmt=args.format,
+        csv_options=_csv_options(args),
     )
     if args.database:
         register_tables(warehouse, args.database, LOAD_TABLES)
@@ -61,7 +82,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _append(args: argparse.Namespace) -> None:
     """Add a folder of sales CSV files to the dimensions and facts of a mart."""
-    load = append_csv_files(_warehouse(args), args.input, args.run_date)
+    load = append_csv_files(_warehouse(args), args.input, args.run_date, _csv_options(args))
     print(f"{load.fact_count} facts among Sales_ID {load.first_sales_id} to {load.last_sales_id}")
 
 
@@ -72,17 +93,36 @@ def _merge(args: argparse.Namespace) -> None:
     print(f"{len(months.all)} months rewritten")
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Remove repeated facts and ids from a mart, and give orphaned facts a member."""
+    warehouse = _warehouse(args)
+    _show(repair_star(warehouse, Star.from_warehouse(warehouse), args.run_date), args)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming load over the files that arrive in a folder."""
     warehouse = _warehouse(args)
     source, start = _STREAMS[args.load]
     target = StreamTarget(warehouse, args.interval, args.state_partitions)
-    await_all(start(source(warehouse.spark, args.input), target))
+    start(source(warehouse.spark, args.input), target).awaitTermination()
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Run a sales report or an integrity check on a mart."""
+    _deliver(_REPORTS[args.name](Star.from_warehouse(_warehouse(args))), args)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Export a mart's sales as CSV files by month, in place of its last export."""
+    warehouse = _warehouse(args)
+    folder = warehouse.location(REPORT_EXPORT)
+    _show(export_report(Star.from_warehouse(warehouse).report(), folder), args)
+    print(f"exported to {folder}")
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the tables of a mart."""
-    _show(query_warehouse(_warehouse(args), args.statement), args)
+    _deliver(query_warehouse(_warehouse(args), args.statement), args)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -91,11 +131,7 @@ def _run(args: argparse.Namespace) -> None:
     if args.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"martwright: {args.job} stores no tables and takes no --target")
     options = {"target": args.target} if args.target else {}
-    result = job(_session(args), args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result, args)
+    _deliver(job(_session(args), args.data_dir, **options), args)
 
 
 def _jobs(args: argparse.Namespace) -> None:
@@ -112,40 +148,98 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.target, args.format)
 
 
+def _csv_options(args: argparse.Namespace) -> dict[str, str]:
+    return {"sep": args.separator, **(STRICT_HEADER if args.strict_header else {})}
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=60)
 
 
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows, args)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     parser.add_argument("--rows", type=int, default=40, help="rows of a result to print")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__)
         subparser.set_defaults(command=handler)
         return subparser
 
-    load, append, merge, stream, sql, run, _ = map(
-        command, (_load, _append, _merge, _stream, _sql, _run, _jobs)
-    )
-    stream.add_argument("load", choices=_STREAMS)
-    for subparser in (load, append, merge, stream):
-        subparser.add_argument("input", help="folder of input files")
-    for subparser in (load, append, merge, stream, sql):
-        subparser.add_argument("target", help="folder of the mart's tables")
-        subparser.add_argument("--format", default="parquet", help="format of the tables")
-    for subparser in (load, append):
-        subparser.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    load = command(_load)
+    _add_csv_input(load)
+    _add_mart(load)
+    _add_run_date(load)
     load.add_argument("--if-exists", choices=[mode.value for mode in IfExists], default="refuse")
     load.add_argument("--null-safe", action="store_true", help="keep lines with null keys as facts")
     load.add_argument("--database", help="also publish the tables in this catalog database")
+
+    append = command(_append)
+    _add_csv_input(append)
+    _add_mart(append)
+    _add_run_date(append)
+
+    merge = command(_merge)
+    merge.add_argument("input", help="folder of the feed's Parquet files")
+    _add_mart(merge)
+
+    repair = command(_repair)
+    _add_mart(repair)
+    _add_run_date(repair)
+
+    stream = command(_stream)
+    stream.add_argument("load", choices=_STREAMS)
+    stream.add_argument("input", help="folder in which the files arrive")
+    _add_mart(stream)
     stream.add_argument("--interval", help="keep running, with batches every '1 minute', say")
     stream.add_argument("--state-partitions", type=int, help="by default one per core")
+
+    report = command(_report)
+    report.add_argument("name", choices=_REPORTS)
+    _add_mart(report)
+    _add_output(report)
+
+    _add_mart(command(_export))
+
+    sql = command(_sql)
+    _add_mart(sql)
     sql.add_argument("statement")
+    _add_output(sql)
+
+    run = command(_run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--target", help="folder for the tables that the job stores")
-    run.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    _add_output(run)
+
+    command(_jobs)
     return parser
+
+
+def _add_csv_input(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("input", help="folder of sales CSV files")
+    parser.add_argument("--separator", default=",", help="what stands between two fields")
+    parser.add_argument("--strict-header", action="store_true", help="fail on an unusual header")
+
+
+def _add_mart(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("target", help="folder of the mart's tables")
+    parser.add_argument("--format", default="parquet", help="format of the tables")
+
+
+def _add_run_date(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="by default today"
+    )
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result here as Parquet instead of printing it")

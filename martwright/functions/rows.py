@@ -41,13 +41,14 @@ def file_position(rows: DataFrame) -> Column:
     """A hash of the place a row was read from, which tells identical rows apart.
 
     Unlike a random number or a partition id, it is the same whenever a task is run again. It is
-    constant for rows that do not come straight from files.
+    constant for rows that do not come straight from files, and per file in formats but Parquet.
     """
     try:
-        known = rows.select("_metadata").schema[0].dataType.names
+        origin = rows.metadataColumn("_metadata")
     except AnalysisException:
         return F.lit(0)
-    return F.xxhash64(*(f"_metadata.{f}" for f in ("file_path", "row_index") if f in known))
+    known = rows.select(origin).schema[0].dataType.names
+    return F.xxhash64(*(origin[part] for part in ("file_path", "row_index") if part in known))
 
 
 def array_literal(values: Sequence[object], element_type: T.DataType) -> Column:

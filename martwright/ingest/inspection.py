@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.measures import whole_sum
+from martwright.functions.rows import names_where
 from martwright.ingest.landing import read_csv_inferred
 from martwright.ingest.records import MISCOUNTED, is_blank, parse_field, split_lines
-from martwright.operators.frames import union_all
+from martwright.operators.frames import content_digest, union_all
+from martwright.operators.lookup import join_lookup
 from martwright.plans.cleaning import standardize_names
-from martwright.schema import EXPORT_SCHEMA
+from martwright.schema import CSV_HEADER, EXPORT_SCHEMA
+from martwright.sources.scratch import materialize
 
 
 def file_inventory(archive: DataFrame) -> DataFrame:
@@ -19,10 +22,56 @@ def file_inventory(archive: DataFrame) -> DataFrame:
     return archive.groupBy("file_name").agg(
         F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
         F.count("*").alias("line_count"),
-        F.count_if((F.col("line_no") != 1) & (F.col("line_text") != "")).alias("data_lines"),
+        F.count_if(_is_data_line()).alias("data_lines"),
     )
 
 
+def check_headers(archive: DataFrame) -> DataFrame:
+    """Per file: a `verdict` on its header, and the `misplaced_columns` that it names otherwise.
+
+    Fields are read by position, so a file that swaps two text columns loads without an error and
+    with wrong values. The verdict is 'missing', 'field_count', 'other_names' or 'expected'. Case
+    does not matter.
+    """
+    own_header = F.when(F.col("line_no") == 1, F.col("line_text")).otherwise("")
+    headers = (
+        archive.select("file_name", own_header.alias("line_text"))
+        .distinct()
+        .groupBy("file_name")
+        .agg(F.max("line_text").alias("line_text"))
+    )
+    misplaced = names_where(
+        {
+            column: ~F.lower(column).eqNullSafe(name.lower())
+            for column, name in zip(EXPORT_SCHEMA.names, CSV_HEADER)
+        }
+    )
+    verdict = (
+        F.when(is_blank(), "missing")
+        .when(F.isnotnull(MISCOUNTED), "field_count")
+        .when(misplaced != "", "other_names")
+        .otherwise("expected")
+    )
+    judged = split_lines(headers).withColumn("verdict", verdict)
+    columns = F.when(F.col("verdict") == "other_names", misplaced).alias("misplaced_columns")
+    return judged.select("file_name", "verdict", columns)
+
+
+def find_resent_files(archive: DataFrame) -> DataFrame:
+    """Per file with data: the first file by name that has the same data lines, in whatever order.
+
+    A load keeps repeated lines, so a delivery that comes again under a new name would count twice.
+    """
+    files = materialize(
+        archive.where(_is_data_line())
+        .groupBy("file_name")
+        .agg(F.count("*").alias("data_lines"), content_digest(["line_text"]).alias("digest"))
+    )
+    originals = files.groupBy("digest").agg(F.min("file_name").alias("original_file"))
+    named = join_lookup(files, originals, ["digest"]).drop("digest")
+    return named.withColumn("is_resent", F.col("file_name") != F.col("original_file"))
+
+
 def infer_column_types(archive: DataFrame) -> DataFrame:
     """The narrowest type of each CSV position, with the counts of the values that force it.
 
@@ -87,6 +136,10 @@ def compare_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     return rows.agg(F.array(*map(comparison, EXPORT_SCHEMA)).alias("all")).select(F.inline("all"))
 
 
+def _is_data_line() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+
+
 def _kind(text: Column) -> Column:
     number = (
         F.when(text.contains("."), "decimal")
@@ -94,8 +147,10 @@ def _kind(text: Column) -> Column:
         .when(F.isnotnull(text.try_cast("bigint")), "bigint")
         .otherwise("decimal")
     )
+    # Numbers and dates begin with a minus or a digit, so most text needs no pattern match.
     return (
         F.when(F.isnull(text), "empty")
+        .when(~text.between("-", ":"), "text")
         .when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), number)
         .when(F.isnotnull(parse_field(text, T.DateType())), "date")
         .otherwise("text")

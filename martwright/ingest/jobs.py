@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.ingest.inspection import compare_inferred_schema, file_inventory, infer_column_types
+from martwright.ingest import inspection
 from martwright.ingest.landing import list_landing_folder, read_sales_csv, restore_landing_folder
 from martwright.ingest.records import QUARANTINE, quarantine_lines
 from martwright.sources.tables import read_line_archive
@@ -26,17 +26,27 @@ def sales_csv_quarantine(
 
 def sales_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV column's type from all landed lines, with the counts of values behind it."""
-    return infer_column_types(read_line_archive(spark, data_dir))
+    return inspection.infer_column_types(read_line_archive(spark, data_dir))
 
 
 def sales_csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns a read with an inferred schema would type otherwise than declared."""
-    return compare_inferred_schema(spark, restore_landing_folder(spark, data_dir))
+    return inspection.compare_inferred_schema(spark, restore_landing_folder(spark, data_dir))
+
+
+def sales_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each landed file's header has the usual columns in the usual places."""
+    return inspection.check_headers(read_line_archive(spark, data_dir))
+
+
+def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed files that repeat the content of another under a new name."""
+    return inspection.find_resent_files(read_line_archive(spark, data_dir))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files with their sizes and line counts."""
-    return file_inventory(read_line_archive(spark, data_dir))
+    return inspection.file_inventory(read_line_archive(spark, data_dir))
 
 
 def landing_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.functions.measures import whole_quotient
-from martwright.ingest.records import DIALECT, FIELD_SCHEMA, PARSER_OPTIONS, sound_records
+from martwright.ingest.records import DIALECT, MISCOUNTED, PARSER_OPTIONS, sound_records
+from martwright.plans.cleaning import standardize_names
 from martwright.schema import CSV_HEADER
 from martwright.sources.scratch import new_folder
 from martwright.sources.tables import read_line_archive
@@ -26,6 +28,12 @@ _READ_OPTIONS = {
     "columnPruning": "false",
     "recursiveFileLookup": "true",
 }
+_FILE_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in (*CSV_HEADER, MISCOUNTED)]
+)
+
+# With these reader options, a file whose header is not the shop's usual one fails the read.
+STRICT_HEADER = {"enforceSchema": "false"}
 
 
 def read_landing_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -33,14 +41,14 @@ def read_landing_folder(spark: SparkSession, folder: str, **options: str) -> Dat
 
     `options` go to Spark's CSV reader, for files with another `sep` or `lineSep`, say.
     """
-    reader = spark.read.schema(FIELD_SCHEMA).options(**{**_READ_OPTIONS, **options})
-    return reader.csv(folder).withColumn("file_name", _delivery_name())
+    reader = spark.read.schema(_FILE_SCHEMA).options(**{**_READ_OPTIONS, **options})
+    return standardize_names(reader.csv(folder).withColumn("file_name", _delivery_name()))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_landing_folder` as a stream of the files that arrive."""
-    reader = spark.readStream.schema(FIELD_SCHEMA).options(**{**_READ_OPTIONS, **options})
-    return reader.csv(folder).withColumn("file_name", _delivery_name())
+    reader = spark.readStream.schema(_FILE_SCHEMA).options(**{**_READ_OPTIONS, **options})
+    return standardize_names(reader.csv(folder).withColumn("file_name", _delivery_name()))
 
 
 def read_sales_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -106,9 +114,9 @@ def unpack_line_archive(
     )
 
 
-def restore_landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack a data folder's line archive into a new landing folder and return its path."""
-    folder = new_folder(spark, "landing")
+def restore_landing_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+    """Unpack a data folder's line archive, by default into scratch space, and return the path."""
+    folder = folder or new_folder(spark, "landing")
     unpack_line_archive(read_line_archive(spark, data_dir), folder)
     return folder
 
@@ -117,7 +125,10 @@ def _delivery_name() -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # A path is URL-escaped, and the name in a `file_name=` folder is escaped once more.
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
-    own_name = unescape(F.col("_metadata.file_name"))
-    return F.when(folder == "", own_name).otherwise(unescape(unescape(folder)))
+    path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    in_parts = path.contains("/file_name=")
+    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+    # A path is URL-escaped, and the name in a `file_name=` folder is escaped once more. This runs
+    # for every line, so the usual path without any escape skips the decoding.
+    decoded = F.when(in_parts, unescape(unescape(folder))).otherwise(unescape(own_name))
+    return F.when(path.contains("%"), decoded).when(in_parts, folder).otherwise(own_name)

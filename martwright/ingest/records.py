@@ -7,11 +7,15 @@ field is checked against a strict pattern first, and cast only then.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.schema import EXPORT_SCHEMA
+from martwright.schema import EXPORT_SCHEMA, PERSONAL_COLUMNS
 
 QUARANTINE = "csv_quarantine"
 
@@ -56,9 +60,7 @@ def is_blank() -> Column:
 
 def sound_records(fields: DataFrame) -> DataFrame:
     """`file_name` and the 36 typed columns of the lines whose fields are all there and all fit."""
-    typed = [F.col(field.name).try_cast(field.dataType) for field in EXPORT_SCHEMA]
-    sound = fields.where(F.isnull(MISCOUNTED) & F.isnull(_first_bad_column()))
-    return sound.select("file_name", *typed)
+    return fields.where(_is_sound()).select("file_name", *_typed_columns())
 
 
 def unsound_lines(fields: DataFrame) -> DataFrame:
@@ -72,12 +74,39 @@ def unsound_lines(fields: DataFrame) -> DataFrame:
     return faults.select("file_name", text.alias("line_text"), "reason", "bad_column")
 
 
+@contextmanager
+def parse_once(fields: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """`sound_records` without personal columns, and `unsound_lines`, for a load that stores both.
+
+    Parsing is the dearest step of a load, so the parsed lines wait on the executors' disks until
+    the block ends. Those of a lost executor are simply parsed again.
+    """
+    unsound = F.when(~_is_sound(), F.struct(*FIELD_SCHEMA.names)).alias("unsound")
+    parsed = fields.select("file_name", *_typed_columns(), unsound).drop(*PERSONAL_COLUMNS)
+    parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield (
+            parsed.where(F.isnull("unsound")).drop("unsound"),
+            unsound_lines(parsed.where(F.isnotnull("unsound")).select("file_name", "unsound.*")),
+        )
+    finally:
+        parsed.unpersist()
+
+
 def quarantine_lines(archive: DataFrame) -> DataFrame:
     """The unsound data lines of a line archive, with their place, `reason` and `bad_column`."""
     faults = _with_fault(split_lines(archive.where(F.col("line_no") != 1)), is_blank())
     return faults.select("file_name", "line_no", "line_text", "reason", "bad_column")
 
 
+def _typed_columns() -> list[Column]:
+    return [F.col(field.name).try_cast(field.dataType) for field in EXPORT_SCHEMA]
+
+
+def _is_sound() -> Column:
+    return F.isnull(MISCOUNTED) & F.isnull(_first_bad_column())
+
+
 def _first_bad_column() -> Column:
     def name_if_bad(field: T.StructField) -> Column:
         text = F.col(field.name)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.rows import names_where, none_null
-from martwright.operators.lookup import join_lookup
+from martwright.operators.lookup import join_lookup, prefilter
 from martwright.operators.ordering import distinct_with_previous
 from martwright.schema import ADDRESS, CHANGE_ORDER, EXPORT_NAMES, LINE_KEY, MART_NAMES
 from martwright.sources.scratch import materialize
@@ -38,7 +38,8 @@ def audit_changes(export: DataFrame, feed: DataFrame) -> DataFrame:
         )
     )
     first_changes = compared.where(F.isnotnull("first_version")).drop("unchanged")
-    against_export = join_lookup(export.select(*_BITS), first_changes, _RAW_LINE_KEY).select(
+    corrected = prefilter(export.select(*_BITS), first_changes, _RAW_LINE_KEY)
+    against_export = join_lookup(corrected, first_changes, _RAW_LINE_KEY).select(
         "change_id", *_RAW_LINE_KEY, _equal_columns("first_version").alias("unchanged")
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.rows import none_null
 from martwright.maintenance import changes, conform, members, merge, summary
 from martwright.maintenance.append import append_extract
+from martwright.maintenance.repair import repair_star
 from martwright.operators.frames import latest_per_key
 from martwright.plans.build import EXTRACT_DATE
 from martwright.plans.cleaning import read_sales_lines, to_mart_terms
@@ -30,7 +31,7 @@ from martwright.schema import (
     STAGING,
     Dimension,
 )
-from martwright.sources.scratch import Scratch, materialize
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import (
     read_export,
     read_feed,
@@ -108,6 +109,16 @@ def customer_dimension_repair(
     return repaired.select(SALES_ID, old_id, CUSTOMERS.id_column, "Total", "action")
 
 
+def stored_mart_repair(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
+) -> DataFrame:
+    """Remove what replayed loads repeated in the stored mart, and give orphaned facts a member."""
+    warehouse = Warehouse.at(spark, target)
+    is_there = warehouse.exists(FACT)
+    star = Star.from_warehouse(warehouse) if is_there else Star.from_data_dir(spark, data_dir)
+    return repair_star(warehouse, star, run_date)
+
+
 def source_sales_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the cleaned extract, merge the change feed into it, and return the merged table."""
     warehouse = Warehouse.at(spark, target)
@@ -125,10 +136,7 @@ def monthly_summary_refresh(
     before = materialize(summary.summarize_months(lines))
     if not warehouse.exists(summary.SUMMARY):
         summary.store_summary(warehouse, before)
-    with Scratch(spark) as scratch:
-        winners = scratch.save(merge.winning_changes(read_feed(spark, data_dir)))
-        months = merge.touched_months(lines, winners)
-        summary.refresh_summary(warehouse, merge.apply_changes(lines, winners), months)
+    summary.refresh_summary(warehouse, lines, read_feed(spark, data_dir))
     return summary.compare_summaries(before, summary.read_summary(warehouse))
 
 

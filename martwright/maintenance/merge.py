@@ -11,12 +11,12 @@ from pyspark.sql.types import DateType
 from martwright.functions.dates import month_start
 from martwright.functions.rows import none_null
 from martwright.operators.frames import empty_frame, latest_per_key, union_all
-from martwright.operators.lookup import join_lookup
+from martwright.operators.lookup import join_lookup, keys_to_match
 from martwright.plans.cleaning import is_sale, to_mart_terms
 from martwright.schema import CHANGE_ORDER, LINE_KEY, MART_COLUMNS, SOURCE, schema_of
-from martwright.session import run_together
+from martwright.session import is_small, run_together
 from martwright.sources.scratch import Scratch
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Warehouse, gather
 
 APPLIED, SET_ASIDE = "applied_changes", "unidentified_changes"
 MONTH = "order_month"
@@ -38,23 +38,42 @@ class TouchedMonths:
         return listed | F.isnull(month) if None in self.all else listed
 
 
+@dataclass(frozen=True)
+class Edits:
+    """What changes do to a table of lines: the keys whose lines go, and the lines that come."""
+
+    removed: DataFrame
+    added: DataFrame
+
+    def survivors(self, lines: DataFrame) -> DataFrame:
+        """The lines that no change names."""
+        return join_lookup(lines, self.removed, LINE_KEY, "anti")
+
+    def apply(self, lines: DataFrame) -> DataFrame:
+        """The lines after the changes. They may come with only some of their columns."""
+        return self.survivors(lines).unionByName(self.added.select(*lines.columns))
+
+
 def winning_changes(feed: DataFrame) -> DataFrame:
     """The newest change of each order line, in mart terms. Delivery order and resends are moot."""
     identified = to_mart_terms(feed).where(none_null(LINE_KEY))
     return latest_per_key(identified, LINE_KEY, CHANGE_ORDER)
 
 
-def apply_changes(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all lines that a winning change names by that change, or by nothing if it voids."""
-    untouched = join_lookup(lines, winners.select(*LINE_KEY), LINE_KEY, "anti")
-    return untouched.unionByName(winners.where(is_sale()).select(*lines.columns))
+def edits_of(lines: DataFrame, winners: DataFrame, scratch: Scratch) -> Edits:
+    """A winning change replaces all lines that it names: by itself, or by nothing if it voids.
+
+    `winners` is a stored table. Most of them bring new lines. The keys of the others are often few
+    enough to broadcast even if the feed is not, and then whole lines are never shuffled.
+    """
+    return Edits(keys_to_match(lines, winners, LINE_KEY, scratch.save), winners.where(is_sale()))
 
 
-def touched_months(lines: DataFrame, winners: DataFrame) -> TouchedMonths:
-    """The months that `apply_changes` alters, found from three columns of the lines."""
-    named = winners.select(*LINE_KEY, F.lit(True).alias("removed"))
+def touched_months(lines: DataFrame, edits: Edits) -> TouchedMonths:
+    """The months that the edits alter, found from three columns of the lines."""
+    named = edits.removed.withColumn("removed", F.lit(True))
     before = join_lookup(lines.select(*LINE_KEY, "Order_Date"), named, LINE_KEY, "left")
-    added = winners.where(is_sale()).select("Order_Date", F.lit(True).alias("added"))
+    added = edits.added.select("Order_Date", F.lit(True).alias("added"))
     months = (
         union_all([before, added])
         .groupBy(month_start("Order_Date").alias(MONTH))
@@ -108,15 +127,24 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> TouchedMonths:
                 lambda: _set_aside_unidentified(warehouse, feed),
             ],
         )
-        months = touched_months(source, winners)
+        edits = edits_of(source, winners, scratch)
+        months = touched_months(source, edits)
         if months.all:
-            before = source.where(months.include(F.col(MONTH))).select(*MERGED_COLUMNS)
-            after = _with_month(apply_changes(before, winners))
+            after = _edited_months(source.where(months.include(F.col(MONTH))), edits)
             warehouse.replace_partitions(SOURCE, after, MONTH, months.emptied)
         warehouse.append(APPLIED, winners.select(*_APPLIED_COLUMNS))
     return months
 
 
+def _edited_months(stored: DataFrame, edits: Edits) -> DataFrame:
+    """The months' new lines, arranged so that each task writes to few months."""
+    kept, added = edits.survivors(stored), _with_month(edits.added.select(*MERGED_COLUMNS))
+    if is_small(edits.removed):
+        # A broadcast leaves the stored lines as they were read, which is month by month.
+        return kept.unionByName(gather(added, MONTH))
+    return gather(kept.unionByName(added), MONTH)
+
+
 def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn(MONTH, month_start("Order_Date"))
 

@@ -8,12 +8,14 @@ from pyspark.sql import types as T
 
 from martwright.functions.dates import month_start
 from martwright.functions.measures import money_sum, whole_sum
-from martwright.maintenance.merge import MONTH, TouchedMonths
+from martwright.maintenance.merge import MONTH, edits_of, touched_months, winning_changes
 from martwright.operators.frames import union_all
-from martwright.schema import MONEY_TOTAL
-from martwright.sources.warehouse import Warehouse
+from martwright.schema import CHANGE_ORDER, EXPORT_NAMES, LINE_KEY, MONEY_TOTAL
+from martwright.sources.scratch import Scratch
+from martwright.sources.warehouse import Warehouse, gather
 
 SUMMARY = "monthly_summary"
+_NEEDED_COLUMNS = (*LINE_KEY, "Order_Date", "Category", "Qty_Ordered", "Total")
 _SUMMARY_SCHEMA = (
     T.StructType()
     .add("Category", T.StringType())
@@ -39,14 +41,20 @@ def read_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SUMMARY, _SUMMARY_SCHEMA)
 
 
-def refresh_summary(warehouse: Warehouse, lines: DataFrame, months: TouchedMonths) -> None:
-    """Restate the given months from the lines as they are now, and leave the others' files alone.
+def refresh_summary(warehouse: Warehouse, lines: DataFrame, feed: DataFrame) -> None:
+    """Restate the months in which the feed changes the lines, and leave the others' files alone.
 
     The months are computed afresh rather than adjusted by differences, so repeating is harmless.
     """
-    if months.all:
-        restated = summarize_months(lines.where(months.include(month_start("Order_Date"))))
-        warehouse.replace_partitions(SUMMARY, restated, MONTH, months.emptied)
+    lines = lines.select(*_NEEDED_COLUMNS)
+    feed = feed.select(*CHANGE_ORDER, *(EXPORT_NAMES[column] for column in _NEEDED_COLUMNS))
+    with Scratch(warehouse.spark) as scratch:
+        edits = edits_of(lines, scratch.save(winning_changes(feed)), scratch)
+        months = touched_months(lines, edits)
+        if months.all:
+            touched = lines.where(months.include(month_start("Order_Date")))
+            restated = gather(summarize_months(edits.apply(touched)), MONTH)
+            warehouse.replace_partitions(SUMMARY, restated, MONTH, months.emptied)
 
 
 def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,18 +8,20 @@ table's rows for those keys are copied to every salt. The result is that of the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.rows import file_position
 from martwright.operators.frames import join_on
-from martwright.session import shuffle_partitions
+from martwright.session import is_small, shuffle_partitions
+from martwright.sources.scratch import materialize
 
 MAX_SALTS = 4_096
 _SAMPLES_PER_SALT = 200
-_SALT = "_salt"
+_SALT, _SPREAD = "_salt", "_spread"
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
 
@@ -53,33 +55,47 @@ def join_lookups(
     """Join the lookups in turn, adding their non-key columns to the rows.
 
     All keys must be columns of `rows`, which is sampled once for all lookups that need a shuffle.
-    A hot row's salt is a hash of `spread_by` (all columns by default), so that a task which is run
-    again routes its rows the same way. Rows that agree there too are left to Spark's adaptive
-    skew join.
+    A hot row's salt is a hash of `spread_by` (all columns by default) and of its place in its file.
+    So even identical rows are spread, and a task that is run again routes its rows the same way.
     """
     for lookup in lookups:
         _validate(rows, lookup)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     shuffled = [] if is_small(rows) else [each for each in lookups if not is_small(each.table)]
     hot = _hot_key_hashes(rows, shuffled, salts) if shuffled else {}
-    spread_by = spread_by or rows.columns
+    if hot:
+        rows = rows.withColumn(_SPREAD, F.hash(*(spread_by or rows.columns), file_position(rows)))
     for lookup in lookups:
         if lookup in hot:
-            rows = _salted_join(rows, lookup, hot[lookup], spread_by, salts)
+            rows = _salted_join(rows, lookup, hot[lookup], salts)
         else:
             rows = join_on(rows, lookup.table, lookup.keys, lookup.how, lookup.null_safe)
-    return rows
+    return rows.drop(_SPREAD)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which for a stored table is that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def keys_to_match(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    save: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Distinct keys of `table`, stored with `save`, that include all of them which `rows` have.
+
+    If the table has too many keys to broadcast, those that match no row are left out. Only keys
+    are shuffled for that, and where few remain, wide rows can then be matched without a shuffle.
+    """
+    wanted = save(table.select(*keys).distinct())
+    if is_small(wanted):
+        return wanted
+    return save(wanted.join(rows.select(*keys).distinct(), list(keys)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a frame is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join that few rows survive, drop the others if a broadcast of keys can do so."""
+    if is_small(rows):
+        return rows
+    wanted = keys_to_match(rows, table, keys)
+    return join_on(rows, wanted, keys, "semi") if is_small(wanted) else rows
 
 
 def _validate(rows: DataFrame, lookup: Lookup) -> None:
@@ -111,10 +127,8 @@ def _hot_key_hashes(
     return hot
 
 
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, hot: Sequence[int], spread_by: Sequence[str], salts: int
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int], salts: int) -> DataFrame:
     salt_count = F.when(F.xxhash64(*lookup.keys).isin(hot), salts).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salt_count))
+    salted = rows.withColumn(_SALT, F.pmod(_SPREAD, salt_count))
     copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return join_on(salted, copies, [*lookup.keys, _SALT], lookup.how, lookup.null_safe).drop(_SALT)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.functions.rows import array_literal
+from martwright.functions.rows import array_literal, file_position
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import Scratch
 
@@ -29,7 +29,7 @@ MAX_RANGE_ROWS = 2_000_000
 MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 20
 _LEADING_COLUMNS = 3
-_RANGE = "_range"
+_KEY, _POSITION, _RANGE = "_order_key", "_position", "_range"
 
 
 @dataclass(frozen=True)
@@ -42,18 +42,19 @@ class Ranges:
     def __len__(self) -> int:
         return len(self.bounds) + 1
 
-    def index(self, bound_goes_up: bool = True) -> Column:
-        """The range of a row, found by binary search. A row that equals a bound may go down."""
-        bounds = F.from_json(F.lit(f"[{','.join(self.bounds)}]"), T.ArrayType(self.key))
-        row = F.struct(*self.key.names)
-        steps = [2**bit for bit in reversed(range(len(self).bit_length()))]
+    def assign(self, rows: DataFrame, column: str, bound_goes_up: bool = True) -> DataFrame:
+        """Add each row's range as `column`. A row that equals a bound may go to the lower range.
 
-        def advance(index: Column, step: Column) -> Column:
-            bound = F.get(bounds, index + step - 1)
-            passed = bound <= row if bound_goes_up else bound < row
-            return F.when(passed, index + step).otherwise(index)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        This is a binary search with one projection per step, each of which settles one bit of the
+        range. Unlike a loop in a higher-order function, that stays inside generated code.
+        """
+        rows = rows.withColumns({_KEY: F.struct(*self.key.names), column: F.lit(0)})
+        for bit in reversed(range(len(self.bounds).bit_length())):
+            middles = ",".join(self.bounds[2**bit - 1 :: 2 ** (bit + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), T.ArrayType(self.key)), column)
+            passed = middle <= F.col(_KEY) if bound_goes_up else middle < F.col(_KEY)
+            rows = rows.withColumn(column, 2 * F.col(column) + F.when(passed, 1).otherwise(0))
+        return rows.drop(_KEY)
 
 
 def split_order(rows: DataFrame, order_by: Sequence[str], count: int | None = None) -> Ranges:
@@ -75,7 +76,7 @@ def number_rows(
 ) -> DataFrame:
     """Add gap-free bigint ids from `first`, equal to a `row_number` over the whole table."""
     ranges = split_order(rows, order_by)
-    ranged = rows.withColumn(_RANGE, ranges.index())
+    ranged = ranges.assign(rows, _RANGE)
     before = _totals_before(ranged, ranges, {id_column: F.count("*")})[id_column]
     number = before + F.row_number().over(_window(order_by)) + (first - 1)
     return _one_task_per_range(ranged, ranges).withColumn(id_column, number).drop(_RANGE)
@@ -86,7 +87,7 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null amount over this and all earlier rows."""
     ranges = split_order(rows, order_by)
-    ranged = rows.withColumn(_RANGE, ranges.index())
+    ranged = ranges.assign(rows, _RANGE)
     sums = {name: F.sum(amount) for name, amount in amounts.items()}
     before = _totals_before(ranged, ranges, sums)
     so_far = _window(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,17 +100,22 @@ def distinct_with_previous(
 ) -> DataFrame:
     """Each distinct row with the `value` of the one before, as by a `lag` over the whole table.
 
-    Only copies may tie in `order_by`. Every bound is a row of the table, which ends its own range
-    and is lent to the next range as the predecessor of that range's first row.
+    Only copies may tie in `order_by`; ranges divide them by their place in the files. Every bound
+    is a row of the table, which ends its own range and is lent to the next range as the
+    predecessor of that range's first row.
     """
-    ranges = split_order(rows, order_by)
-    homes = F.array_distinct(F.array(ranges.index(bound_goes_up=False), ranges.index()))
-    ranged = rows.distinct().select("*", F.posexplode(homes).alias("_lent", _RANGE))
+    order = [*order_by, _POSITION]
+    placed = rows.withColumn(_POSITION, file_position(rows))
+    ranges = split_order(placed, order)
+    placed = ranges.assign(ranges.assign(placed, "_own", bound_goes_up=False), "_next")
+    homes = F.posexplode(F.array_distinct(F.array("_own", "_next"))).alias("_lent", _RANGE)
+    identity, lent_first = F.struct(*order_by), _window([*order_by, F.desc("_lent")])
+    is_copy = F.equal_null(identity, F.lag(identity).over(lent_first))
     return (
-        _one_task_per_range(ranged, ranges)
-        .withColumn(name, F.lag(value).over(_window(order_by)))
-        .where(F.col("_lent") == 0)
-        .drop("_lent", _RANGE)
+        _one_task_per_range(placed.select(*rows.columns, homes), ranges)
+        .withColumns({name: F.lag(value).over(lent_first), "_is_copy": is_copy})
+        .where((F.col("_lent") == 0) & ~F.col("_is_copy"))
+        .select(*rows.columns, name)
     )
 
 
@@ -168,5 +174,5 @@ def _one_task_per_range(ranged: DataFrame, ranges: Ranges) -> DataFrame:
     return ranged.repartitionById(len(ranges), _RANGE)
 
 
-def _window(order_by: Sequence[str]) -> WindowSpec:
+def _window(order_by: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(_RANGE).orderBy(*order_by)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.measures import whole_quotient
 from martwright.functions.rows import row_hash
 from martwright.operators.frames import expand_range
-from martwright.operators.lookup import join_lookup
+from martwright.operators.lookup import join_lookup, prefilter
 from martwright.sources.scratch import Scratch, materialize
 
 _CELL_BITS = 14
@@ -19,24 +19,29 @@ def stratified_sample(rows: DataFrame, stratum: str, percent: int, seed: int = 0
 
     Every row gets a lot from the seed, its values and, among identical rows, its copy number. The
     sample is the rows with the lowest lots, so it does not depend on files or partitions. Lots are
-    first counted in cells, and only the cells that reach into the sample are sorted, each alone.
+    drawn among hashes of the rows, and the values of those that are drawn are fetched afterwards.
     """
-    columns = rows.columns
+    key = [stratum, "_row"]
+    hashed = rows.withColumn("_row", row_hash(rows.columns))
     with Scratch(rows.sparkSession) as scratch:
-        counted = scratch.save(rows.groupBy(*columns).agg(F.count("*").alias("_copies")))
-        lots = (
-            expand_range(counted, F.lit(1), F.col("_copies"), "_copy")
-            .withColumn("_lot", row_hash([*columns, "_copy"], seed))
-            .withColumn("_cell", F.shiftright("_lot", 64 - _CELL_BITS))
-        )
-        cells = scratch.save(_cells_in_sample(lots, stratum, percent))
-        by_lot = Window.partitionBy(stratum, "_cell").orderBy("_lot")
-        return materialize(
-            join_lookup(lots, cells, [stratum, "_cell"], null_safe=True)
-            .withColumn("_rank", F.row_number().over(by_lot))
-            .where(F.col("_rank") <= F.col("_still_wanted"))
-            .select(*columns)
-        )
+        counted = scratch.save(hashed.groupBy(*key).agg(F.count("*").alias("_copies")))
+        copies = expand_range(counted, F.lit(1), F.col("_copies"), "_copy")
+        lots = copies.withColumn("_lot", F.xxhash64(F.lit(seed), "_row", "_copy"))
+        drawn = scratch.save(_lowest_lots(lots, stratum, percent, scratch).select(*key))
+        values = prefilter(hashed, drawn, ["_row"]).dropDuplicates(key)
+        return materialize(join_lookup(drawn, values, key, null_safe=True).select(*rows.columns))
+
+
+def _lowest_lots(lots: DataFrame, stratum: str, percent: int, scratch: Scratch) -> DataFrame:
+    """Count the lots in cells, and sort only the cells that reach into the sample, each alone."""
+    lots = lots.withColumn("_cell", F.shiftright("_lot", 64 - _CELL_BITS))
+    cells = scratch.save(_cells_in_sample(lots, stratum, percent))
+    by_lot = Window.partitionBy(stratum, "_cell").orderBy("_lot")
+    return (
+        join_lookup(lots, cells, [stratum, "_cell"], null_safe=True)
+        .withColumn("_rank", F.row_number().over(by_lot))
+        .where(F.col("_rank") <= F.col("_still_wanted"))
+    )
 
 
 def _cells_in_sample(lots: DataFrame, stratum: str, percent: int) -> DataFrame:

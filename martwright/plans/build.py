@@ -32,6 +32,7 @@ from martwright.sources.warehouse import Warehouse
 EXTRACT_DATE = date(2025, 1, 1)
 
 STAR_TABLES = (STAGING, *DIMENSION_TABLES, FACT)
+DERIVED_TABLES = (*STAR_TABLES, REPORT)
 
 # The tables of one layer do not read each other, so they are written at the same time.
 _LAYERS = ((SOURCE,), (STAGING, *DIMENSION_TABLES), (FACT,), (REPORT,))
@@ -83,7 +84,7 @@ class MartBuild:
         for layer in _LAYERS:
             due = [table for table in layer if table in tables]
             if if_exists is IfExists.RESUME:
-                due = [table for table in due if not self._is_finished(table, tables, written)]
+                due = [table for table in due if not self._is_finished(table, written)]
             writes = [partial(self._write, table, lines, overwrite) for table in due]
             run_together(self.warehouse.spark, writes)
             written += due
@@ -91,12 +92,12 @@ class MartBuild:
                 lines = self.warehouse.read(SOURCE)
         return written
 
-    def _is_finished(self, table: str, tables: Collection[str], written: Collection[str]) -> bool:
+    def _is_finished(self, table: str, written: Collection[str]) -> bool:
         committed = self.warehouse.committed_at(table)
         if committed is None or any(source in written for source in _INPUTS[table]):
             return False
         # An interrupted overwrite leaves complete tables of the old mart beside a newer source.
-        origins = (SOURCE,) if SOURCE in tables else _INPUTS[table]
+        origins = (SOURCE,) if self.warehouse.is_complete(SOURCE) else _INPUTS[table]
         return all((self.warehouse.committed_at(origin) or 0) <= committed for origin in origins)
 
     def _write(self, table: str, lines: DataFrame, overwrite: bool) -> None:

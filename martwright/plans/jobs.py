@@ -35,8 +35,8 @@ from martwright.schema import (
     SOURCE,
     STAGING,
 )
-from martwright.sources.catalog import describe_tables, register_tables, run_sql
-from martwright.sources.scratch import materialize, new_folder
+from martwright.sources import catalog
+from martwright.sources.scratch import Scratch, materialize, new_folder
 from martwright.sources.warehouse import TableExistsError, Warehouse
 
 _ORDER_CALENDAR = """
@@ -46,6 +46,12 @@ _ORDER_CALENDAR = """
     GROUP BY Year, Month
     ORDER BY Year, Month
 """
+_YEAR_AND_STATE_TOTALS = """
+    SELECT Year, State, count(*) AS line_count, sum(Qty_Ordered) AS units,
+           sum(Discount_Amount) AS discount, sum(Total) AS revenue
+    FROM source_sales
+    GROUP BY Year, State
+"""
 
 
 def sales_mart_build(
@@ -172,7 +178,7 @@ def mart_table_descriptions(
 ) -> DataFrame:
     """Build the mart, publish it in the catalog, and describe its nine tables from there."""
     warehouse = build_from_export(spark, data_dir, MART_TABLES, target)
-    return describe_tables(spark, _publish(warehouse, MART_TABLES), MART_TABLES)
+    return catalog.describe_tables(spark, _publish(warehouse, MART_TABLES), MART_TABLES)
 
 
 def order_dimension_calendar(
@@ -180,19 +186,30 @@ def order_dimension_calendar(
 ) -> DataFrame:
     """Publish the order dimension and ask it, in SQL, for its members and orders per month."""
     warehouse = build_from_export(spark, data_dir, [ORDERS.table], target)
-    return run_sql(spark, _publish(warehouse, [ORDERS.table]), _ORDER_CALENDAR)
+    return catalog.run_sql(spark, _publish(warehouse, [ORDERS.table]), _ORDER_CALENDAR)
+
+
+def managed_state_summary(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the source as a managed catalog table, and create its yearly state totals by SQL."""
+    database = _publish(Warehouse.at(spark, target), tables=[])
+    catalog.save_managed_table(read_sales_lines(spark, data_dir), database, SOURCE)
+    return catalog.create_table_as(spark, database, "state_summary", _YEAR_AND_STATE_TOTALS)
 
 
 def _load_landed_files(
     spark: SparkSession, data_dir: str, target: str | None, run_date: date
 ) -> Warehouse:
-    landing = restore_landing_folder(spark, data_dir)
-    return load_sales_mart(spark, landing, target or new_folder(spark, "mart"), run_date)
+    with Scratch(spark) as scratch:
+        landing = restore_landing_folder(spark, data_dir, scratch.new_path())
+        return load_sales_mart(spark, landing, target or new_folder(spark, "mart"), run_date)
 
 
 def _publish(warehouse: Warehouse, tables: Collection[str]) -> str:
+    """Register the tables in a new catalog database, and return its name."""
     database = f"mart_{uuid.uuid4().hex}"
-    register_tables(warehouse, database, tables)
+    catalog.register_tables(warehouse, database, tables)
     return database
 
 

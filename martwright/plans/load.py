@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.ingest.landing import read_landing_folder
-from martwright.ingest.records import QUARANTINE, sound_records, unsound_lines
+from martwright.ingest.records import QUARANTINE, parse_once
 from martwright.maintenance.append import Load, append_extract
-from martwright.plans.build import IfExists, MartBuild
+from martwright.plans.build import DERIVED_TABLES, IfExists, MartBuild
 from martwright.plans.cleaning import clean_sales
 from martwright.plans.star import Star
 from martwright.quality.profile import null_counts
@@ -37,6 +37,7 @@ def load_sales_mart(
     if_exists: IfExists = IfExists.REFUSE,
     null_safe: bool = False,
     fmt: str = "parquet",
+    csv_options: Mapping[str, str] | None = None,
 ) -> Warehouse:
     """Build the mart at `target` from the CSV files in `input_folder`, and check it.
 
@@ -47,39 +48,51 @@ def load_sales_mart(
     warehouse = Warehouse(spark, target, fmt)
     if if_exists is IfExists.REFUSE:
         warehouse.refuse_existing(LOAD_TABLES)
-    fields = read_landing_folder(spark, input_folder)
-    build = MartBuild(warehouse, clean_sales(sound_records(fields)), run_date, null_safe)
-    # A resumed load that keeps its source table need not parse the files again.
-    source_at, quarantine_at = warehouse.committed_at(SOURCE), warehouse.committed_at(QUARANTINE)
-    resumed = if_exists is IfExists.RESUME and source_at and (quarantine_at or 0) >= source_at
-    build.run(if_exists=if_exists)
-
-    source = warehouse.read(SOURCE).select(*MART_COLUMNS)
-    star, report = Star.from_warehouse(warehouse), warehouse.read(REPORT)
-    records = {
-        NULL_COUNTS: lambda: null_counts(source),
-        CHECKS: lambda: check_mart(source, star, report),
-    }
-    if not resumed:
-        records[QUARANTINE] = lambda: unsound_lines(fields)
-
-    def record(table: str) -> None:
-        warehouse.write(table, records[table](), overwrite=True)
-
-    run_together(spark, [partial(record, table) for table in records])
-    if failed := warehouse.read(CHECKS).where(~F.col("passed")).count():
-        log.warning("%d checks failed; see %s", failed, warehouse.location(CHECKS))
+    fields = read_landing_folder(spark, input_folder, **(csv_options or {}))
+    source_is_new = _store_source(warehouse, fields, if_exists)
+    build = MartBuild(warehouse, warehouse.read(SOURCE), run_date, null_safe)
+    build.run(DERIVED_TABLES, IfExists.OVERWRITE if source_is_new else IfExists.RESUME)
+    _record_checks(warehouse)
     return warehouse
 
 
-def append_csv_files(warehouse: Warehouse, input_folder: str, run_date: date | None = None) -> Load:
+def append_csv_files(
+    warehouse: Warehouse,
+    input_folder: str,
+    run_date: date | None = None,
+    csv_options: Mapping[str, str] | None = None,
+) -> Load:
     """Add the CSV files in `input_folder` to a mart's dimensions and facts, at most once.
 
     Their unsound lines go to a quarantine table that is named after the load.
     """
-    fields = read_landing_folder(warehouse.spark, input_folder)
+    fields = read_landing_folder(warehouse.spark, input_folder, **(csv_options or {}))
     with Scratch(warehouse.spark) as scratch:
-        # An append scans its lines once per dimension, so they are parsed once and stored.
-        load = append_extract(warehouse, scratch.save(clean_sales(sound_records(fields))), run_date)
-    warehouse.write(load.own_table(QUARANTINE), unsound_lines(fields), overwrite=True)
+        with parse_once(fields) as (records, unsound):
+            lines, unsound = scratch.save(clean_sales(records)), scratch.save(unsound)
+        load = append_extract(warehouse, lines, run_date)
+        warehouse.write(load.own_table(QUARANTINE), unsound, overwrite=True)
     return load
+
+
+def _store_source(warehouse: Warehouse, fields: DataFrame, if_exists: IfExists) -> bool:
+    """Store the source table, then the unsound lines. False if a resumed load kept its source."""
+    with parse_once(fields) as (records, unsound):
+        written = MartBuild(warehouse, clean_sales(records)).run([SOURCE], if_exists)
+        if written or (warehouse.committed_at(QUARANTINE) or 0) < warehouse.committed_at(SOURCE):
+            warehouse.write(QUARANTINE, unsound, overwrite=True)
+    return bool(written)
+
+
+def _record_checks(warehouse: Warehouse) -> None:
+    source = warehouse.read(SOURCE).select(*MART_COLUMNS)
+    star, report = Star.from_warehouse(warehouse), warehouse.read(REPORT)
+    _, checks = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.write(NULL_COUNTS, null_counts(source), overwrite=True),
+            lambda: warehouse.write(CHECKS, check_mart(source, star, report), overwrite=True),
+        ],
+    )
+    if failed := checks.where(~F.col("passed")).count():
+        log.warning("%d checks failed; see %s", failed, warehouse.location(CHECKS))

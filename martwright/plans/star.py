@@ -8,8 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from martwright.operators.lookup import Lookup, estimated_bytes, join_lookup, join_lookups
-from martwright.plans.cleaning import has_all_keys
+from martwright.operators.lookup import Lookup, join_lookup, join_lookups
 from martwright.schema import (
     DIMENSIONS,
     FACT,
@@ -19,7 +18,7 @@ from martwright.schema import (
     SALES_ID,
     Dimension,
 )
-from martwright.session import run_together
+from martwright.session import estimated_bytes, run_together
 from martwright.sources.tables import read_stored_dimension, read_stored_fact
 from martwright.sources.warehouse import Warehouse
 
@@ -51,8 +50,7 @@ def build_fact(
     A line with a null in a dimension column equals no member and is left out, unless `null_safe`
     matches it to the member with the same nulls.
     """
-    lines = staging if null_safe else staging.where(has_all_keys())
-    return look_up_members(lines, members, null_safe=null_safe).select(*FACT_COLUMNS)
+    return look_up_members(staging, members, null_safe=null_safe).select(*FACT_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -22,10 +22,13 @@ TRACKED_VALUES = 3_000
 
 def dimension_sizes(lines: DataFrame) -> DataFrame:
     """About how many members each dimension would get from these lines."""
-    sketches = {d: F.hll_sketch_agg(row_hash(d.natural_key), HLL_LOG_REGISTERS) for d in DIMENSIONS}
-    estimates = [F.hll_sketch_estimate(sketch).alias(d.table) for d, sketch in sketches.items()]
+    members = lines.select(*(row_hash(d.natural_key).alias(d.table) for d in DIMENSIONS))
+    estimates = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(table, HLL_LOG_REGISTERS)).alias(table)
+        for table in members.columns
+    ]
     return (
-        for_sketching(lines)
+        for_sketching(members)
         .agg(F.count("*").alias("line_count"), *estimates)
         .unpivot("line_count", None, "dimension", "estimated_members")
         .select("dimension", "line_count", "estimated_members")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.sampling import stratified_sample
-from martwright.plans.build import STAR_TABLES, build_from_export
+from martwright.plans.build import DERIVED_TABLES, STAR_TABLES, build_from_export
 from martwright.plans.cleaning import drop_empty_sales, read_sales_lines
 from martwright.plans.star import Star
 from martwright.quality import estimates, integrity, profile, reconcile, rules
@@ -91,11 +91,19 @@ def source_target_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Build the mart and hold its counts and sums against the source's, showing every loss."""
-    mart = build_from_export(spark, data_dir, [*STAR_TABLES, REPORT], target)
+    mart = build_from_export(spark, data_dir, DERIVED_TABLES, target)
     lines = read_sales_lines(spark, data_dir)
     return reconcile.reconcile(lines, Star.from_warehouse(mart), mart.read(REPORT))
 
 
+def source_report_row_check(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Build the mart and list the lines that its report and the source hold unequally often."""
+    mart = build_from_export(spark, data_dir, DERIVED_TABLES, target)
+    return reconcile.compare_rows(read_sales_lines(spark, data_dir), mart.read(REPORT))
+
+
 def top_sales_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the mart and compare its ten largest sales with the source's."""
     mart = build_from_export(spark, data_dir, STAR_TABLES, target)
@@ -116,7 +124,7 @@ def random_record_check(
     mart, sample = run_together(
         spark,
         [
-            lambda: build_from_export(spark, data_dir, [*STAR_TABLES, REPORT], target),
+            lambda: build_from_export(spark, data_dir, DERIVED_TABLES, target),
             lambda: stratified_sample(lines, "Category", percent, seed),
         ],
     )

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import money_sum, whole_sum
-from martwright.functions.rows import none_null
+from martwright.functions.rows import none_null, row_hash
 from martwright.operators.frames import join_on, union_all, with_every
-from martwright.operators.lookup import join_lookup
+from martwright.operators.lookup import join_lookup, prefilter
 from martwright.plans.star import Star
 from martwright.quality.integrity import duplicate_members, order_date_mismatches
 from martwright.schema import ADDRESS, DIMENSIONS, MART_COLUMNS, MONEY_TOTAL, SALES_ID, Dimension
+from martwright.session import run_together
 
 SUMMED_MEASURES = ("Total", "Discount_Amount", "Qty_Ordered")
 TOP_SALE_COLUMNS = ("Item_Name", "Qty_Ordered", "Category", "Total")
@@ -94,8 +95,8 @@ def check_mart(source: DataFrame, star: Star, report: DataFrame | None = None) -
 
 def require_same_totals(source: DataFrame, stored: DataFrame, table: str) -> None:
     """Raise `ReconciliationError` unless a stored table has the source's row count and sums."""
-    sides = [rows.agg(F.lit(i).alias("side"), *_totals()) for i, rows in enumerate((source, stored))]
-    expected, found = (row[1:] for row in sorted(union_all(sides).collect()))
+    steps = [rows.agg(*_totals()).first for rows in (source, stored)]
+    expected, found = run_together(source.sparkSession, steps)
     if expected != found:
         raise ReconciliationError(f"rows and sums of {table} are {found}, the source's {expected}")
 
@@ -138,6 +139,22 @@ def compare_columns(staging: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def compare_rows(source: DataFrame, report: DataFrame) -> DataFrame:
+    """Each distinct line that source and report do not hold equally often, with both counts.
+
+    This is `exceptAll` in both directions at once. Copies are counted and never spelled out, so a
+    line that stands a billion times is still one row.
+    """
+    sides = {"source_copies": source, "report_copies": report}
+    marked = [rows.select(*MART_COLUMNS, F.lit(True).alias(side)) for side, rows in sides.items()]
+    return (
+        union_all(marked)
+        .groupBy(*MART_COLUMNS)
+        .agg(*(F.count(side).alias(side) for side in sides))
+        .where(F.col("source_copies") != F.col("report_copies"))
+    )
+
+
 def lookup_coverage(lines: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Per dimension: the lines that find a member, find one only null-safely, or find none."""
 
@@ -159,7 +176,8 @@ def lookup_coverage(lines: DataFrame, dimensions: Mapping[Dimension, DataFrame])
 
 def find_in_report(sample: DataFrame, report: DataFrame) -> DataFrame:
     """Add `found` to lines: whether the report has a row that is equal in all mart columns."""
-    present = report.groupBy(*MART_COLUMNS).agg(F.lit(True).alias("found"))
+    hashed = [rows.withColumn("hash", row_hash(MART_COLUMNS)) for rows in (report, sample)]
+    present = prefilter(*hashed, ["hash"]).groupBy(*MART_COLUMNS).agg(F.lit(True).alias("found"))
     looked_up = join_lookup(sample, present, MART_COLUMNS, "left", null_safe=True)
     return looked_up.withColumn("found", F.isnotnull("found"))
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.measures import money_sum, whole_sum
 from martwright.ingest.records import DIALECT
 from martwright.operators.frames import content_digest, union_all
 from martwright.quality.reconcile import ReconciliationError
 from martwright.schema import MART_COLUMNS, MART_SCHEMA
+from martwright.sources.scratch import materialize
+from martwright.sources.warehouse import gather
 
+REPORT_EXPORT = "report_sales_csv"
 FOLDER_COLUMNS = ("Year", "Month")
 # Text may hold line breaks, so a reader cannot split a file. Files of this size need no splitting,
 # and a spreadsheet can still open them.
@@ -20,17 +25,22 @@ MAX_ROWS_PER_FILE = 1_000_000
 def export_report(report: DataFrame, folder: str) -> DataFrame:
     """Write CSV files with headers, one folder per year and month, in place of an earlier export.
 
-    Returns the rows read back, after checking that they are exactly those of the report.
+    The files are read back once, to check that each folder holds exactly the report's rows of its
+    month. Returns the folders' control totals from that read, for a recipient to check theirs by.
     """
-    writer = report.hint("rebalance", *FOLDER_COLUMNS).write.partitionBy(*FOLDER_COLUMNS)
+    writer = gather(report, *FOLDER_COLUMNS).write.partitionBy(*FOLDER_COLUMNS)
     writer.options(
         **DIALECT, header=True, maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static"
     ).csv(folder, mode="overwrite")
+
+    digest = content_digest(MART_COLUMNS).alias("digest")
     exported = read_exported_report(report.sparkSession, folder)
-    digests = union_all(rows.agg(content_digest(MART_COLUMNS)) for rows in (report, exported))
-    if len(set(digests.collect())) != 1:
+    found = materialize(exported.groupBy(*FOLDER_COLUMNS).agg(*_control_totals(), digest))
+    expected = report.groupBy(*FOLDER_COLUMNS).agg(digest)
+    sides = union_all([expected, found]).groupBy(*expected.columns).count()
+    if not sides.where(F.col("count") != 2).isEmpty():
         raise ReconciliationError(f"the files in {folder} do not read back as the report")
-    return exported
+    return found.drop("digest")
 
 
 def read_exported_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +48,15 @@ def read_exported_report(spark: SparkSession, folder: str) -> DataFrame:
     # An empty field is null whatever the marker. One that never occurs keeps `""` an empty text.
     reader = spark.read.options(**DIALECT, header=True, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(MART_SCHEMA).csv(folder).select(*MART_COLUMNS)
+
+
+def _control_totals() -> list[Column]:
+    """Figures that change if a reader loses rows, takes nulls for zeros or trims text."""
+    text_length = F.length("Item_Name") + F.length("User_Name") + F.length("Place_Name")
+    return [
+        F.count("*").alias("line_count"),
+        whole_sum("Qty_Ordered").alias("units"),
+        money_sum("Total").alias("revenue"),
+        F.count_if(F.isnull("Total")).alias("null_totals"),
+        whole_sum(text_length).alias("text_length"),
+    ]

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.measures import money_sum, whole_sum
 from martwright.plans.cleaning import has_all_keys, read_sales_lines
 from martwright.plans.star import Star
 from martwright.reports import customers, orders, revenue
-from martwright.reports.export import FOLDER_COLUMNS, export_report
+from martwright.reports.export import REPORT_EXPORT, export_report
 from martwright.sources.warehouse import Warehouse
 
-ORDER_TOTALS, REPORT_EXPORT = "order_totals", "report_sales_csv"
+ORDER_TOTALS = "order_totals"
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +84,4 @@ def report_folder_export(
 ) -> DataFrame:
     """Export the sales report as CSV folders by month; total each folder as it reads back."""
     report = read_sales_lines(spark, data_dir).where(has_all_keys())
-    exported = export_report(report, Warehouse.at(spark, target).location(REPORT_EXPORT))
-    text_length = F.length("Item_Name") + F.length("User_Name") + F.length("Place_Name")
-    return exported.groupBy(*FOLDER_COLUMNS).agg(
-        F.count("*").alias("line_count"),
-        whole_sum("Qty_Ordered").alias("units"),
-        money_sum("Total").alias("revenue"),
-        F.count_if(F.isnull("Total")).alias("null_totals"),
-        whole_sum(text_length).alias("text_length"),
-    )
+    return export_report(report, Warehouse.at(spark, target).location(REPORT_EXPORT))

@@ -8,18 +8,24 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings. The last one makes shuffles of over 2,000 partitions
-# report outsized blocks exactly; without it, adaptive execution cannot see their skew.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without exact sizes of outsized blocks, skew is invisible beyond 2,000 shuffle partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join need not sort the facts if every partition of the dimension turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load or micro-batch compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression is slow for plans of this many columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,6 +45,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for a stored table is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""

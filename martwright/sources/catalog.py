@@ -11,6 +11,30 @@ from martwright.operators.frames import union_all
 from martwright.sources.warehouse import TableExistsError, Warehouse
 
 
+def create_database(warehouse: Warehouse, database: str) -> None:
+    """Create a catalog database unless it exists. Its managed tables lie below the warehouse."""
+    folder = warehouse.location("_catalog").replace("\\", "\\\\").replace("'", "\\'")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{folder}'")
+
+
+def save_managed_table(
+    rows: DataFrame, database: str, table: str, fmt: str = "parquet", overwrite: bool = False
+) -> DataFrame:
+    """Store rows as a table whose files the catalog owns, and read it back by name."""
+    spark, name = rows.sparkSession, _quoted(database, table)
+    if not overwrite and spark.catalog.tableExists(name):
+        raise TableExistsError(f"the catalog already holds {name}")
+    rows.write.saveAsTable(name, fmt, "overwrite" if overwrite else "errorifexists")
+    return spark.table(name)
+
+
+def create_table_as(
+    spark: SparkSession, database: str, table: str, statement: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Store the result of a SQL query over a database as a new managed table of that database."""
+    return save_managed_table(run_sql(spark, database, statement), database, table, fmt)
+
+
 def register_tables(warehouse: Warehouse, database: str, tables: Iterable[str]) -> None:
     """Publish tables as `database.table`.
 
@@ -18,8 +42,7 @@ def register_tables(warehouse: Warehouse, database: str, tables: Iterable[str])
     table of the same name is never replaced, because that would delete its data.
     """
     spark = warehouse.spark
-    folder = warehouse.location("_catalog").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{folder}'")
+    create_database(warehouse, database)
     for table in tables:
         name, location = _quoted(database, table), warehouse.location(table)
         schema = warehouse.read(table).schema

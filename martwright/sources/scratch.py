@@ -42,9 +42,13 @@ class Scratch:
         file_system, folder = storage.resolve(self._spark, self._folder)
         file_system.delete(folder, True)
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows into the folder and read them back."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

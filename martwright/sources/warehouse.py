@@ -29,6 +29,11 @@ class IncompleteTableError(RuntimeError):
     """A table is missing, or the write that should have produced it never committed."""
 
 
+def gather(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Arrange rows for a partitioned write: few files each, yet many tasks for a huge partition."""
+    return rows.hint("rebalance", *partition_columns)
+
+
 class Warehouse:
     """A folder with one subfolder per table. It expects one writer per table at a time.
 
@@ -99,8 +104,12 @@ class Warehouse:
         """Store rows as a table and return the stored rows. Replacing needs `overwrite`."""
         if not overwrite:
             self.refuse_existing([table])
-        writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite" if overwrite else "errorifexists").save(self.location(table))
+        self._writer(gather(rows, partition_by) if partition_by else rows).save(
+            self.location(table),
+            mode="overwrite" if overwrite else "errorifexists",
+            partitionBy=partition_by,
+            partitionOverwriteMode="static",
+        )
         log.info("wrote %s", self.location(table))
         self._schemas[table] = rows.schema
         return self._load(table, rows.schema)
@@ -136,23 +145,24 @@ class Warehouse:
     ) -> None:
         """Replace the partitions in which `rows` fall, and leave all others untouched.
 
-        Spark swaps the folders after the job has succeeded, so `rows` may read the table. It
-        cannot know of partitions that have no rows left; name their values in `emptied`.
+        The rows are written as they come, so `gather` them unless they are already arranged. Spark
+        swaps the folders after the job has succeeded, so they may read the table. It cannot know
+        of partitions that have no rows left; name their values in `emptied`.
         """
-        location = self.location(table)
-        writer = self._writer(rows, column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(location)
-        nothing = rows.drop(column).where(F.lit(False))
+        writer = self._writer(rows).partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.location(table))
         for value in emptied:
-            partition = f"{location}/{column}={value or _NULL_PARTITION}"
-            self._writer(nothing).mode("overwrite").save(partition)
-        storage.mark_success(self.spark, location)
+            self.replace_partition(table, rows.drop(column).where(F.lit(False)), column, value)
+        storage.mark_success(self.spark, self.location(table))
+
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: object) -> None:
+        """Make rows, which lack `column`, the whole content of the partition with that value."""
+        folder = f"{column}={_NULL_PARTITION if value is None else value}"
+        self._writer(rows).mode("overwrite").save(self.location(f"{table}/{folder}"))
+        storage.mark_success(self.spark, self.location(table))
 
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(self.location(table), format=self.fmt, schema=schema)
 
-    def _writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
-        if partition_by is None:
-            return rows.write.format(self.fmt)
-        # Rebalancing gives each partition few files, yet splits a huge one over many tasks.
-        return rows.hint("rebalance", partition_by).write.format(self.fmt).partitionBy(partition_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.fmt)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.schema import SOURCE
 from martwright.sources.tables import read_feed, read_line_archive
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import loads
@@ -19,7 +18,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = N
     """Clean CSV files as they land and append them to the source table exactly once."""
     warehouse = Warehouse.at(spark, target)
     replay_csv_files(read_line_archive(spark, data_dir), loads.start_csv_ingest, warehouse)
-    return warehouse.read(SOURCE, loads.STREAMED_SOURCE_SCHEMA)
+    return loads.read_streamed_source(warehouse)
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

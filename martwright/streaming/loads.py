@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import utc_date, utc_hour, whole_seconds
 from martwright.functions.measures import money_sum, whole_sum
 from martwright.functions.rows import none_null
-from martwright.ingest.records import QUARANTINE, sound_records, unsound_lines
-from martwright.operators.frames import union_all
+from martwright.ingest.records import QUARANTINE, parse_once
+from martwright.operators.frames import thin_repeats, union_all
 from martwright.plans.cleaning import clean_sales, has_all_keys, is_sale, to_mart_terms
 from martwright.schema import CHANGE_ORDER, LINE_KEY, MART_COLUMNS, SOURCE, schema_of
 from martwright.sources.warehouse import Warehouse
@@ -19,8 +19,9 @@ from martwright.streaming.runner import StreamTarget
 
 CHANGES = "sales_changes"
 LINE_STATUS, HOURLY_REVENUE, LOAD_MONITOR = "line_status", "hourly_revenue", "load_monitor"
-STREAMED_SOURCE_SCHEMA = schema_of(MART_COLUMNS).add("file_name", "string")
 CHANGES_SCHEMA = schema_of(["change_id", "changed_at", "batch_date", *MART_COLUMNS])
+_BATCH = "batch_id"
+_STREAMED_SOURCE_SCHEMA = schema_of(MART_COLUMNS).add("file_name", "string")
 
 # A change normally comes with the next day's delivery.
 ON_TIME_DAYS = 1
@@ -31,18 +32,32 @@ _KEYS = {
 }
 
 
-def start_csv_ingest(fields: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
-    """Append the cleaned records of arriving CSV files to the source table; set the rest aside."""
-    lines = clean_sales(sound_records(fields)).select(*STREAMED_SOURCE_SCHEMA.names)
-    return [target.append(SOURCE, lines), target.append(QUARANTINE, unsound_lines(fields))]
+def start_csv_ingest(fields: DataFrame, target: StreamTarget) -> StreamingQuery:
+    """Append the cleaned records of arriving CSV files to the source table; set the rest aside.
+
+    Each batch is a partition of both tables, so one that is replayed replaces its earlier attempt.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with parse_once(batch) as (records, unsound):
+            lines = clean_sales(records).select(*_STREAMED_SOURCE_SCHEMA.names)
+            target.warehouse.replace_partition(SOURCE, lines, _BATCH, batch_id)
+            target.warehouse.replace_partition(QUARANTINE, unsound, _BATCH, batch_id)
+
+    return target.start(SOURCE, fields.writeStream.foreachBatch(load))
+
+
+def read_streamed_source(warehouse: Warehouse) -> DataFrame:
+    """The lines that the CSV stream has stored so far, each with its `file_name`."""
+    return warehouse.read_appended(SOURCE, _STREAMED_SOURCE_SCHEMA).drop(_BATCH)
 
 
-def start_feed_dedup(feed: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
+def start_feed_dedup(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Store each change once, without personal columns, however much later it is sent again."""
-    return [target.append(CHANGES, _once(to_mart_terms(feed)))]
+    return target.append(CHANGES, _once(to_mart_terms(feed)))
 
 
-def start_line_status(feed: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
+def start_line_status(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Track each order line's current status, and how long it took to leave 'pending'.
 
     Every part of a line's state is a count or an extreme, so the order of arrival cannot matter.
@@ -56,10 +71,10 @@ def start_line_status(feed: DataFrame, target: StreamTarget) -> list[StreamingQu
         F.max("changed_at").alias("last_changed_at"),
         whole_seconds(F.min("changed_at"), settled_at).alias("seconds_to_settle"),
     )
-    return [_keep_current(LINE_STATUS, states, target)]
+    return _keep_current(LINE_STATUS, states, target)
 
 
-def start_hourly_revenue(feed: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
+def start_hourly_revenue(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Total the sales that enter each status per UTC hour and region, late changes included."""
     hour = utc_hour("changed_at").alias("hour_start")
     sales = clean_sales(feed).select("change_id", hour, "Region", "Status", "Qty_Ordered", "Total")
@@ -68,10 +83,10 @@ def start_hourly_revenue(feed: DataFrame, target: StreamTarget) -> list[Streamin
         whole_sum("Qty_Ordered").alias("units"),
         money_sum("Total").alias("revenue"),
     )
-    return [_keep_current(HOURLY_REVENUE, totals, target)]
+    return _keep_current(HOURLY_REVENUE, totals, target)
 
 
-def start_load_monitor(feed: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
+def start_load_monitor(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Count, per delivery, its rows, its distinct and late changes, and what a load would lose."""
     fate = F.when(~is_sale(), "void").when(~has_all_keys(), "null_key").otherwise("loadable")
     delay = F.datediff("batch_date", utc_date("changed_at"))
@@ -89,7 +104,7 @@ def start_load_monitor(feed: DataFrame, target: StreamTarget) -> list[StreamingQ
             for name in ("void", "null_key", "loadable")
         ),
     )
-    return [_keep_current(LOAD_MONITOR, counts, target)]
+    return _keep_current(LOAD_MONITOR, counts, target)
 
 
 def live_table(warehouse: Warehouse, name: str) -> LiveTable:
@@ -99,7 +114,7 @@ def live_table(warehouse: Warehouse, name: str) -> LiveTable:
 
 def _once(changes: DataFrame) -> DataFrame:
     """Drop resent changes. The state is just the ids seen, spread evenly over the partitions."""
-    return changes.dropDuplicates(["change_id"])
+    return thin_repeats(changes, "change_id").dropDuplicates(["change_id"])
 
 
 def _keep_current(name: str, aggregated: DataFrame, target: StreamTarget) -> StreamingQuery:

@@ -13,17 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.ingest.landing import unpack_line_archive
 from martwright.operators.ordering import split_order
-from martwright.sources.scratch import new_folder
+from martwright.schema import PERSONAL_COLUMNS
+from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.runner import (
-    CHECKPOINTS,
-    StreamTarget,
-    await_all,
-    csv_stream,
-    feed_stream,
-)
-
-StartLoad = Callable[[DataFrame, StreamTarget], list[StreamingQuery]]
+from martwright.streaming.runner import CHECKPOINTS, StreamTarget, csv_stream, feed_stream
+
+StartLoad = Callable[[DataFrame, StreamTarget], StreamingQuery]
 INSTALMENTS = 3
 
 
@@ -31,20 +26,22 @@ def replay_feed(
     feed: DataFrame, start: StartLoad, warehouse: Warehouse, instalments: int = INSTALMENTS
 ) -> None:
     """Run a load over a whole archived feed, by ranges of delivery dates."""
-    inbox = new_folder(warehouse.spark, "inbox")
-    for changes in _instalments(feed, "batch_date", instalments, warehouse):
-        changes.write.mode("append").parquet(inbox)
-        await_all(start(feed_stream(warehouse.spark, inbox), StreamTarget(warehouse)))
+    with Scratch(warehouse.spark) as scratch:
+        inbox = scratch.new_path()
+        for changes in _instalments(feed, "batch_date", instalments, warehouse):
+            changes.drop(*PERSONAL_COLUMNS).write.mode("append").parquet(inbox)
+            start(feed_stream(warehouse.spark, inbox), StreamTarget(warehouse)).awaitTermination()
 
 
 def replay_csv_files(
     archive: DataFrame, start: StartLoad, warehouse: Warehouse, instalments: int = INSTALMENTS
 ) -> None:
     """Run a load over all files of a line archive, by ranges of file names."""
-    landing = new_folder(warehouse.spark, "landing")
-    for lines in _instalments(archive, "file_name", instalments, warehouse):
-        unpack_line_archive(lines, landing)
-        await_all(start(csv_stream(warehouse.spark, landing), StreamTarget(warehouse)))
+    with Scratch(warehouse.spark) as scratch:
+        landing = scratch.new_path()
+        for lines in _instalments(archive, "file_name", instalments, warehouse):
+            unpack_line_archive(lines, landing)
+            start(csv_stream(warehouse.spark, landing), StreamTarget(warehouse)).awaitTermination()
 
 
 def _instalments(
@@ -53,4 +50,5 @@ def _instalments(
     # A checkpoint from another input folder would take the replayed files for new ones.
     warehouse.refuse_existing([CHECKPOINTS])
     ranges = split_order(rows.select(column).distinct(), [column], count)
-    return [rows.where(ranges.index() == index) for index in range(len(ranges))]
+    placed = ranges.assign(rows, "instalment")
+    return [placed.where(placed.instalment == i).drop("instalment") for i in range(len(ranges))]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,27 +52,22 @@ class StreamTarget:
     state_partitions: int | None = None
 
     def start(self, table: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream that feeds a table, resuming from its checkpoint if it has one."""
-        spark = self.warehouse.spark
+        """Start the stream that feeds a table, resuming from its checkpoint if it has one.
+
+        Without a checkpoint, an existing table is refused. Batches would count from 0 again and
+        collide with what is stored.
+        """
+        spark, checkpoint = self.warehouse.spark, f"{CHECKPOINTS}/{table}"
+        if not self.warehouse.exists(checkpoint):
+            self.warehouse.refuse_existing([table])
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.warehouse.location(f"{CHECKPOINTS}/{table}")
+        writer = writer.option("checkpointLocation", self.warehouse.location(checkpoint))
         with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+            return writer.trigger(**trigger).start()
 
     def append(self, table: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a table, exactly once thanks to the file sink's own commit log."""
         writer = rows.writeStream.format(self.warehouse.fmt)
         return self.start(table, writer.option("path", self.warehouse.location(table)))
-
-
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=5)]
-    finally:
-        for query in running:
-            query.stop()

@@ -42,13 +42,13 @@ LINES = Dimension(
 
 def start_star_load(
     feed: DataFrame, target: StreamTarget, run_date: date | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Insert, replace and delete facts as changes arrive, adding the members that they need."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_changes(target.warehouse, batch, batch_id, run_date)
 
-    return [target.start(FACT, feed.writeStream.foreachBatch(load))]
+    return target.start(FACT, feed.writeStream.foreachBatch(load))
 
 
 def load_changes(
@@ -73,7 +73,8 @@ def load_changes(
 def read_streamed_star(warehouse: Warehouse) -> Star:
     """The star as of the last finished batch."""
     fact = _fact_table(warehouse).read().where(~F.col("deleted")).select(*FACT_COLUMNS)
-    return Star(fact, {d: warehouse.read_appended(d.table, schema_of(d.columns)) for d in DIMENSIONS})
+    members = {d: warehouse.read_appended(d.table, schema_of(d.columns)) for d in DIMENSIONS}
+    return Star(fact, members)
 
 
 def _fact_table(warehouse: Warehouse) -> LiveTable:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from martwright.plans.cleaning import clean_sales
-from martwright.reports.export import export_report
+from martwright.reports.export import export_report, read_exported_report
 from martwright.schema import EXPORT_SCHEMA
 from tests.support import bag, frame, sale
 
@@ -17,7 +17,9 @@ HARD_TEXT = [
 def test_hard_text_and_nulls_survive(spark, tmp_path):
     rows = [sale(sku=text, region=text, total=None, discount_percent=None) for text in HARD_TEXT]
     report = clean_sales(frame(spark, [*rows, sale(year=None, month=-1)], EXPORT_SCHEMA))
-    assert bag(export_report(report, str(tmp_path / "export"))) == bag(report)
+    folder = str(tmp_path / "export")
+    assert sum(row.line_count for row in export_report(report, folder).collect()) == report.count()
+    assert bag(read_exported_report(spark, folder)) == bag(report)
 
 
 def test_exporting_again_replaces_the_earlier_folders(spark, tmp_path):

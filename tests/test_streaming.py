@@ -14,13 +14,7 @@ from martwright.registry import expected_sql
 from martwright.schema import FEED_SCHEMA, SOURCE
 from martwright.streaming import jobs, loads
 from martwright.streaming.live_table import LiveTable
-from martwright.streaming.runner import (
-    CHECKPOINTS,
-    StreamTarget,
-    await_all,
-    csv_stream,
-    feed_stream,
-)
+from martwright.streaming.runner import CHECKPOINTS, StreamTarget, csv_stream, feed_stream
 from martwright.streaming.star import load_changes, read_streamed_star, start_star_load
 from tests.support import (
     ask_duckdb,
@@ -65,7 +59,8 @@ def test_a_shuffled_feed_and_a_crash_change_nothing(spark, awkward_dir, warehous
 
     def deliver(number):
         write_table(inbox / f"{number}.parquet", changes[number::2], FEED_SCHEMA)
-        await_all(start(feed_stream(spark, str(inbox)), StreamTarget(warehouse, state_partitions=2)))
+        target = StreamTarget(warehouse, state_partitions=2)
+        start(feed_stream(spark, str(inbox)), target).awaitTermination()
 
     deliver(0)
     crash_before_commit(warehouse, batch_id=0)
@@ -78,7 +73,8 @@ def test_each_csv_file_is_loaded_once_however_old_it_looks(spark, warehouse, tmp
     landing, line = tmp_path / "landing", csv_line(sale())
 
     def catch_up():
-        await_all(loads.start_csv_ingest(csv_stream(spark, str(landing)), StreamTarget(warehouse)))
+        fields = csv_stream(spark, str(landing))
+        loads.start_csv_ingest(fields, StreamTarget(warehouse)).awaitTermination()
 
     land_file(landing, "a.csv", line, line, "cut,off")
     catch_up()
@@ -94,7 +90,7 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     target = StreamTarget(warehouse, interval="100 milliseconds", state_partitions=1)
-    [query] = loads.start_line_status(feed_stream(spark, str(inbox)), target)
+    query = loads.start_line_status(feed_stream(spark, str(inbox)), target)
     try:
         for number, status in enumerate(["pending", "shipped"]):
             write_table(tmp_path / "next", [change(number, number, status=status)], FEED_SCHEMA)
