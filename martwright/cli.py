@@ -27,15 +27,16 @@ from martwright.sources.catalog import query_warehouse, register_tables
 from martwright.sources.warehouse import IncompleteTableError, TableExistsError, Warehouse
 from martwright.streaming import loads
 from martwright.streaming.runner import StreamTarget, csv_stream, feed_stream
-from martwright.streaming.star import start_star_load
+from martwright.streaming.star import read_streamed_star, start_star_load
 
+# Each streaming load's source, how to start it, and how to read the table that it keeps.
 _STREAMS = {
-    "csv-ingest": (csv_stream, loads.start_csv_ingest),
-    "feed-dedup": (feed_stream, loads.start_feed_dedup),
-    "star-load": (feed_stream, start_star_load),
-    "line-status": (feed_stream, loads.start_line_status),
-    "hourly-revenue": (feed_stream, loads.start_hourly_revenue),
-    "load-monitor": (feed_stream, loads.start_load_monitor),
+    "csv-ingest": (csv_stream, loads.start_csv_ingest, loads.read_streamed_source),
+    "feed-dedup": (feed_stream, loads.start_feed_dedup, loads.read_changes),
+    "star-load": (feed_stream, start_star_load, lambda mart: read_streamed_star(mart).report()),
+    "line-status": (feed_stream, loads.start_line_status, loads.read_line_status),
+    "hourly-revenue": (feed_stream, loads.start_hourly_revenue, loads.read_hourly_revenue),
+    "load-monitor": (feed_stream, loads.start_load_monitor, loads.read_load_monitor),
 }
 _REPORTS = {
     "monthly-revenue": revenue.monthly_revenue_by_category,
@@ -102,11 +103,17 @@ def _repair(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming load over the files that arrive in a folder."""
     warehouse = _warehouse(args)
-    source, start = _STREAMS[args.load]
+    source, start, _ = _STREAMS[args.load]
     target = StreamTarget(warehouse, args.interval, args.state_partitions)
     start(source(warehouse.spark, args.input), target).awaitTermination()
 
 
+def _live(args: argparse.Namespace) -> None:
+    """Show the table that a streaming load keeps, as of its last finished batch."""
+    *_, read = _STREAMS[args.load]
+    _deliver(read(_warehouse(args)), args)
+
+
 def _report(args: argparse.Namespace) -> None:
     """Run a sales report or an integrity check on a mart."""
     _deliver(_REPORTS[args.name](Star.from_warehouse(_warehouse(args))), args)
@@ -135,7 +142,10 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _jobs(args: argparse.Namespace) -> None:
-    """List the jobs."""
+    """List the jobs, or describe one."""
+    if args.job:
+        print(inspect.getdoc(all_jobs()[args.job]))
+        return
     for name, job in all_jobs().items():
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
@@ -202,6 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with batches every '1 minute', say")
     stream.add_argument("--state-partitions", type=int, help="by default one per core")
 
+    live = command(_live)
+    live.add_argument("load", choices=_STREAMS)
+    _add_mart(live)
+    _add_output(live)
+
     report = command(_report)
     report.add_argument("name", choices=_REPORTS)
     _add_mart(report)
@@ -220,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="folder for the tables that the job stores")
     _add_output(run)
 
-    command(_jobs)
+    command(_jobs).add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
     return parser
 
 

@@ -4,51 +4,86 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.ingest import inspection
-from martwright.ingest.landing import list_landing_folder, read_sales_csv, restore_landing_folder
+from martwright.ingest import inspection, landing
 from martwright.ingest.records import QUARANTINE, quarantine_lines
+from martwright.sources.scratch import new_folder
 from martwright.sources.tables import read_line_archive
 from martwright.sources.warehouse import Warehouse
 
 
 def sales_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed CSV files, with header and declared schema, into typed rows."""
-    return read_sales_csv(spark, restore_landing_folder(spark, data_dir))
+    """Read the landed CSV files, with header and declared schema, into typed rows.
+
+    One row per sound record, with all 36 columns and its file's name. Nothing is cleaned yet, and a
+    bad line is skipped instead of stopping the read.
+    """
+    return landing.read_sales_csv(spark, landing.restore_landing_folder(spark, data_dir))
 
 
 def sales_csv_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the lines that are not sound records, with their place and what is wrong with them."""
+    """Store the lines that are not sound records, with their place and what is wrong with them.
+
+    The sender can mend them by file and line number. The reason is 'blank', 'field_count' or
+    'bad_value', the last with the first column at fault.
+    """
     unsound = quarantine_lines(read_line_archive(spark, data_dir))
     return Warehouse.at(spark, target).write(QUARANTINE, unsound)
 
 
 def sales_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV column's type from all landed lines, with the counts of values behind it."""
+    """Infer each CSV column's type from all landed lines, with the counts of values behind it.
+
+    One row per position. The counts tell a column that really is text from one that a few stray
+    words have spoiled.
+    """
     return inspection.infer_column_types(read_line_archive(spark, data_dir))
 
 
 def sales_csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns a read with an inferred schema would type otherwise than declared."""
-    return inspection.compare_inferred_schema(spark, restore_landing_folder(spark, data_dir))
+    """Show which columns a read with an inferred schema would type otherwise than declared.
+
+    Anyone who opens the files without the schema gets these types: zips as numbers, money as
+    doubles, or all of a column as text.
+    """
+    folder = landing.restore_landing_folder(spark, data_dir)
+    return inspection.compare_inferred_schema(spark, folder)
 
 
 def sales_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each landed file's header has the usual columns in the usual places."""
+    """Check that each landed file's header has the usual columns in the usual places.
+
+    Loads read fields by position and would not notice two text columns being swapped. One row per
+    file, with a verdict and the misplaced columns.
+    """
     return inspection.check_headers(read_line_archive(spark, data_dir))
 
 
 def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the landed files that repeat the content of another under a new name."""
+    """Find the landed files that repeat the content of another under a new name.
+
+    Loading both would count their sales twice. Each file with data is listed with the first file by
+    name that has the same lines.
+    """
     return inspection.find_resent_files(read_line_archive(spark, data_dir))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed files with their sizes and line counts."""
+    """List the landed files with their sizes and line counts.
+
+    Held against what the sender says was sent, this shows missing, empty and cut-off files before a
+    load starts.
+    """
     return inspection.file_inventory(read_line_archive(spark, data_dir))
 
 
 def landing_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the deliveries in the landing folder with their parts and sizes, opening none."""
-    return list_landing_folder(spark, restore_landing_folder(spark, data_dir))
+    """List the deliveries in the landing folder with their parts and sizes, opening none.
+
+    It needs only the file system's listing, so on an existing folder it is quick whatever the
+    volume.
+    """
+    folder = new_folder(spark, "landing")
+    landing.unpack_line_archive(read_line_archive(spark, data_dir), folder, landing.MAX_PART_LINES)
+    return landing.list_landing_folder(spark, folder)

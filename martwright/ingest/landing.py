@@ -7,18 +7,19 @@ below a folder named `file_name=<its name>`; that is how a cluster writes one fi
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from martwright.functions.measures import whole_quotient
 from martwright.ingest.records import DIALECT, MISCOUNTED, PARSER_OPTIONS, sound_records
-from martwright.plans.cleaning import standardize_names
-from martwright.schema import CSV_HEADER
+from martwright.schema import CSV_HEADER, NAMES_BY_HEADER
+from martwright.session import shuffle_partitions
 from martwright.sources.scratch import new_folder
 from martwright.sources.tables import read_line_archive
 
-LINES_PER_PART = 250_000
+MIN_PART_LINES, MAX_PART_LINES = 5_000, 250_000
 
 # Column pruning must be off, or the parser stops at the last field that a query uses and no longer
 # notices a wrong field count.
@@ -41,14 +42,12 @@ def read_landing_folder(spark: SparkSession, folder: str, **options: str) -> Dat
 
     `options` go to Spark's CSV reader, for files with another `sep` or `lineSep`, say.
     """
-    reader = spark.read.schema(_FILE_SCHEMA).options(**{**_READ_OPTIONS, **options})
-    return standardize_names(reader.csv(folder).withColumn("file_name", _delivery_name()))
+    return _read_fields(spark.read, folder, **options)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_landing_folder` as a stream of the files that arrive."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(**{**_READ_OPTIONS, **options})
-    return standardize_names(reader.csv(folder).withColumn("file_name", _delivery_name()))
+    return _read_fields(spark.readStream, folder, **options)
 
 
 def read_sales_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -79,14 +78,13 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_line_archive(
-    archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
-) -> None:
+def unpack_line_archive(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write archived lines into a landing folder as the files they came from.
 
     A long file becomes several parts, so no task writes it alone. Each part starts with the file's
     header, or with the usual one if that is lost or blank and a reader would skip a record for it.
     """
+    lines_per_part = lines_per_part or _part_lines(archive)
     is_header = F.col("line_no") == 1
     placed = archive.withColumn("part", whole_quotient(F.col("line_no"), lines_per_part))
     own_header = F.when(is_header & F.col("line_text").rlike(r"[^\x00-\x20]"), F.col("line_text"))
@@ -121,6 +119,19 @@ def restore_landing_folder(spark: SparkSession, data_dir: str, folder: str | Non
     return folder
 
 
+def _read_fields(
+    reader: DataFrameReader | DataStreamReader, folder: str, **options: str
+) -> DataFrame:
+    fields = reader.schema(_FILE_SCHEMA).options(**{**_READ_OPTIONS, **options}).csv(folder)
+    return fields.withColumn("file_name", _delivery_name()).withColumnsRenamed(NAMES_BY_HEADER)
+
+
+def _part_lines(archive: DataFrame) -> int:
+    """A part size that gives each writing task several parts, so that their loads even out."""
+    fair_share = archive.count() // (4 * shuffle_partitions(archive.sparkSession))
+    return min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
+
+
 def _delivery_name() -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martwright.functions.rows import all_of
 from martwright.schema import EXPORT_SCHEMA, PERSONAL_COLUMNS
+from martwright.session import session_defaults
 
 QUARANTINE = "csv_quarantine"
 
@@ -24,6 +26,7 @@ MISCOUNTED = "_miscounted"
 FIELD_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in (*EXPORT_SCHEMA.names, MISCOUNTED)]
 )
+_TYPED_FIELDS = [field for field in EXPORT_SCHEMA if field.dataType != T.StringType()]
 DIALECT = {
     "sep": ",",
     "quote": '"',
@@ -34,16 +37,14 @@ DIALECT = {
 }
 PARSER_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISCOUNTED}
 
+# Spark reckons that opening a file costs as much as reading 4 MB, but CSV is far dearer per byte.
+# With files of uneven size, that default leaves most of the parsing to a few tasks.
+EVEN_PARSING = {"spark.sql.files.openCostInBytes": str(2**17)}
+
 
 def parse_field(text: Column, data_type: T.DataType) -> Column:
     """A field's value, or null unless it is written plainly and lies within the type's range."""
-    if isinstance(data_type, T.DateType):
-        pattern = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    elif isinstance(data_type, T.DecimalType):
-        pattern = rf"-?[0-9]+(?:\.[0-9]{{1,{data_type.scale}}})?"
-    else:
-        pattern = "-?[0-9]+"
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{_plain_form(data_type)}\z"), text.try_cast(data_type))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -84,11 +85,11 @@ def parse_once(fields: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     unsound = F.when(~_is_sound(), F.struct(*FIELD_SCHEMA.names)).alias("unsound")
     parsed = fields.select("file_name", *_typed_columns(), unsound).drop(*PERSONAL_COLUMNS)
     parsed.persist(StorageLevel.DISK_ONLY)
+    records = parsed.where(F.isnull("unsound")).drop("unsound")
+    rejects = parsed.where(F.isnotnull("unsound")).select("file_name", "unsound.*")
     try:
-        yield (
-            parsed.where(F.isnull("unsound")).drop("unsound"),
-            unsound_lines(parsed.where(F.isnotnull("unsound")).select("file_name", "unsound.*")),
-        )
+        with session_defaults(fields.sparkSession, EVEN_PARSING):
+            yield records, unsound_lines(rejects)
     finally:
         parsed.unpersist()
 
@@ -103,8 +104,26 @@ def _typed_columns() -> list[Column]:
     return [F.col(field.name).try_cast(field.dataType) for field in EXPORT_SCHEMA]
 
 
+def _plain_form(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.DateType):
+        return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    if isinstance(data_type, T.DecimalType):
+        return rf"-?[0-9]+(?:\.[0-9]{{1,{data_type.scale}}})?"
+    return "-?[0-9]+"
+
+
 def _is_sound() -> Column:
-    return F.isnull(MISCOUNTED) & F.isnull(_first_bad_column())
+    """Whether a line has all its fields, and `parse_field` takes each one that is not empty.
+
+    This runs on every line, so all fields are matched by one pattern rather than one by one.
+    """
+    texts = F.array_join(F.array(*(field.name for field in _TYPED_FIELDS)), ",", "")
+    forms = ",".join(f"(?:{_plain_form(field.dataType)})?" for field in _TYPED_FIELDS)
+    in_range = all_of(
+        F.isnull(field.name) | F.isnotnull(F.col(field.name).try_cast(field.dataType))
+        for field in _TYPED_FIELDS
+    )
+    return F.isnull(MISCOUNTED) & texts.rlike(rf"\A{forms}\z") & in_range
 
 
 def _first_bad_column() -> Column:
@@ -112,8 +131,7 @@ def _first_bad_column() -> Column:
         text = F.col(field.name)
         return F.when(F.isnotnull(text) & F.isnull(parse_field(text, field.dataType)), field.name)
 
-    typed = [field for field in EXPORT_SCHEMA if not isinstance(field.dataType, T.StringType)]
-    return F.coalesce(*map(name_if_bad, typed))
+    return F.coalesce(*map(name_if_bad, _TYPED_FIELDS))
 
 
 def _with_fault(fields: DataFrame, blank: Column) -> DataFrame:

@@ -50,7 +50,9 @@ def sales_mart_append(
 ) -> DataFrame:
     """Load the extract into a copy of the stored mart and return the facts that this added.
 
-    The `stored_` columns repeat a fact's member id if the member was there before the load.
+    Stored rows and ids never change, new members are added before their facts, and the same extract
+    is never added twice. The `stored_` columns repeat a fact's member id if the member was there
+    before the load.
     """
     warehouse, stored = Warehouse.at(spark, target), Star.from_data_dir(spark, data_dir)
     if not warehouse.exists(FACT):
@@ -75,7 +77,11 @@ def sales_mart_append(
 def dim_customers_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Upsert the extract's customers into the stored dimension, and say what became of each row."""
+    """Upsert the extract's customers into the stored dimension, and say what became of each row.
+
+    Known members keep their ids, which facts depend on, and get a new load date if they are 'seen'.
+    The others are 'untouched', and new ones are 'inserted' after the largest id.
+    """
     warehouse = Warehouse.at(spark, target)
     stored = _current_dimension(warehouse, data_dir, CUSTOMERS)
     after = members.upsert_members(stored, read_sales_lines(spark, data_dir), CUSTOMERS, run_date)
@@ -87,7 +93,11 @@ def dim_customers_upsert(
 def dim_items_overwrite(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = FEED_DATE
 ) -> DataFrame:
-    """Give stored items the latest name and category from the feed, and insert unknown items."""
+    """Give stored items the latest name and category from the feed, and insert unknown items.
+
+    Use this to report all past sales under today's descriptions. Ids stay, and each row is marked
+    'updated', 'unchanged' or 'inserted'.
+    """
     warehouse = Warehouse.at(spark, target)
     described = to_mart_terms(read_feed(spark, data_dir)).where(none_null(ITEMS.natural_key))
     versions = described.select(*ITEMS.natural_key, *CHANGE_ORDER)
@@ -100,7 +110,11 @@ def dim_items_overwrite(
 def customer_dimension_repair(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Merge duplicate stored customers and return each fact with its old and new customer id."""
+    """Merge duplicate stored customers and return each fact with its old and new customer id.
+
+    A customer under two ids counts as two buyers. The smallest id survives, and both the dimension
+    and the fact table are written anew.
+    """
     warehouse = Warehouse.at(spark, target)
     fact = warehouse.read(FACT) if warehouse.exists(FACT) else read_stored_fact(spark, data_dir)
     customers = _current_dimension(warehouse, data_dir, CUSTOMERS)
@@ -112,7 +126,11 @@ def customer_dimension_repair(
 def stored_mart_repair(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Remove what replayed loads repeated in the stored mart, and give orphaned facts a member."""
+    """Remove what replayed loads repeated in the stored mart, and give orphaned facts a member.
+
+    Afterwards every sale appears exactly once in the report. One row per table says how many rows
+    went and how many placeholders came.
+    """
     warehouse = Warehouse.at(spark, target)
     is_there = warehouse.exists(FACT)
     star = Star.from_warehouse(warehouse) if is_there else Star.from_data_dir(spark, data_dir)
@@ -120,7 +138,11 @@ def stored_mart_repair(
 
 
 def source_sales_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the cleaned extract, merge the change feed into it, and return the merged table."""
+    """Store the cleaned extract, merge the change feed into it, and return the merged table.
+
+    The newest change of an order line replaces it, adds it or voids it, and its id is kept on the
+    row. Changes that name no line are set aside.
+    """
     warehouse = Warehouse.at(spark, target)
     if not warehouse.exists(SOURCE):
         merge.store_mergeable_source(warehouse, read_sales_lines(spark, data_dir))
@@ -131,7 +153,11 @@ def source_sales_merge(spark: SparkSession, data_dir: str, target: str | None =
 def monthly_summary_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the extract's monthly summary, restate the months that the feed touches, show both."""
+    """Store the extract's monthly summary, restate the months that the feed touches, show both.
+
+    This tells finance how late orders and corrections moved figures that were already published:
+    lines and revenue per month and category, before and after.
+    """
     warehouse, lines = Warehouse.at(spark, target), read_sales_lines(spark, data_dir)
     before = materialize(summary.summarize_months(lines))
     if not warehouse.exists(summary.SUMMARY):
@@ -141,25 +167,41 @@ def monthly_summary_refresh(
 
 
 def feed_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each change of the feed, column by column, with the version that it replaces."""
+    """Compare each change of the feed, column by column, with the version that it replaces.
+
+    It shows what the shop really corrects, and how much of the feed changes nothing. One row per
+    change, with its kind and the columns it changed.
+    """
     return changes.audit_changes(read_export(spark, data_dir), read_feed(spark, data_dir))
 
 
 def customer_address_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store each customer's successive addresses with the dates between which they were valid."""
+    """Store each customer's successive addresses with the dates between which they were valid.
+
+    It answers where a customer lived on a given day. A version ends on the day that the next
+    begins, and the last one is open and current.
+    """
     history = changes.address_history(read_sales_lines(spark, data_dir))
     return Warehouse.at(spark, target).write(ADDRESS_HISTORY, history, overwrite=True)
 
 
 def address_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map addresses that differ only in case, padding or Unicode form to one preferred spelling."""
+    """Map addresses that differ only in case, padding or Unicode form to one preferred spelling.
+
+    Joining through the map reunites places that typing has split. The spelling on most lines is
+    preferred, and maps to itself.
+    """
     return conform.preferred_spellings(read_sales_lines(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids that are one person, going by shared e-mail addresses and phones."""
+    """Group the customer ids that are one person, going by shared e-mail addresses and phones.
+
+    People who sign up again look like new customers. Each id is returned with the smallest id and
+    the size of its cluster, however long the chain of links.
+    """
     return conform.identity_clusters(read_export(spark, data_dir))
 
 

@@ -9,15 +9,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_all
+from martwright.operators.frames import join_on, union_all
 from martwright.operators.lookup import join_lookup
 from martwright.plans.dimensions import audit_date, distinct_members, largest_ids, number_members
 from martwright.schema import LOAD_DATE, MODIFIED_DATE, Dimension, schema_of
-from martwright.session import run_together
+from martwright.session import is_small, run_together
 from martwright.sources.scratch import Scratch, materialize
 from martwright.sources.warehouse import Warehouse
 
 
+def read_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """The rows that a dimension has so far; none if it has never been written."""
+    return warehouse.read_appended(dimension.table, schema_of(dimension.columns))
+
+
 def extend_dimensions(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -34,19 +39,14 @@ def extend_dimensions(
 
     def extend(dimension: Dimension) -> DataFrame:
         key, id_column = dimension.natural_key, dimension.id_column
-        stored = warehouse.read_appended(dimension.table, schema_of(dimension.columns))
-        incoming = distinct_members(lines, dimension)
-        # For a small load this only scans the dimension, and nothing of it is shuffled.
-        known = join_lookup(stored.select(*key, id_column), incoming, key, "semi", null_safe=True)
-        members = scratch.save(
-            union_all([incoming, known]).groupBy(*key).agg(F.min(id_column).alias(id_column))
-        )
+        stored = read_members(warehouse, dimension)
+        members = scratch.save(_incoming_members(stored, lines, dimension))
         unknown = members.where(F.isnull(id_column))
         if unknown.isEmpty():
             return members
         first_id = max(*largest_ids(stored, id_column), ids_in_use[dimension]) + 1
-        added = number_members(unknown, dimension, run_date, first_id)
-        warehouse.append(dimension.table, added)
+        warehouse.append(dimension.table, number_members(unknown, dimension, run_date, first_id))
+        added = read_members(warehouse, dimension).where(F.col(id_column) >= first_id)
         return members.where(F.isnotnull(id_column)).unionByName(added.select(*key, id_column))
 
     extended = run_together(warehouse.spark, [partial(extend, d) for d in ids_in_use])
@@ -62,21 +62,16 @@ def upsert_members(
     'untouched', and those not yet stored are 'inserted'.
     """
     key = dimension.natural_key
-    sides = [lines.select(*key, F.lit(1).alias("line")), stored.select(*key, dimension.id_column)]
-    incoming = materialize(
-        union_all(sides)
-        .groupBy(*key)
-        .agg(F.count("line").alias("lines"), F.count(dimension.id_column).alias("stored_rows"))
-        .where(F.col("lines") > 0)
-    )
-    seen = F.isnotnull("lines")
-    kept = join_lookup(stored, incoming, key, "left", null_safe=True).withColumns(
+    incoming = materialize(_incoming_members(stored, lines, dimension))
+    marked = incoming.select(*key, F.lit(True).alias("seen"))
+    seen = F.col("seen")
+    kept = join_lookup(stored, marked, key, "left", null_safe=True).withColumns(
         {
             LOAD_DATE: _if(seen, audit_date(run_date), LOAD_DATE),
             "action": F.when(seen, "seen").otherwise("untouched"),
         }
     )
-    new = incoming.where(F.col("stored_rows") == 0)
+    new = incoming.where(F.isnull(dimension.id_column))
     return _with_inserted(kept, new, stored, dimension, run_date)
 
 
@@ -104,6 +99,25 @@ def overwrite_attributes(
     return _with_inserted(kept, latest.where(F.isnull("known")), stored, dimension, run_date)
 
 
+def _incoming_members(stored: DataFrame, lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """The natural keys of the lines, each with its smallest stored id, or null if it has none.
+
+    Both sides meet in one aggregate, which no hot key can overload.
+    """
+    key, id_column = dimension.natural_key, dimension.id_column
+    known, wanted = stored.select(*key, id_column), distinct_members(lines, dimension)
+    if is_small(wanted) and not is_small(known):
+        # A small load only scans a large dimension, and shuffles none of its other members.
+        known = join_on(known, wanted, key, "semi", null_safe=True)
+    return (
+        union_all([lines.select(*key, F.lit(True).alias("wanted")), known])
+        .groupBy(*key)
+        .agg(F.min(id_column).alias(id_column), F.bool_or("wanted").alias("wanted"))
+        .where("wanted")
+        .drop("wanted")
+    )
+
+
 def _if(condition: Column, value: Column, otherwise: str) -> Column:
     return F.when(condition, value).otherwise(F.col(otherwise))
 

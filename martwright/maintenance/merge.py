@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType
 from martwright.functions.dates import month_start
 from martwright.functions.rows import none_null
 from martwright.operators.frames import empty_frame, latest_per_key, union_all
-from martwright.operators.lookup import join_lookup, keys_to_match
+from martwright.operators.lookup import join_lookup, keys_to_match, prefilter
 from martwright.plans.cleaning import is_sale, to_mart_terms
 from martwright.schema import CHANGE_ORDER, LINE_KEY, MART_COLUMNS, SOURCE, schema_of
 from martwright.session import is_small, run_together
@@ -123,7 +123,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> TouchedMonths:
         winners, _ = run_together(
             warehouse.spark,
             [
-                lambda: scratch.save(_not_yet_applied(warehouse, winning_changes(feed))),
+                lambda: _not_yet_applied(warehouse, winning_changes(feed), scratch),
                 lambda: _set_aside_unidentified(warehouse, feed),
             ],
         )
@@ -149,12 +149,14 @@ def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn(MONTH, month_start("Order_Date"))
 
 
-def _not_yet_applied(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+def _not_yet_applied(warehouse: Warehouse, winners: DataFrame, scratch: Scratch) -> DataFrame:
     version = F.struct(*CHANGE_ORDER)
     log = warehouse.read_appended(APPLIED, schema_of(_APPLIED_COLUMNS))
-    applied = log.groupBy(*LINE_KEY).agg(F.max(version).alias("applied"))
+    entries = prefilter(log, winners, LINE_KEY, scratch.save)
+    applied = entries.groupBy(*LINE_KEY).agg(F.max(version).alias("applied"))
+    is_newer = F.isnull("applied") | (version > F.col("applied"))
     compared = winners.join(applied, list(LINE_KEY), "left")
-    return compared.where(F.isnull("applied") | (version > F.col("applied"))).drop("applied")
+    return scratch.save(compared.where(is_newer).drop("applied"))
 
 
 def _set_aside_unidentified(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -47,7 +47,7 @@ def _learn(lessons: DataFrame) -> DataFrame:
     """The `evidence` of each word for each label it was seen with, and the label's `prior`."""
     share = F.count("*") / max(lessons.count(), 1)
     labels = lessons.groupBy("label").agg(share.alias("share"))
-    seen = lessons.select("label", F.explode(_words()).alias("word")).groupBy("word", "label").count()
+    seen = lessons.withColumn("word", F.explode(_words())).groupBy("word", "label").count()
     # Of the labels that no word speaks for, only the most common one can win. It is filed under a
     # word that every name has.
     default = labels.orderBy(F.desc("share"), F.desc("label")).limit(1)

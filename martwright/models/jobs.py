@@ -24,21 +24,33 @@ LAST_FOUR_WEEKS = date(2024, 12, 4)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five customer segments from recency, frequency and spend."""
+    """Learn five customer segments from recency, frequency and spend.
+
+    Unlike fixed scores, the segments follow how customers really cluster. One row per customer; the
+    segment numbers have no order.
+    """
     return segment_customers(customer_activity(read_sales_lines(spark, data_dir)))
 
 
 def order_cancellation_model(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
-    """Learn from the orders before the cutoff how likely each later one is to be canceled."""
+    """Learn from the orders before the cutoff how likely each later one is to be canceled.
+
+    Risky orders can be confirmed before they ship. Each order comes with its real outcome, which
+    the model never sees, so that it can be judged.
+    """
     return predict_cancellations(read_export(spark, data_dir), cutoff)
 
 
 def item_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
-    """Recommend ten new items to every customer, from the purchases before the cutoff."""
+    """Recommend ten new items to every customer, from the purchases before the cutoff.
+
+    They are the popular items of the categories that a customer favours, best first. Purchases from
+    the cutoff on are kept back to count hits against.
+    """
     purchases = read_sales_lines(spark, data_dir).where(
         (F.col("Qty_Ordered") > 0) & none_null(["Cust_Id", "Item_Id"])
     )
@@ -46,7 +58,11 @@ def item_recommendations(
 
 
 def item_category_model(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
-    """Propose a category for each item without one, and for held-out items to measure accuracy."""
+    """Propose a category for each item without one, and for held-out items to measure accuracy.
+
+    A missing category keeps an item's sales out of the fact table. The proposal comes from the
+    words of the name alone.
+    """
     examples = materialize(item_examples(read_export(spark, data_dir)))
     is_lesson = F.isnotnull("label") & (F.col("Item_Id") % hold_out_every != 0)
     return predict_categories(examples.where(is_lesson), examples.where(~is_lesson))
@@ -55,5 +71,9 @@ def item_category_model(spark: SparkSession, data_dir: str, hold_out_every: int
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_FOUR_WEEKS
 ) -> DataFrame:
-    """Forecast each category's daily units for four weeks from the cutoff, beside what was sold."""
+    """Forecast each category's daily units for four weeks from the cutoff, beside what was sold.
+
+    It is meant for planning stock. Each day also shows the same weekday of the last known week,
+    which is the baseline to beat.
+    """
     return forecast_demand(read_sales_lines(spark, data_dir), cutoff)

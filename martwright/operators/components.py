@@ -3,6 +3,9 @@
 In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
 The graph shrinks by a constant factor per pass whatever its shape, so a chain of a million nodes
 takes some twenty passes, each cheaper than the last, where label propagation would take a million.
+
+The first passes go by the nodes themselves instead of their hashes. Most real graphs consist of
+shallow stars around their smallest node, and those collapse at once.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from martwright.operators.lookup import Lookup, join_lookup, join_lookups
 from martwright.sources.scratch import Scratch, materialize
 
+_UNHASHED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two non-null columns of the same type.
@@ -24,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         edges = scratch.save(_simplify(edges))
         while not edges.isEmpty():
-            merges.append(scratch.save(_choose_merges(edges, seed=len(merges))))
+            merges.append(scratch.save(_choose_merges(edges, pass_number=len(merges))))
             edges = scratch.save(_contract(edges, merges[-1]))
         labels = merges.pop() if merges else edges.toDF("node", "component")
         for merge in reversed(merges):
@@ -39,9 +44,11 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_merges(edges: DataFrame, pass_number: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        if pass_number < _UNHASHED_PASSES:
+            return F.col(node)
+        return F.xxhash64(F.lit(pass_number), node)
 
     lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))

@@ -19,6 +19,8 @@ from martwright.operators.frames import join_on
 from martwright.session import is_small, shuffle_partitions
 from martwright.sources.scratch import materialize
 
+Save = Callable[[DataFrame], DataFrame]
+
 MAX_SALTS = 4_096
 _SAMPLES_PER_SALT = 200
 _SALT, _SPREAD = "_salt", "_spread"
@@ -73,12 +75,7 @@ def join_lookups(
     return rows.drop(_SPREAD)
 
 
-def keys_to_match(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    save: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
+def keys_to_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], save: Save) -> DataFrame:
     """Distinct keys of `table`, stored with `save`, that include all of them which `rows` have.
 
     If the table has too many keys to broadcast, those that match no row are left out. Only keys
@@ -90,11 +87,13 @@ def keys_to_match(
     return save(wanted.join(rows.select(*keys).distinct(), list(keys)))
 
 
-def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], save: Save = materialize
+) -> DataFrame:
     """Ahead of a join that few rows survive, drop the others if a broadcast of keys can do so."""
     if is_small(rows):
         return rows
-    wanted = keys_to_match(rows, table, keys)
+    wanted = keys_to_match(rows, table, keys, save)
     return join_on(rows, wanted, keys, "semi") if is_small(wanted) else rows
 
 

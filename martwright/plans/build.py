@@ -23,7 +23,7 @@ from martwright.schema import (
     SOURCE,
     STAGING,
 )
-from martwright.session import run_together
+from martwright.session import run_together, shuffles_sized_for
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 
@@ -128,6 +128,7 @@ def build_from_export(
     null_safe: bool = False,
 ) -> Warehouse:
     """Write the given mart tables from a data folder's extract."""
-    warehouse = Warehouse.at(spark, target)
-    MartBuild(warehouse, read_sales_lines(spark, data_dir), run_date, null_safe).run(tables)
+    warehouse, lines = Warehouse.at(spark, target), read_sales_lines(spark, data_dir)
+    with shuffles_sized_for(lines):
+        MartBuild(warehouse, lines, run_date, null_safe).run(tables)
     return warehouse

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.rows import none_null
 from martwright.schema import (
-    CSV_HEADER,
     DIMENSION_COLUMNS,
     EXPORT_SCHEMA,
     MART_NAMES,
+    NAMES_BY_HEADER,
     PERSONAL_COLUMNS,
 )
 from martwright.sources.tables import read_export
@@ -24,7 +24,7 @@ def standardize_names(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     Absent columns are ignored, unless `strict` makes them an error.
     """
-    named = raw.withColumnsRenamed(dict(zip(CSV_HEADER, EXPORT_SCHEMA.names)))
+    named = raw.withColumnsRenamed(NAMES_BY_HEADER)
     if strict:
         present = {column.lower() for column in named.columns}
         if missing := [column for column in EXPORT_SCHEMA.names if column not in present]:

@@ -57,27 +57,44 @@ _YEAR_AND_STATE_TOTALS = """
 def sales_mart_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Load the landed CSV files into a complete, reconciled mart and return its sales report."""
+    """Load the landed CSV files into a complete, reconciled mart and return its sales report.
+
+    This is the whole load: source, staging, five dimensions, fact and report, beside the quarantine
+    and the recorded checks. The report has a row for each sound, non-empty sale whose dimension
+    columns are all filled.
+    """
     return _load_landed_files(spark, data_dir, target, run_date).read(REPORT)
 
 
 def sales_mart_checks(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Load the landed CSV files into a mart and return every check that the load recorded."""
+    """Load the landed CSV files into a mart and return every check that the load recorded.
+
+    Read this before releasing a load. Each row gives one figure of the source and of the mart,
+    their difference and whether it passed.
+    """
     return _load_landed_files(spark, data_dir, target, run_date).read(CHECKS)
 
 
 def source_sales_load(
     spark: SparkSession, data_dir: str, target: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Clean the extract and store it, without personal columns, as the source table."""
+    """Clean the extract and store it, without personal columns, as the source table.
+
+    Everything else is built from this table. Quantities are corrected and empty sales removed;
+    repeats, nulls and spellings stay. An existing table is replaced only with `overwrite`.
+    """
     lines = read_sales_lines(spark, data_dir)
     return Warehouse.at(spark, target).write(SOURCE, lines, overwrite=overwrite)
 
 
 def staging_sales_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the cleaned lines with a gap-free Sales_ID in date order, and count what was stored."""
+    """Store the cleaned lines with a gap-free Sales_ID in date order, and count what was stored.
+
+    The extract has no key, so this id is what ties a fact to its line. Undated lines come first,
+    and identical lines each get their own id.
+    """
     staging = build_from_export(spark, data_dir, [STAGING], target).read(STAGING)
     require_same_totals(read_sales_lines(spark, data_dir), staging, STAGING)
     return staging
@@ -86,21 +103,33 @@ def staging_sales_build(spark: SparkSession, data_dir: str, target: str | None =
 def dim_orders_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Store the order dimension, numbered by order date."""
+    """Store the order dimension, numbered by order date.
+
+    Status belongs to the natural key, so an order whose lines are in two states is two members.
+    Members with nulls are kept.
+    """
     return build_from_export(spark, data_dir, [ORDERS.table], target, run_date).read(ORDERS.table)
 
 
 def dim_items_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Store the item dimension, numbered by item id."""
+    """Store the item dimension, numbered by item id.
+
+    A member is an item under one name and category, so past sales keep the description that they
+    were made under.
+    """
     return build_from_export(spark, data_dir, [ITEMS.table], target, run_date).read(ITEMS.table)
 
 
 def dim_customers_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Store the customer dimension, numbered by customer id."""
+    """Store the customer dimension, numbered by customer id.
+
+    A member is a customer id with one user name and gender. No name, contact or payment detail gets
+    here.
+    """
     table = CUSTOMERS.table
     return build_from_export(spark, data_dir, [table], target, run_date).read(table)
 
@@ -108,42 +137,65 @@ def dim_customers_build(
 def dim_address_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Store the address dimension, numbered by state."""
+    """Store the address dimension, numbered by state.
+
+    A member is one spelling of state, county, city, place and zip. Zips are text, so leading zeros
+    survive.
+    """
     return build_from_export(spark, data_dir, [ADDRESS.table], target, run_date).read(ADDRESS.table)
 
 
 def dim_region_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Store the region dimension, numbered by name."""
+    """Store the region dimension, numbered by name.
+
+    Every spelling is a member of its own, and so is null, which makes stray values easy to see.
+    """
     return build_from_export(spark, data_dir, [REGION.table], target, run_date).read(REGION.table)
 
 
 def fact_sales_build(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Store staging, dimensions and facts; return the facts with their members' business ids."""
+    """Store staging, dimensions and facts; return the facts with their members' business ids.
+
+    The stored fact has only six ids and seven measures. The business ids are read back through the
+    stored dimensions, which shows where each fact leads. Lines with a null key are left out.
+    """
     return _facts_with_ids(build_from_export(spark, data_dir, STAR_TABLES, target, run_date))
 
 
 def fact_sales_null_safe(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Build a fact table that keeps lines with null keys, and verify that no sale was lost."""
+    """Build a fact table that keeps lines with null keys, and verify that no sale was lost.
+
+    Use this where totals must equal the source's. A null matches the member with the same null, and
+    the job fails if row count or sums differ.
+    """
     warehouse = build_from_export(spark, data_dir, STAR_TABLES, target, run_date, null_safe=True)
     require_same_totals(read_sales_lines(spark, data_dir), warehouse.read(FACT), FACT)
     return _facts_with_ids(warehouse)
 
 
 def report_sales_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Flatten the stored star into the 25-column sales report and store that."""
+    """Flatten the stored star into the 25-column sales report and store that.
+
+    The report serves people and tools that cannot join. It has one row per match, so orphaned facts
+    are missing and repeated ids multiply rows; `stored_mart_repair` mends both.
+    """
     return Warehouse.at(spark, target).write(REPORT, Star.from_data_dir(spark, data_dir).report())
 
 
 def sales_mart_restart(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Stop a build after three tables, resume it, and list which run wrote each table."""
+    """Stop a build after three tables, resume it, and list which run wrote each table.
+
+    This rehearses recovery on the storage at hand. The second run keeps the committed tables and
+    their ids. Each table is listed with its rows and, if it has any, its revenue.
+    """
     stopped = build_from_export(spark, data_dir, [SOURCE, STAGING, ORDERS.table], target, run_date)
     # The second run shares nothing with the first but what it finds in storage.
     warehouse = Warehouse(spark, stopped.root)
@@ -156,7 +208,11 @@ def sales_mart_restart(
 def sales_mart_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Build over a copy of the stored mart, first without and then with leave to overwrite."""
+    """Build over a copy of the stored mart, first without and then with leave to overwrite.
+
+    This rehearses a full reload. Each table's rows are counted at the start, after the refusal,
+    which must change nothing, and after the overwrite.
+    """
     warehouse = Warehouse.at(spark, target)
     Star.from_data_dir(spark, data_dir).copy_to(warehouse)
     build = MartBuild(warehouse, read_sales_lines(spark, data_dir), run_date)
@@ -176,7 +232,11 @@ def sales_mart_refresh(
 def mart_table_descriptions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build the mart, publish it in the catalog, and describe its nine tables from there."""
+    """Build the mart, publish it in the catalog, and describe its nine tables from there.
+
+    The result is a data dictionary: one row per column, with its position and type and the table's
+    format and location.
+    """
     warehouse = build_from_export(spark, data_dir, MART_TABLES, target)
     return catalog.describe_tables(spark, _publish(warehouse, MART_TABLES), MART_TABLES)
 
@@ -184,7 +244,11 @@ def mart_table_descriptions(
 def order_dimension_calendar(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the order dimension and ask it, in SQL, for its members and orders per month."""
+    """Publish the order dimension and ask it, in SQL, for its members and orders per month.
+
+    Missing or impossible months stand out, and the id ranges show whether numbering follows the
+    calendar.
+    """
     warehouse = build_from_export(spark, data_dir, [ORDERS.table], target)
     return catalog.run_sql(spark, _publish(warehouse, [ORDERS.table]), _ORDER_CALENDAR)
 
@@ -192,7 +256,11 @@ def order_dimension_calendar(
 def managed_state_summary(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the source as a managed catalog table, and create its yearly state totals by SQL."""
+    """Store the source as a managed catalog table, and create its yearly state totals by SQL.
+
+    This is the route for teams that work by table name and leave the files to the catalog. Returns
+    the new table: lines, units, discount and revenue per year and state.
+    """
     database = _publish(Warehouse.at(spark, target), tables=[])
     catalog.save_managed_table(read_sales_lines(spark, data_dir), database, SOURCE)
     return catalog.create_table_as(spark, database, "state_summary", _YEAR_AND_STATE_TOTALS)

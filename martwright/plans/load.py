@@ -18,7 +18,7 @@ from martwright.plans.star import Star
 from martwright.quality.profile import null_counts
 from martwright.quality.reconcile import check_mart
 from martwright.schema import MART_COLUMNS, MART_TABLES, REPORT, SOURCE
-from martwright.session import run_together
+from martwright.session import run_together, shuffles_sized_for
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 
@@ -51,8 +51,9 @@ def load_sales_mart(
     fields = read_landing_folder(spark, input_folder, **(csv_options or {}))
     source_is_new = _store_source(warehouse, fields, if_exists)
     build = MartBuild(warehouse, warehouse.read(SOURCE), run_date, null_safe)
-    build.run(DERIVED_TABLES, IfExists.OVERWRITE if source_is_new else IfExists.RESUME)
-    _record_checks(warehouse)
+    with shuffles_sized_for(build.lines):
+        build.run(DERIVED_TABLES, IfExists.OVERWRITE if source_is_new else IfExists.RESUME)
+        _record_checks(warehouse)
     return warehouse
 
 
@@ -70,7 +71,8 @@ def append_csv_files(
     with Scratch(warehouse.spark) as scratch:
         with parse_once(fields) as (records, unsound):
             lines, unsound = scratch.save(clean_sales(records)), scratch.save(unsound)
-        load = append_extract(warehouse, lines, run_date)
+        with shuffles_sized_for(lines):
+            load = append_extract(warehouse, lines, run_date)
         warehouse.write(load.own_table(QUARANTINE), unsound, overwrite=True)
     return load
 

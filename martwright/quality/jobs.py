@@ -21,76 +21,129 @@ REJECTED_LINES, BUYER_SKETCHES = "fact_rejected_lines", "daily_buyer_sketches"
 
 
 def source_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column of the cleaned source."""
+    """Count the nulls in every column of the cleaned source.
+
+    One row, with a count under each column's name. Nulls in dimension columns foretell how many
+    lines the fact table will lose.
+    """
     return profile.null_counts(read_sales_lines(spark, data_dir))
 
 
 def lines_missing_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cleaned lines that belong to no order."""
+    """List the cleaned lines that belong to no order.
+
+    They reach neither the fact table nor any report per order, so they are returned whole for
+    someone to trace.
+    """
     return profile.rows_missing(read_sales_lines(spark, data_dir), "Order_Id")
 
 
 def distinct_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order ids of the cleaned source, each once."""
+    """List the order ids of the cleaned source, each once.
+
+    The order dimension must hold just these ids, null included, and so should the shop's own books.
+    """
     return read_sales_lines(spark, data_dir).select("Order_Id").distinct()
 
 
 def distinct_states_and_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a state and every month in the cleaned source, to spot strays."""
+    """List every spelling of a state and every month in the cleaned source, to spot strays.
+
+    One row per column and value, null included. Each misspelled state becomes a group of its own in
+    the reports.
+    """
     return profile.distinct_values(read_sales_lines(spark, data_dir), "State", "Month")
 
 
 def user_lookup(spark: SparkSession, data_dir: str, user_name: str = "bulkdesk") -> DataFrame:
-    """Fetch the customer id of a user name (by default the reseller's) from the raw extract."""
+    """Fetch the customer id of a user name (by default the reseller's) from the raw extract.
+
+    No row if the name is unknown. Names are not unique, so the smallest of several ids is returned.
+    """
     export = read_export(spark, data_dir).withColumnsRenamed(MART_NAMES)
     return profile.lookup_value(export, "User_Name", user_name, "Cust_Id")
 
 
 def column_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each cleaned column, under its extract name: distinct values, range and mode."""
+    """Profile each cleaned column, under its extract name: distinct values, range and mode.
+
+    This is the first look at a new extract: impossible extremes and placeholder values show at
+    once. All counts are exact and ignore nulls.
+    """
     return profile.value_profile(read_sales_lines(spark, data_dir).withColumnsRenamed(EXPORT_NAMES))
 
 
 def fact_rejected_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the lines that null keys keep out of the fact table; they explain its shortfall."""
+    """Store the lines that null keys keep out of the fact table; they explain its shortfall.
+
+    Each names its null dimension columns. Together with the sales report they make up the cleaned
+    source.
+    """
     rejected = rules.rejected_lines(read_sales_lines(spark, data_dir))
     return Warehouse.at(spark, target).write(REJECTED_LINES, rejected)
 
 
 def business_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the order, item, customer and zip ids that split into several dimension members."""
+    """Find the order, item, customer and zip ids that split into several dimension members.
+
+    Counting members overstates such orders, items or customers. Each id comes with its members, its
+    lines, and the lines of its most used member.
+    """
     return rules.split_business_ids(read_sales_lines(spark, data_dir))
 
 
 def measure_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines whose amounts or calendar columns contradict each other."""
+    """Count the lines whose amounts or calendar columns contradict each other.
+
+    There is a rule each for value, discount, total, year and month. Were the quantity correction
+    wrong, nearly all lines would fail the first.
+    """
     return rules.measure_rule_counts(read_sales_lines(spark, data_dir))
 
 
 def repeated_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lines that the source holds more than once, and the revenue that adds."""
+    """Find the lines that the source holds more than once, and the revenue that adds.
+
+    Loads keep repeats, since they may be real. One row per set of identical lines shows what is at
+    stake if they are not.
+    """
     return rules.repeated_lines(read_sales_lines(spark, data_dir))
 
 
 def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the lines priced over ten times above or below their item's median."""
+    """Flag the lines priced over ten times above or below their item's median.
+
+    These are mostly slipped decimal points and zero prices, which distort revenue. Items whose
+    median is not above 0 are not judged.
+    """
     return rules.price_outliers(read_sales_lines(spark, data_dir))
 
 
 def source_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the control counts and sums of the cleaned source, which a mart must reproduce."""
+    """Compute the control counts and sums of the cleaned source, which a mart must reproduce.
+
+    They cover rows, three sums, and counts by year, state and gender: one row per check and group.
+    """
     return reconcile.control_totals_of_lines(read_sales_lines(spark, data_dir))
 
 
 def stored_mart_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the control counts and sums of the stored mart."""
+    """Compute the control counts and sums of the stored mart.
+
+    They are the figures of `source_control_totals`, reached through the dimensions, so a mart can
+    be checked long after its extract is gone.
+    """
     return reconcile.control_totals_of_star(Star.from_data_dir(spark, data_dir))
 
 
 def source_target_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build the mart and hold its counts and sums against the source's, showing every loss."""
+    """Build the mart and hold its counts and sums against the source's, showing every loss.
+
+    One row per check and group, with both figures and their difference. A failed check is reported,
+    not raised; `fact_rejected_lines` has the lines behind it.
+    """
     mart = build_from_export(spark, data_dir, DERIVED_TABLES, target)
     lines = read_sales_lines(spark, data_dir)
     return reconcile.reconcile(lines, Star.from_warehouse(mart), mart.read(REPORT))
@@ -99,19 +152,31 @@ def source_target_reconciliation(
 def source_report_row_check(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build the mart and list the lines that its report and the source hold unequally often."""
+    """Build the mart and list the lines that its report and the source hold unequally often.
+
+    Totals can hide errors that cancel out. This compares all 25 columns of every line, in both
+    directions.
+    """
     mart = build_from_export(spark, data_dir, DERIVED_TABLES, target)
     return reconcile.compare_rows(read_sales_lines(spark, data_dir), mart.read(REPORT))
 
 
 def top_sales_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the mart and compare its ten largest sales with the source's."""
+    """Build the mart and compare its ten largest sales with the source's.
+
+    The largest sales are where a lost or mismatched line costs most. Each side's rows are ranked,
+    and marked where the other side agrees.
+    """
     mart = build_from_export(spark, data_dir, STAR_TABLES, target)
     return reconcile.compare_top_sales(read_sales_lines(spark, data_dir), Star.from_warehouse(mart))
 
 
 def fact_column_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the mart and check, column by column, that each fact leads back to its staged line."""
+    """Build the mart and check, column by column, that each fact leads back to its staged line.
+
+    Counts and sums stay right when a fact points at the wrong member. One row per mart column gives
+    the lines compared and those that differ.
+    """
     mart = build_from_export(spark, data_dir, STAR_TABLES, target)
     return reconcile.compare_columns(mart.read(STAGING), Star.from_warehouse(mart))
 
@@ -119,7 +184,11 @@ def fact_column_check(spark: SparkSession, data_dir: str, target: str | None = N
 def random_record_check(
     spark: SparkSession, data_dir: str, target: str | None = None, percent: int = 1, seed: int = 0
 ) -> DataFrame:
-    """Draw a share of each category's lines at random and look for each in the built report."""
+    """Draw a share of each category's lines at random and look for each in the built report.
+
+    This gives an auditor real lines from even the smallest category, each marked as `found` or not.
+    The same seed draws the same lines.
+    """
     lines = read_sales_lines(spark, data_dir)
     mart, sample = run_together(
         spark,
@@ -132,52 +201,87 @@ def random_record_check(
 
 
 def dimension_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per stored dimension, the extract's lines that would and would not find a member."""
+    """Count, per stored dimension, the extract's lines that would and would not find a member.
+
+    Run it before an append. Unusually many new members mean that a key has changed its format, not
+    that the shop has grown.
+    """
     stored = Star.from_data_dir(spark, data_dir).dimensions
     coverage = reconcile.lookup_coverage(read_sales_lines(spark, data_dir), stored)
     return coverage.replace(STORED_NAMES, subset="dimension")
 
 
 def dimension_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the members that stand more than once in a stored dimension."""
+    """Find the members that stand more than once in a stored dimension.
+
+    A lookup by such a natural key would multiply facts. One row per key, with its rows and the
+    range of their ids; none if all is well.
+    """
     duplicates = integrity.duplicate_members(Star.from_data_dir(spark, data_dir).dimensions)
     return duplicates.replace(STORED_NAMES, subset="dimension")
 
 
 def order_date_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the disagreeing order dates that stored facts reach through their purchase id."""
+    """Count the disagreeing order dates that stored facts reach through their purchase id.
+
+    One row, which passes at 0. Anything more means that a purchase id was given out twice, and its
+    sales appear on two days.
+    """
     return integrity.order_date_mismatches(Star.from_data_dir(spark, data_dir))
 
 
 def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored facts without a member, and the stored members without a fact."""
+    """Count the stored facts without a member, and the stored members without a fact.
+
+    One row per dimension. Orphaned facts drop out of every join, so their revenue is shown and they
+    fail the check; unused members do not.
+    """
     links = integrity.broken_links(Star.from_data_dir(spark, data_dir))
     return links.replace(STORED_NAMES, subset="dimension")
 
 
 def surrogate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the ids of each stored table run from 1 without repeats or gaps."""
+    """Check that the ids of each stored table run from 1 without repeats or gaps.
+
+    Repeats point to a replayed load and gaps to lost or deleted rows. One row per table counts both
+    and gives the longest gap.
+    """
     audit = integrity.audit_surrogate_ids(Star.from_data_dir(spark, data_dir))
     return audit.replace(STORED_NAMES, subset="table_name")
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the members of each dimension before building it."""
+    """Estimate the members of each dimension before building it.
+
+    One scan tells which dimensions are small enough to broadcast. The standard error is below 1%.
+    """
     return estimates.dimension_sizes(read_sales_lines(spark, data_dir))
 
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five percentiles of the line totals in each category."""
+    """Estimate five percentiles of the line totals in each category.
+
+    They show the usual and the extreme sale without a sort. Each estimate is a real total, within a
+    thousandth of the rank that was asked for.
+    """
     return estimates.total_quantiles(read_sales_lines(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers, items, zips and days that each hold 1% or more of the lines."""
+    """Find the customers, items, zips and days that each hold 1% or more of the lines.
+
+    These are the values that would overload one task in a plain join or window. A few just below 1%
+    may be listed too.
+    """
     sales = drop_empty_sales(read_export(spark, data_dir))
     return estimates.hot_values(sales, ["cust_id", "item_id", "zip", "order_date"])
 
 
 def approx_buyer_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store daily buyer sketches and estimate each region's buyers per period from them alone."""
+    """Store daily buyer sketches and estimate each region's buyers per period from them alone.
+
+    Distinct counts cannot be added up, but sketches can be merged. So months, years and all time
+    are answered without reading a sale again.
+    """
     daily = estimates.daily_buyer_sketches(read_sales_lines(spark, data_dir))
     return estimates.buyers_per_period(Warehouse.at(spark, target).write(BUYER_SKETCHES, daily))

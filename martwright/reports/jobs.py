@@ -14,74 +14,130 @@ ORDER_TOTALS = "order_totals"
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly sales per category beside the month before and the same month a year ago."""
+    """Report monthly sales per category beside the month before and the same month a year ago.
+
+    The two comparisons separate growth from season. They are null where the category sold nothing
+    in that month.
+    """
     return revenue.monthly_revenue_by_category(Star.from_data_dir(spark, data_dir))
 
 
 def geography_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales by region, state, county and city, with subtotals at every level."""
+    """Report sales by region, state, county and city, with subtotals at every level.
+
+    `depth` runs from 0 for the whole shop to 4 for a city, and tells a subtotal from a null in the
+    data. Buyers are counted anew at each level, since they do not add up.
+    """
     return revenue.geography_rollup(Star.from_data_dir(spark, data_dir))
 
 
 def demographic_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales by gender, age band and category, with all subtotals."""
+    """Report sales by gender, age band and category, with all subtotals.
+
+    Any slice can be read off without another query. `summed_over` says which columns a row leaves
+    out; impossible ages have a null band.
+    """
     return revenue.demographic_cube(Star.from_data_dir(spark, data_dir))
 
 
 def top_items_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each region's ten best-selling items by revenue."""
+    """List each region's ten best-selling items by revenue.
+
+    It shows what each region should stock. An item's sales count together under all the names it
+    has had.
+    """
     return revenue.top_items_by_region(Star.from_data_dir(spark, data_dir))
 
 
 def discount_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per category, what each depth of discount sells and what it costs."""
+    """Show, per category, what each depth of discount sells and what it costs.
+
+    Bands are ten points wide and named by their upper end. The effective rate is what was really
+    given away, as a share of gross value.
+    """
     return revenue.discount_bands(Star.from_data_dir(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily revenue per region with trailing and year-to-date totals."""
+    """Report daily revenue per region with trailing and year-to-date totals.
+
+    The totals over 7 and 28 calendar days smooth out weekdays and sale days. Days without sales
+    have no row but count toward the span.
+    """
     return revenue.daily_trend(Star.from_data_dir(spark, data_dir))
 
 
 def item_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all items by revenue and class them A, B or C by cumulative share."""
+    """Rank all items by revenue and class them A, B or C by cumulative share.
+
+    It shows how few items carry the business. Class A fills the first 80% of revenue and B the next
+    15%; items that earned nothing are left out.
+    """
     return revenue.item_pareto(Star.from_data_dir(spark, data_dir))
 
 
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's and category's revenue by what became of the lines."""
+    """Split each month's and category's revenue by what became of the lines.
+
+    Booked revenue overstates what is earned. `lost_share` is the fraction of lines canceled or
+    refunded; case and padding of a status are ignored.
+    """
     return orders.status_mix(read_sales_lines(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a table with one row per order."""
+    """Store a table with one row per order.
+
+    Questions about basket size and order value can then skip the lines. Each order has its date,
+    customer, counts and sums.
+    """
     totals = orders.totals_per_order(read_sales_lines(spark, data_dir))
     return Warehouse.at(spark, target).write(ORDER_TOTALS, totals)
 
 
 def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of items that are bought together, with confidence and lift."""
+    """Find the pairs of items that are bought together, with confidence and lift.
+
+    A pair needs three common orders. Lift above 1 marks a pair as more than two best sellers
+    meeting by chance, and so as worth cross-selling.
+    """
     return orders.item_affinity(read_sales_lines(spark, data_dir))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all bundles of items, of any size, that are often ordered together."""
+    """Find all bundles of items, of any size, that are often ordered together.
+
+    They are the candidates for kits and offers. A bundle must be in at least five orders, and in
+    one order of every 2,000.
+    """
     return orders.item_bundles(read_sales_lines(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and spend."""
+    """Score every customer from 1 to 5 on recency, frequency and spend.
+
+    The scores pick audiences, such as big spenders who have gone quiet. Each is the fifth of all
+    customers that one stands in, and equal values score alike.
+    """
     return customers.rfm_scores(read_sales_lines(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many customers of each first-purchase month buy again in later months."""
+    """Track how many customers of each first-purchase month buy again in later months.
+
+    It shows whether newer customers stay as well as older ones did. One row per cohort and month
+    since, with its share of active customers and revenue.
+    """
     return customers.cohort_retention(read_sales_lines(spark, data_dir))
 
 
 def report_folder_export(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Export the sales report as CSV folders by month; total each folder as it reads back."""
+    """Export the sales report as CSV folders by month; total each folder as it reads back.
+
+    The files are for recipients without Spark, and replace the previous export. The job fails
+    unless they read back as exactly the report.
+    """
     report = read_sales_lines(spark, data_dir).where(has_all_keys())
     return export_report(report, Warehouse.at(spark, target).location(REPORT_EXPORT))

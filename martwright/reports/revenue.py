@@ -126,7 +126,7 @@ def daily_trend(star: Star) -> DataFrame:
         "revenue_year_to_date": by_day.partitionBy("Region", F.year("Order_Date")),
     }
     return days.withColumns(
-        {name: F.sum("revenue").over(days_in).cast(MONEY_TOTAL) for name, days_in in windows.items()}
+        {name: F.sum("revenue").over(span).cast(MONEY_TOTAL) for name, span in windows.items()}
     )
 
 

@@ -55,6 +55,7 @@ _COLUMNS = (
 
 EXPORT_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind, _, _ in _COLUMNS])
 CSV_HEADER = tuple(header for _, _, header, _ in _COLUMNS)
+NAMES_BY_HEADER = {header: name for name, _, header, _ in _COLUMNS}
 PERSONAL_COLUMNS = tuple(name for name, _, _, mart in _COLUMNS if not mart)
 MART_NAMES = {name: mart for name, _, _, mart in _COLUMNS if mart}
 EXPORT_NAMES = {mart: name for name, mart in MART_NAMES.items()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +28,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Columnar files grow about fourfold as shuffled rows, so this makes partitions of some 128 MB.
+FILE_BYTES_PER_PARTITION = 2**25
+MAX_SHUFFLE_PARTITIONS = 65_536
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,7 +46,7 @@ def create_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -72,6 +77,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_defaults(
+    spark: SparkSession, defaults: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like `session_settings`, but a setting that the user has made stays as it is."""
+    return session_settings(spark, {key: spark.conf.get(key, v) for key, v in defaults.items()})
+
+
+def shuffles_sized_for(table: DataFrame) -> AbstractContextManager[None]:
+    """Within a block, start shuffles with more partitions if a stored table needs more.
+
+    Adaptive execution merges them again in the shuffles that turn out small.
+    """
+    spark = table.sparkSession
+    needed = min(estimated_bytes(table) // FILE_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    raised = {_INITIAL_PARTITIONS: str(needed)} if needed > shuffle_partitions(spark) else {}
+    return session_settings(spark, raised)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones leave no executor idle.
 

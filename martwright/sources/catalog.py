@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import union_all
 from martwright.sources.warehouse import TableExistsError, Warehouse
 
+# A session has one current database for all its threads.
+_database_switch = threading.Lock()
+
 
 def create_database(warehouse: Warehouse, database: str) -> None:
     """Create a catalog database unless it exists. Its managed tables lie below the warehouse."""
@@ -59,20 +64,27 @@ def register_tables(warehouse: Warehouse, database: str, tables: Iterable[str])
 
 def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
     """Run a SQL statement whose bare table names are those of `database`."""
-    current = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(_quoted(database))
-    try:
-        return spark.sql(statement)
-    finally:
-        spark.catalog.setCurrentDatabase(current)
+    with _database_switch:
+        current = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(_quoted(database))
+        try:
+            return spark.sql(statement)
+        finally:
+            spark.catalog.setCurrentDatabase(current)
 
 
 def query_warehouse(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run a SQL statement over a warehouse's tables by name, as views and without a catalog."""
-    for table in warehouse.tables():
-        if table.lower() in statement.lower():
-            warehouse.read(table).createOrReplaceTempView(_quoted(table))
-    return warehouse.spark.sql(statement)
+    """Run a SQL statement over a warehouse's tables by name, without a catalog.
+
+    The tables are temporary views only while the statement is resolved. If the views stayed, they
+    would hide catalog tables of the same names from later statements.
+    """
+    with ExitStack() as views:
+        for table in warehouse.tables():
+            if table.lower() in statement.lower():
+                warehouse.read(table).createTempView(_quoted(table))
+                views.callback(warehouse.spark.catalog.dropTempView, table)
+        return warehouse.spark.sql(statement)
 
 
 def describe_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:

@@ -15,41 +15,61 @@ from martwright.streaming.star import read_streamed_star, start_star_load
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Clean CSV files as they land and append them to the source table exactly once."""
+    """Clean CSV files as they land and append them to the source table exactly once.
+
+    Sales become available without waiting for a batch load. Unsound lines go to the quarantine, and
+    each stored line names its file.
+    """
     warehouse = Warehouse.at(spark, target)
     replay_csv_files(read_line_archive(spark, data_dir), loads.start_csv_ingest, warehouse)
     return loads.read_streamed_source(warehouse)
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each change of the streaming feed once, without personal columns."""
-    warehouse = _replay(spark, data_dir, target, loads.start_feed_dedup)
-    return warehouse.read(loads.CHANGES, loads.CHANGES_SCHEMA)
+    """Store each change of the streaming feed once, without personal columns.
+
+    The shop sends some changes again, at times weeks later. Readers of this table need not care.
+    Voiding changes stay, with a quantity of 0 or null.
+    """
+    return loads.read_changes(_replay(spark, data_dir, target, loads.start_feed_dedup))
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep a star schema current from the feed, and return its facts with their members' values."""
+    """Keep a star schema current from the feed, and return its facts with their members' values.
+
+    Each order line shows its newest change, whatever the order of arrival. It has no fact while
+    that change voids it or has a null key. Ids never change.
+    """
     return read_streamed_star(_replay(spark, data_dir, target, start_star_load)).report()
 
 
 def stream_line_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Track each order line's status and its time to leave 'pending' as changes stream in."""
-    warehouse = _replay(spark, data_dir, target, loads.start_line_status)
-    return loads.live_table(warehouse, loads.LINE_STATUS).read()
+    """Track each order line's status and its time to leave 'pending' as changes stream in.
+
+    It shows which lines are stuck and how fast the shop works. One row per line, with its number of
+    changes and their first and last time.
+    """
+    return loads.read_line_status(_replay(spark, data_dir, target, loads.start_line_status))
 
 
 def stream_hourly_revenue(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Keep hourly totals, per region, of the sales that enter each status."""
-    warehouse = _replay(spark, data_dir, target, loads.start_hourly_revenue)
-    return loads.live_table(warehouse, loads.HOURLY_REVENUE).read()
+    """Keep hourly totals, per region, of the sales that enter each status.
+
+    A wave of cancellations or a dead hour shows while it happens. Hours are in UTC; resent changes
+    count once, and late ones go to their own hour.
+    """
+    return loads.read_hourly_revenue(_replay(spark, data_dir, target, loads.start_hourly_revenue))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep control counts per delivery: resends, late changes, and rows that a load would lose."""
-    warehouse = _replay(spark, data_dir, target, loads.start_load_monitor)
-    return loads.live_table(warehouse, loads.LOAD_MONITOR).read()
+    """Keep control counts per delivery: resends, late changes, and rows that a load would lose.
+
+    It warns when the feed itself goes bad. Every change of a delivery is counted as void, as having
+    a null key, or as loadable.
+    """
+    return loads.read_load_monitor(_replay(spark, data_dir, target, loads.start_load_monitor))
 
 
 def _replay(spark: SparkSession, data_dir: str, target: str | None, start: StartLoad) -> Warehouse:

@@ -19,7 +19,7 @@ from martwright.streaming.runner import StreamTarget
 
 CHANGES = "sales_changes"
 LINE_STATUS, HOURLY_REVENUE, LOAD_MONITOR = "line_status", "hourly_revenue", "load_monitor"
-CHANGES_SCHEMA = schema_of(["change_id", "changed_at", "batch_date", *MART_COLUMNS])
+_CHANGES_SCHEMA = schema_of(["change_id", "changed_at", "batch_date", *MART_COLUMNS])
 _BATCH = "batch_id"
 _STREAMED_SOURCE_SCHEMA = schema_of(MART_COLUMNS).add("file_name", "string")
 
@@ -47,11 +47,6 @@ def start_csv_ingest(fields: DataFrame, target: StreamTarget) -> StreamingQuery:
     return target.start(SOURCE, fields.writeStream.foreachBatch(load))
 
 
-def read_streamed_source(warehouse: Warehouse) -> DataFrame:
-    """The lines that the CSV stream has stored so far, each with its `file_name`."""
-    return warehouse.read_appended(SOURCE, _STREAMED_SOURCE_SCHEMA).drop(_BATCH)
-
-
 def start_feed_dedup(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Store each change once, without personal columns, however much later it is sent again."""
     return target.append(CHANGES, _once(to_mart_terms(feed)))
@@ -107,8 +102,32 @@ def start_load_monitor(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     return _keep_current(LOAD_MONITOR, counts, target)
 
 
-def live_table(warehouse: Warehouse, name: str) -> LiveTable:
-    """The table of line states, hourly totals or control counts."""
+def read_streamed_source(warehouse: Warehouse) -> DataFrame:
+    """The lines that the CSV stream has stored so far, each with its `file_name`."""
+    return warehouse.read_appended(SOURCE, _STREAMED_SOURCE_SCHEMA).drop(_BATCH)
+
+
+def read_changes(warehouse: Warehouse) -> DataFrame:
+    """The changes that have been stored so far."""
+    return warehouse.read(CHANGES, _CHANGES_SCHEMA)
+
+
+def read_line_status(warehouse: Warehouse) -> DataFrame:
+    """The current state of each order line."""
+    return _live_table(warehouse, LINE_STATUS).read()
+
+
+def read_hourly_revenue(warehouse: Warehouse) -> DataFrame:
+    """The current totals of each hour, region and status."""
+    return _live_table(warehouse, HOURLY_REVENUE).read()
+
+
+def read_load_monitor(warehouse: Warehouse) -> DataFrame:
+    """The current control counts of each delivery."""
+    return _live_table(warehouse, LOAD_MONITOR).read()
+
+
+def _live_table(warehouse: Warehouse, name: str) -> LiveTable:
     return LiveTable(warehouse, name, _KEYS[name])
 
 
@@ -118,5 +137,5 @@ def _once(changes: DataFrame) -> DataFrame:
 
 
 def _keep_current(name: str, aggregated: DataFrame, target: StreamTarget) -> StreamingQuery:
-    commit = live_table(target.warehouse, name).commit
+    commit = _live_table(target.warehouse, name).commit
     return target.start(name, aggregated.writeStream.outputMode("update").foreachBatch(commit))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.ingest.landing import stream_landing_folder
+from martwright.ingest.records import EVEN_PARSING
 from martwright.schema import FEED_SCHEMA
-from martwright.session import session_settings
+from martwright.session import session_defaults, session_settings
 from martwright.sources.warehouse import Warehouse
 
 CHECKPOINTS = "_checkpoints"
@@ -27,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 def feed_stream(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The changes in the Parquet files that arrive in a folder."""
@@ -60,11 +65,14 @@ class StreamTarget:
         spark, checkpoint = self.warehouse.spark, f"{CHECKPOINTS}/{table}"
         if not self.warehouse.exists(checkpoint):
             self.warehouse.refuse_existing([table])
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.warehouse.location(checkpoint))
-        with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)}):
+        with (
+            _starting,
+            session_defaults(spark, {**_STATE_SETTINGS, **EVEN_PARSING}),
+            session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}),
+        ):
             return writer.trigger(**trigger).start()
 
     def append(self, table: str, rows: DataFrame) -> StreamingQuery:

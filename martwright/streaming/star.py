@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.rows import none_null
-from martwright.maintenance.members import extend_dimensions
+from martwright.maintenance.members import extend_dimensions, read_members
 from martwright.operators.frames import union_all
 from martwright.plans.cleaning import has_all_keys, is_sale, to_mart_terms
 from martwright.plans.star import Star, look_up_members
@@ -27,7 +27,6 @@ from martwright.schema import (
     LINE_KEY,
     SALES_ID,
     Dimension,
-    schema_of,
 )
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
@@ -73,8 +72,7 @@ def load_changes(
 def read_streamed_star(warehouse: Warehouse) -> Star:
     """The star as of the last finished batch."""
     fact = _fact_table(warehouse).read().where(~F.col("deleted")).select(*FACT_COLUMNS)
-    members = {d: warehouse.read_appended(d.table, schema_of(d.columns)) for d in DIMENSIONS}
-    return Star(fact, members)
+    return Star(fact, {d: read_members(warehouse, d) for d in DIMENSIONS})
 
 
 def _fact_table(warehouse: Warehouse) -> LiveTable:

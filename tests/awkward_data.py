@@ -17,11 +17,13 @@ _ODD_TEXT = ["", " ", 'say "hi", twice', "a|b", "back\\slash", "#1", "null", "
 _SPELLINGS = ["Bré", "Bré", "BRÉ", " Bré", "Bré ", "Bre"]
 _DAYS = [date(2023, 1, 31), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29)]
 _AMOUNTS = [Decimal(text) for text in ("0.00", "0.10", "18.00", "20.00", "-7.50", "9999999999.99")]
+_STATUSES = ["pending", "pending", "complete", " Shipped ", "canceled", "REFUNDED", "on_hold", ""]
+_PRICES = ["10.00"] * 8 + ["0.00", "0.99", "1.00", "100.00", "100.01"]
 _CHOICES = {
     "order_id": [*range(1, 15), -3, 2**40],
     "ref_num": [900, 900, 901],
     "order_date": [day + timedelta(days=shift) for day in _DAYS for shift in (0, 6, 7, 27, 28)],
-    "status": ["pending", "pending", "complete", " Shipped ", "canceled", "REFUNDED", "on_hold", ""],
+    "status": _STATUSES,
     "year": [2023, 2024, 2024, -1],
     "month": [1, 2, 12, 13],
     "item_id": [*range(8, 13), 2**35],
@@ -36,7 +38,7 @@ _CHOICES = {
     "region": ["Coast", "COAST", "Uplands", *_ODD_TEXT[-2:]],
     "age": [-5, 0, 9, 10, 35, 119, 120],
     "discount_amount": [Decimal(text) for text in ("2.00", "2.01", "2.02", "0.00")],
-    "price": [Decimal(text) for text in ["10.00"] * 8 + ["0.00", "0.99", "1.00", "100.00", "100.01"]],
+    "price": [Decimal(text) for text in _PRICES],
     "qty_ordered": [3, 3, 3, 2, 2, 1, 0, -1],
     "total": _AMOUNTS,
     "value": _AMOUNTS,

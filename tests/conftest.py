@@ -6,11 +6,10 @@ import os
 
 import pytest
 
-from martwright.operators import baskets, frames, ordering
-from martwright.session import create_session, session_settings
+from martwright.session import create_session
 from martwright.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import write_data_dir
+from tests.support import large_cluster_paths, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -62,10 +61,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send a few rows down the paths of a large cluster: salted joins, many ranges, many tiles."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 3)
-    monkeypatch.setattr(baskets, "TILE_ITEMS", 3)
-    monkeypatch.setattr(frames, "EXPANSION_CHUNK", 7)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with large_cluster_paths(spark):
         yield

@@ -5,10 +5,11 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from martwright.operators import baskets, frames, ordering
 from martwright.schema import (
     CSV_HEADER,
     DIMENSIONS,
@@ -25,6 +27,7 @@ from martwright.schema import (
     FEED_SCHEMA,
     schema_of,
 )
+from martwright.session import session_settings
 
 HEADER_LINE = ",".join(CSV_HEADER)
 RUN_DATE = date(2025, 1, 1)
@@ -162,6 +165,18 @@ def bag(rows) -> Counter:
     return Counter(tuple(map(comparable, row)) for row in rows)
 
 
+@contextmanager
+def large_cluster_paths(spark):
+    """Send a few rows down the paths of a large cluster: salted joins, many ranges, many tiles."""
+    with (
+        patch.object(ordering, "MIN_RANGE_ROWS", 3),
+        patch.object(baskets, "TILE_ITEMS", 3),
+        patch.object(frames, "EXPANSION_CHUNK", 7),
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
     with redirect_stdout(io.StringIO()) as plan:

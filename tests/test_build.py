@@ -30,6 +30,8 @@ from martwright.schema import (
     SOURCE,
     STAGING,
 )
+from martwright.session import session_settings
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import TableExistsError, Warehouse
 from tests.support import (
     RUN_DATE,
@@ -84,7 +86,8 @@ class TestBuiltMart:
 
     def test_a_lost_fact_fails_the_checks(self, mart):
         star = Star.from_warehouse(mart)
-        damaged = star.with_fact(star.fact.where(~F.col("Total").eqNullSafe(Decimal("9999999999.99"))))
+        is_largest = F.col("Total").eqNullSafe(Decimal("9999999999.99"))
+        damaged = star.with_fact(star.fact.where(~is_largest))
         failed = failed_checks(reconcile.check_mart(mart.read(SOURCE), damaged))
         assert failed >= {"row_count", "sum_total", "count_by_state", "top_sales_differences"}
         with pytest.raises(reconcile.ReconciliationError):
@@ -101,19 +104,28 @@ class TestBuiltMart:
         failed = failed_checks(reconcile.check_mart(mart.read(SOURCE), damaged))
         assert failed >= {"duplicate_members", "order_date_mismatches", "rows_by_gender"}
 
-    def test_only_the_column_check_sees_a_fact_with_the_wrong_member(self, mart):
+    def test_the_column_check_but_no_total_sees_a_fact_with_the_wrong_member(self, mart):
         star = Star.from_warehouse(mart)
         damaged = star.with_fact(star.fact.withColumn("Region_Id", F.col("Region_Id") % 2 + 1))
         assert not failed_checks(reconcile.reconcile(mart.read(SOURCE), damaged))
         outcomes = reconcile.compare_columns(mart.read(STAGING), damaged).collect()
         assert [row.column_name for row in outcomes if not row.passed] == ["Region"]
 
+    def test_the_row_check_lists_what_either_side_has_in_excess(self, mart):
+        source, report = mart.read(SOURCE), mart.read(REPORT)
+        assert reconcile.compare_rows(source, report).isEmpty()
+        damaged = report.where("Order_Id <> 3").union(report.where("Order_Id = 1"))
+        ours, theirs = bag(source), bag(damaged)
+        expected = [(*row, ours[row], theirs[row]) for row in ours if ours[row] != theirs[row]]
+        assert bag(reconcile.compare_rows(source, damaged)) == bag(expected)
+
 
 def test_report_and_rejected_lines_make_up_the_source(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), fmt="orc")
     lines = read_sales_lines(spark, awkward_dir)
     MartBuild(warehouse, lines).run()
-    assert bag(warehouse.read(REPORT)) + bag(rejected_lines(lines).drop("null_columns")) == bag(lines)
+    rejected = rejected_lines(lines).drop("null_columns")
+    assert bag(warehouse.read(REPORT)) + bag(rejected) == bag(lines)
     assert abs(warehouse.read(REGION.table).first().LOAD_DATE - date.today()).days <= 1
 
 
@@ -125,6 +137,15 @@ def test_identical_lines_are_numbered_by_many_tasks(spark, tmp_path, as_if_large
     assert len({task for _, task in rows}) == 8
 
 
+def test_lines_keep_their_ids_when_other_tasks_compute_them_again(spark, awkward_dir, as_if_large):
+    lines = materialize(read_sales_lines(spark, awkward_dir).repartition(6))
+    staged = stage_lines(lines)
+    first = bag(staged)
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": "2"}):
+        assert bag(staged.select("*")) == first
+    assert sorted(row[-1] for row in first) == list(range(1, lines.count() + 1))
+
+
 class TestReruns:
     def test_a_refused_build_writes_nothing(self, spark, warehouse):
         warehouse.write(REPORT, spark.range(1))
@@ -185,5 +206,5 @@ def test_descriptions_are_those_of_the_stored_files(spark, small_dir):
     for table in MART_TABLES:
         rows = [row for row in described if row.table_name == table]
         stored = spark.read.load(rows[0].location, format=rows[0].storage_format)
-        expected = [(n, name.lower(), kind) for n, (name, kind) in enumerate(stored.dtypes, start=1)]
+        expected = [(n, name.lower(), kind) for n, (name, kind) in enumerate(stored.dtypes, 1)]
         assert [row[1:4] for row in rows] == expected

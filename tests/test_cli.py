@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from martwright.cli import main
+from martwright.plans.star import Star
 from martwright.registry import all_jobs
+from martwright.reports.export import read_exported_report
 from martwright.schema import FEED_SCHEMA
-from tests.support import change, csv_line, land_file, sale, write_table
+from tests.support import bag, change, csv_line, land_file, sale, write_table
 
 
 @pytest.fixture
@@ -35,15 +37,26 @@ def test_load_append_merge_and_query(spark, martwright, tmp_path):
     assert "refunded" in martwright("sql", mart, "SELECT Status FROM source_sales")
 
 
+def test_repair_report_and_export(spark, martwright, awkward_dir, warehouse):
+    Star.from_data_dir(spark, awkward_dir).copy_to(warehouse)
+    assert "false" in martwright("report", "broken-links", warehouse.root)
+    assert "placeholders_added" in martwright("repair", warehouse.root)
+    assert "false" not in martwright("report", "broken-links", warehouse.root)
+    folder = martwright("export", warehouse.root).split()[-1]
+    assert bag(read_exported_report(spark, folder)) == bag(Star.from_warehouse(warehouse).report())
+
+
 def test_stream(martwright, tmp_path):
     write_table(tmp_path / "feed" / "1.parquet", [change(4711, 0)] * 2, FEED_SCHEMA)
     martwright("stream", "feed-dedup", tmp_path / "feed", tmp_path / "mart")
     shown = martwright("sql", tmp_path / "mart", "SELECT change_id FROM sales_changes")
     assert shown.count("4711") == 1
+    assert martwright("live", "feed-dedup", tmp_path / "mart").count("4711") == 1
 
 
 def test_jobs_are_listed_and_run_by_name(spark, martwright, small_dir, tmp_path):
     assert [line.split()[0] for line in martwright("jobs").splitlines()] == list(all_jobs())
+    assert len(martwright("jobs", "user_lookup").splitlines()) > 2
     assert "bulkdesk" in martwright("run", "user_lookup", small_dir)
     martwright("run", "measure_rule_check", small_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5

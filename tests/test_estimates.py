@@ -73,6 +73,7 @@ def test_buyer_counts(spark, data_dir, sales):
 def test_random_record_check(spark, data_dir, sales):
     sample = jobs.random_record_check(spark, data_dir).collect()
     sizes = Counter(row["category"] for row in sales)
-    assert Counter(row.Category for row in sample) == {c: math.ceil(n / 100) for c, n in sizes.items()}
+    expected = {category: math.ceil(size / 100) for category, size in sizes.items()}
+    assert Counter(row.Category for row in sample) == expected
     assert not bag(row[:-1] for row in sample) - bag(read_sales_lines(spark, data_dir))
     assert all(row.found == (None not in row[: len(DIMENSION_COLUMNS)]) for row in sample)

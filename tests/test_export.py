@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from martwright.plans.cleaning import clean_sales
+from martwright.quality.reconcile import ReconciliationError
+from martwright.reports import export
 from martwright.reports.export import export_report, read_exported_report
 from martwright.schema import EXPORT_SCHEMA
 from tests.support import bag, frame, sale
@@ -31,3 +35,10 @@ def test_exporting_again_replaces_the_earlier_folders(spark, tmp_path):
     folders = [str(file.parent.relative_to(folder)) for file in files]
     assert folders == ["Year=2024/Month=2", "Year=2024/Month=3"]
     assert all(file.read_text().startswith("Order_Id,Ref_Num,") for file in files)
+
+
+def test_files_that_read_back_otherwise_fail_the_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "DIALECT", {**export.DIALECT, "ignoreTrailingWhiteSpace": "true"})
+    report = clean_sales(frame(spark, [sale(), sale(month=4, city="Ford ")], EXPORT_SCHEMA))
+    with pytest.raises(ReconciliationError):
+        export_report(report, str(tmp_path / "export"))

@@ -6,24 +6,39 @@ import gzip
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from martwright.ingest import jobs
 from martwright.ingest.inspection import compare_inferred_schema, infer_column_types
 from martwright.ingest.landing import (
+    STRICT_HEADER,
     list_landing_folder,
     read_csv_inferred,
     read_landing_folder,
     read_sales_csv,
     unpack_line_archive,
 )
-from martwright.ingest.records import quarantine_lines, unsound_lines
+from martwright.ingest.records import parse_once, quarantine_lines, sound_records, unsound_lines
 from martwright.plans.cleaning import clean_sales, standardize_names
-from martwright.schema import EXPORT_SCHEMA, MART_COLUMNS
+from martwright.registry import expected_sql
+from martwright.schema import EXPORT_SCHEMA, MART_COLUMNS, PERSONAL_COLUMNS
 from martwright.session import session_settings
 from martwright.sources.tables import read_line_archive
-from tests.support import HEADER_LINE, INPUT_SCHEMAS, bag, csv_line, frame, land_file, sale
+from tests.support import (
+    HEADER_LINE,
+    INPUT_SCHEMAS,
+    ask_duckdb,
+    bag,
+    csv_line,
+    frame,
+    land_file,
+    plan_of,
+    sale,
+    write_data_dir,
+)
 
 GOOD = csv_line(sale())
+SWAPPED_HEADER = HEADER_LINE.replace("County,City", "City,County")
 
 
 def archive_of(spark, *lines, first_line_no=2):
@@ -31,6 +46,16 @@ def archive_of(spark, *lines, first_line_no=2):
     return frame(spark, rows, INPUT_SCHEMAS["sales_csv"])
 
 
+def data_dir_of(folder, **files):
+    rows = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, lines in files.items()
+        for number, text in enumerate(lines, start=1)
+        if text is not None
+    ]
+    return write_data_dir(folder, sales_csv=rows)
+
+
 def test_records_keep_their_text_and_their_file_name(spark, tmp_path):
     row = sale(sku=' 6" pan, "large" ', zip="00007", city="Bré ", age=None, total=Decimal("-1.5"))
     land_file(tmp_path, "march 1+2 100%.csv", csv_line(row), csv_line(row))
@@ -74,10 +99,65 @@ def test_unsound_lines_of_a_folder_come_with_text_and_reason(spark, tmp_path):
 
 def test_every_line_is_either_read_or_quarantined(spark, awkward_dir):
     data_lines = read_line_archive(spark, awkward_dir).where("line_no <> 1").count()
-    read, quarantined = (job(spark, awkward_dir) for job in (jobs.sales_csv_read, jobs.sales_csv_quarantine))
+    read = jobs.sales_csv_read(spark, awkward_dir)
+    quarantined = jobs.sales_csv_quarantine(spark, awkward_dir)
     assert read.count() + quarantined.count() == data_lines
 
 
+def test_one_parse_gives_what_two_would(spark, awkward_dir, tmp_path):
+    unpack_line_archive(read_line_archive(spark, awkward_dir), str(tmp_path))
+    fields = read_landing_folder(spark, str(tmp_path))
+    expected = [bag(sound_records(fields).drop(*PERSONAL_COLUMNS)), bag(unsound_lines(fields))]
+    with parse_once(fields) as parts:
+        assert all("InMemoryTableScan" in plan_of(part) for part in parts)
+        assert all(expected) and list(map(bag, parts)) == expected
+
+
+def test_a_strict_read_refuses_swapped_columns(spark, tmp_path):
+    land_file(tmp_path, "usual.csv", GOOD)
+    assert read_sales_csv(spark, str(tmp_path), **STRICT_HEADER).count() == 1
+    (tmp_path / "swapped.csv").write_text(f"{SWAPPED_HEADER}\n{GOOD}\n")
+    assert read_sales_csv(spark, str(tmp_path)).count() == 2
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_sales_csv(spark, str(tmp_path), **STRICT_HEADER).count()
+
+
+def test_each_kind_of_header_gets_its_verdict(spark, tmp_path):
+    data_dir = data_dir_of(
+        tmp_path,
+        shouted=[HEADER_LINE.upper()],
+        swapped=[SWAPPED_HEADER, GOOD],
+        longer=[HEADER_LINE + ",note", GOOD],
+        blank=["  ", GOOD],
+        lost=[None, GOOD],
+    )
+    expected = bag(
+        [
+            ("shouted", "expected", None),
+            ("swapped", "other_names", "county,city"),
+            ("longer", "field_count", None),
+            ("blank", "missing", None),
+            ("lost", "missing", None),
+        ]
+    )
+    assert bag(jobs.sales_csv_header_check(spark, data_dir)) == expected
+    assert bag(ask_duckdb(data_dir, expected_sql(jobs.sales_csv_header_check))[1]) == expected
+
+
+def test_a_resent_file_is_known_by_its_lines_in_any_order(spark, tmp_path):
+    other = csv_line(sale(order_id=2))
+    data_dir = data_dir_of(
+        tmp_path,
+        a=[HEADER_LINE, GOOD, other],
+        b=[HEADER_LINE.upper(), other, "", GOOD],
+        c=[HEADER_LINE, GOOD, other, other],
+        d=[HEADER_LINE],
+    )
+    expected = bag([("a", 2, "a", False), ("b", 2, "a", True), ("c", 3, "c", False)])
+    assert bag(jobs.landing_resent_files(spark, data_dir)) == expected
+    assert bag(ask_duckdb(data_dir, expected_sql(jobs.landing_resent_files))[1]) == expected
+
+
 def test_records_do_not_depend_on_parts_or_splits(spark, awkward_dir, tmp_path):
     expected = bag(jobs.sales_csv_read(spark, awkward_dir))
     unpack_line_archive(read_line_archive(spark, awkward_dir), str(tmp_path), lines_per_part=25)

@@ -12,8 +12,8 @@ from martwright.maintenance.append import append_extract
 from martwright.plans.build import STAR_TABLES, MartBuild
 from martwright.plans.cleaning import clean_sales
 from martwright.plans.star import Star
-from martwright.quality.integrity import audit_surrogate_ids, broken_links
-from martwright.schema import CUSTOMERS, EXPORT_SCHEMA, FACT, FEED_SCHEMA, ITEMS, SOURCE
+from martwright.quality.integrity import audit_surrogate_ids, broken_links, order_date_mismatches
+from martwright.schema import CUSTOMERS, EXPORT_SCHEMA, FACT, FEED_SCHEMA, ITEMS, MEASURES, SOURCE
 from martwright.sources.warehouse import Warehouse
 from tests.support import RUN_DATE, bag, change, data_files, frame, sale, write_data_dir
 
@@ -31,6 +31,7 @@ def lines_of(spark, *rows):
         jobs.dim_customers_upsert,
         jobs.dim_items_overwrite,
         jobs.customer_dimension_repair,
+        jobs.stored_mart_repair,
         jobs.source_sales_merge,
         jobs.monthly_summary_refresh,
         jobs.customer_address_history,
@@ -58,7 +59,7 @@ class TestAppend:
         orphans = [bag(broken_links(star).drop("unused_ids")) for star in (before, after)]
         assert orphans[0] == orphans[1]
 
-    def test_an_interrupted_load_is_completed_even_after_another(self, spark, warehouse, monkeypatch):
+    def test_an_interrupted_load_is_completed_after_another(self, spark, warehouse, monkeypatch):
         first, second, third = (
             lines_of(spark, *(sale(order_id=order, item_id=item) for item in (order, 7, 7, 8)))
             for order in (1, 2, 3)
@@ -109,7 +110,8 @@ class TestMerge:
         assert data_files(source.location(SOURCE)) == files
 
     def test_a_late_old_change_neither_overwrites_nor_revives(self, source):
-        state = self.merged(source, change(5, 9, order_id=3), change(6, 9, order_id=2, qty_ordered=1))
+        corrected, voided = change(5, 9, order_id=3), change(6, 9, order_id=2, qty_ordered=1)
+        state = self.merged(source, corrected, voided)
         assert self.merged(source, change(7, 1, order_id=3), change(4, 9, order_id=2)) == state
         assert (2, MARCH, 8) in self.merged(source, change(8, 9, order_id=2))
 
@@ -145,12 +147,24 @@ def test_a_repair_leaves_one_member_per_key_and_the_same_report(spark, awkward_d
     before.copy_to(warehouse)
     jobs.customer_dimension_repair(spark, awkward_dir, warehouse.root)
     after = Star.from_warehouse(warehouse)
-    keys = [bag(star.dimensions[CUSTOMERS].select(*CUSTOMERS.natural_key)) for star in (before, after)]
+    keys = [bag(s.dimensions[CUSTOMERS].select(*CUSTOMERS.natural_key)) for s in (before, after)]
     assert max(keys[0].values()) > 1 and keys[1] == bag(set(keys[0]))
     assert bag(after.report()) == bag(before.report())
     assert bag(after.fact.drop("User_Id")) == bag(before.fact.drop("User_Id"))
 
 
+def test_a_repaired_star_reports_each_fact_once(spark, awkward_dir, warehouse):
+    before = Star.from_data_dir(spark, awkward_dir)
+    before.copy_to(warehouse)
+    jobs.stored_mart_repair(spark, awkward_dir, warehouse.root)
+    after = Star.from_warehouse(warehouse)
+    assert bag(after.report().select(*MEASURES)) == bag(before.fact.distinct().select(*MEASURES))
+    assert all(row.passed for row in broken_links(after).collect())
+    assert order_date_mismatches(after).first().passed
+    added = bag(after.dimensions[ITEMS]) - bag(before.dimensions[ITEMS])
+    assert added == bag([(None, None, None, RUN_DATE, RUN_DATE, RUN_DATE, 2**46)])
+
+
 @pytest.mark.parametrize(
     "job, dimension", [(jobs.dim_customers_upsert, CUSTOMERS), (jobs.dim_items_overwrite, ITEMS)]
 )

@@ -144,7 +144,8 @@ class TestDemand:
         units, days = Counter(), defaultdict(set)
         for row in raw_sales(shop_dir):
             units[row["category"], row["order_date"]] += row["qty_ordered"] - 1
-            if row["category"] is not None and (row["order_date"] or LAST_FOUR_WEEKS) < LAST_FOUR_WEEKS:
+            is_past = (row["order_date"] or LAST_FOUR_WEEKS) < LAST_FOUR_WEEKS
+            if row["category"] is not None and is_past:
                 days[row["category"]].add(row["order_date"])
         dates = [LAST_FOUR_WEEKS + timedelta(days=n) for n in range(-7, 28)]
         expected = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, combinations, pairwise
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 
 from martwright.operators import baskets, ordering
 from martwright.operators.components import connected_components
-from martwright.operators.frames import content_digest, expand_range, join_on, latest_per_key
+from martwright.operators.frames import (
+    content_digest,
+    expand_range,
+    join_on,
+    latest_per_key,
+    thin_repeats,
+)
 from martwright.operators.gaps import summarize_ids
-from martwright.operators.lookup import join_lookup
+from martwright.operators.lookup import join_lookup, prefilter
 from martwright.operators.sampling import stratified_sample
 from martwright.session import session_settings
 from martwright.sources.scratch import materialize
@@ -56,8 +63,17 @@ class TestOrdering:
 
     def test_ids_do_not_depend_on_partitioning(self, spark):
         rows = spark.range(2_000).select((F.col("id") % 7).alias("k"), "id")
-        results = [bag(ordering.number_rows(rows.repartition(n), ["k", "id"], "n")) for n in (1, 13)]
-        assert results[0] == results[1]
+        one, many = (ordering.number_rows(rows.repartition(n), ["k", "id"], "n") for n in (1, 13))
+        assert bag(one) == bag(many)
+
+    @pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 5_000])
+    def test_rows_find_their_range_as_by_bisection(self, spark, count):
+        rows = spark.range(-1, 3_001)
+        bounds = sorted(random.Random(count).choices(range(3_000), k=count))
+        ranges = ordering.Ranges(rows.schema, [f'{{"id":{bound}}}' for bound in bounds])
+        placed = ranges.assign(ranges.assign(rows, "down", bound_goes_up=False), "up")
+        expected = [(n, bisect_left(bounds, n), bisect_right(bounds, n)) for n in range(-1, 3_001)]
+        assert bag(placed) == bag(expected)
 
     def test_a_value_with_most_rows_is_numbered_by_many_tasks(self, spark):
         hot = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(5)
@@ -79,6 +95,11 @@ class TestOrdering:
         lagged = ordering.distinct_with_previous(rows, ["k"], F.col("k"), "previous")
         assert bag(lagged) == bag(zip(range(60), [None, *range(59)]))
 
+    def test_copies_that_several_ranges_share_count_once(self, spark):
+        rows = materialize(frame(spark, zip([*range(60), *[17] * 600]), "k int"))
+        lagged = ordering.distinct_with_previous(rows, ["k"], F.col("k"), "previous")
+        assert bag(lagged) == bag(zip(range(60), [None, *range(59)]))
+
     def test_values_at_ranks_are_order_statistics(self, spark):
         rng = random.Random(0)
         rows = [(rng.randrange(5), rng.randrange(-500, 500)) for _ in range(300)]
@@ -108,6 +129,22 @@ class TestLookup:
             assert largest_task_share(join_on(*sides, ["k"], "left")) > 0.6
             assert largest_task_share(join_lookup(*sides, ["k"], "left")) < 0.3
 
+    def test_identical_rows_of_a_file_are_spread_too(self, spark, sides, as_if_large):
+        copies = materialize(frame(spark, [(7,)] * 500, "k int"))
+        with session_settings(spark, NOT_ADAPTIVE):
+            assert largest_task_share(join_lookup(copies, sides[1], ["k"])) < 0.3
+
+    def test_a_prefilter_drops_rows_only_if_the_matched_keys_are_few(self, spark):
+        def keys(first, last):
+            return materialize(spark.range(first, last).select(F.xxhash64("id").alias("k"), "id"))
+
+        rows = keys(0, 20_000)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+            few, many = (prefilter(rows, keys(first, 40_000), ["k"]) for first in (19_990, 5_000))
+            assert "hashpartitioning" not in plan_of(few) and "Broadcast" in plan_of(few)
+            assert bag(few.select("id")) == bag(zip(range(19_990, 20_000)))
+        assert many is rows
+
     def test_a_small_table_is_broadcast_unsalted(self, sides):
         plan = plan_of(join_lookup(*map(materialize, sides), ["k"]))
         assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -219,6 +256,13 @@ def test_the_latest_row_wins_with_its_nulls(spark):
     assert bag(latest_per_key(rows, ["k"], ["at"])) == bag([(None, 1, 2), ("y", None, 1)])
 
 
+def test_thinning_keeps_every_key_and_few_copies(spark):
+    key = F.when(F.col("id") % 3 == 0, 2**62 + F.col("id")).when(F.col("id") % 3 == 1, 7)
+    rows = spark.range(3_000, numPartitions=2).select(key.alias("k"), key.cast("string").alias("v"))
+    thinned = bag(thin_repeats(rows, "k"))
+    assert thinned.keys() == bag(rows).keys() and max(thinned.values()) == 2
+
+
 def test_a_digest_sees_repeats_and_the_place_of_nulls_but_not_order(spark):
     def digest(*rows):
         return frame(spark, rows, "a string, b string").agg(content_digest(["a", "b"])).first()[0]

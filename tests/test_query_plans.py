@@ -62,4 +62,4 @@ def test_large_dimensions_are_never_broadcast(spark, small_dir, as_if_large):
 
 
 def test_top_items_are_cut_before_the_shuffle(spark, small_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_items_per_region(spark, small_dir)))
+    assert "row_number(), 10, Partial" in plan_of(reports.top_items_per_region(spark, small_dir))

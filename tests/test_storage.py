@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import shutil
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martwright.session import run_together
-from martwright.sources.catalog import describe_tables, query_warehouse, register_tables, run_sql
-from martwright.sources.scratch import Scratch, materialize
+from martwright.sources.catalog import (
+    create_database,
+    create_table_as,
+    describe_tables,
+    query_warehouse,
+    register_tables,
+    run_sql,
+    save_managed_table,
+)
+from martwright.sources.scratch import Scratch, materialize, new_folder
 from martwright.sources.warehouse import IncompleteTableError, TableExistsError, Warehouse
 from tests.support import bag, data_files, frame, local_path
 
@@ -76,6 +84,7 @@ def test_tables_answer_to_sql_by_name_in_any_case(spark, warehouse):
         assert bag(run_sql(spark, "shop_test", statement)) == bag([("a", 1), ("b", 2)])
     assert spark.catalog.currentDatabase() == "default"
     assert bag(query_warehouse(warehouse, statement)) == bag([("a", 1), ("b", 2)])
+    assert not spark.catalog.tableExists("flat")
     described = describe_tables(spark, "shop_test", ["flat"]).orderBy("position").first()
     assert described[:5] == ("flat", 1, "n", "int", "parquet")
     assert local_path(described.location) == local_path(warehouse.location("flat"))
@@ -89,6 +98,18 @@ def test_a_managed_table_is_never_replaced(spark, warehouse):
     assert spark.table("precious").count() == 3
 
 
+def test_managed_tables_are_saved_created_by_sql_and_replaced_only_when_told_to(spark, warehouse):
+    create_database(warehouse, "managed_test")
+    save_managed_table(spark.range(3), "managed_test", "numbers")
+    with pytest.raises(TableExistsError):
+        save_managed_table(spark.range(5), "managed_test", "Numbers")
+    save_managed_table(spark.range(5), "managed_test", "numbers", overwrite=True)
+    odd = create_table_as(spark, "managed_test", "odd", "SELECT id FROM numbers WHERE id % 2 = 1")
+    assert bag(odd) == bag([(1,), (3,)])
+    assert spark.catalog.getTable("managed_test.odd").tableType == "MANAGED"
+    assert data_files(warehouse.location("_catalog/odd"))
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     lasting = materialize(spark.range(3))
@@ -100,7 +121,8 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 3
 
 
-def test_steps_run_together_keep_their_order_and_raise_their_errors(spark):
-    assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
-    with pytest.raises(PySparkException):
-        run_together(spark, [spark.range(3).count, failing(spark.range(3)).count])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "scratch")

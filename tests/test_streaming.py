@@ -12,6 +12,7 @@ from martwright.ingest.records import QUARANTINE
 from martwright.quality.integrity import duplicate_members
 from martwright.registry import expected_sql
 from martwright.schema import FEED_SCHEMA, SOURCE
+from martwright.sources.warehouse import TableExistsError
 from martwright.streaming import jobs, loads
 from martwright.streaming.live_table import LiveTable
 from martwright.streaming.runner import CHECKPOINTS, StreamTarget, csv_stream, feed_stream
@@ -28,17 +29,12 @@ from tests.support import (
     write_table,
 )
 
-
-def live(name):
-    return lambda warehouse: loads.live_table(warehouse, name).read()
-
-
 FEED_LOADS = {
-    jobs.stream_feed_dedup: (loads.start_feed_dedup, lambda mart: mart.read(loads.CHANGES)),
+    jobs.stream_feed_dedup: (loads.start_feed_dedup, loads.read_changes),
     jobs.stream_star_load: (start_star_load, lambda mart: read_streamed_star(mart).report()),
-    jobs.stream_line_status: (loads.start_line_status, live(loads.LINE_STATUS)),
-    jobs.stream_hourly_revenue: (loads.start_hourly_revenue, live(loads.HOURLY_REVENUE)),
-    jobs.stream_load_monitor: (loads.start_load_monitor, live(loads.LOAD_MONITOR)),
+    jobs.stream_line_status: (loads.start_line_status, loads.read_line_status),
+    jobs.stream_hourly_revenue: (loads.start_hourly_revenue, loads.read_hourly_revenue),
+    jobs.stream_load_monitor: (loads.start_load_monitor, loads.read_load_monitor),
 }
 
 
@@ -86,6 +82,14 @@ def test_each_csv_file_is_loaded_once_however_old_it_looks(spark, warehouse, tmp
     assert warehouse.read(QUARANTINE).count() == 1
 
 
+def test_a_stream_refuses_a_table_that_it_has_no_checkpoint_for(spark, warehouse, tmp_path):
+    land_file(tmp_path / "landing", "a.csv", csv_line(sale()))
+    warehouse.write(SOURCE, spark.range(1))
+    fields = csv_stream(spark, str(tmp_path / "landing"))
+    with pytest.raises(TableExistsError):
+        loads.start_csv_ingest(fields, StreamTarget(warehouse))
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -97,7 +101,7 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
             (tmp_path / "next").rename(inbox / f"{number}.parquet")
             query.processAllAvailable()
             query.processAllAvailable()
-            state = live(loads.LINE_STATUS)(warehouse).first()
+            state = loads.read_line_status(warehouse).first()
             assert (state.Status, state.seconds_to_settle) == (status, number * 60 or None)
     finally:
         query.stop()
@@ -120,7 +124,7 @@ def test_ids_outlast_corrections_deletions_and_returns(spark, warehouse):
     assert duplicate_members(star.dimensions).isEmpty()
 
 
-def test_a_live_table_is_right_across_compactions_replays_and_half_written_batches(spark, warehouse):
+def test_a_live_table_survives_compactions_replays_and_half_written_batches(spark, warehouse):
     table, expected = LiveTable(warehouse, "t", ["k"], compact_every=2), {}
     for batch_id in (0, 1, 2, 2, 3, 3, 4):
         rows = {batch_id % 3: batch_id, None: batch_id}
