@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Stretches of ids are joined within blocks of 2^20, then 2^42, then 2^64 ids. However the ids are
-# spread, no window ever holds more than 2^22 stretches.
-_BLOCK_BITS = (20, 42)
+# Stretches of ids are joined within blocks of 2^12, 2^30, 2^48 and at last 2^64 ids. However the
+# ids are spread, no window ever holds more than 2^18 stretches.
+_BLOCK_BITS = (12, 30, 48)
 
 
 def summarize_ids(rows: DataFrame, group: str, id_column: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from martwright.functions.rows import array_literal, file_position
 from martwright.session import shuffle_partitions
-from martwright.sources.scratch import Scratch
 
 MIN_RANGE_ROWS = 25_000
 MAX_RANGE_ROWS = 2_000_000
@@ -119,22 +118,6 @@ def distinct_with_previous(
     )
 
 
-def values_at_ranks(rows: DataFrame, ranks: Sequence[int]) -> dict[str, list]:
-    """For each column, its exact values at the given ascending ranks, which count from 1.
-
-    The columns must have one type and no nulls. They are reduced to counts per value and laid end
-    to end, so that a single running total serves them all.
-    """
-    with Scratch(rows.sparkSession) as scratch:
-        cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("index", "value"))
-        counts = scratch.save(cells.groupBy("index", "value").count())
-        running = with_running_totals(counts, ["index", "value"], {"end": F.col("count")})
-        last_rank = F.col("end") - F.col("index").cast("bigint") * rows.count()
-        picks = [F.min(F.when(last_rank >= rank, F.col("value"))) for rank in ranks]
-        found = dict(running.groupBy("index").agg(F.array(*picks)).collect())
-    return {name: found.get(i, [None] * len(ranks)) for i, name in enumerate(rows.columns)}
-
-
 def _range_count(rows: DataFrame, total: int) -> int:
     wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MAX_RANGE_ROWS))
     return min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import money_sum
 from martwright.functions.rows import names_where, none_null
 from martwright.operators.frames import union_all
 from martwright.operators.lookup import join_lookup
+from martwright.operators.ranks import lower_medians
 from martwright.plans.cleaning import has_all_keys
 from martwright.schema import DIMENSION_COLUMNS, DIMENSIONS, MART_COLUMNS, MONEY_TOTAL, Dimension
 
@@ -72,23 +73,14 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def price_outliers(lines: DataFrame, factor: int = 10) -> DataFrame:
-    """The lines whose price is over `factor` times above or below their item's exact median.
-
-    The (lower) median is read off a count of lines per price, so a best seller costs one row for
-    each price it ever had, not one for each sale.
-    """
+    """The lines whose price is over `factor` times above or below their item's exact median."""
     priced = lines.where(none_null(["Item_Id", "Price"]))
-    item = Window.partitionBy("Item_Id")
-    reaches_middle = 2 * F.sum("count").over(item.orderBy("Price")) >= F.sum("count").over(item)
     price, median = F.col("Price"), F.col("median_price")
+    medians = lower_medians(priced, "Item_Id", "Price").withColumnRenamed("median", "median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    odd_prices = (
-        priced.groupBy("Item_Id", "Price")
-        .count()
-        .withColumn("upper_price", F.when(reaches_middle, price))
-        .select("Item_Id", "Price", F.min("upper_price").over(item).alias("median_price"))
+    sales = priced.select("Order_Id", "Order_Date", "Item_Id", "Price")
+    return (
+        join_lookup(sales, medians.where(median > 0), ["Item_Id"])
         .withColumn("direction", direction)
-        .where((median > 0) & F.isnotnull("direction"))
+        .where(F.isnotnull("direction"))
     )
-    sales = priced.select("Order_Id", "Order_Date", "Item_Id", "Price")
-    return join_lookup(sales, odd_prices, ["Item_Id", "Price"])

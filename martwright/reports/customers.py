@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_number, month_start
 from martwright.functions.measures import money_sum, ratio
 from martwright.functions.rows import none_null
-from martwright.operators.ordering import values_at_ranks
+from martwright.operators.ranks import values_at_ranks
 from martwright.schema import MONEY_TOTAL
 from martwright.sources.scratch import materialize
 

@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, combinations, pairwise
+from statistics import median_low
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -24,6 +25,7 @@ from martwright.operators.frames import (
 )
 from martwright.operators.gaps import summarize_ids
 from martwright.operators.lookup import join_lookup, prefilter
+from martwright.operators.ranks import lower_medians, values_at_ranks
 from martwright.operators.sampling import stratified_sample
 from martwright.session import session_settings
 from martwright.sources.scratch import materialize
@@ -104,10 +106,18 @@ class TestOrdering:
         rng = random.Random(0)
         rows = [(rng.randrange(5), rng.randrange(-500, 500)) for _ in range(300)]
         ranks = [1, 60, 61, 299, 300]
-        found = ordering.values_at_ranks(frame(spark, rows, "a int, b int"), ranks)
+        found = values_at_ranks(frame(spark, rows, "a int, b int"), ranks)
         for name, values in zip("ab", zip(*rows)):
             assert found[name] == [sorted(values)[rank - 1] for rank in ranks]
 
+    def test_medians_are_exact_even_for_a_group_that_spans_ranges(self, spark):
+        rng = random.Random(0)
+        sizes = [1, 2, 3, 4, 500, 7, 10, 1]
+        groups = [[rng.randrange(-size, size) for _ in range(size)] for size in sizes]
+        rows = [(group, value) for group, values in enumerate(groups) for value in values]
+        found = lower_medians(frame(spark, rows, "g int, v int"), "g", "v")
+        assert bag(found) == bag(enumerate(map(median_low, groups)))
+
 
 class TestLookup:
     @pytest.fixture
@@ -236,7 +246,8 @@ class TestSampling:
 @few_examples
 @given(st.lists(st.integers(-3, 3) | st.integers(-(2**61), 2**61), min_size=1))
 def test_id_summary_equals_brute_force(spark, ids):
-    ids = [*ids, 2**20 - 1, 2**20, 2**42 - 2, 2**42]
+    around_block_ends = [2**12 - 1, 2**12, 2**30 - 2, 2**30, 2**48 - 1, 2**48]
+    ids = [*ids, *around_block_ends, 2**20 - 1, 2**20, 2**42 - 2, 2**42]
     counts = Counter(ids)
     gaps = [b - a - 1 for a, b in pairwise(sorted(counts)) if b - a > 1]
     repeated = sum(n > 1 for n in counts.values())
