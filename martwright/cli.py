@@ -18,7 +18,7 @@ from martwright.plans.load import CHECKS, LOAD_TABLES, append_csv_files, load_sa
 from martwright.plans.star import Star
 from martwright.quality import integrity
 from martwright.quality.reconcile import ReconciliationError, control_totals_of_star
-from martwright.registry import all_jobs
+from martwright.registry import all_jobs, jobs_as_markdown
 from martwright.reports import revenue
 from martwright.reports.export import REPORT_EXPORT, export_report
 from martwright.schema import FEED_SCHEMA
@@ -145,9 +145,11 @@ def _jobs(args: argparse.Namespace) -> None:
     """List the jobs, or describe one."""
     if args.job:
         print(inspect.getdoc(all_jobs()[args.job]))
-        return
-    for name, job in all_jobs().items():
-        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+    elif args.markdown:
+        print(jobs_as_markdown())
+    else:
+        for name, job in all_jobs().items():
+            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -235,7 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="folder for the tables that the job stores")
     _add_output(run)
 
-    command(_jobs).add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
+    jobs = command(_jobs)
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
+    jobs.add_argument("--markdown", action="store_true", help="describe all of them as a page")
     return parser
 
 

@@ -12,26 +12,26 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martwright.maintenance.members import extend_dimensions
 from martwright.operators.frames import content_digest
 from martwright.plans.cleaning import has_all_keys
 from martwright.plans.dimensions import largest_ids, stage_lines
 from martwright.plans.star import Star, build_fact
-from martwright.schema import DIMENSIONS, FACT, FACT_IDS, MART_COLUMNS, SALES_ID, STAGING
+from martwright.schema import (
+    DIMENSIONS,
+    FACT,
+    FACT_IDS,
+    LEDGER,
+    LEDGER_SCHEMA,
+    MART_COLUMNS,
+    SALES_ID,
+    STAGING,
+)
 from martwright.session import run_together
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 
-LEDGER = "load_ledger"
-_LEDGER_SCHEMA = (
-    T.StructType()
-    .add("digest", T.StringType())
-    .add("first_sales_id", T.LongType())
-    .add("last_sales_id", T.LongType())
-)
-
 
 @dataclass(frozen=True)
 class Load:
@@ -85,13 +85,13 @@ def _reserve_ids(warehouse: Warehouse, lines: DataFrame, largest_stored: int) ->
     digest, line_count, fact_count = lines.agg(
         content_digest(MART_COLUMNS), F.count("*"), F.count_if(has_all_keys())
     ).first()
-    ledger = warehouse.read_appended(LEDGER, _LEDGER_SCHEMA)
+    ledger = warehouse.read_appended(LEDGER, LEDGER_SCHEMA)
     own_entry = F.when(F.col("digest") == digest, F.col("first_sales_id"))
     own_first, last_reserved = ledger.agg(F.min(own_entry), F.max("last_sales_id")).first()
     first = own_first or max(largest_stored, last_reserved or 0) + 1
     load = Load(first, first + line_count - 1, fact_count)
     if own_first is None:
         values = (digest, load.first_sales_id, load.last_sales_id)
-        entry = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _LEDGER_SCHEMA)]
+        entry = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, LEDGER_SCHEMA)]
         warehouse.append(LEDGER, warehouse.spark.range(1, numPartitions=1).select(*entry))
     return load

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType
 
 from martwright.functions.dates import month_start
 from martwright.functions.rows import none_null
-from martwright.operators.frames import empty_frame, latest_per_key, union_all
+from martwright.operators.frames import latest_per_key, union_all
 from martwright.operators.lookup import join_lookup, keys_to_match, prefilter
 from martwright.plans.cleaning import is_sale, to_mart_terms
 from martwright.schema import CHANGE_ORDER, LINE_KEY, MART_COLUMNS, SOURCE, schema_of
@@ -96,10 +96,8 @@ def store_mergeable_source(warehouse: Warehouse, lines: DataFrame) -> None:
 
     The lines may be those of the source table itself, as a build has left it.
     """
-    if warehouse.exists(APPLIED):
-        # The log speaks of a source table that has been replaced since.
-        nothing = empty_frame(warehouse.spark, schema_of(_APPLIED_COLUMNS))
-        warehouse.write(APPLIED, nothing, overwrite=True)
+    # An earlier log would speak of a source table that has been replaced since.
+    warehouse.truncate(APPLIED, schema_of(_APPLIED_COLUMNS))
     rows = lines.select(*MART_COLUMNS, F.lit(None).cast("bigint").alias("change_id"))
     warehouse.rewrite(SOURCE, _with_month(rows), partition_by=MONTH)
 

@@ -17,6 +17,8 @@ from martwright.schema import (
     DIMENSION_TABLES,
     DIMENSIONS,
     FACT,
+    LEDGER,
+    LEDGER_SCHEMA,
     MART_COLUMNS,
     MART_TABLES,
     REPORT,
@@ -101,6 +103,9 @@ class MartBuild:
         return all((self.warehouse.committed_at(origin) or 0) <= committed for origin in origins)
 
     def _write(self, table: str, lines: DataFrame, overwrite: bool) -> None:
+        if table == FACT:
+            # Appended facts go with the old table, and their ids are about to be given out anew.
+            self.warehouse.truncate(LEDGER, LEDGER_SCHEMA)
         with Scratch(self.warehouse.spark) as scratch:
             self.warehouse.write(table, self._rows(table, lines, scratch), overwrite=overwrite)
 

@@ -6,6 +6,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,16 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def jobs_as_markdown() -> str:
+    """The descriptions of all jobs, by package, as the page `docs/jobs.md`."""
+    blocks = ["# Jobs", "Written by `martwright jobs --markdown` from the jobs' docstrings."]
+    for module, jobs in groupby(all_jobs().values(), key=lambda job: job.__module__):
+        package = import_module(module.removesuffix(".jobs"))
+        blocks += [f"## `{module}`", inspect.getdoc(package)]
+        blocks += [f"### {job.__name__}\n\n{inspect.getdoc(job)}" for job in jobs]
+    return "\n\n".join(blocks)
+
+
 def expected_sql(job: Job) -> str | None:
     """Plain DuckDB SQL over the input tables that gives the job's result, if there is any.
 

@@ -16,6 +16,7 @@ from martwright.sources.scratch import new_folder
 
 # What a finished write leaves in a table's folder: batch writes, streaming file sinks, Delta.
 _COMMIT_MARKERS = (storage.SUCCESS_MARKER, "_spark_metadata", "_delta_log")
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
@@ -114,6 +115,11 @@ class Warehouse:
         self._schemas[table] = rows.schema
         return self._load(table, rows.schema)
 
+    def truncate(self, table: str, schema: StructType) -> None:
+        """Leave a table without rows, if it exists at all."""
+        if self.exists(table):
+            self.write(table, empty_frame(self.spark, schema), overwrite=True)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         # Hadoop commits all task output it finds under the attempt number, which is 0 by default.
@@ -165,4 +171,4 @@ class Warehouse:
         return self.spark.read.load(self.location(table), format=self.fmt, schema=schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.fmt)
+        return rows.write.format(self.fmt).option(_WRITE_SUCCESS_MARKER, True)

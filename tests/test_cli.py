@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from martwright.cli import main
@@ -62,3 +64,8 @@ def test_jobs_are_listed_and_run_by_name(spark, martwright, small_dir, tmp_path)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
     with pytest.raises(SystemExit, match="takes no --target"):
         martwright("run", "user_lookup", small_dir, "--target", tmp_path)
+
+
+def test_the_page_of_jobs_is_current(martwright):
+    page = Path(__file__).parents[1] / "docs" / "jobs.md"
+    assert page.read_text("utf-8") == martwright("jobs", "--markdown")

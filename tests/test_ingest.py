@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import re
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -83,6 +85,42 @@ def test_a_value_that_does_not_fit_is_named(spark, column, text):
     assert (row.line_no, row.reason, row.bad_column) == (3, "bad_value", column)
 
 
+def test_every_short_mix_of_quotes_and_commas_is_split_by_the_rules(spark, tmp_path):
+    one_field = re.compile(r',(?:"((?:[^"]|"")*)(?:"|\Z)|(?!")([^,]*))(?=,|\Z)')
+
+    def fields_of(text):
+        """None if anything but a comma follows a closing quote, for which there is no rule."""
+        fields = []
+        while match := one_field.match(text):
+            quoted, bare = match.groups()
+            fields.append((quoted or "").replace('""', '"') or bare or None)
+            text = text[match.end() :]
+        return None if text else fields
+
+    endings = ["".join(signs) for n in range(6) for signs in product('a ,"\\\r', repeat=n)]
+    # A last field that is nothing but an opening quote has a test of its own below.
+    endings = [text for text in endings if not re.fullmatch(r'([^",][^,]*|"([^"]|"")*")?,"', text)]
+    splits = {n: fields for n, text in enumerate(endings) if (fields := fields_of("," + text))}
+    lines = [f"{csv_line(sale(order_id=n)).rsplit(',', 2)[0]},{endings[n]}" for n in splits]
+    data_dir = data_dir_of(tmp_path, a=[HEADER_LINE, *lines])
+    expected = [(n, *fields) for n, fields in splits.items() if len(fields) == 2]
+    records = jobs.sales_csv_read(spark, data_dir).select("order_id", "ssn", "customer_since")
+    assert bag(records) == bag(expected)
+    assert jobs.sales_csv_quarantine(spark, data_dir).count() == len(lines) - len(expected)
+
+
+@pytest.mark.xfail(strict=True, reason="Spark's CSV parser keeps that quote as the value")
+def test_a_line_that_ends_with_an_opening_quote_has_an_empty_last_field(spark, tmp_path):
+    land_file(tmp_path, "f.csv", csv_line(sale(customer_since=None)) + '"')
+    assert read_sales_csv(spark, str(tmp_path)).first().customer_since is None
+
+
+def test_any_file_name_survives_unpacking(spark, tmp_path):
+    names = ["_a.csv", ".b", "c/d.csv", "März 日本.csv", "e.csv.gz", "f*[1]{2}?:=#.csv", "G", "g"]
+    data_dir = data_dir_of(tmp_path, **dict.fromkeys(names, [HEADER_LINE, GOOD]))
+    assert bag(jobs.sales_csv_read(spark, data_dir).select("file_name")) == bag(zip(names))
+
+
 def test_a_wrong_field_count_is_seen_even_if_few_columns_are_used(spark, tmp_path):
     land_file(tmp_path, "f.csv", GOOD, GOOD + ",extra", GOOD.rsplit(",", 1)[0])
     records = read_sales_csv(spark, str(tmp_path))

@@ -9,7 +9,7 @@ import pytest
 
 from martwright.maintenance import jobs, merge, summary
 from martwright.maintenance.append import append_extract
-from martwright.plans.build import STAR_TABLES, MartBuild
+from martwright.plans.build import STAR_TABLES, IfExists, MartBuild
 from martwright.plans.cleaning import clean_sales
 from martwright.plans.star import Star
 from martwright.quality.integrity import audit_surrogate_ids, broken_links, order_date_mismatches
@@ -81,6 +81,15 @@ class TestAppend:
         assert bag(star.report()) == bag(first) + bag(second) + bag(third)
         assert all(row.passed for row in audit_surrogate_ids(star).collect())
 
+    def test_a_rebuilt_mart_takes_the_same_extract_again(self, spark, warehouse):
+        extract = lines_of(spark, sale(order_id=9))
+        MartBuild(warehouse, lines_of(spark, sale()), RUN_DATE).run(STAR_TABLES)
+        append_extract(warehouse, extract)
+        larger = lines_of(spark, sale(), sale(order_id=2))
+        MartBuild(warehouse, larger, RUN_DATE).run(STAR_TABLES, IfExists.OVERWRITE)
+        append_extract(warehouse, extract)
+        assert bag(Star.from_warehouse(warehouse).report()) == bag(larger) + bag(extract)
+
 
 class TestMerge:
     @pytest.fixture

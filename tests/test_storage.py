@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martwright.session import session_settings
 from martwright.sources.catalog import (
     create_database,
     create_table_as,
@@ -37,6 +38,12 @@ def test_a_table_is_replaced_only_when_told_to(spark, tmp_path, fmt):
     assert warehouse.write("t", spark.range(5), overwrite=True).count() == 5
 
 
+def test_tables_are_finished_even_where_success_markers_are_switched_off(spark, warehouse):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        warehouse.write("t", spark.range(3))
+    assert warehouse.tables() == ["t"]
+
+
 def test_a_failed_write_leaves_no_readable_table(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.write("t", failing(spark.range(3)))
