@@ -78,7 +78,10 @@ def _load(args: argparse.Namespace) -> None:
     )
     if args.database:
         register_tables(warehouse, args.database, LOAD_TABLES)
-    _show(warehouse.read(CHECKS).orderBy("passed", "check_name", "group_value"), args)
+    checks = warehouse.read(CHECKS)
+    _show(checks.orderBy("passed", "check_name", "group_value"), args)
+    if args.strict_checks and not checks.where("NOT passed").isEmpty():
+        raise ReconciliationError(f"the mart is built, but see {warehouse.location(CHECKS)}")
 
 
 def _append(args: argparse.Namespace) -> None:
@@ -192,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_run_date(load)
     load.add_argument("--if-exists", choices=[mode.value for mode in IfExists], default="refuse")
     load.add_argument("--null-safe", action="store_true", help="keep lines with null keys as facts")
+    load.add_argument("--strict-checks", action="store_true", help="exit with 1 if a check fails")
     load.add_argument("--database", help="also publish the tables in this catalog database")
 
     append = command(_append)

@@ -9,7 +9,13 @@ from pyspark.sql import types as T
 from martwright.functions.measures import whole_sum
 from martwright.functions.rows import names_where
 from martwright.ingest.landing import read_csv_inferred
-from martwright.ingest.records import MISCOUNTED, is_blank, parse_field, split_lines
+from martwright.ingest.records import (
+    MISCOUNTED,
+    is_blank,
+    parse_field,
+    split_data_lines,
+    split_lines,
+)
 from martwright.operators.frames import content_digest, union_all
 from martwright.operators.lookup import join_lookup
 from martwright.plans.cleaning import standardize_names
@@ -79,9 +85,9 @@ def infer_column_types(archive: DataFrame) -> DataFrame:
     with a wrong field count are ignored, as their values are in the wrong positions.
     """
     fields = F.posexplode(F.array(*EXPORT_SCHEMA.names))
-    data = split_lines(archive.where((F.col("line_no") != 1) & ~is_blank()))
     kinds = (
-        data.where(F.isnull(MISCOUNTED))
+        split_data_lines(archive.where(~is_blank()))
+        .where(F.isnull(MISCOUNTED))
         .select(fields.alias("index", "text"))
         .groupBy("index", _kind(F.col("text")).alias("kind"))
         .count()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.rows import all_of
+from martwright.operators.frames import on_every_core
 from martwright.schema import EXPORT_SCHEMA, PERSONAL_COLUMNS
 from martwright.session import session_defaults
 
@@ -54,6 +55,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", fields)
 
 
+def split_data_lines(archive: DataFrame) -> DataFrame:
+    """`split_lines` for all lines of a line archive but the headers."""
+    return split_lines(on_every_core(archive.where(F.col("line_no") != 1), "file_name", "line_no"))
+
+
 def is_blank() -> Column:
     """Whether `line_text` is empty or only spaces."""
     return F.trim("line_text") == ""
@@ -96,7 +102,7 @@ def parse_once(fields: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
 def quarantine_lines(archive: DataFrame) -> DataFrame:
     """The unsound data lines of a line archive, with their place, `reason` and `bad_column`."""
-    faults = _with_fault(split_lines(archive.where(F.col("line_no") != 1)), is_blank())
+    faults = _with_fault(split_data_lines(archive), is_blank())
     return faults.select("file_name", "line_no", "line_text", "reason", "bad_column")
 
 

@@ -112,10 +112,12 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> TouchedMonths:
 
     The version applied to each line is logged, voids included. So merging the same changes again
     rewrites nothing, and an old change in a later delivery neither overwrites nor revives a line.
-    The log is written last: after a crash the changes are simply applied once more.
+    The log is written last, so a merge that failed before it applies its changes once more. A
+    source table that a stream keeps is refused.
     """
     if not warehouse.is_partitioned(SOURCE):
         store_mergeable_source(warehouse, warehouse.read(SOURCE))
+    warehouse.require_partitioning(SOURCE, MONTH)
     source = warehouse.read(SOURCE, _MERGED_SCHEMA)
     with Scratch(warehouse.spark) as scratch:
         winners, _ = run_together(

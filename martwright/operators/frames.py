@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.rows import all_of, row_hash
+from martwright.session import estimated_bytes
 
 EXPANSION_CHUNK = 50_000
 _MIN_SKETCH_TASKS = 1_024
+_ROW_GROUP_BYTES = 2**27
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -88,6 +90,17 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     return short.unionByName(chunked.drop("_chunk_start"))
 
 
+def on_every_core(table: DataFrame, *spread_by: str) -> DataFrame:
+    """Spread a stored table ahead of costly work per row, unless its scan fills all cores anyway.
+
+    Spark cannot divide a Parquet row group, so a small table may be read by a single task.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(table) >= cores * _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(cores, *spread_by)
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Scan with about two tasks per core, as each task leaves sketches that one task must merge."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ table's rows for those keys are copied to every salt. The result is that of the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.rows import file_position
 from martwright.operators.frames import join_on
 from martwright.session import is_small, shuffle_partitions
-from martwright.sources.scratch import materialize
-
-Save = Callable[[DataFrame], DataFrame]
+from martwright.sources.scratch import Save, materialize
 
 MAX_SALTS = 4_096
 _SAMPLES_PER_SALT = 200

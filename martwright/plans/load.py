@@ -89,12 +89,15 @@ def _store_source(warehouse: Warehouse, fields: DataFrame, if_exists: IfExists)
 def _record_checks(warehouse: Warehouse) -> None:
     source = warehouse.read(SOURCE).select(*MART_COLUMNS)
     star, report = Star.from_warehouse(warehouse), warehouse.read(REPORT)
-    _, checks = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.write(NULL_COUNTS, null_counts(source), overwrite=True),
-            lambda: warehouse.write(CHECKS, check_mart(source, star, report), overwrite=True),
-        ],
-    )
+
+    def store_null_counts() -> DataFrame:
+        return warehouse.write(NULL_COUNTS, null_counts(source), overwrite=True)
+
+    def store_checks() -> DataFrame:
+        with Scratch(warehouse.spark) as scratch:
+            outcomes = check_mart(source, star, report, scratch.save)
+            return warehouse.write(CHECKS, outcomes, overwrite=True)
+
+    _, checks = run_together(warehouse.spark, [store_null_counts, store_checks])
     if failed := checks.where(~F.col("passed")).count():
         log.warning("%d checks failed; see %s", failed, warehouse.location(CHECKS))

@@ -15,6 +15,7 @@ from martwright.plans.star import Star
 from martwright.quality.integrity import duplicate_members, order_date_mismatches
 from martwright.schema import ADDRESS, DIMENSIONS, MART_COLUMNS, MONEY_TOTAL, SALES_ID, Dimension
 from martwright.session import run_together
+from martwright.sources.scratch import Save, materialize
 
 SUMMED_MEASURES = ("Total", "Discount_Amount", "Qty_Ordered")
 TOP_SALE_COLUMNS = ("Item_Name", "Qty_Ordered", "Category", "Total")
@@ -68,29 +69,23 @@ def reconcile(source: DataFrame, star: Star, report: DataFrame | None = None) ->
     return _compare(control_totals_of_lines(source), control_totals_of_star(star, report))
 
 
-def check_mart(source: DataFrame, star: Star, report: DataFrame | None = None) -> DataFrame:
+def check_mart(
+    source: DataFrame, star: Star, report: DataFrame | None = None, save: Save = materialize
+) -> DataFrame:
     """`reconcile`, plus the checks of the mart whose right figure is 0.
 
     These count duplicate members per dimension, facts that reach two order dates, and places at
-    which the largest sales of source and mart differ.
+    which the largest sales of source and mart differ. The checks run at once, side by side, and
+    their few rows of figures are stored with `save`.
     """
-    duplicates = with_every(
-        duplicate_members(star.dimensions), "dimension", [d.table for d in star.dimensions]
-    )
-    is_duplicate = F.isnotnull("row_count").cast("int")
-    differing = compare_top_sales(source, star).where(~F.col("sides_agree"))
-    faults = [
-        _figures(duplicates, [_figure("duplicate_members", is_duplicate, "dimension")]),
-        _figures(
-            order_date_mismatches(star), [_figure("order_date_mismatches", F.col("mismatch_count"))]
-        ),
-        _figures(
-            differing.agg(F.count_distinct("position").alias("positions")),
-            [_figure("top_sales_differences", F.col("positions"))],
-        ),
+    steps = [
+        lambda: save(control_totals_of_lines(source)),
+        lambda: save(control_totals_of_star(star, report)),
+        lambda: save(_key_faults(star)),
+        lambda: save(_top_sale_faults(source, star)),
     ]
-    target = union_all([control_totals_of_star(star, report), *faults])
-    return _compare(control_totals_of_lines(source), target)
+    expected, *found = run_together(source.sparkSession, steps)
+    return _compare(expected, union_all(found))
 
 
 def require_same_totals(source: DataFrame, stored: DataFrame, table: str) -> None:
@@ -182,6 +177,25 @@ def find_in_report(sample: DataFrame, report: DataFrame) -> DataFrame:
     return looked_up.withColumn("found", F.isnotnull("found"))
 
 
+def _key_faults(star: Star) -> DataFrame:
+    tables = [dimension.table for dimension in star.dimensions]
+    duplicates = with_every(duplicate_members(star.dimensions), "dimension", tables)
+    counted = duplicates.groupBy("dimension").agg(F.count("row_count").alias("members"))
+    mismatches = _figure("order_date_mismatches", F.col("mismatch_count"))
+    return union_all(
+        [
+            _figures(counted, [_figure("duplicate_members", F.col("members"), "dimension")]),
+            _figures(order_date_mismatches(star), [mismatches]),
+        ]
+    )
+
+
+def _top_sale_faults(source: DataFrame, star: Star) -> DataFrame:
+    differing = compare_top_sales(source, star).where(~F.col("sides_agree"))
+    counted = differing.agg(F.count_distinct("position").alias("positions"))
+    return _figures(counted, [_figure("top_sales_differences", F.col("positions"))])
+
+
 def _totals() -> list[Column]:
     return [F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in SUMMED_MEASURES)]
 

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources import storage
 
+# A way to store intermediate rows: `materialize`, or the `save` of an open `Scratch`.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, which every executor can reach."""

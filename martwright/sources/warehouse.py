@@ -79,6 +79,12 @@ class Warehouse:
         """Whether a finished table is partitioned. Others have a data file even when empty."""
         return not storage.holds_data_file(self.spark, self.location(table))
 
+    def require_partitioning(self, table: str, column: str) -> None:
+        """Raise `TableExistsError` if a partitioned table has partitions by another column."""
+        folders = storage.child_names(self.spark, self.location(table))
+        if others := {name.partition("=")[0] for name in folders if "=" in name} - {column}:
+            raise TableExistsError(f"{table} is partitioned by {min(others)}, not by {column}")
+
     def refuse_existing(self, tables: Collection[str]) -> None:
         """Raise `TableExistsError` if any of the tables is there."""
         if taken := [table for table in tables if self.exists(table)]:

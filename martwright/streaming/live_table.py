@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,15 +14,16 @@ from martwright.sources import storage
 from martwright.sources.warehouse import IncompleteTableError, Warehouse
 
 _BATCH = "_batch"
-_FULL, _CHANGES = "full", "changes"
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """Each micro-batch stores only the rows it changed, and reading picks each key's newest row.
 
-    So a batch costs what it changes, not the size of the table. To keep reads short, every
-    `compact_every`-th batch stores all rows; folders before it are no longer read and may be
+    So a batch costs what it changes, not the size of the table. To keep reads short, every 32nd
+    batch takes in the rows of the last 32, every 1,024th those of the last 1,024, and so on by
+    `compact_every`. A row is thus rewritten only a few times in all. Folders are named after their
+    last and first batch; one whose batches lie within another's is no longer read and may be
     expired. `newest_by` orders a key's rows, by default by the batch that wrote them.
     """
 
@@ -31,33 +33,38 @@ class LiveTable:
     newest_by: Sequence[str] = (_BATCH,)
     compact_every: int = 32
 
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("compacting takes at least two batches")
+
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch in a folder of its own. A replayed batch replaces its earlier attempt."""
-        earlier = self._parts(before=batch_id)
-        rows, kind = changed.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), _CHANGES
-        if len(earlier) >= self.compact_every:
-            rows, kind = self._newest([rows, *map(self.warehouse.read, earlier)]), _FULL
-        self.warehouse.write(f"{self.name}/{batch_id:012d}-{kind}", rows, overwrite=True)
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        first = batch_id + 1 - span
+        rows = changed.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        if span > 1:
+            rows = self._newest([rows, *self._parts(since=first, before=batch_id)])
+        self.warehouse.write(f"{self.name}/{batch_id:012d}-from-{first}", rows, overwrite=True)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch: one row per key."""
         parts = self._parts()
         if not parts:
             raise IncompleteTableError(f"no batch has been committed to {self.name}")
-        return self._newest([self.warehouse.read(part) for part in parts]).drop(_BATCH)
+        return self._newest(parts).drop(_BATCH)
 
     def _newest(self, frames: Sequence[DataFrame]) -> DataFrame:
         return latest_per_key(union_all(frames), self.keys, self.newest_by)
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The finished batches, newest first, back to the last one that holds all rows."""
+    def _parts(self, since: int = 0, before: float = math.inf) -> list[DataFrame]:
+        """The fewest finished folders that hold a span of batches."""
         folders = storage.child_names(self.warehouse.spark, self.warehouse.location(self.name))
         parts = []
         for folder in reversed(folders):
-            batch_id, _, kind = folder.partition("-")
-            part = f"{self.name}/{folder}"
-            if self.warehouse.is_complete(part) and (before is None or int(batch_id) < before):
-                parts.append(part)
-                if kind == _FULL:
-                    break
+            last, first = map(int, folder.split("-from-"))
+            if since <= last < before and self.warehouse.is_complete(f"{self.name}/{folder}"):
+                parts.append(self.warehouse.read(f"{self.name}/{folder}"))
+                before = first
         return parts

@@ -11,7 +11,7 @@ from martwright.plans.star import Star
 from martwright.registry import all_jobs
 from martwright.reports.export import read_exported_report
 from martwright.schema import FEED_SCHEMA
-from tests.support import bag, change, csv_line, land_file, sale, write_table
+from tests.support import HEADER_LINE, bag, change, csv_line, land_file, sale, write_table
 
 
 @pytest.fixture
@@ -39,6 +39,15 @@ def test_load_append_merge_and_query(spark, martwright, tmp_path):
     assert "refunded" in martwright("sql", mart, "SELECT Status FROM source_sales")
 
 
+def test_strict_checks_fail_the_command_but_not_the_load(spark, martwright, tmp_path):
+    line = csv_line(sale(zip=None, full_name="Test Person"))
+    (tmp_path / "a.csv").write_text(f"{HEADER_LINE}\n{line}\n".replace(",", ";"))
+    options = ["--separator", ";", "--strict-header", "--strict-checks"]
+    with pytest.raises(SystemExit, match="the mart is built"):
+        martwright("load", tmp_path / "a.csv", tmp_path / "mart", *options)
+    assert spark.read.parquet(str(tmp_path / "mart" / "staging_sales")).count() == 1
+
+
 def test_repair_report_and_export(spark, martwright, awkward_dir, warehouse):
     Star.from_data_dir(spark, awkward_dir).copy_to(warehouse)
     assert "false" in martwright("report", "broken-links", warehouse.root)

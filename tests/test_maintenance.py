@@ -14,7 +14,7 @@ from martwright.plans.cleaning import clean_sales
 from martwright.plans.star import Star
 from martwright.quality.integrity import audit_surrogate_ids, broken_links, order_date_mismatches
 from martwright.schema import CUSTOMERS, EXPORT_SCHEMA, FACT, FEED_SCHEMA, ITEMS, MEASURES, SOURCE
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import TableExistsError, Warehouse
 from tests.support import RUN_DATE, bag, change, data_files, frame, sale, write_data_dir
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
@@ -130,6 +130,13 @@ class TestMerge:
         [row] = source.read(merge.SET_ASIDE).collect()
         assert row.change_id == 1 and "ssn" not in row.asDict()
 
+    def test_a_source_that_a_stream_keeps_is_refused(self, spark, warehouse):
+        warehouse.replace_partition(SOURCE, lines_of(spark, sale()), "batch_id", 0)
+        files = data_files(warehouse.root)
+        with pytest.raises(TableExistsError, match="batch_id"):
+            self.merged(warehouse, change(1, 0))
+        assert data_files(warehouse.root) == files
+
     def test_a_rebuilt_source_takes_the_same_changes_again(self, spark, source):
         self.merged(source, change(1, 0))
         source.write(SOURCE, lines_of(spark, sale(order_date=JANUARY)), overwrite=True)

@@ -14,13 +14,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.operators import baskets, ordering
+from martwright.operators import baskets, frames, ordering
 from martwright.operators.components import connected_components
 from martwright.operators.frames import (
     content_digest,
     expand_range,
     join_on,
     latest_per_key,
+    on_every_core,
     thin_repeats,
 )
 from martwright.operators.gaps import summarize_ids
@@ -274,6 +275,13 @@ def test_thinning_keeps_every_key_and_few_copies(spark):
     assert thinned.keys() == bag(rows).keys() and max(thinned.values()) == 2
 
 
+def test_only_a_table_too_small_to_fill_the_cores_is_spread(spark, monkeypatch):
+    table = materialize(spark.range(1_000, numPartitions=1))
+    assert "Exchange" in plan_of(on_every_core(table, "id"))
+    monkeypatch.setattr(frames, "_ROW_GROUP_BYTES", 1)
+    assert on_every_core(table, "id") is table
+
+
 def test_a_digest_sees_repeats_and_the_place_of_nulls_but_not_order(spark):
     def digest(*rows):
         return frame(spark, rows, "a string, b string").agg(content_digest(["a", "b"])).first()[0]

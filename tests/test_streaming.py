@@ -126,11 +126,12 @@ def test_ids_outlast_corrections_deletions_and_returns(spark, warehouse):
 
 def test_a_live_table_survives_compactions_replays_and_half_written_batches(spark, warehouse):
     table, expected = LiveTable(warehouse, "t", ["k"], compact_every=2), {}
-    for batch_id in (0, 1, 2, 2, 3, 3, 4):
+    for batch_id in (0, 1, 2, 2, 3, 3, 4, 5, 6):
         rows = {batch_id % 3: batch_id, None: batch_id}
         table.commit(frame(spark, rows.items(), "k int, v int"), batch_id)
         expected.update(rows)
         assert bag(table.read()) == bag(expected.items())
-    assert all("4-full" in file for file in table.read().inputFiles())
-    (local_path(warehouse.location("t")) / "000000000005-changes").mkdir()
+    folders_read = {file.split("/")[-2].lstrip("0") for file in table.read().inputFiles()}
+    assert folders_read == {"3-from-0", "5-from-4", "6-from-6"}
+    (local_path(warehouse.location("t")) / "000000000007-from-0").mkdir()
     assert bag(table.read()) == bag(expected.items())
