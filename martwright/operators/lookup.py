@@ -2,14 +2,15 @@
 
 A table within the session's broadcast threshold is left for Spark to broadcast. For a larger one,
 the hot keys are found in a sample of the rows. Their rows are salted over many tasks, and only the
-table's rows for those keys are copied to every salt. The result is that of the plain join.
+table's rows for those keys are copied to every salt. Where a key is hot in the table instead, the
+two sides change roles for that key. The result is always that of the plain join.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,15 @@ _JOIN_TYPES = ("inner", "left", "semi", "anti")
 class Lookup:
     """A table to join on `keys`, which have the same names and types on both sides.
 
-    `how` is inner, left, semi or anti. With `null_safe`, a null key matches a null key.
+    `how` is inner, left, semi or anti. With `null_safe`, a null key matches a null key. Set
+    `may_repeat` for an inner join to a table in which one key may stand on very many rows.
     """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "inner"
     null_safe: bool = False
+    may_repeat: bool = False
 
 
 def join_lookup(
@@ -61,8 +64,11 @@ def join_lookups(
     for lookup in lookups:
         _validate(rows, lookup)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    shuffled = [] if is_small(rows) else [each for each in lookups if not is_small(each.table)]
-    hot = _hot_key_hashes(rows, shuffled, salts) if shuffled else {}
+    large = [lookup for lookup in lookups if not is_small(lookup.table)]
+    for lookup in large:
+        if crowded := _crowded_key_hashes(lookup, salts):
+            return _join_around(lookup, crowded, rows, lookups, spread_by)
+    hot = _hot_key_hashes(rows, large, salts) if large and not is_small(rows) else {}
     if hot:
         rows = rows.withColumn(_SPREAD, F.hash(*(spread_by or rows.columns), file_position(rows)))
     for lookup in lookups:
@@ -98,6 +104,8 @@ def prefilter(
 def _validate(rows: DataFrame, lookup: Lookup) -> None:
     if lookup.how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {lookup.how!r}")
+    if lookup.may_repeat and lookup.how != "inner":
+        raise ValueError("only an inner lookup can spread the repeats of a key")
     for key in lookup.keys:
         # Equal values of different types hash differently and would be salted on one side only.
         if rows.schema[key].dataType != lookup.table.schema[key].dataType:
@@ -105,7 +113,7 @@ def _validate(rows: DataFrame, lookup: Lookup) -> None:
 
 
 def _hot_key_hashes(
-    rows: DataFrame, lookups: Sequence[Lookup], salts: int
+    rows: DataFrame, lookups: Sequence[Lookup], salts: int, min_rows: int = 0
 ) -> dict[Lookup, list[int]]:
     """Hashes of the keys with over 1/`salts` of the rows; there cannot be more than `salts`."""
     total = max(rows.count(), 1)
@@ -116,7 +124,7 @@ def _hot_key_hashes(
         .select(F.posexplode(hashes).alias("lookup", "key_hash"))
         .groupBy("lookup", "key_hash")
         .count()
-        .where(F.col("count") > sample_size / salts)
+        .where(F.col("count") > sample_size * max(1 / salts, min_rows / total))
     )
     hot = defaultdict(list)
     for row in frequent.collect():
@@ -124,6 +132,31 @@ def _hot_key_hashes(
     return hot
 
 
+def _crowded_key_hashes(lookup: Lookup, salts: int) -> list[int]:
+    """The table's own hot keys, if they have more matches than salting would make copies."""
+    if not lookup.may_repeat:
+        return []
+    return _hot_key_hashes(lookup.table, [lookup], salts, min_rows=salts).get(lookup, [])
+
+
+def _join_around(
+    lookup: Lookup,
+    crowded: Sequence[int],
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    spread_by: Sequence[str] | None,
+) -> DataFrame:
+    """Give the rows of crowded keys their other lookups first; then the table looks them up."""
+    is_crowded = F.xxhash64(*lookup.keys).isin(crowded)
+    thinned = replace(lookup, table=lookup.table.where(~is_crowded), may_repeat=False)
+    usual_lookups = [thinned if each is lookup else each for each in lookups]
+    other_lookups = [each for each in lookups if each is not lookup]
+    usual = join_lookups(rows.where(~is_crowded), usual_lookups, spread_by)
+    waiting = join_lookups(rows.where(is_crowded), other_lookups, spread_by)
+    repeats = lookup.table.where(is_crowded)
+    return usual.unionByName(join_lookup(repeats, waiting, lookup.keys, null_safe=lookup.null_safe))
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int], salts: int) -> DataFrame:
     salt_count = F.when(F.xxhash64(*lookup.keys).isin(hot), salts).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(_SPREAD, salt_count))

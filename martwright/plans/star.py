@@ -97,7 +97,8 @@ class Star:
             wanted = [column for column in dimension.natural_key if column in attributes]
             if wanted or dimension in matching:
                 table = rows.select(dimension.id_column, *wanted)
-                lookups.append(Lookup(table, [dimension.id_column]))
+                # Replayed loads repeat purchase ids.
+                lookups.append(Lookup(table, [dimension.id_column], may_repeat=dimension == ORDERS))
         lookups.sort(key=lambda lookup: estimated_bytes(lookup.table), reverse=True)
         spread_by = [SALES_ID] if SALES_ID in self.fact.columns else None
         return join_lookups(self.fact, lookups, spread_by)

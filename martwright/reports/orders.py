@@ -22,14 +22,22 @@ _LOST_STATUSES = ("canceled", "refunded")
 
 def totals_per_order(lines: DataFrame) -> DataFrame:
     """One row per order, with its earliest date and smallest customer id should lines disagree."""
-    return lines.where(F.isnotnull("Order_Id")).groupBy("Order_Id").agg(
+    orders = lines.where(F.isnotnull("Order_Id")).groupBy("Order_Id")
+    totals = orders.agg(
         F.min("Order_Date").alias("Order_Date"),
         F.min("Cust_Id").alias("Cust_Id"),
         F.count("*").alias("line_count"),
+        *sales_sums(),
+    )
+    # Spark copies each line once per distinct count. Kept apart from the sums, copies stay narrow.
+    variety = orders.agg(
         F.count_distinct("Item_Id").alias("item_count"),
         F.count_distinct("Status").alias("status_count"),
-        *sales_sums(),
     )
+    counts = ["line_count", "item_count", "status_count"]
+    sums = ["units", "gross_value", "discount", "revenue"]
+    joined = totals.join(variety, "Order_Id")
+    return joined.select("Order_Id", "Order_Date", "Cust_Id", *counts, *sums)
 
 
 def status_mix(lines: DataFrame) -> DataFrame:

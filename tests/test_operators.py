@@ -25,7 +25,7 @@ from martwright.operators.frames import (
     thin_repeats,
 )
 from martwright.operators.gaps import summarize_ids
-from martwright.operators.lookup import join_lookup, prefilter
+from martwright.operators.lookup import Lookup, join_lookup, join_lookups, prefilter
 from martwright.operators.ranks import lower_medians, values_at_ranks
 from martwright.operators.sampling import stratified_sample
 from martwright.session import session_settings
@@ -145,6 +145,16 @@ class TestLookup:
         with session_settings(spark, NOT_ADAPTIVE):
             assert largest_task_share(join_lookup(copies, sides[1], ["k"])) < 0.3
 
+    def test_a_key_that_is_hot_in_the_table_is_spread_too(self, spark, sides, as_if_large):
+        rows, names = sides
+        repeats = frame(spark, enumerate([3] * 2_000 + [7, None, 99]), "copy int, k int")
+        plain = join_on(join_on(rows, repeats, ["k"], "inner"), names, ["k"], "inner")
+        with session_settings(spark, NOT_ADAPTIVE):
+            lookups = [Lookup(repeats, ["k"], may_repeat=True), Lookup(names, ["k"])]
+            spread = join_lookups(rows, lookups)
+            assert largest_task_share(plain) > 0.8 and largest_task_share(spread) < 0.3
+        assert spread.columns == plain.columns and bag(spread) == bag(plain)
+
     def test_a_prefilter_drops_rows_only_if_the_matched_keys_are_few(self, spark):
         def keys(first, last):
             return materialize(spark.range(first, last).select(F.xxhash64("id").alias("k"), "id"))
