@@ -9,6 +9,9 @@ import numpy as np
 from martwright.llm.arrays import Alphabet
 from martwright.llm.words import Words
 
+# A term that ends in this character is a stem, which any letters may follow.
+OPEN_END = "-"
+
 _ROOT, _DEAD, _START, _OTHER_LETTER = 0, 0, 1, 0
 
 
@@ -25,6 +28,7 @@ class LexiconAutomaton:
         self._children: list[dict[int, int]] = [{}]
         self._budget = [max(max_edits, default=0)]
         self._term_at: dict[int, tuple[int, int]] = {}
+        self._open_end_of: dict[int, int] = {}
         for number, (term, edits) in enumerate(zip(terms, max_edits, strict=True)):
             self._term_at[self._insert(term, edits)] = (number, edits)
         self._states: list[frozenset[tuple[int, int]]] = []
@@ -54,7 +58,10 @@ class LexiconAutomaton:
     def _insert(self, term: str, edits: int) -> int:
         node = _ROOT
         for letter in term:
-            node = self._children[node].setdefault(self._letters[letter], len(self._children))
+            parent = node
+            node = self._children[parent].setdefault(self._letters[letter], len(self._children))
+            if letter == OPEN_END:
+                self._open_end_of[parent] = self._open_end_of[node] = node
             if node == len(self._children):
                 self._children.append({})
                 self._budget.append(0)
@@ -79,6 +86,8 @@ class LexiconAutomaton:
                 moves += [(other, edits + 1) for other in (node, *children.values())]
             if letter in children:
                 moves.append((children[letter], edits))
+            if node in self._open_end_of:
+                moves.append((self._open_end_of[node], edits))
         return self._state(moves)
 
     def _state(self, moves: list[tuple[int, int]]) -> int:
@@ -88,6 +97,8 @@ class LexiconAutomaton:
             node, edits = moves.pop()
             if edits < reached.get(node, self._budget[node] + 1):
                 reached[node] = edits
+                if node in self._open_end_of:
+                    moves.append((self._open_end_of[node], edits))
                 if edits < self._budget[node]:
                     moves += [(child, edits + 1) for child in self._children[node].values()]
         state = frozenset(reached.items())

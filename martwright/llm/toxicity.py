@@ -1,9 +1,9 @@
 """Toxicity scores from a learned lexicon, matched despite misspellings and weighed in context.
 
-`learn_lexicon` finds the words that mark the toxic documents of a labelled sample, in whatever
-language. `score_toxicity` runs every word of every text through a Levenshtein automaton over that
-lexicon. A match counts for little if the text around it quotes or discusses the word, and for
-more if it addresses someone. Scoring is one pass without a shuffle.
+`learn_lexicon` finds the words and stems that mark the toxic documents of a labelled sample, in
+whatever language. `score_toxicity` runs every word of every text through a Levenshtein automaton
+over that lexicon. A match counts for little if the text around it quotes or discusses the word,
+and for more if it addresses someone. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import owners
-from martwright.llm.levenshtein import LexiconAutomaton
+from martwright.llm.arrays import flat_values, list_array, owners, row_sums
+from martwright.llm.levenshtein import OPEN_END, LexiconAutomaton
 from martwright.llm.tasks import annotate, flat_map, plain_text, spread, workspace
 from martwright.llm.words import Words
 
@@ -36,7 +38,9 @@ PER_EDIT, QUOTED, DISCUSSED, ADDRESSED = 0.9, 0.1, 0.3, 1.5
 # make a text toxic.
 _EXPECTED_TERMS = 50
 _CHANCES = (0.5, 0.75, 0.99)
-_MIN_WEIGHT, _MIN_WEIGHT_FOR_EDITS = 0.1, 0.7
+_MIN_BELIEF, _MIN_WEIGHT = 0.1, 0.1
+_FITTING_ROUNDS = 60
+_STEM_LENGTHS = (4, 5, 6)
 # The lengths from which a term may be one and two edits away.
 _EDIT_LENGTHS = (4, 9)
 
@@ -59,25 +63,29 @@ _SCORE_FIELDS = "score double, n_matches int, n_quoted int, terms array<string>"
 
 @dataclass(frozen=True)
 class Term:
-    """A word in lower case, with the chance that it makes a text toxic at 0, 1, ... edits."""
+    """A word or a `stem-` in lower case, with its chance to make a text toxic at 0, 1, ... edits."""
 
     word: str
     weights: tuple[float, ...]
 
     @classmethod
     def of(cls, word: str, weight: float = max(_CHANCES)) -> Term:
-        """A term that may be misspelled, if it is long and certain enough."""
-        edits = sum(len(word) >= length for length in _EDIT_LENGTHS)
-        edits *= weight >= _MIN_WEIGHT_FOR_EDITS
-        return cls(word.lower(), tuple(weight * PER_EDIT**edit for edit in range(edits + 1)))
+        """A term that may be misspelled as far as its length allows; a doubtful one hardly."""
+        edits = sum(len(word.rstrip(OPEN_END)) >= length for length in _EDIT_LENGTHS)
+        per_edit = PER_EDIT * weight**3
+        return cls(word.lower(), tuple(weight * per_edit**edit for edit in range(edits + 1)))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive terms, and the ordinary words that merely look like misspellings of them."""
+    """Abusive terms, and the ordinary words that merely look like misspellings of them.
+
+    `company` is the further chance of being toxic that each exact match after the first adds.
+    """
 
     terms: Sequence[Term]
     harmless: frozenset[str] = frozenset()
+    company: float = 0.0
 
     def automaton(self) -> LexiconAutomaton:
         """A matcher for the terms and their misspellings."""
@@ -113,37 +121,31 @@ def learn_lexicon(
         counts = sightings.groupBy("word").agg(
             F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")
         )
-        learned = _telling_terms(save(counts.where("toxic + clean > 1")), max_terms)
-        terms = {term.word: term for term in [*learned, *map(Term.of, known_terms)]}
-        return _without_lookalikes(Lexicon(list(terms.values())), examples.where("NOT toxic"))
+        suspects = _suspects(save(counts.where("toxic + clean > 1")), max_terms)
+        fitted = _fit(suspects, examples)
+        lexicon = replace(fitted, terms=[*map(Term.of, known_terms), *fitted.terms])
+        return _without_lookalikes(lexicon, examples.where("NOT toxic"))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `score` (0 to 1), `n_matches`, `n_quoted` and the matched `terms` to rows with a `text`.
 
-    The score is the chance that at least one of the text's terms is meant as abuse, each taken
-    at its strongest match. A null or empty text scores 0. Every row is scored on its own, so
+    The score is the chance that at least one of the matched words is meant as abuse, each taken in
+    its worst context. A null or empty text scores 0. Every row is scored on its own, so
     repeated rows stay. Columns with the names of the results are replaced.
     """
     automaton = lexicon.automaton()
 
-    def score(texts: pa.Array) -> tuple:
+    def score(texts: pa.Array) -> Iterable:
         words = Words(texts.to_pylist(), joiners=_MASKS)
         matched, terms, distances = automaton.match(words)
-        strongest: list[dict[str, float]] = [{} for _ in range(len(texts))]
-        n_matches, n_quoted = np.zeros((2, len(texts)), np.int32)
+        found: list[list[_Match]] = [[] for _ in range(len(texts))]
         rows, spellings = owners(words.offsets)[matched], words.spellings(matched)
-        for word, row, spelling, number, edits in zip(matched, rows, spellings, terms, distances):
-            if edits and spelling in lexicon.harmless:
-                continue
-            term = lexicon.terms[number]
-            context = context_weight(words.text, words.starts[word], words.stops[word])
-            strength = min(term.weights[edits] * context, max(_CHANCES))
-            strongest[row][term.word] = max(strongest[row].get(term.word, 0.0), strength)
-            n_matches[row] += 1
-            n_quoted[row] += context < 1
-        scores = [1.0 - math.prod(1 - each for each in found.values()) for found in strongest]
-        return scores, n_matches, n_quoted, [sorted(found) for found in strongest]
+        for word, row, spelling, term, edits in zip(matched, rows, spellings, terms, distances):
+            if not edits or spelling not in lexicon.harmless:
+                context = context_weight(words.text, words.starts[word], words.stops[word])
+                found[row].append(_Match(spelling, edits, lexicon.terms[term].weights[edits], context))
+        return zip(*(_verdict(matches, lexicon.company) for matches in found))
 
     return annotate(spread(docs), score, [plain_text()], _SCORE_FIELDS)
 
@@ -163,8 +165,24 @@ def context_weight(text: str, start: int, stop: int) -> float:
     return DISCUSSED if _DISCUSSING.search(before) else 1.0
 
 
-def _sightings(texts: pa.Array, toxic: pa.Array) -> tuple:
-    """Per word the number of clean texts with it, and its neighbours in each toxic text with it.
+class _Match(NamedTuple):
+    spelling: str
+    edits: int
+    weight: float
+    context: float
+
+
+def _verdict(matches: Sequence[_Match], company: float) -> tuple[float, int, int, list[str]]:
+    worst = {match.spelling: match for match in sorted(matches)}.values()
+    innocence = math.prod(1 - min(match.weight * match.context, max(_CHANCES)) for match in worst)
+    outright = sum(not match.edits and match.context >= 1 for match in worst)
+    score = 1.0 - innocence * (1 - company) ** max(outright - 1, 0)
+    quoted = sum(match.context < 1 for match in matches)
+    return score, len(matches), quoted, [match.spelling for match in worst]
+
+
+def _sightings(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
+    """Per word and stem the number of clean texts with it, and its neighbours in each toxic one.
 
     Toxic texts are counted by distinct neighbours, so copies of one text count as one.
     """
@@ -174,22 +192,25 @@ def _sightings(texts: pa.Array, toxic: pa.Array) -> tuple:
     neighbours, same_text = np.zeros(len(rows), np.int64), rows[1:] == rows[:-1]
     neighbours[1:] += hashes[:-1] * same_text
     neighbours[:-1] += 3 * hashes[1:] * same_text
-    _, firsts = np.unique(rows * len(examples) + numbers, return_index=True)
-    in_toxic = toxic.to_numpy(zero_copy_only=False)[rows[firsts]]
-    clean = np.bincount(numbers[firsts[~in_toxic]], minlength=len(examples))
-    sighted = np.concatenate([examples, firsts[in_toxic]])
-    return (
-        pa.array(words.spellings(examples), pa.string()).take(numbers[sighted]),
-        pa.array(neighbours[sighted], mask=np.arange(len(sighted)) < len(examples)),
-        np.pad(clean, (0, in_toxic.sum())),
-    )
-
-
-def _telling_terms(counts: DataFrame, max_terms: int) -> list[Term]:
-    """Weigh each word by its expected chance to make a text toxic, given where it was seen."""
+    is_clean = ~toxic.to_numpy(zero_copy_only=False)[rows]
+    spellings = pa.array(words.spellings(examples), pa.string())
+    places = {"row": rows, "context": pa.array(neighbours, mask=is_clean), "clean": 1 * is_clean}
+    seen = [pa.table({"word": spellings.take(numbers), **places})]
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), OPEN_END, "")
+        long_enough = words.stops - words.starts >= length
+        seen.append(pa.table({"word": stems.take(numbers), **places}).filter(long_enough))
+    per_text = pa.concat_tables(seen).group_by(["word", "row"], use_threads=False)
+    per_text = per_text.aggregate([("context", "min"), ("clean", "min")])
+    per_word = per_text.group_by(["word", "context_min"], use_threads=False)
+    return [column.combine_chunks() for column in per_word.aggregate([("clean_min", "sum")]).columns]
+
+
+def _suspects(counts: DataFrame, max_terms: int) -> dict[str, float]:
+    """The words and stems that may be abusive, best supported first, with the belief in that."""
     vocabulary, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
-        return []
+        return {}
     base_rate = toxic / (toxic + clean)
     prior = min(_EXPECTED_TERMS / vocabulary, 0.05) / len(_CHANCES)
 
@@ -197,12 +218,43 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> list[Term]:
         gain = math.log(1 + chance * (1 - base_rate) / base_rate)
         return math.log(prior) + F.col("toxic") * gain + F.col("clean") * math.log(1 - chance)
 
-    hypotheses = {0.0: F.lit(0.0), **{chance: log_odds(chance) for chance in _CHANCES}}
-    likeliest = F.greatest(*hypotheses.values())
-    odds = {chance: F.exp(value - likeliest) for chance, value in hypotheses.items()}
-    weight = sum(chance * value for chance, value in odds.items()) / sum(odds.values())
-    weighed = counts.select("word", weight.alias("weight")).where(F.col("weight") >= _MIN_WEIGHT)
-    return [Term.of(*row) for row in weighed.orderBy(F.desc("weight"), "word").take(max_terms)]
+    support = F.greatest(*map(log_odds, _CHANCES))
+    belief = 1 / (1 + F.exp(-support))
+    most_specific = [F.col("word").endswith(OPEN_END), -F.length("word"), "word"]
+    ranked = counts.where(belief >= _MIN_BELIEF).orderBy(support.desc(), *most_specific)
+    return dict(ranked.select("word", belief).take(max_terms))
+
+
+def _fit(suspects: dict[str, float], examples: DataFrame) -> Lexicon:
+    """Share the blame for the toxic examples among the suspects, by expectation maximisation.
+
+    A suspect that only ever accompanies others fades, the faster the less it was believed in.
+    """
+    automaton = LexiconAutomaton(list(suspects), [0] * len(suspects))
+
+    def matches(texts: pa.Array, toxic: pa.Array) -> tuple:
+        words = Words(texts.to_pylist(), joiners=_MASKS)
+        matched, terms, _ = automaton.match(words)
+        spelled = [owners(words.offsets)[matched], words.hashes()[matched].view(np.int64), terms]
+        rows, _, terms = np.unique(spelled, axis=1)
+        return list_array(terms, np.searchsorted(rows, np.arange(len(texts) + 1))), toxic
+
+    found = flat_map(examples, matches, "terms array<int>, toxic boolean").toArrow()
+    terms, offsets = flat_values(found["terms"].combine_chunks())
+    terms, rows, toxic = terms.to_numpy(), owners(offsets), found["toxic"].to_numpy()
+    weights = ceilings = max(_CHANCES) * np.array(list(suspects.values()))
+    trials = np.bincount(terms, minlength=len(weights)) + 1 - ceilings
+    for _ in range(_FITTING_ROUNDS):
+        innocence = np.exp(row_sums(np.log1p(-weights[terms]), offsets))
+        blame = np.bincount(terms, toxic[rows] / (1 + 1e-9 - innocence[rows]), len(weights))
+        weights = np.minimum(weights * blame / trials, ceilings)
+    further = np.maximum(row_sums(1 * (weights >= _MIN_WEIGHT)[terms], offsets) - 1, 0)
+
+    def likelihood(company: float) -> float:
+        return np.log(np.abs(toxic - innocence * (1 - company) ** further) + 1e-9).sum()
+
+    kept = [Term.of(*pair) for pair in zip(suspects, weights.tolist()) if pair[1] >= _MIN_WEIGHT]
+    return Lexicon(kept, company=max((tenths / 10 for tenths in range(10)), key=likelihood))
 
 
 def _without_lookalikes(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
@@ -221,5 +273,6 @@ def _without_lookalikes(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
     terms = []
     for number, term in enumerate(lexicon.terms):
         rivals = np.cumsum([crowd[number, edits] for edits in range(len(term.weights))])
-        terms.append(Term(term.word, tuple((term.weights / (1 + rivals)).tolist())))
-    return Lexicon(terms, frozenset(row.spelling for row in lookalikes))
+        weights = term.weights / (1 + rivals)
+        terms.append(Term(term.word, tuple(weights[weights >= _MIN_WEIGHT].tolist())))
+    return replace(lexicon, terms=terms, harmless=frozenset(row.spelling for row in lookalikes))

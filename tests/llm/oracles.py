@@ -25,9 +25,9 @@ ODD_TEXTS = [
     "x",
     "12345 ... !!!",
     "it's they're 'tis I'LL we've ''s 'll'd",
-    "tabs\tand  two blanks \n\n  and others \u0085 \x1c end  ",
-    "naïve café ẞ İstanbul ½ ²³ ٣٤ 一二三 日本語 🙂🙂 \U0001e5d0",
-    "nul\x00byte \x00 and﻿mark",
+    "tabs\tand  two blanks \n\n  and\u00a0others\u2003\u0085 \x1c end  ",
+    "naïve cafe\u0301 ẞ İstanbul ½ ²³ ٣٤ 一二三 日本語 🙂🙂 \U0001e5d0",
+    "nul\x00byte \x00 and\ufeffmark",
     "a<|endoftext|> b <|endoftext|><|endoftext|>\n<|endoftext",
 ]
 

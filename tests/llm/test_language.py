@@ -37,7 +37,7 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = [(text, 7, "old") for text in (None, None, "", " \n", "12 ½ !!", "́🙂")]
+    rows = [(text, 7, "old") for text in (None, None, "", " \n", "12 ½ !!", "\u0301🙂")]
     docs = frame(spark, rows, "text string, lang_pred int, score string")
     found = identify_language(docs, model).drop("text").collect()
     assert found == [("und", 0.0, True)] * len(rows)

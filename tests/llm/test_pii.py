@@ -17,8 +17,8 @@ DISGUISED = {
     "jo [at] example [dot] org": "email",
     "jo(at)example.org": "email",
     "jo dot doe AT mail DOT example DOT org": "email",
-    "jo＠exаmple.οrg": "email",
-    "j​o@​example.org": "email",
+    "jo＠ex\u0430mple.\u03bfrg": "email",
+    "j\u200bo@\u200bexample.org": "email",
     "192[.]0[.]2[.]7": "ip",
     "one nine two dot zero dot two dot seven": "ip",
     "１９２．０．２．７": "ip",
@@ -38,7 +38,7 @@ def test_plain_spans_are_the_leftmost_matches_of_the_patterns(fragments):
 
 
 def test_disguised_identifiers_map_back_to_their_characters(spark):
-    before, after = "🙂 Twenty­ two, ﬁne: ", " ; thanks"
+    before, after = "🙂 Twenty\u00ad two, ﬁne: ", " ; thanks"
     found = by_id(find_pii(documents(spark, [before + text + after for text in DISGUISED])))
     for i, (text, kind) in enumerate(DISGUISED.items()):
         assert found[i].pii_spans == [(kind, len(before), len(before + text), True)], text

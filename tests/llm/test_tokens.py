@@ -16,7 +16,7 @@ from martwright.llm.transducer import Merges
 from tests.llm.oracles import ODD_TEXTS, by_id, digest, documents, library_encoding, prose, stored
 from tests.support import bag, frame
 
-TRICKY = st.text(" \n 'strevmldA1²=.é日🙂", max_size=30)
+TRICKY = st.text(" \n\u00a0'strevmldA1²=.é日🙂", max_size=30)
 TEXTS = st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=6)
 LONG_WORDS = [" x" + "a" * 50_001, "abc" * 9_000, "=" * 5_000, prose(0, 4_000).replace(" ", "")]
 
