@@ -4,10 +4,16 @@ Equal vectors are first reduced to one. Each remaining vector enters several buc
 tables, and a task verifies a bucket with one matrix product. A crowded bucket is cut into blocks,
 and each pair of blocks is a tile of its own. A pair of vectors counts only in the first bucket
 that they share, so tasks return link counts and a spanning forest, never the pairs themselves.
+
+The vectors within half the threshold's angle of one pivot are all linked with each other. Such a
+clique is found for every crowded bucket and its links are counted without comparing, so a huge
+group of near copies takes linear time.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from functools import partial
 from itertools import pairwise
 
@@ -27,6 +33,9 @@ BLOCK_ROWS = 1_024
 _DIGEST = ["digest_a", "digest_b"]
 _BUCKET = ["length", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
+_FOUND_FIELDS = "id long, links long, root long"
+# Keeps rounding from admitting a vector to a clique that it just fails to belong to.
+_SAFETY_MARGIN = 1e-9
 
 
 def link_embeddings(
@@ -54,9 +63,10 @@ def link_embeddings(
     rows = vectors.select(F.col("vec_id").cast("long"), vector, *digests)
     with workspace(vectors.sparkSession) as save:
         points = save(_with_buckets(rows.dropna(subset=_DIGEST), min_cosine, miss_rate))
+        points = _with_cliques(points, min_cosine, block_rows, save)
         verify = partial(_verify_tiles, min_cosine=min_cosine)
-        tiles = _tiles(points, block_rows, save)
-        found = save(map_groups(tiles, _TILE, verify, "id long, links long, root long"))
+        compared = map_groups(_tiles(points, block_rows, save), _TILE, verify, _FOUND_FIELDS)
+        found = save(compared.union(_links_within_cliques(points)))
         outcomes = materialize(
             points.select(*_DIGEST, "id", "copies")
             .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -96,7 +106,7 @@ def _with_buckets(rows: DataFrame, min_cosine: float, miss_rate: float) -> DataF
             found[ranges(offsets[alike], counts[alike])] = probed.ravel()
         return (list_array(found, offsets),)
 
-    points = rows.groupBy(*_DIGEST).agg(
+    points = rows.groupBy(*_DIGEST, F.size("embedding").alias("length")).agg(
         F.min("vec_id").alias("id"),
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
@@ -104,20 +114,75 @@ def _with_buckets(rows: DataFrame, min_cosine: float, miss_rate: float) -> DataF
     return annotate(points, buckets, [F.col("embedding"), exponent], "buckets array<long>")
 
 
+def _entries(points: DataFrame) -> DataFrame:
+    """Each point once for every bucket that it probes."""
+    return points.drop(*_DIGEST).withColumn("bucket", F.explode("buckets"))
+
+
+def _with_cliques(points: DataFrame, min_cosine: float, block_rows: int, save: Save) -> DataFrame:
+    """Add `clique`: the pivot of a point's most crowded bucket, if the point is near enough."""
+    entries = _entries(points).select("id", *_BUCKET)
+    any_member = F.min_by("id", F.xxhash64("id")).alias("pivot")
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("rows"), any_member)
+    crowded = save(buckets.where(F.col("rows") > block_rows))
+    if crowded.isEmpty():
+        return points.withColumn("clique", F.lit(None).cast("long"))
+    likeliest = F.max_by("pivot", F.struct("rows", "pivot")).alias("pivot")
+    chosen = join_lookup(entries, crowded, _BUCKET).groupBy("id", "length").agg(likeliest)
+    centres = points.select("id", "length", "embedding").toDF("pivot", "length", "centre")
+    centres = centres.join(crowded, "pivot", "semi").dropDuplicates(["pivot", "length"])
+    paired = save(points.join(chosen, ["id", "length"], "left"))
+    paired = join_lookup(paired, save(centres), ["pivot", "length"], "left")
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), operator.add)
+
+    norms = F.sqrt(dot("centre", "centre")) * F.sqrt(dot("embedding", "embedding"))
+    cosine = F.nanvl(F.try_divide(dot("centre", "embedding"), norms), F.lit(0.0))
+    is_near = cosine >= math.cos(math.acos(min_cosine) / 2) + _SAFETY_MARGIN
+    return save(paired.select(*points.columns, F.when(is_near, F.col("pivot")).alias("clique")))
+
+
+def _links_within_cliques(points: DataFrame) -> DataFrame:
+    members = points.select("id", "copies", "clique").dropna()
+    sizes = members.groupBy("clique").agg(F.sum("copies").alias("size"))
+    sized = join_lookup(members, sizes, ["clique"])
+    return sized.select("id", F.col("size") - F.col("copies"), "clique")
+
+
 def _tiles(points: DataFrame, block_rows: int, save: Save) -> DataFrame:
-    """Each point once for every bucket that it probes and every block of that bucket."""
-    entries = points.drop(*_DIGEST).withColumn("length", F.size("embedding"))
-    entries = entries.withColumn("bucket", F.explode("buckets"))
-    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
-    crowded = save(entries.groupBy(*_BUCKET).agg(blocks).where("blocks > 1"))
-    count = F.coalesce("blocks", F.lit(1))
+    """Each entry once for every block of its bucket that it has to be compared with.
+
+    A crowded bucket's largest clique gets the last blocks, which need not meet each other.
+    """
+    entries = _entries(points)
+    in_clique = F.when(F.isnotnull("clique"), F.col("count"))
+    counted = entries.groupBy(*_BUCKET, "clique").count().groupBy(*_BUCKET).agg(
+        F.sum("count").alias("rows"),
+        F.zeroifnull(F.max(in_clique)).alias("inner_rows"),
+        F.max_by("clique", in_clique).alias("largest"),
+    )
+    crowded = counted.where(F.col("rows") > block_rows).select(
+        *_BUCKET,
+        "largest",
+        F.ceil((F.col("rows") - F.col("inner_rows")) / block_rows).alias("outer"),
+        F.ceil(F.col("inner_rows") / block_rows).alias("inner"),
+    )
+    outer, inner = F.coalesce("outer", F.lit(1)), F.zeroifnull("inner")
+    is_inner, lot = F.col("clique") == F.col("largest"), F.hash("id")
+    block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        join_lookup(entries, crowded, _BUCKET, "left")
-        .withColumn("block", F.pmod(F.hash("id"), count))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .drop("blocks", "other")
+        join_lookup(entries, save(crowded), _BUCKET, "left")
+        .where(partners > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(
+            *entries.columns,
+            block.alias("block"),
+            F.least(block, "other").alias("low_block"),
+            F.greatest(block, "other").alias("high_block"),
+        )
     )
 
 
@@ -136,7 +201,9 @@ def _verify(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
     left, right = np.nonzero(close)
     left, right = low[left], high[right]
     once = (block[left] != block[right]) | (left < right)
-    left, right = _first_met_here(tile, left[once], right[once])
+    clique = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    uncounted = once & ((clique[left] != clique[right]) | (clique[left] < 0))
+    left, right = _first_met_here(tile, left[uncounted], right[uncounted])
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     members, roots = spanning_links(left, right, len(ids))
     root_ids = ids.copy()
@@ -148,6 +215,8 @@ def _first_met_here(
     tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that share no bucket with a lower number than the tile's."""
+    if not len(left):
+        return left, right
     bucket = tile["bucket"][0].as_py()
     probed = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1, PROBES)
     for table in range((bucket >> TABLE_SHIFT) + 1):

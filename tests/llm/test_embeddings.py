@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from martwright.llm import jobs
+from martwright.llm import embeddings, jobs
 from martwright.llm.cross_polytope import CrossPolytopeHash, hadamard
 from martwright.llm.embeddings import link_embeddings
+from martwright.llm.tasks import map_groups
 from tests.llm.oracles import by_id, embedding_rows, stored
 from tests.support import bag, frame
 
@@ -49,6 +50,19 @@ def test_links_equal_those_of_all_pairs_with_crowded_buckets(spark, as_if_large)
     assert by_id(linked) == embedding_rows(vectors)
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    shipped = []
+
+    def counting_map_groups(tiles, *arguments):
+        shipped.append(tiles.where("low_block != high_block").count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embeddings, "map_groups", counting_map_groups)
+    group = at_cosine(np.ones((300, 64)), 0.9999, seed=0)
+    linked = link_embeddings(frame(spark, list(enumerate(group.tolist())), SCHEMA), block_rows=10)
+    assert bag(linked.select("n_links", "component_id")) == {(299, 0): 300} and shipped == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, -float("inf")]]
     rows = [(i, vector, "old") for i, vector in enumerate(odd + odd)]
