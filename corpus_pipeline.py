@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that score as toxic. A null or empty text is not toxic."""
     lexicon = learned_lexicon(spark, sf_dir)
     is_clean = F.col("score") < TOXIC_SCORE
-    return _keeping_columns(docs, lambda texts: score_toxicity(texts, lexicon).where(is_clean))
+    return _keeping_columns(docs, lambda rows: score_toxicity(rows, lexicon).where(is_clean))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +38,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words are copies of nothing. A row that is repeated stays once.
     """
-    return drop_near_duplicates(docs, threshold=0.8)
+    return _keeping_columns(docs, lambda rows: drop_near_duplicates(rows, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item. A null or empty text holds none."""
     benchmark = read_benchmark(spark, sf_dir)
     is_clean = ~F.col("contaminated")
-    return _keeping_columns(docs, lambda texts: find_contamination(texts, benchmark).where(is_clean))
+    return _keeping_columns(docs, lambda rows: find_contamination(rows, benchmark).where(is_clean))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids` and `n_tokens`. The `text` is now what the ids decode to; null is empty."""
     ranks = bpe.read_ranks(vocabulary_path(ENCODING_VOCABULARY))
     tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
-    results = {"n_tokens": F.size("token_ids").cast("long"), "text": F.col("decoded").cast("string")}
-    return tokens.withColumns(results).drop("decoded")
+    counted = tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 
 STAGES = [

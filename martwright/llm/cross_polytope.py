@@ -74,7 +74,8 @@ class CrossPolytopeHash:
             axes = rotated[: 2 ** (bits - 1)].T
             vertices, nearness = _largest(np.hstack([axes, -axes]))
             cells = ((cells[:, :, None] << bits) | vertices[:, None]).reshape(count, -1)
-            best, closeness = _largest((closeness[:, :, None] + nearness[:, None]).reshape(count, -1))
+            together = closeness[:, :, None] + nearness[:, None]
+            best, closeness = _largest(together.reshape(count, -1))
             cells = np.take_along_axis(cells, best, axis=1)
         return cells | (table << TABLE_SHIFT)
 

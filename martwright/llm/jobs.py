@@ -39,7 +39,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The abusive terms that a data folder's labels reveal, without the held-out ones."""
-    return learn_lexicon(_texts(spark, data_dir), read_labels(spark, data_dir).where(~_tests_toxicity()))
+    labels = read_labels(spark, data_dir).where(~_tests_toxicity())
+    return learn_lexicon(_texts(spark, data_dir), labels)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", *details)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir))
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")

@@ -128,7 +128,9 @@ def _are_close(texts: pa.Array, leading: pa.Array, width: int, threshold: float)
     return close, 1 + own.sizes // _SHINGLES_PER_PLACE
 
 
-def _open_tiles(candidates: DataFrame, members: DataFrame, block_places: int, save: Save) -> DataFrame:
+def _open_tiles(
+    candidates: DataFrame, members: DataFrame, block_places: int, save: Save
+) -> DataFrame:
     """Send texts to tiles so that any two meet that share a bucket and are not yet connected.
 
     A party is the documents that are close to one leader, or those that are not. Each party is cut
@@ -136,7 +138,8 @@ def _open_tiles(candidates: DataFrame, members: DataFrame, block_places: int, sa
     """
     parties = candidates.withColumn("party", F.xxhash64("leader", "close"))
     blocks = F.ceil(F.sum("places") / block_places).alias("blocks")
-    seated = join_lookup(parties.drop("text"), save(parties.groupBy("party").agg(blocks)), ["party"])
+    party_blocks = save(parties.groupBy("party").agg(blocks))
+    seated = join_lookup(parties.drop("text"), party_blocks, ["party"])
     own_block = F.xxhash64("party", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
     seats = seated.select("id", "close", "party", "blocks", own_block)
     entries = save(members.select("id", "bucket").join(seats, "id"))
@@ -154,7 +157,9 @@ def _open_tiles(candidates: DataFrame, members: DataFrame, block_places: int, sa
     return candidates.join(visits, "id").select(F.explode("tiles").alias("tile"), "id", "text")
 
 
-def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float) -> np.ndarray:
+def _link_tiles(
+    batch: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
     sets, ids, links = ShingleSets.of(batch["text"], width), batch["id"].to_numpy(), []
     for start, stop in pairwise(tiles):
         offsets = sets.offsets[start : stop + 1]

@@ -58,7 +58,8 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
     def search(texts: pa.Array) -> tuple:
         spans, redacted = [[]] * len(texts), [None] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, deobfuscator.cue)).to_pylist():
+        has_cue = pc.match_substring_regex(texts, deobfuscator.cue)
+        for row in pc.indices_nonzero(has_cue).to_pylist():
             text = texts[row].as_py()
             if found := find_spans(text, deobfuscator):
                 spans[row], redacted[row] = found, redact(text, found)

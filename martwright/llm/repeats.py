@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +133,12 @@ def _copies_and_distinct(pieces: DataFrame, save: Save) -> tuple[DataFrame, Data
 
 
 def _anchors(
-    row_ids: pa.Array, row_texts: pa.Array, sources: pa.Array, texts: pa.Array, width: int, choices: int
+    row_ids: pa.Array,
+    row_texts: pa.Array,
+    sources: pa.Array,
+    texts: pa.Array,
+    width: int,
+    choices: int,
 ) -> tuple:
     """Divide the windows of some texts into pieces by their anchor, which lies `lead` bytes in.
 

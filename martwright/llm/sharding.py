@@ -61,7 +61,8 @@ def _cut(sized: DataFrame, shards: int) -> DataFrame:
     partitions = split_order(sized, _ORDER)
     ranged = partitions.assign(sized, _PARTITION)
     sizes, counts = [0] * len(partitions), [0] * len(partitions)
-    for number, size, count in ranged.groupBy(_PARTITION).agg(F.sum("size"), F.count("*")).collect():
+    totals = ranged.groupBy(_PARTITION).agg(F.sum("size"), F.count("*"))
+    for number, size, count in totals.collect():
         sizes[number], counts[number] = size, count
     in_order = Window.partitionBy(_PARTITION).orderBy(*_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -38,7 +38,9 @@ def sort_suffixes(
 
 
 class _Suffixes:
-    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int) -> None:
+    def __init__(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int
+    ) -> None:
         self._starts, self._lengths = starts, lengths
         self._longest = int(lengths.max(initial=0))
         self._data = np.pad(data, (0, 2 * self._longest + 1))
@@ -70,7 +72,9 @@ class _Suffixes:
         return np.where(depth < self._lengths[suffixes], byte, -1)
 
 
-def _mergesort(suffixes: _Suffixes, group_starts: np.ndarray, group_stops: np.ndarray) -> np.ndarray:
+def _mergesort(
+    suffixes: _Suffixes, group_starts: np.ndarray, group_stops: np.ndarray
+) -> np.ndarray:
     """Merge runs of doubling width. Each suffix finds its place in the other run by bisection."""
     order, sizes, width = np.arange(len(group_starts)), group_stops - group_starts, 1
     while len(places := np.flatnonzero(sizes > width)):

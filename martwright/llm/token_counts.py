@@ -97,7 +97,9 @@ class _Tape:
         return result
 
 
-def _chunk_maps(tape: _Tape, starts: np.ndarray, stops: np.ndarray, continued: np.ndarray) -> np.ndarray:
+def _chunk_maps(
+    tape: _Tape, starts: np.ndarray, stops: np.ndarray, continued: np.ndarray
+) -> np.ndarray:
     """All maps as three sorted rows: the entry, the next chunk's entry it leads to, and the count.
 
     From its first word start on, a chunk does the same in any entry state, so that part is read

@@ -56,14 +56,16 @@ _DISCUSSING = re.compile(
     r"|dijo|escribió|llamó|palabra|término):?( \w+){0,3} $",
     re.IGNORECASE,
 )
-_ADDRESSING = re.compile(r"\b(you|your|yourself|bist|dich|euch|tu|toi|vous|tú|eres)\b", re.IGNORECASE)
+_ADDRESSING = re.compile(
+    r"\b(you|your|yourself|bist|dich|euch|tu|toi|vous|tú|eres)\b", re.IGNORECASE
+)
 
 _SCORE_FIELDS = "score double, n_matches int, n_quoted int, terms array<string>"
 
 
 @dataclass(frozen=True)
 class Term:
-    """A word or a `stem-` in lower case, with its chance to make a text toxic at 0, 1, ... edits."""
+    """A lower-case word or `stem-`, with its chance to make a text toxic at 0, 1, ... edits."""
 
     word: str
     weights: tuple[float, ...]
@@ -144,7 +146,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for word, row, spelling, term, edits in zip(matched, rows, spellings, terms, distances):
             if not edits or spelling not in lexicon.harmless:
                 context = context_weight(words.text, words.starts[word], words.stops[word])
-                found[row].append(_Match(spelling, edits, lexicon.terms[term].weights[edits], context))
+                weight = lexicon.terms[term].weights[edits]
+                found[row].append(_Match(spelling, edits, weight, context))
         return zip(*(_verdict(matches, lexicon.company) for matches in found))
 
     return annotate(spread(docs), score, [plain_text()], _SCORE_FIELDS)
@@ -197,13 +200,15 @@ def _sightings(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
     places = {"row": rows, "context": pa.array(neighbours, mask=is_clean), "clean": 1 * is_clean}
     seen = [pa.table({"word": spellings.take(numbers), **places})]
     for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), OPEN_END, "")
+        beginnings = pc.utf8_slice_codeunits(spellings, 0, length)
+        stems = pc.binary_join_element_wise(beginnings, OPEN_END, "")
         long_enough = words.stops - words.starts >= length
         seen.append(pa.table({"word": stems.take(numbers), **places}).filter(long_enough))
     per_text = pa.concat_tables(seen).group_by(["word", "row"], use_threads=False)
     per_text = per_text.aggregate([("context", "min"), ("clean", "min")])
     per_word = per_text.group_by(["word", "context_min"], use_threads=False)
-    return [column.combine_chunks() for column in per_word.aggregate([("clean_min", "sum")]).columns]
+    per_word = per_word.aggregate([("clean_min", "sum")])
+    return [column.combine_chunks() for column in per_word.columns]
 
 
 def _suspects(counts: DataFrame, max_terms: int) -> dict[str, float]:

@@ -17,6 +17,7 @@ START = 0
 
 _NO_TOKEN, _ROOT = -1, 0
 _TABLE_BITS = 21
+_TRANSITION = np.dtype([("key", "i4"), ("target", "i4"), ("count", "i4")])
 _SPREAD = np.uint32(0x9E3779B1)
 # The bytes that stand for themselves in a vocabulary file; the others follow from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -52,9 +53,13 @@ class Merges:
         _require_plain_byte_level(described)
         others = [byte for byte in range(256) if byte not in _PRINTABLE]
         as_latin_1 = dict(enumerate(others, 0x100))
-        rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in described["model"]["merges"])
+
+        def as_bytes(rule: str | list[str]) -> tuple[bytes, bytes]:
+            parts = rule.split(" ") if isinstance(rule, str) else rule
+            return tuple(part.translate(as_latin_1).encode("latin-1") for part in parts)
+
         return cls(
-            [tuple(part.translate(as_latin_1).encode("latin-1") for part in rule) for rule in rules],
+            list(map(as_bytes, described["model"]["merges"])),
             [token["content"] for token in described["added_tokens"]],
         )
 
@@ -95,7 +100,7 @@ class CountingTransducer:
         self._merges = merges
         self._states: list[tuple[int, ...]] = [(_NO_TOKEN,)]
         self._numbers = {self._states[START]: START}
-        self._table = np.full(2**_TABLE_BITS, -1, [("key", "i4"), ("target", "i4"), ("count", "i4")])
+        self._table = np.full(2**_TABLE_BITS, -1, _TRANSITION)
 
     def __len__(self) -> int:
         return len(self._states)
@@ -107,7 +112,7 @@ class CountingTransducer:
         missing = np.flatnonzero(found["key"] != keys)
         if len(missing):
             new, which = np.unique(keys[missing], return_inverse=True)
-            compiled = np.array([self._compile(key) for key in new.tolist()], self._table.dtype)
+            compiled = np.array([self._compile(key) for key in new.tolist()], _TRANSITION)
             self._table[_slots(new)] = compiled
             found[missing] = compiled[which]
         return found["target"], found["count"]
@@ -122,7 +127,8 @@ class CountingTransducer:
             if node is None:
                 continue
             token = merges.token_at[node]
-            if last == _NO_TOKEN != token and (before == _NO_TOKEN or merges.stay_apart(before, token)):
+            may_be_last = last == _NO_TOKEN and token != _NO_TOKEN
+            if may_be_last and (before == _NO_TOKEN or merges.stay_apart(before, token)):
                 last, emitted = token, 1 - replaced
             if merges.has_children[node]:
                 going_on += (node, before, replaced)

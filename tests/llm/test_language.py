@@ -53,5 +53,6 @@ def test_held_out_languages_are_predicted(spark, medium_dir):
     found = by_id(jobs.document_languages(spark, medium_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % i) % 4 == 2) for i, row in found.items())
     tested = [(found[row["doc_id"]], row["lang"]) for row in stored(medium_dir, "documents")]
-    right, scores = zip(*((row.lang_pred == lang, row.score) for row, lang in tested if row.held_out))
+    outcomes = [(row.lang_pred == lang, row.score) for row, lang in tested if row.held_out]
+    right, scores = zip(*outcomes)
     assert np.mean(right) >= 0.98 and abs(np.mean(right) - np.mean(scores)) < 0.03

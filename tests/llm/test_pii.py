@@ -12,7 +12,7 @@ from tests.llm.oracles import ODD_TEXTS, by_id, digest, documents, plain_identif
 from tests.support import bag, frame
 
 DEOBFUSCATOR = Deobfuscator()
-FRAGMENTS = ["a", "@", ".", "_", " ", "-", "+1", "(", "0", "255", "256", "1.2.3", "4111" + "1111" * 3]
+FRAGMENTS = [*"a@._ -(0", "+1", "255", "256", "1.2.3", "4111111111111111"]
 DISGUISED = {
     "jo [at] example [dot] org": "email",
     "jo(at)example.org": "email",

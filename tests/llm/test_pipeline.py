@@ -34,9 +34,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     toxic = {i: f"the {prose(i, 20)} blorfing {prose(-i, 20)}" for i in range(200, 212)}
     gone = {300: clean[5], 301: f"{clean[6]} more", 302: f"{prose(302, 40)} {prose(999, 30)}"}
     private = {400: "Write to jo [at] example [dot] org today"}
+    texts = clean | toxic | gone | private
     data_dir = write_corpus(
         tmp_path,
-        documents=[row(*each) for each in [*(clean | toxic | gone | private).items(), (7, clean[7])]],
+        documents=[row(*each) for each in [*texts.items(), (7, clean[7])]],
         labels=[(i, int(i in toxic)) for i in range(211)],
         benchmark=[(0, prose(999, 30))],
     )

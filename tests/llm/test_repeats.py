@@ -19,7 +19,8 @@ from tests.support import bag, frame
 
 
 def assert_as_brute_force(spark, rows, width, **options):
-    docs = frame(spark, [(*row, 0, 0) for row in rows], "doc_id long, text string, kept int, data int")
+    columns = "doc_id long, text string, kept int, data int"
+    docs = frame(spark, [(*row, 0, 0) for row in rows], columns)
     found = remove_repeats(docs, width, **options)
     found = found.select("doc_id", "n_bytes", "n_removed", F.size("span_starts"), "kept")
     expected = without_repeats([text for _, text in rows], width)

@@ -61,7 +61,8 @@ def test_words_are_the_matches_of_the_split_pattern(texts):
 def test_encoding_equals_the_library_and_decodes(spark, ranks, library_ids, common_words):
     texts = [*ODD_TEXTS, *LONG_WORDS, prose(1, 20_000), prose(1, 30_000)]
     rows = [*enumerate(texts), (3, "shares an id"), (None, "has none"), *[(99, "repeated row")] * 2]
-    docs = frame(spark, [(*row, 1, 2) for row in rows], "doc_id long, text string, word int, ids int")
+    columns = "doc_id long, text string, word int, ids int"
+    docs = frame(spark, [(*row, 1, 2) for row in rows], columns)
     found = bpe.decode(bpe.encode(docs, ranks, common_words), ranks)
     assert found.columns == ["doc_id", "word", "ids", "token_ids", "decoded"]
     assert bag(found) == bag((i, 1, 2, library_ids(t), (t or "").encode()) for i, t in rows)
@@ -76,7 +77,8 @@ def test_unknown_ids_decode_to_null(spark, ranks):
 @settings(max_examples=200, deadline=None)
 @given(TEXTS)
 def test_counts_equal_the_library_wherever_chunks_end(tiny_chunks, library_count, texts):
-    assert tiny_chunks.count(pa.array(texts, pa.string())).tolist() == list(map(library_count, texts))
+    counts = tiny_chunks.count(pa.array(texts, pa.string()))
+    assert counts.tolist() == list(map(library_count, texts))
 
 
 def test_counts_survive_a_fresh_transducer(merges, library_count, monkeypatch):

@@ -17,10 +17,11 @@ from tests.support import frame
 
 LEXICON = Lexicon([Term.of("idiot"), Term.of("worthless"), Term.of("loser")], frozenset({"closer"}))
 WORD = st.text("abcé", min_size=1, max_size=6)
+STEM = WORD.map("{}-".format)
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.dictionaries(WORD | WORD.map("{}-".format), st.integers(0, 2), max_size=6), st.lists(WORD, max_size=30))
+@given(st.dictionaries(WORD | STEM, st.integers(0, 2), max_size=6), st.lists(WORD, max_size=30))
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
     def distance_to(term, word):
         ends = range(len(word) + 1) if term.endswith("-") else [len(word)]
