@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.ingest import inspection, landing
 from martwright.ingest.records import QUARANTINE, quarantine_lines
-from martwright.sources.scratch import new_folder
+from martwright.sources.scratch import Scratch, materialize
 from martwright.sources.tables import read_line_archive
 from martwright.sources.warehouse import Warehouse
 
 
-def sales_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_csv_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the landed CSV files, with header and declared schema, into typed rows.
 
     One row per sound record, with all 36 columns and its file's name. Nothing is cleaned yet, and a
-    bad line is skipped instead of stopping the read.
+    bad line is skipped instead of stopping the read. The files are those in `folder`, or else the
+    archived ones.
     """
-    return landing.read_sales_csv(spark, landing.restore_landing_folder(spark, data_dir))
+    return landing.read_sales_csv(spark, folder or landing.restore_landing_folder(spark, data_dir))
 
 
 def sales_csv_quarantine(
@@ -47,8 +48,9 @@ def sales_csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Anyone who opens the files without the schema gets these types: zips as numbers, money as
     doubles, or all of a column as text.
     """
-    folder = landing.restore_landing_folder(spark, data_dir)
-    return inspection.compare_inferred_schema(spark, folder)
+    with Scratch(spark) as scratch:
+        folder = landing.restore_landing_folder(spark, data_dir, scratch.new_path())
+        return materialize(inspection.compare_inferred_schema(spark, folder))
 
 
 def sales_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +80,18 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.file_inventory(read_line_archive(spark, data_dir))
 
 
-def landing_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the deliveries in the landing folder with their parts and sizes, opening none.
+def landing_folder_listing(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """List the deliveries in a landing folder with their sizes, opening none.
 
-    It needs only the file system's listing, so on an existing folder it is quick whatever the
-    volume.
+    For a given `folder` it needs only the file system's listing and writes nothing. Without one,
+    the archived lines are laid out in scratch space for the time of the listing, without a shuffle.
     """
-    folder = new_folder(spark, "landing")
-    landing.unpack_line_archive(read_line_archive(spark, data_dir), folder, landing.MAX_PART_LINES)
-    return landing.list_landing_folder(spark, folder)
+    if folder:
+        return landing.list_landing_folder(spark, folder).drop("part_count")
+    with Scratch(spark) as scratch:
+        folder = scratch.new_path()
+        lines = read_line_archive(spark, data_dir).drop("line_no")
+        lines.write.partitionBy("file_name").text(folder)
+        return materialize(landing_folder_listing(spark, data_dir, folder))

@@ -6,48 +6,49 @@ below a folder named `file_name=<its name>`; that is how a cluster writes one fi
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.functions.measures import whole_quotient
-from martwright.ingest.records import DIALECT, MISCOUNTED, PARSER_OPTIONS, sound_records
-from martwright.schema import CSV_HEADER, NAMES_BY_HEADER
+from martwright.ingest.records import (
+    DIALECT,
+    MISCOUNTED,
+    fits_the_parser,
+    sound_records,
+    split_lines,
+)
+from martwright.operators.frames import union_all
+from martwright.schema import CSV_HEADER
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import new_folder
 from martwright.sources.tables import read_line_archive
 
 MIN_PART_LINES, MAX_PART_LINES = 5_000, 250_000
 
-# Column pruning must be off, or the parser stops at the last field that a query uses and no longer
-# notices a wrong field count.
-_READ_OPTIONS = {
-    **PARSER_OPTIONS,
-    "header": "true",
-    "columnPruning": "false",
-    "recursiveFileLookup": "true",
-}
-_FILE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in (*CSV_HEADER, MISCOUNTED)]
-)
+# No line holds a line feed. With that as separator and quote, the CSV reader only takes off each
+# file's header and hands the other lines on whole, so that a bad one can be kept as it was.
+_WHOLE_LINES = {**DIALECT, "sep": "\n", "quote": "\n", "escape": "\n"}
+_ALL_FILES = {"lineSep": DIALECT["lineSep"], "recursiveFileLookup": "true"}
 
 # With these reader options, a file whose header is not the shop's usual one fails the read.
 STRICT_HEADER = {"enforceSchema": "false"}
 
 
 def read_landing_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Every data line of the folder as `file_name` and unchecked text fields, by position.
+    """Every data line of the folder: `file_name`, `line_text` and unchecked fields by position.
 
     `options` go to Spark's CSV reader, for files with another `sep` or `lineSep`, say.
     """
-    return _read_fields(spark.read, folder, **options)
+    return _read_fields(lambda: spark.read, folder, **options)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_landing_folder` as a stream of the files that arrive."""
-    return _read_fields(spark.readStream, folder, **options)
+    return _read_fields(lambda: spark.readStream, folder, **options)
 
 
 def read_sales_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -59,15 +60,24 @@ def read_csv_inferred(spark: SparkSession, folder: str, **options: str) -> DataF
     """Read any CSV files with names from their header and types inferred from all their values.
 
     This is for exploring unknown files. It costs an extra pass, one stray word turns a column into
-    text, and codes such as zips lose their leading zeros. An empty folder has no columns.
+    text, and codes such as zips lose their leading zeros. Lines with more fields than Spark's
+    parser takes are passed over. An empty folder has no columns.
     """
-    inferring = {"header": "true", "inferSchema": "true", "recursiveFileLookup": "true"}
-    try:
-        return spark.read.options(**{**DIALECT, **inferring, **options}).csv(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    options = {**DIALECT, **options}
+
+    def lines(header: bool) -> DataFrame:
+        whole = {**_ALL_FILES, **options, **_WHOLE_LINES, "lineSep": options["lineSep"]}
+        text = spark.read.options(**whole).csv(folder, "value string", header=header)
+        return text.where(fits_the_parser(text.value, options["sep"]))
+
+    first = lines(header=False).first()
+    if first is None:
         return spark.range(0).select()
+    header = spark.range(1, numPartitions=1).select(F.lit(first.value).alias("value"))
+    # PySpark can infer from files or an RDD only; the JVM reader also takes a column of lines.
+    as_strings = getattr(header.union(lines(header=True))._jdf, "as")(spark._jvm.Encoders.STRING())
+    reader = spark.read.options(header="true", inferSchema="true", **options)
+    return DataFrame(reader._jreader.csv(as_strings), spark)
 
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +130,23 @@ def restore_landing_folder(spark: SparkSession, data_dir: str, folder: str | Non
 
 
 def _read_fields(
-    reader: DataFrameReader | DataStreamReader, folder: str, **options: str
+    new_reader: Callable[[], DataFrameReader | DataStreamReader],
+    folder: str,
+    sep: str = ",",
+    **options: str,
 ) -> DataFrame:
-    fields = reader.schema(_FILE_SCHEMA).options(**{**_READ_OPTIONS, **options}).csv(folder)
-    return fields.withColumn("file_name", _delivery_name()).withColumnsRenamed(NAMES_BY_HEADER)
+    """The CSV reader skips lines of nothing but blanks, so a text scan supplies those."""
+
+    def named(lines: DataFrame) -> DataFrame:
+        return lines.select(_delivery_name(), "*").toDF("file_name", "line_text")
+
+    usual_header = T.StructType().add(sep.join(CSV_HEADER), T.StringType())
+    csv_options = {**_WHOLE_LINES, **_ALL_FILES, **options}
+    filled = new_reader().options(**csv_options).csv(folder, usual_header, header=True)
+    text = new_reader().options(**{**_ALL_FILES, **options}).text(folder)
+    skipped = text.where((text.value < "!") & ~text.value.rlike(r"[^\x00-\x20]"))
+    unsplit = named(skipped).withColumn(MISCOUNTED, F.lit(""))
+    return union_all([split_lines(named(filled), sep), unsplit])
 
 
 def _part_lines(archive: DataFrame) -> int:

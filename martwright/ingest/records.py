@@ -7,6 +7,7 @@ field is checked against a strict pattern first, and cast only then.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -38,6 +39,9 @@ DIALECT = {
 }
 PARSER_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISCOUNTED}
 
+# The parser fails the whole job at a line with more fields than this, so it is never shown one.
+PARSER_MAX_FIELDS = 20_480
+
 # Spark reckons that opening a file costs as much as reading 4 MB, but CSV is far dearer per byte.
 # With files of uneven size, that default leaves most of the parsing to a few tasks.
 EVEN_PARSING = {"spark.sql.files.openCostInBytes": str(2**17)}
@@ -48,11 +52,28 @@ def parse_field(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(rf"\A{_plain_form(data_type)}\z"), text.try_cast(data_type))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the text fields of each `line_text`, exactly as reading it from a file gives them."""
+def split_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Add the text fields of each `line_text`, and `MISCOUNTED` if their number is wrong."""
+    line, width = F.col("line_text"), len(EXPORT_SCHEMA)
+    # One field too many is all that the parser needs to see of a line that might overwhelm it.
+    shown = F.when(_is_long(line), F.regexp_extract(line, _first_fields(width + 1, sep), 0))
+    # It would take a quote that opens the last field, with nothing after it, for the value.
+    text = F.col("_parsed_text")
+    cut_at_quote = text.endswith(f'{sep}"') & text.rlike(rf'{_closed_fields(width, sep)}"\z')
+    closed = F.when(cut_at_quote, F.concat(text, F.lit('"'))).otherwise(text)
+    parsed = F.from_csv(closed, FIELD_SCHEMA.toDDL(), {**PARSER_OPTIONS, "sep": sep})
     # As a generator, the parse runs once per line instead of once per field that a filter uses.
-    fields = F.inline(F.array(F.from_csv("line_text", FIELD_SCHEMA.toDDL(), PARSER_OPTIONS)))
-    return lines.select("*", fields)
+    return (
+        lines.withColumn("_parsed_text", shown.otherwise(line))
+        .select("*", F.inline(F.array(parsed)))
+        .withColumn(MISCOUNTED, F.coalesce(MISCOUNTED, F.when(text != line, text)))
+        .drop("_parsed_text")
+    )
+
+
+def fits_the_parser(line: Column, sep: str = ",") -> Column:
+    """Whether a line has at most `PARSER_MAX_FIELDS` fields."""
+    return ~_is_long(line) | line.rlike(rf"{_first_fields(PARSER_MAX_FIELDS, sep)}\z")
 
 
 def split_data_lines(archive: DataFrame) -> DataFrame:
@@ -71,14 +92,8 @@ def sound_records(fields: DataFrame) -> DataFrame:
 
 
 def unsound_lines(fields: DataFrame) -> DataFrame:
-    """The other lines of files that were read as fields, with `reason` and `bad_column`.
-
-    A file scan knows no line numbers and skips blank lines. It keeps a line's own text only if the
-    field count is wrong; otherwise the text is put together again from the fields.
-    """
-    text = F.coalesce(MISCOUNTED, F.to_csv(F.struct(*EXPORT_SCHEMA.names), DIALECT))
-    faults = _with_fault(fields, blank=F.lit(False))
-    return faults.select("file_name", text.alias("line_text"), "reason", "bad_column")
+    """The other lines, as they stood in their files, with `reason` and `bad_column`."""
+    return _with_fault(fields).select("file_name", "line_text", "reason", "bad_column")
 
 
 @contextmanager
@@ -88,7 +103,7 @@ def parse_once(fields: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     Parsing is the dearest step of a load, so the parsed lines wait on the executors' disks until
     the block ends. Those of a lost executor are simply parsed again.
     """
-    unsound = F.when(~_is_sound(), F.struct(*FIELD_SCHEMA.names)).alias("unsound")
+    unsound = F.when(~_is_sound(), F.struct("line_text", *FIELD_SCHEMA.names)).alias("unsound")
     parsed = fields.select("file_name", *_typed_columns(), unsound).drop(*PERSONAL_COLUMNS)
     parsed.persist(StorageLevel.DISK_ONLY)
     records = parsed.where(F.isnull("unsound")).drop("unsound")
@@ -102,10 +117,24 @@ def parse_once(fields: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
 def quarantine_lines(archive: DataFrame) -> DataFrame:
     """The unsound data lines of a line archive, with their place, `reason` and `bad_column`."""
-    faults = _with_fault(split_data_lines(archive), is_blank())
+    faults = _with_fault(split_data_lines(archive))
     return faults.select("file_name", "line_no", "line_text", "reason", "bad_column")
 
 
+def _is_long(line: Column) -> Column:
+    return F.octet_length(line) >= PARSER_MAX_FIELDS
+
+
+def _closed_fields(at_most: int, sep: str) -> str:
+    """A pattern for the fields at the start of a line that are each ended by a separator."""
+    sep = re.escape(sep)
+    return rf'\A(?:(?:"(?:[^"]++|"")*+"|(?!")[^{sep}]*+){sep}){{0,{at_most}}}+'
+
+
+def _first_fields(at_most: int, sep: str) -> str:
+    return rf'{_closed_fields(at_most - 1, sep)}(?:"(?:[^"]++|"")*+"?|[^{re.escape(sep)}]*+)'
+
+
 def _typed_columns() -> list[Column]:
     return [F.col(field.name).try_cast(field.dataType) for field in EXPORT_SCHEMA]
 
@@ -140,8 +169,8 @@ def _first_bad_column() -> Column:
     return F.coalesce(*map(name_if_bad, _TYPED_FIELDS))
 
 
-def _with_fault(fields: DataFrame, blank: Column) -> DataFrame:
-    shape_fault = F.when(blank, "blank").when(F.isnotnull(MISCOUNTED), "field_count")
+def _with_fault(fields: DataFrame) -> DataFrame:
+    shape_fault = F.when(is_blank(), "blank").when(F.isnotnull(MISCOUNTED), "field_count")
     return (
         fields.withColumn("bad_column", F.when(F.isnull(shape_fault), _first_bad_column()))
         .withColumn("reason", shape_fault.when(F.isnotnull("bad_column"), "bad_value"))

@@ -1,8 +1 @@
--- A file lands in parts of 250,000 lines, and each part after the first repeats the header.
-SELECT file_name, count(DISTINCT line_no // 250000) AS part_count,
-    (
-        sum(strlen(line_text) + 1)
-        + (part_count - 1) * max(strlen(line_text) + 1) FILTER (line_no = 1)
-    )::BIGINT AS size_bytes
-FROM sales_csv
-GROUP BY file_name
+SELECT file_name, size_bytes FROM (${ingest/landing_file_inventory})

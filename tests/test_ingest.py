@@ -20,18 +20,28 @@ from martwright.ingest.landing import (
     read_sales_csv,
     unpack_line_archive,
 )
-from martwright.ingest.records import parse_once, quarantine_lines, sound_records, unsound_lines
+from martwright.ingest.records import (
+    QUARANTINE,
+    parse_once,
+    quarantine_lines,
+    sound_records,
+    unsound_lines,
+)
 from martwright.plans.cleaning import clean_sales, standardize_names
+from martwright.plans.jobs import sales_mart_build
 from martwright.registry import expected_sql
 from martwright.schema import EXPORT_SCHEMA, MART_COLUMNS, PERSONAL_COLUMNS
 from martwright.session import session_settings
 from martwright.sources.tables import read_line_archive
+from martwright.sources.warehouse import Warehouse
+from martwright.streaming.jobs import stream_csv_ingest
 from tests.support import (
     HEADER_LINE,
     INPUT_SCHEMAS,
     ask_duckdb,
     bag,
     csv_line,
+    data_files,
     frame,
     land_file,
     plan_of,
@@ -98,8 +108,6 @@ def test_every_short_mix_of_quotes_and_commas_is_split_by_the_rules(spark, tmp_p
         return None if text else fields
 
     endings = ["".join(signs) for n in range(6) for signs in product('a ,"\\\r', repeat=n)]
-    # A last field that is nothing but an opening quote has a test of its own below.
-    endings = [text for text in endings if not re.fullmatch(r'([^",][^,]*|"([^"]|"")*")?,"', text)]
     splits = {n: fields for n, text in enumerate(endings) if (fields := fields_of("," + text))}
     lines = [f"{csv_line(sale(order_id=n)).rsplit(',', 2)[0]},{endings[n]}" for n in splits]
     data_dir = data_dir_of(tmp_path, a=[HEADER_LINE, *lines])
@@ -109,7 +117,6 @@ def test_every_short_mix_of_quotes_and_commas_is_split_by_the_rules(spark, tmp_p
     assert jobs.sales_csv_quarantine(spark, data_dir).count() == len(lines) - len(expected)
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's CSV parser keeps that quote as the value")
 def test_a_line_that_ends_with_an_opening_quote_has_an_empty_last_field(spark, tmp_path):
     land_file(tmp_path, "f.csv", csv_line(sale(customer_since=None)) + '"')
     assert read_sales_csv(spark, str(tmp_path)).first().customer_since is None
@@ -129,10 +136,49 @@ def test_a_wrong_field_count_is_seen_even_if_few_columns_are_used(spark, tmp_pat
 
 def test_unsound_lines_of_a_folder_come_with_text_and_reason(spark, tmp_path):
     bad_age = csv_line(sale(age="old", sku='a "b", c'))
-    land_file(tmp_path, "f.csv", GOOD, "cut,off", bad_age)
-    assert bag(unsound_lines(read_landing_folder(spark, str(tmp_path)))) == bag(
-        [("f.csv", "cut,off", "field_count", None), ("f.csv", bad_age, "bad_value", "age")]
-    )
+    faults = [
+        ("cut,off", "field_count", None),
+        (bad_age.replace("Kitchen", '"Kitchen"'), "bad_value", "age"),
+        *((text, "blank", None) for text in ("", "", "  ")),
+        *((text, "field_count", None) for text in ("\t", "\r", " x", '"', '""', "#", "\0a\0")),
+    ]
+    land_file(tmp_path, "f.csv", GOOD, *(text for text, *_ in faults))
+    unsound = unsound_lines(read_landing_folder(spark, str(tmp_path)))
+    assert bag(unsound) == bag(("f.csv", *fault) for fault in faults)
+
+
+class TestOverwideLines:
+    COMMAS = "," * 1_000_000
+    CARRIAGE_RETURNS = "\r".join([GOOD] * 600)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return data_dir_of(
+            tmp_path_factory.mktemp("wide"),
+            a=[f"{HEADER_LINE}\r{cls.CARRIAGE_RETURNS}"],
+            b=[HEADER_LINE, cls.COMMAS, csv_line(sale(sku=cls.COMMAS)), "", GOOD + "," * 20_445],
+            c=[HEADER_LINE, cls.CARRIAGE_RETURNS, GOOD, " ", csv_line(sale(age="old"))],
+        )
+
+    def test_reads_and_inspections_pass_over_them(self, spark, data_dir):
+        names = jobs.sales_csv_read(spark, data_dir).select("sku")
+        assert bag(names) == bag([(self.COMMAS,), ("blue kettle",)])
+        inferred = jobs.sales_csv_schema_inference(spark, data_dir).orderBy("position").first()
+        assert inferred == (1, "order_id", "int", 0, 3, 0, 0, 0)
+        assert jobs.sales_csv_type_drift(spark, data_dir).first()[2:] == ("int", False, 3)
+        verdicts = jobs.sales_csv_header_check(spark, data_dir).select("file_name", "verdict")
+        assert dict(verdicts.collect()) == {"a": "field_count", "b": "expected", "c": "expected"}
+
+    def test_batch_and_stream_set_aside_what_the_quarantine_lists(self, spark, data_dir, tmp_path):
+        listed = jobs.sales_csv_quarantine(spark, data_dir).drop("line_no")
+        reasons = dict(listed.groupBy("reason").count().collect())
+        assert reasons == {"field_count": 3, "blank": 2, "bad_value": 1}
+        for load in (sales_mart_build, stream_csv_ingest):
+            target = str(tmp_path / load.__name__)
+            assert load(spark, data_dir, target).count() == 2
+            stored = Warehouse(spark, target).read(QUARANTINE)
+            assert bag(stored.select(listed.columns)) == bag(listed)
 
 
 def test_every_line_is_either_read_or_quarantined(spark, awkward_dir):
@@ -225,6 +271,20 @@ def test_the_listing_has_true_sizes(spark, tmp_path):
     assert bag(list_landing_folder(spark, str(tmp_path))) == bag(expected)
 
 
+def test_listing_a_given_folder_writes_nothing(spark, tmp_path):
+    land_file(tmp_path, "a.csv", GOOD)
+    before = data_files(spark.conf.get("spark.checkpoint.dir"))
+    listed = jobs.landing_folder_listing(spark, "unused", str(tmp_path)).collect()
+    assert listed == [("a.csv", (tmp_path / "a.csv").stat().st_size)]
+    assert data_files(spark.conf.get("spark.checkpoint.dir")) == before
+
+
+def test_a_very_long_archived_file_is_listed_with_its_own_size(spark, tmp_path):
+    data_dir = data_dir_of(tmp_path, long=[HEADER_LINE, *"x" * 250_001])
+    inventory = jobs.landing_file_inventory(spark, data_dir).select("file_name", "size_bytes")
+    assert bag(jobs.landing_folder_listing(spark, data_dir)) == bag(inventory)
+
+
 def test_one_stray_value_decides_an_inferred_type(spark):
     stray = sale(order_id=2**31, ref_num=2**63, year="n/a", month="1.5", zip=None)
     archive = archive_of(spark, "id,ref", GOOD, csv_line(stray), "cut,off", first_line_no=1)
