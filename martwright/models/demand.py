@@ -2,6 +2,7 @@
 
 Sale days and bulk orders multiply a day's units, and say nothing about the following weeks. So
 the rhythm is a median over weeks and the level a trimmed mean over days, which both ignore them.
+All days before the forecast count. For the level, a day's weight fades with its age.
 """
 
 from __future__ import annotations
@@ -13,54 +14,51 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import whole_sum
 from martwright.functions.rows import none_null
+from martwright.operators.frames import union_all
+from martwright.sources.scratch import materialize
 
 MIN_HISTORY_DAYS = 28
-RHYTHM_WEEKS = 52
-LEVEL_DAYS = 28
+HALF_LIFE_DAYS = 21
 TRIMMED_SHARE = 0.25
 
 
-def forecast_demand(lines: DataFrame, first_day: date, horizon_days: int = 28) -> DataFrame:
-    """Forecast each category's daily units from `first_day` on, using only the days before it.
+def forecast_demand(
+    lines: DataFrame,
+    first_day: date,
+    horizon_days: int = 28,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
+    """Forecast each category's daily units from `first_day` on, using all the days before it.
 
     Beside `forecast_units` stand the `actual_units` and, as a baseline to beat, the units on the
     same weekday of the last known week. Categories with too few days of sales are left out.
     """
     day, units = F.col("day"), F.col("units")
-    daily = (
+    daily = materialize(
         lines.where(none_null(["Category", "Order_Date"]))
         .groupBy("Category", F.datediff("Order_Date", F.lit(first_day)).alias("day"))
         .agg(whole_sum("Qty_Ordered").alias("units"))
     )
-    in_view = day.between(-LEVEL_DAYS, horizon_days - 1)
-    series = (
-        daily.groupBy("Category")
-        .agg(
-            F.count_if(day < 0).alias("history_days"),
-            F.map_from_entries(F.collect_list(F.when(in_view, F.struct(day, units)))).alias("sold"),
-        )
-        .where(F.col("history_days") >= MIN_HISTORY_DAYS)
-        .withColumn("day", F.explode(F.sequence(F.lit(-LEVEL_DAYS), F.lit(horizon_days - 1))))
-        .withColumn("weekday", F.pmod(day, F.lit(7)))
-    )
+    # The rhythm has one row per weekday.
+    rhythm = F.broadcast(_weekly_rhythm(daily))
+
+    def with_share(days: DataFrame) -> DataFrame:
+        shared = days.withColumn("weekday", F.pmod(day, F.lit(7))).join(rhythm, "weekday", "left")
+        return shared.fillna(1 / 7, "share")
 
     def sold_on(offset: Column) -> Column:
         return F.coalesce(F.try_element_at("sold", offset), F.lit(0))
 
-    share = F.coalesce("share", F.lit(1 / 7))
-    implied_weeks = F.collect_list(F.when(day < 0, F.try_divide(sold_on(day), share)))
-    return (
-        # The rhythm has one row per weekday.
-        series.join(F.broadcast(_weekly_rhythm(daily)), "weekday", "left")
-        .withColumn("implied_weeks", implied_weeks.over(Window.partitionBy("Category")))
-        .where(day >= 0)
-        .select(
-            "Category",
-            F.date_add(F.lit(first_day), day).alias("forecast_date"),
-            sold_on(day).alias("actual_units"),
-            sold_on(F.col("weekday") - 7).alias("baseline_units"),
-            F.greatest(_trimmed_mean("implied_weeks") * share, F.lit(0.0)).alias("forecast_units"),
-        )
+    shown = daily.where(day.between(-7, horizon_days - 1)).groupBy("Category")
+    sold = shown.agg(F.map_from_entries(F.collect_list(F.struct(day, units))).alias("sold"))
+    levels = _weekly_levels(with_share(daily.where(day < 0)), half_life_days)
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
+    return with_share(levels.join(sold, "Category", "left").withColumn("day", ahead)).select(
+        "Category",
+        F.date_add(F.lit(first_day), day).alias("forecast_date"),
+        sold_on(day).alias("actual_units"),
+        sold_on(F.col("weekday") - 7).alias("baseline_units"),
+        F.greatest(F.col("level") * F.col("share"), F.lit(0.0)).alias("forecast_units"),
     )
 
 
@@ -69,7 +67,7 @@ def _weekly_rhythm(daily: DataFrame) -> DataFrame:
     day = F.col("day")
     week_total = F.sum("units").over(Window.partitionBy(F.floor(day / 7)))
     return (
-        daily.where(day.between(-7 * RHYTHM_WEEKS, -1))
+        daily.where(day < 0)
         .groupBy(day)
         .agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
         .withColumn("share", F.try_divide("units", week_total))
@@ -78,8 +76,29 @@ def _weekly_rhythm(daily: DataFrame) -> DataFrame:
     )
 
 
-def _trimmed_mean(values: str) -> Column:
-    dropped = F.floor(F.size(values) * TRIMMED_SHARE).cast("int")
-    kept = F.size(values) - 2 * dropped
-    middle = F.slice(F.sort_array(values), dropped + 1, kept)
-    return F.try_divide(F.aggregate(middle, F.lit(0.0), lambda total, value: total + value), kept)
+def _weekly_levels(past: DataFrame, half_life_days: float) -> DataFrame:
+    """Per category, the weighted and trimmed mean of the weekly units that its days imply."""
+    fading = F.lit(0.5 ** (1 / half_life_days))
+    weight, implied = F.col("weight"), F.col("implied")
+    weighed = past.withColumn("weight", F.pow(fading, -1 - F.col("day")))
+    # The days without a sale since a category's first enter as one row, with their joint weight.
+    of_all_days = (1 - F.pow(fading, -F.min("day"))) / (1 - fading)
+    quiet_days = weighed.groupBy("Category").agg(
+        F.greatest(of_all_days - F.sum(weight), F.lit(0.0)).alias("weight"),
+        F.lit(0.0).alias("implied"),
+        F.count("*").alias("history_days"),
+    )
+    busy_days = weighed.select("Category", weight, F.try_divide("units", "share").alias("implied"))
+    category = Window.partitionBy("Category")
+    so_far = F.sum(weight).over(category.orderBy(implied).rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum(weight).over(category)
+    upper = F.least(so_far, (1 - TRIMMED_SHARE) * total)
+    lower = F.greatest(so_far - weight, TRIMMED_SHARE * total)
+    level = F.try_divide(F.sum(F.col("kept") * implied), F.sum("kept"))
+    return (
+        union_all([quiet_days, busy_days.dropna()])
+        .withColumn("kept", F.greatest(upper - lower, F.lit(0.0)))
+        .groupBy("Category")
+        .agg(level.alias("level"), F.max("history_days").alias("history_days"))
+        .where(F.col("history_days") >= MIN_HISTORY_DAYS)
+    )

@@ -172,3 +172,15 @@ class TestDemand:
         assert len(forecast) == 28
         for row in forecast:
             assert row.forecast_units == pytest.approx(usual_units(row.forecast_date))
+
+    def test_all_history_counts_and_quiet_weeks_do_not_erase_it(self, spark):
+        def forecast(*stretches):
+            days = [(LAST_FOUR_WEEKS + timedelta(n), units) for ns, units in stretches for n in ns]
+            rows = [sale(order_date=day, qty_ordered=units + 1) for day, units in days]
+            lines = clean_sales(frame(spark, rows, EXPORT_SCHEMA))
+            return forecast_demand(lines, LAST_FOUR_WEEKS).orderBy("forecast_date").first()[-1]
+
+        until_four_weeks_ago = (range(-84, -28), 10)
+        over_a_year_ago = [(range(-700, -399), 10), (range(-700, -399, 7), 30)]
+        recent_only = forecast(until_four_weeks_ago)
+        assert 0 < 1.5 * recent_only < forecast(until_four_weeks_ago, *over_a_year_ago)
