@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
 from martwright.operators.lookup import Lookup, join_lookup, join_lookups
-from martwright.sources.scratch import Scratch, materialize
+from martwright.sources.scratch import Save, Scratch, materialize
 
 TILE_ITEMS = 64
 MAX_BASKETS_SAT_OUT = 16
@@ -45,7 +45,8 @@ def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     `entries` is a stored table of distinct, non-null `basket` and `item`.
     """
     with Scratch(entries.sparkSession) as scratch:
-        pairs = _find_pairs(_frequent_items(entries, min_baskets, scratch), min_baskets, scratch)
+        common = _frequent_items(entries, min_baskets, scratch)
+        pairs = _find_pairs(common, min_baskets, scratch, keep=lambda meetings: meetings)
         return materialize(pairs.frequent.drop("stem"))
 
 
@@ -59,7 +60,7 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
         longer_stem = F.array_append("stem", F.col("item_a"))
         levels = []
         while True:
-            pairs = _find_pairs(entries, min_baskets, scratch)
+            pairs = _find_pairs(entries, min_baskets, scratch, keep=scratch.save)
             levels.append(materialize(pairs.frequent))
             forks = levels[-1].groupBy("stem", "item_a").count().where(F.col("count") > 1)
             if forks.isEmpty():
@@ -79,19 +80,20 @@ def _frequent_items(entries: DataFrame, min_baskets: int, scratch: Scratch) -> D
     return scratch.save(kept.select(no_stem, "basket", "item"))
 
 
-def _find_pairs(entries: DataFrame, min_baskets: int, scratch: Scratch) -> _Pairs:
+def _find_pairs(entries: DataFrame, min_baskets: int, scratch: Scratch, keep: Save) -> _Pairs:
+    """Items are paired up once. A caller that needs the meetings again has `keep` store them."""
     sizes = entries.groupBy(*_BASKET).agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > TILE_ITEMS)
+    large = scratch.save(sizes.where(F.col("size") > TILE_ITEMS))
     if large.isEmpty():
-        meetings = _meetings(entries, blocks=F.lit(1))
+        meetings = keep(_meetings(entries, blocks=F.lit(1)))
         counts = meetings.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
     else:
-        counts, meetings = _count_with_large(entries, scratch.save(large), min_baskets, scratch)
+        counts, meetings = _count_with_large(entries, large, min_baskets, scratch, keep)
     return _Pairs(counts.where(F.col("baskets") >= min_baskets), meetings)
 
 
 def _count_with_large(
-    entries: DataFrame, large: DataFrame, min_baskets: int, scratch: Scratch
+    entries: DataFrame, large: DataFrame, min_baskets: int, scratch: Scratch, keep: Save
 ) -> tuple[DataFrame, DataFrame]:
     """The exact counts of all pairs that can be frequent, and the baskets they meet in."""
     in_large = join_lookup(entries, large, _BASKET)
@@ -105,7 +107,8 @@ def _count_with_large(
     taking_part = join_lookups(
         entries, [Lookup(large, _BASKET, "left"), Lookup(sat_out, _ITEM, "left")]
     ).where(F.isnull("sat_out") | ~F.array_contains("sat_out", F.col("basket")))
-    meetings = _meetings(taking_part, F.ceil(F.coalesce("size", F.lit(1)) / TILE_ITEMS), "sat_out")
+    blocks = F.ceil(F.coalesce("size", F.lit(1)) / TILE_ITEMS)
+    meetings = keep(_meetings(taking_part, blocks, "sat_out"))
 
     # All items rank baskets alike, so the shared baskets that one of two items sat out include
     # those that the other did. A pair therefore missed no more than the longer of the two lists.
