@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.ingest.landing import STRICT_HEADER
-from martwright.maintenance.merge import merge_feed
+from martwright.maintenance.archive import archive_sales
 from martwright.maintenance.repair import repair_star
+from martwright.maintenance.upkeep import MartUpkeep
 from martwright.plans.build import IfExists
-from martwright.plans.load import CHECKS, LOAD_TABLES, append_csv_files, load_sales_mart
+from martwright.plans.load import LOAD_TABLES, append_csv_files, load_sales_mart
 from martwright.plans.star import Star
 from martwright.quality import integrity
 from martwright.quality.reconcile import ReconciliationError, control_totals_of_star
+from martwright.quality.recording import CHECKS
 from martwright.registry import all_jobs, jobs_as_markdown
 from martwright.reports import revenue
 from martwright.reports.export import REPORT_EXPORT, export_report
@@ -27,13 +29,13 @@ from martwright.sources.catalog import query_warehouse, register_tables
 from martwright.sources.warehouse import IncompleteTableError, TableExistsError, Warehouse
 from martwright.streaming import loads
 from martwright.streaming.runner import StreamTarget, csv_stream, feed_stream
-from martwright.streaming.star import read_streamed_star, start_star_load
+from martwright.streaming.star import start_star_load
 
 # Each streaming load's source, how to start it, and how to read the table that it keeps.
 _STREAMS = {
     "csv-ingest": (csv_stream, loads.start_csv_ingest, loads.read_streamed_source),
     "feed-dedup": (feed_stream, loads.start_feed_dedup, loads.read_changes),
-    "star-load": (feed_stream, start_star_load, lambda mart: read_streamed_star(mart).report()),
+    "star-load": (feed_stream, start_star_load, lambda mart: Star.from_warehouse(mart).report()),
     "line-status": (feed_stream, loads.start_line_status, loads.read_line_status),
     "hourly-revenue": (feed_stream, loads.start_hourly_revenue, loads.read_hourly_revenue),
     "load-monitor": (feed_stream, loads.start_load_monitor, loads.read_load_monitor),
@@ -75,9 +77,9 @@ def _load(args: argparse.Namespace) -> None:
         null_safe=args.null_safe,
         fmt=args.format,
         csv_options=_csv_options(args),
+        database=args.managed_database,
     )
-    if args.database:
-        register_tables(warehouse, args.database, LOAD_TABLES)
+    _publish(warehouse, args)
     checks = warehouse.read(CHECKS)
     _show(checks.orderBy("passed", "check_name", "group_value"), args)
     if args.strict_checks and not checks.where("NOT passed").isEmpty():
@@ -85,18 +87,29 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _append(args: argparse.Namespace) -> None:
-    """Add a folder of sales CSV files to the dimensions and facts of a mart."""
-    load = append_csv_files(_warehouse(args), args.input, args.run_date, _csv_options(args))
-    print(f"{load.fact_count} facts among Sales_ID {load.first_sales_id} to {load.last_sales_id}")
+    """Add a folder of sales CSV files to all tables of a mart."""
+    warehouse = _warehouse(args)
+    options = _csv_options(args)
+    load = append_csv_files(warehouse, args.input, args.run_date, options, args.null_safe)
+    _publish(warehouse, args)
+    print(f"{load.line_count} lines with Sales_ID {load.first_sales_id} to {load.last_sales_id}")
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge Parquet files of the change feed into the source table of a mart."""
+    """Merge Parquet files of the change feed into all tables of a mart."""
     warehouse = _warehouse(args)
-    months = merge_feed(warehouse, warehouse.spark.read.schema(FEED_SCHEMA).parquet(args.input))
+    feed = warehouse.spark.read.schema(FEED_SCHEMA).parquet(args.input)
+    months = MartUpkeep(warehouse, args.run_date, args.null_safe).merge(feed)
+    _publish(warehouse, args)
     print(f"{len(months.all)} months rewritten")
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Move the sales before a day out of a star into an archive star."""
+    live = _warehouse(args)
+    archive_sales(live, Warehouse(live.spark, args.archive, args.format), args.before)
+
+
 def _repair(args: argparse.Namespace) -> None:
     """Remove repeated facts and ids from a mart, and give orphaned facts a member."""
     warehouse = _warehouse(args)
@@ -163,6 +176,11 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.target, args.format)
 
 
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    if args.database:
+        register_tables(warehouse, args.database, filter(warehouse.is_complete, LOAD_TABLES))
+
+
 def _csv_options(args: argparse.Namespace) -> dict[str, str]:
     return {"sep": args.separator, **(STRICT_HEADER if args.strict_header else {})}
 
@@ -194,18 +212,26 @@ def _parser() -> argparse.ArgumentParser:
     _add_mart(load)
     _add_run_date(load)
     load.add_argument("--if-exists", choices=[mode.value for mode in IfExists], default="refuse")
-    load.add_argument("--null-safe", action="store_true", help="keep lines with null keys as facts")
     load.add_argument("--strict-checks", action="store_true", help="exit with 1 if a check fails")
-    load.add_argument("--database", help="also publish the tables in this catalog database")
+    load.add_argument("--managed-database", help="store managed tables of this catalog database")
+    _add_load_options(load)
 
     append = command(_append)
     _add_csv_input(append)
     _add_mart(append)
     _add_run_date(append)
+    _add_load_options(append)
 
     merge = command(_merge)
     merge.add_argument("input", help="folder of the feed's Parquet files")
     _add_mart(merge)
+    _add_run_date(merge)
+    _add_load_options(merge)
+
+    archive = command(_archive)
+    _add_mart(archive)
+    archive.add_argument("archive", help="folder for the archive's tables")
+    archive.add_argument("before", type=date.fromisoformat, help="the first day that stays")
 
     repair = command(_repair)
     _add_mart(repair)
@@ -216,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("input", help="folder in which the files arrive")
     _add_mart(stream)
     stream.add_argument("--interval", help="keep running, with batches every '1 minute', say")
-    stream.add_argument("--state-partitions", type=int, help="by default one per core")
+    stream.add_argument("--state-partitions", type=int, help="by default at least one per core")
 
     live = command(_live)
     live.add_argument("load", choices=_STREAMS)
@@ -258,6 +284,11 @@ def _add_mart(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="format of the tables")
 
 
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--null-safe", action="store_true", help="keep lines with null keys")
+    parser.add_argument("--database", help="also publish the tables in this catalog database")
+
+
 def _add_run_date(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="by default today"

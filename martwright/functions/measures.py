@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schema import MONEY_TOTAL
@@ -18,6 +18,11 @@ def whole_sum(quantity: Column | str) -> Column:
     return F.coalesce(F.sum(quantity), F.lit(0)).cast("bigint")
 
 
+def revenue_if_any(table: DataFrame) -> Column:
+    """The sum of a table's `Total`, or null if it has no such column."""
+    return money_sum("Total") if "Total" in table.columns else F.lit(None).cast(MONEY_TOTAL)
+
+
 def sales_sums() -> list[Column]:
     """The `units`, `gross_value`, `discount` and `revenue` of a group of sales lines."""
     return [

@@ -1,4 +1,4 @@
-"""Adding an extract to a stored mart, so that it is there exactly once however often that is tried.
+"""Adding an extract to a stored star, so that it is there exactly once however often that is tried.
 
 A ledger records which Sales_IDs each extract was given. An extract is known by a digest of its
 lines, and its lines are numbered by their values. A second attempt therefore finds its earlier
@@ -26,6 +26,7 @@ from martwright.schema import (
     LEDGER_SCHEMA,
     MART_COLUMNS,
     SALES_ID,
+    SOURCE,
     STAGING,
 )
 from martwright.session import run_together
@@ -37,10 +38,21 @@ from martwright.sources.warehouse import Warehouse
 class Load:
     """The Sales_IDs of one extract's lines, and the number of facts they give."""
 
+    digest: str
     first_sales_id: int
     last_sales_id: int
     fact_count: int
 
+    @property
+    def line_count(self) -> int:
+        """The number of the extract's lines."""
+        return self.last_sales_id - self.first_sales_id + 1
+
+    def enter_in(self, warehouse: Warehouse, ledger: str) -> None:
+        """Append this load to a ledger table."""
+        entry = [F.lit(getattr(self, f.name)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA]
+        warehouse.append(ledger, warehouse.spark.range(1, numPartitions=1).select(*entry))
+
     def own_table(self, table: str) -> str:
         """The name of this load's edition of a table, such as its staged lines."""
         return f"{table}_{self.first_sales_id}_to_{self.last_sales_id}"
@@ -51,14 +63,16 @@ class Load:
 
 
 def append_extract(warehouse: Warehouse, lines: DataFrame, run_date: date | None = None) -> Load:
-    """Add cleaned lines to a mart: first their new members, then their facts.
+    """Add cleaned lines to a bare star: first their new members, then their facts.
 
     Stored rows never change. New member ids also stay clear of ids that only orphaned facts still
-    use, which would otherwise start to point at strangers.
+    use, which would otherwise start to point at strangers. A mart with a source table is refused,
+    because its next rebuild would lose these facts; `MartUpkeep` appends to those.
     """
+    warehouse.refuse_existing([SOURCE])
     fact = Star.from_warehouse(warehouse).fact
     largest = dict(zip(FACT_IDS, largest_ids(fact, *FACT_IDS)))
-    load = _reserve_ids(warehouse, lines, largest[SALES_ID])
+    load = reserve_ids(warehouse, lines.select(*MART_COLUMNS), largest[SALES_ID])
     present = fact.where(load.owns_fact()).select(SALES_ID)
     present_count = present.count()
     if present_count == load.fact_count > 0:
@@ -68,7 +82,7 @@ def append_extract(warehouse: Warehouse, lines: DataFrame, run_date: date | None
     with Scratch(warehouse.spark) as scratch:
 
         def stage() -> DataFrame:
-            staged = stage_lines(lines, load.first_sales_id)
+            staged = stage_lines(lines, load.first_sales_id, load.line_count)
             return warehouse.write(load.own_table(STAGING), staged, overwrite=True)
 
         staging, members = run_together(
@@ -81,17 +95,16 @@ def append_extract(warehouse: Warehouse, lines: DataFrame, run_date: date | None
     return load
 
 
-def _reserve_ids(warehouse: Warehouse, lines: DataFrame, largest_stored: int) -> Load:
+def reserve_ids(warehouse: Warehouse, lines: DataFrame, largest_stored: int) -> Load:
+    """Unused Sales_IDs for some rows, or those that an earlier attempt with the same rows got."""
     digest, line_count, fact_count = lines.agg(
-        content_digest(MART_COLUMNS), F.count("*"), F.count_if(has_all_keys())
+        content_digest(lines.columns), F.count("*"), F.count_if(has_all_keys())
     ).first()
     ledger = warehouse.read_appended(LEDGER, LEDGER_SCHEMA)
     own_entry = F.when(F.col("digest") == digest, F.col("first_sales_id"))
     own_first, last_reserved = ledger.agg(F.min(own_entry), F.max("last_sales_id")).first()
     first = own_first or max(largest_stored, last_reserved or 0) + 1
-    load = Load(first, first + line_count - 1, fact_count)
+    load = Load(digest, first, first + line_count - 1, fact_count)
     if own_first is None:
-        values = (digest, load.first_sales_id, load.last_sales_id)
-        entry = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, LEDGER_SCHEMA)]
-        warehouse.append(LEDGER, warehouse.spark.range(1, numPartitions=1).select(*entry))
+        load.enter_in(warehouse, LEDGER)
     return load

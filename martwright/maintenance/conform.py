@@ -9,6 +9,7 @@ from martwright.functions.rows import none_null
 from martwright.functions.text import digits, folded, spelling_key
 from martwright.operators.components import connected_components
 from martwright.operators.lookup import Lookup, join_lookup, join_lookups
+from martwright.plans.dimensions import is_placeholder
 from martwright.schema import ADDRESS, FACT, SALES_ID, Dimension
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
@@ -22,20 +23,23 @@ def merge_duplicate_members(
     `fact` and `members` may be the warehouse's own tables. The facts are written first, so none
     points at a removed member even if the repair stops midway. Returns the facts with `old_id` and
     an `action`: 'kept', 'repointed', or 'orphan' for an id that the dimension never had.
+    Placeholders stand for different lost members, so they are not merged.
     """
     key, id_column = dimension.natural_key, dimension.id_column
-    smallest = members.groupBy(*key).agg(F.min(id_column).alias("survivor"))
-    assigned = materialize(join_lookup(members, smallest, key, null_safe=True))
     old, survivor = F.col(id_column), F.col("survivor")
+    smallest = members.where(~is_placeholder()).groupBy(*key).agg(F.min(old).alias("survivor"))
+    assigned = join_lookup(members, smallest, key, "left", null_safe=True)
+    own_or_smallest = F.when(is_placeholder(), old).otherwise(survivor)
+    assigned = materialize(assigned.withColumn("survivor", own_or_smallest))
     new_ids = assigned.groupBy(id_column).agg(F.min(survivor).alias("survivor"))
     action = F.when(F.isnull(survivor), "orphan").when(survivor != old, "repointed")
-    repointed = (
+    repointed = materialize(
         join_lookups(fact, [Lookup(new_ids, [id_column], "left")], spread_by=[SALES_ID])
         .withColumns({"old_id": old, "action": action.otherwise("kept")})
         .withColumn(id_column, F.coalesce(survivor, old))
         .drop("survivor")
     )
-    repointed = warehouse.rewrite(FACT, repointed, without=["old_id", "action"])
+    warehouse.rewrite(FACT, repointed.drop("old_id", "action"))
     warehouse.rewrite(dimension.table, assigned.where(old == survivor).drop("survivor"))
     return repointed
 

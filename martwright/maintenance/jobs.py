@@ -11,12 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.measures import revenue_if_any
 from martwright.functions.rows import none_null
 from martwright.maintenance import changes, conform, members, merge, summary
 from martwright.maintenance.append import append_extract
+from martwright.maintenance.archive import archive_sales
+from martwright.maintenance.recovery import fill_null_keys
 from martwright.maintenance.repair import repair_star
-from martwright.operators.frames import latest_per_key
-from martwright.plans.build import EXTRACT_DATE
+from martwright.operators.frames import latest_per_key, union_all
+from martwright.plans.build import EXTRACT_DATE, FEED_DATE
 from martwright.plans.cleaning import read_sales_lines, to_mart_terms
 from martwright.plans.dimensions import largest_ids
 from martwright.plans.star import Star
@@ -24,6 +27,7 @@ from martwright.schema import (
     ADDRESS,
     CHANGE_ORDER,
     CUSTOMERS,
+    DIMENSIONS,
     FACT,
     ITEMS,
     SALES_ID,
@@ -31,8 +35,9 @@ from martwright.schema import (
     STAGING,
     Dimension,
 )
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import Scratch, materialize
 from martwright.sources.tables import (
+    STORED_NAMES,
     read_export,
     read_feed,
     read_stored_dimension,
@@ -40,9 +45,9 @@ from martwright.sources.tables import (
 )
 from martwright.sources.warehouse import Warehouse
 
-# The default run date of jobs on the feed, which ends with February 2025.
-FEED_DATE = date(2025, 3, 1)
 ADDRESS_HISTORY = "customer_address_history"
+RECOVERED, INCOMPLETE = "recovered_lines", "incomplete_lines"
+ARCHIVE_CUTOFF = date(2022, 1, 1)
 
 
 def sales_mart_append(
@@ -84,8 +89,9 @@ def dim_customers_upsert(
     """
     warehouse = Warehouse.at(spark, target)
     stored = _current_dimension(warehouse, data_dir, CUSTOMERS)
-    after = members.upsert_members(stored, read_sales_lines(spark, data_dir), CUSTOMERS, run_date)
-    after = warehouse.rewrite(CUSTOMERS.table, after, without=["action"])
+    lines = read_sales_lines(spark, data_dir)
+    after = materialize(members.upsert_members(stored, lines, CUSTOMERS, run_date))
+    warehouse.rewrite(CUSTOMERS.table, after.drop("action"))
     stored_id = F.when(F.col("action") != "inserted", F.col(CUSTOMERS.id_column))
     return after.select(*CUSTOMERS.columns, stored_id.alias("stored_user_id"), "action")
 
@@ -103,8 +109,9 @@ def dim_items_overwrite(
     versions = described.select(*ITEMS.natural_key, *CHANGE_ORDER)
     latest = latest_per_key(versions, [ITEMS.business_id], CHANGE_ORDER)
     stored = _current_dimension(warehouse, data_dir, ITEMS)
-    after = members.overwrite_attributes(stored, latest, ITEMS, run_date)
-    return warehouse.rewrite(ITEMS.table, after, without=["action"])
+    after = materialize(members.overwrite_attributes(stored, latest, ITEMS, run_date))
+    warehouse.rewrite(ITEMS.table, after.drop("action"))
+    return after
 
 
 def customer_dimension_repair(
@@ -137,6 +144,47 @@ def stored_mart_repair(
     return repair_star(warehouse, star, run_date)
 
 
+def stored_mart_archive(
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Move the sales before a cutoff from a copy of the stored mart into an archive star.
+
+    This keeps the live mart small. Each fact ends up in exactly one place, with all its members.
+    One row per table and place gives the rows and distinct ids stored there, and the revenue.
+    """
+    live = Warehouse.at(spark, target)
+    if not live.exists(FACT):
+        Star.from_data_dir(spark, data_dir).copy_to(live)
+    places = {"live": live, "archive": Warehouse(spark, live.location(f"archive_before_{cutoff}"))}
+    archive_sales(live, places["archive"], cutoff)
+    id_columns = {FACT: SALES_ID, **{d.table: d.id_column for d in DIMENSIONS}}
+    return union_all(
+        rows.agg(
+            F.lit(STORED_NAMES[table]).alias("table_name"),
+            F.lit(place).alias("place"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(id_columns[table]).alias("distinct_ids"),
+            revenue_if_any(rows).alias("sum_total"),
+        )
+        for place, warehouse in places.items()
+        for table, rows in Star.from_warehouse(warehouse).tables.items()
+    )
+
+
+def null_key_recovery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fill the null keys that keep sales out of the fact table from other lines with the same id.
+
+    A gap takes the value that most lines of its order, item, customer or zip agree on. Recovered
+    lines are stored, ready to be appended, apart from those that are still incomplete.
+    """
+    warehouse = Warehouse.at(spark, target)
+    with Scratch(spark) as scratch:
+        filled = scratch.save(fill_null_keys(read_sales_lines(spark, data_dir), scratch.save))
+        recovered = warehouse.write(RECOVERED, filled.where("recovered"), overwrite=True)
+        incomplete = warehouse.write(INCOMPLETE, filled.where("NOT recovered"), overwrite=True)
+    return recovered.union(incomplete)
+
+
 def source_sales_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the cleaned extract, merge the change feed into it, and return the merged table.
 

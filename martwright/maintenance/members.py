@@ -9,44 +9,55 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.maintenance.order_ranges import OrderRanges
 from martwright.operators.frames import join_on, union_all
 from martwright.operators.lookup import join_lookup
-from martwright.plans.dimensions import audit_date, distinct_members, largest_ids, number_members
+from martwright.plans.dimensions import (
+    audit_date,
+    distinct_members,
+    is_placeholder,
+    largest_ids,
+    number_members,
+)
 from martwright.schema import LOAD_DATE, MODIFIED_DATE, Dimension, schema_of
 from martwright.session import is_small, run_together
 from martwright.sources.scratch import Scratch, materialize
 from martwright.sources.warehouse import Warehouse
 
 
-def read_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """The rows that a dimension has so far; none if it has never been written."""
-    return warehouse.read_appended(dimension.table, schema_of(dimension.columns))
-
-
 def extend_dimensions(
     warehouse: Warehouse,
     lines: DataFrame,
     ids_in_use: Mapping[Dimension, int],
     run_date: date | None,
     scratch: Scratch,
+    ranges: OrderRanges | None = None,
 ) -> dict[Dimension, DataFrame]:
     """Append the members of the lines that each dimension lacks; doing so again adds nothing.
 
     New ids lie above the dimension's own and above its entry in `ids_in_use`. Returns, for each
     dimension, the natural keys of these lines with their ids; a key that is stored several times
     stands for its smallest id. The results can be read as long as `scratch` is open.
+
+    With the lines' `ranges`, a dimension that has an order id is kept in such ranges and only those
+    are read, so `ids_in_use` must cover the ids of all others.
     """
 
     def extend(dimension: Dimension) -> DataFrame:
         key, id_column = dimension.natural_key, dimension.id_column
-        stored = read_members(warehouse, dimension)
+        tables = ranges if ranges and ranges.apply_to(dimension) else warehouse
+
+        def read() -> DataFrame:
+            return tables.read_appended(dimension.table, schema_of(dimension.columns))
+
+        stored = read()
         members = scratch.save(_incoming_members(stored, lines, dimension))
         unknown = members.where(F.isnull(id_column))
         if unknown.isEmpty():
             return members
         first_id = max(*largest_ids(stored, id_column), ids_in_use[dimension]) + 1
-        warehouse.append(dimension.table, number_members(unknown, dimension, run_date, first_id))
-        added = read_members(warehouse, dimension).where(F.col(id_column) >= first_id)
+        tables.append(dimension.table, number_members(unknown, dimension, run_date, first_id))
+        added = read().where(F.col(id_column) >= first_id)
         return members.where(F.isnotnull(id_column)).unionByName(added.select(*key, id_column))
 
     extended = run_together(warehouse.spark, [partial(extend, d) for d in ids_in_use])
@@ -105,7 +116,8 @@ def _incoming_members(stored: DataFrame, lines: DataFrame, dimension: Dimension)
     Both sides meet in one aggregate, which no hot key can overload.
     """
     key, id_column = dimension.natural_key, dimension.id_column
-    known, wanted = stored.select(*key, id_column), distinct_members(lines, dimension)
+    known = stored.where(~is_placeholder()).select(*key, id_column)
+    wanted = distinct_members(lines, dimension)
     if is_small(wanted) and not is_small(known):
         # A small load only scans a large dimension, and shuffles none of its other members.
         known = join_on(known, wanted, key, "semi", null_safe=True)

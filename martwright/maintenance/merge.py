@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ APPLIED, SET_ASIDE = "applied_changes", "unidentified_changes"
 MONTH = "order_month"
 MERGED_COLUMNS = (*MART_COLUMNS, "change_id")
 _MERGED_SCHEMA = schema_of(MERGED_COLUMNS).add(MONTH, DateType())
-_APPLIED_COLUMNS = (*LINE_KEY, *CHANGE_ORDER)
+APPLIED_COLUMNS = (*LINE_KEY, *CHANGE_ORDER)
 
 
 @dataclass(frozen=True)
@@ -97,9 +98,9 @@ def store_mergeable_source(warehouse: Warehouse, lines: DataFrame) -> None:
     The lines may be those of the source table itself, as a build has left it.
     """
     # An earlier log would speak of a source table that has been replaced since.
-    warehouse.truncate(APPLIED, schema_of(_APPLIED_COLUMNS))
+    warehouse.truncate(APPLIED, schema_of(APPLIED_COLUMNS))
     rows = lines.select(*MART_COLUMNS, F.lit(None).cast("bigint").alias("change_id"))
-    warehouse.rewrite(SOURCE, _with_month(rows), partition_by=MONTH)
+    warehouse.rewrite(SOURCE, with_month(rows), partition_by=MONTH)
 
 
 def read_merged_source(warehouse: Warehouse) -> DataFrame:
@@ -107,51 +108,59 @@ def read_merged_source(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SOURCE, _MERGED_SCHEMA).select(*MERGED_COLUMNS)
 
 
-def merge_feed(warehouse: Warehouse, feed: DataFrame) -> TouchedMonths:
+def merge_feed(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    before_source: Callable[[Edits, TouchedMonths], None] | None = None,
+) -> TouchedMonths:
     """Merge changes into the source table and return the months that were rewritten.
 
     The version applied to each line is logged, voids included. So merging the same changes again
     rewrites nothing, and an old change in a later delivery neither overwrites nor revives a line.
     The log is written last, so a merge that failed before it applies its changes once more. A
-    source table that a stream keeps is refused.
+    source table that a stream keeps is refused. `before_source` may apply the edits elsewhere.
     """
     if not warehouse.is_partitioned(SOURCE):
         store_mergeable_source(warehouse, warehouse.read(SOURCE))
     warehouse.require_partitioning(SOURCE, MONTH)
     source = warehouse.read(SOURCE, _MERGED_SCHEMA)
+    log = warehouse.read_appended(APPLIED, schema_of(APPLIED_COLUMNS))
     with Scratch(warehouse.spark) as scratch:
         winners, _ = run_together(
             warehouse.spark,
             [
-                lambda: _not_yet_applied(warehouse, winning_changes(feed), scratch),
+                lambda: not_yet_applied(winning_changes(feed), log, scratch),
                 lambda: _set_aside_unidentified(warehouse, feed),
             ],
         )
         edits = edits_of(source, winners, scratch)
         months = touched_months(source, edits)
         if months.all:
+            if before_source:
+                before_source(edits, months)
             after = _edited_months(source.where(months.include(F.col(MONTH))), edits)
             warehouse.replace_partitions(SOURCE, after, MONTH, months.emptied)
-        warehouse.append(APPLIED, winners.select(*_APPLIED_COLUMNS))
+        warehouse.append(APPLIED, winners.select(*APPLIED_COLUMNS))
     return months
 
 
 def _edited_months(stored: DataFrame, edits: Edits) -> DataFrame:
     """The months' new lines, arranged so that each task writes to few months."""
-    kept, added = edits.survivors(stored), _with_month(edits.added.select(*MERGED_COLUMNS))
+    kept, added = edits.survivors(stored), with_month(edits.added.select(*MERGED_COLUMNS))
     if is_small(edits.removed):
         # A broadcast leaves the stored lines as they were read, which is month by month.
         return kept.unionByName(gather(added, MONTH))
     return gather(kept.unionByName(added), MONTH)
 
 
-def _with_month(lines: DataFrame) -> DataFrame:
+def with_month(lines: DataFrame) -> DataFrame:
+    """Add the order month, by which mergeable tables are partitioned."""
     return lines.withColumn(MONTH, month_start("Order_Date"))
 
 
-def _not_yet_applied(warehouse: Warehouse, winners: DataFrame, scratch: Scratch) -> DataFrame:
+def not_yet_applied(winners: DataFrame, log: DataFrame, scratch: Scratch) -> DataFrame:
+    """The winning changes that are newer than all versions of their line in the log, stored."""
     version = F.struct(*CHANGE_ORDER)
-    log = warehouse.read_appended(APPLIED, schema_of(_APPLIED_COLUMNS))
     entries = prefilter(log, winners, LINE_KEY, scratch.save)
     applied = entries.groupBy(*LINE_KEY).agg(F.max(version).alias("applied"))
     is_newer = F.isnull("applied") | (version > F.col("applied"))

@@ -12,55 +12,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import whole_sum
 from martwright.operators.frames import union_all
-from martwright.plans.dimensions import audit_date
+from martwright.plans.dimensions import audit_date, is_placeholder
 from martwright.plans.star import Star
-from martwright.schema import AUDIT_COLUMNS, FACT, FACT_COLUMNS, Dimension
+from martwright.schema import AUDIT_COLUMNS, CREATED_DATE, FACT, LOAD_DATE, MODIFIED_DATE, Dimension
 from martwright.session import run_together
 from martwright.sources.warehouse import Warehouse
 
-_COPIES = "stored_copies"
-
 
 def repair_star(warehouse: Warehouse, star: Star, run_date: date | None = None) -> DataFrame:
     """Store the star with each fact once, and exactly one member for every id that a fact uses.
 
     Of the rows that share an id, the one loaded first stays, the smallest on ties. An id without
-    any gets a placeholder member whose natural key is null. The star may be the warehouse's own.
-    Returns, per table, how many rows were removed and added.
+    any gets a placeholder: a member with a null natural key and, as its mark, no load date. The
+    star may be the warehouse's own. Returns, per table, how many rows were removed and added.
     """
 
     def store(table: str, rows: DataFrame) -> DataFrame:
-        return _outcome(table, warehouse.rewrite(table, rows, without=[_COPIES]))
+        before, earlier_placeholders = _row_counts(star.tables[table])
+        after, placeholders = _row_counts(warehouse.rewrite(table, rows))
+        added = placeholders - earlier_placeholders
+        figures = {
+            "rows_before": before,
+            "repeats_removed": before + added - after,
+            "placeholders_added": added,
+            "rows_after": after,
+        }
+        counts = (F.lit(count).cast("bigint").alias(name) for name, count in figures.items())
+        return warehouse.spark.range(1, numPartitions=1).select(
+            F.lit(table).alias("table_name"), *counts
+        )
 
     # The dimensions read the old fact table, so that is replaced last.
     mend = [partial(store, d.table, _one_member_per_id(star, d, run_date)) for d in star.dimensions]
     outcomes = run_together(warehouse.spark, mend)
-    facts = star.fact.groupBy(*FACT_COLUMNS).agg(F.count("*").alias(_COPIES))
-    return union_all([*outcomes, store(FACT, facts)])
+    return union_all([*outcomes, store(FACT, star.fact.distinct())])
 
 
 def _one_member_per_id(star: Star, dimension: Dimension, run_date: date | None) -> DataFrame:
     member = F.struct(*AUDIT_COLUMNS, *dimension.natural_key).alias("member")
     stored = star.dimensions[dimension].select(dimension.id_column, member)
-    used = star.fact.select(dimension.id_column).distinct()
+    written = {day: F.coalesce(day, audit_date(run_date)) for day in (CREATED_DATE, MODIFIED_DATE)}
     return (
-        union_all([stored, used])
+        union_all([stored, star.fact.select(dimension.id_column).distinct()])
         .groupBy(dimension.id_column)
-        .agg(F.min("member").alias("member"), F.count("member").alias(_COPIES))
-        .select(dimension.id_column, "member.*", _COPIES)
-        .withColumns({name: F.coalesce(name, audit_date(run_date)) for name in AUDIT_COLUMNS})
-        .select(*dimension.columns, _COPIES)
+        .agg(F.min("member").alias("member"))
+        .select(dimension.id_column, "member.*")
+        .withColumns(written)
+        .select(*dimension.columns)
     )
 
 
-def _outcome(table: str, rows: DataFrame) -> DataFrame:
-    copies = F.col(_COPIES)
-    return rows.agg(
-        F.lit(table).alias("table_name"),
-        whole_sum(copies).alias("rows_before"),
-        whole_sum(F.when(copies > 1, copies - 1)).alias("repeats_removed"),
-        F.count_if(copies == 0).alias("placeholders_added"),
-        F.count("*").alias("rows_after"),
-    )
+def _row_counts(rows: DataFrame) -> tuple[int, int]:
+    """All rows of a table, and the placeholders among them."""
+    marked = is_placeholder() if LOAD_DATE in rows.columns else F.lit(False)
+    return rows.agg(F.count("*"), F.count_if(marked)).first()

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,15 +61,13 @@ def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per key within each Arrow batch, without a shuffle or any state.
 
     A stream's `dropDuplicates` has no map-side step, so all copies of a row go to one task. After
-    this they are at most one in each batch of some thousand rows.
+    this they are at most one in each batch of some thousand rows. Only the key leaves the JVM.
     """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas(integer_object_nulls=True).duplicated())
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key))
 
 
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

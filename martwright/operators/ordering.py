@@ -56,13 +56,16 @@ class Ranges:
         return rows.drop(_KEY)
 
 
-def split_order(rows: DataFrame, order_by: Sequence[str], count: int | None = None) -> Ranges:
+def split_order(
+    rows: DataFrame, order_by: Sequence[str], count: int | None = None, total: int | None = None
+) -> Ranges:
     """Cut an order into `count` ranges of similar size; by default, as many as suit the data.
 
     Only the leading columns are read, unless one combination of them fills a whole range. Then
-    all of `order_by` is used, which divides that combination's rows too.
+    all of `order_by` is used, which divides that combination's rows too. `total` is the number of
+    rows, if the caller knows it already.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     count = min(count or _range_count(rows, total), total)
     leading = _sample_ranges(rows.select(*order_by[:_LEADING_COLUMNS]), total, count)
     if len(order_by) <= _LEADING_COLUMNS or len(set(leading.bounds)) == len(leading.bounds):
@@ -71,10 +74,14 @@ def split_order(rows: DataFrame, order_by: Sequence[str], count: int | None = No
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str], id_column: str, first: int = 1
+    rows: DataFrame,
+    order_by: Sequence[str],
+    id_column: str,
+    first: int = 1,
+    total: int | None = None,
 ) -> DataFrame:
     """Add gap-free bigint ids from `first`, equal to a `row_number` over the whole table."""
-    ranges = split_order(rows, order_by)
+    ranges = split_order(rows, order_by, total=total)
     ranged = ranges.assign(rows, _RANGE)
     before = _totals_before(ranged, ranges, {id_column: F.count("*")})[id_column]
     number = before + F.row_number().over(_window(order_by)) + (first - 1)

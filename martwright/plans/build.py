@@ -14,6 +14,7 @@ from martwright.plans.cleaning import read_sales_lines
 from martwright.plans.dimensions import distinct_members, number_members, stage_lines
 from martwright.plans.star import Star, build_fact
 from martwright.schema import (
+    APPENDED,
     DIMENSION_TABLES,
     DIMENSIONS,
     FACT,
@@ -29,9 +30,9 @@ from martwright.session import run_together, shuffles_sized_for
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 
-# The default run date of jobs on the extract, which ends with 2024. A fixed date makes their
-# output repeatable.
-EXTRACT_DATE = date(2025, 1, 1)
+# The default run dates of jobs on the extract, which ends with 2024, and on the feed, which ends
+# with February 2025. Fixed dates make their output repeatable.
+EXTRACT_DATE, FEED_DATE = date(2025, 1, 1), date(2025, 3, 1)
 
 STAR_TABLES = (STAGING, *DIMENSION_TABLES, FACT)
 DERIVED_TABLES = (*STAR_TABLES, REPORT)
@@ -98,14 +99,21 @@ class MartBuild:
         committed = self.warehouse.committed_at(table)
         if committed is None or any(source in written for source in _INPUTS[table]):
             return False
+        if self._is_kept_up():
+            return True
         # An interrupted overwrite leaves complete tables of the old mart beside a newer source.
         origins = (SOURCE,) if self.warehouse.is_complete(SOURCE) else _INPUTS[table]
         return all((self.warehouse.committed_at(origin) or 0) <= committed for origin in origins)
 
+    def _is_kept_up(self) -> bool:
+        """Whether appends or merges have taken the mart over, which write its source last."""
+        warehouse, tables = self.warehouse, (SOURCE, STAGING)
+        return all(warehouse.is_complete(t) and warehouse.is_partitioned(t) for t in tables)
+
     def _write(self, table: str, lines: DataFrame, overwrite: bool) -> None:
-        if table == FACT:
-            # Appended facts go with the old table, and their ids are about to be given out anew.
-            self.warehouse.truncate(LEDGER, LEDGER_SCHEMA)
+        # Appended lines go with the old source, and new facts give out the reserved ids anew.
+        if ledger := {SOURCE: APPENDED, FACT: LEDGER}.get(table):
+            self.warehouse.truncate(ledger, LEDGER_SCHEMA)
         with Scratch(self.warehouse.spark) as scratch:
             self.warehouse.write(table, self._rows(table, lines, scratch), overwrite=overwrite)
 

@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from martwright.functions.rows import file_position
 from martwright.operators.ordering import number_rows
-from martwright.schema import AUDIT_COLUMNS, MART_COLUMNS, SALES_ID, Dimension
+from martwright.schema import AUDIT_COLUMNS, LOAD_DATE, MART_COLUMNS, SALES_ID, Dimension
 
-# Lines are numbered by date. The other columns settle ties, so that the same lines always get the
-# same ids and those of one order are stored side by side, where they compress well.
-_LEADING = ("Order_Date", "Order_Id", "Item_Id")
-STAGING_ORDER = (*_LEADING, *(column for column in MART_COLUMNS if column not in _LEADING))
+# Lines are numbered by date, and those of one order side by side, where they compress well.
+STAGING_ORDER = ("Order_Date", "Order_Id", "Item_Id")
 
 
-def stage_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
-    """Give each line a gap-free Sales_ID in date order; identical lines each get their own."""
-    # The position lets even a huge group of identical lines be numbered by many tasks.
-    placed = lines.select(*MART_COLUMNS, file_position(lines).alias("_position"))
-    return number_rows(placed, [*STAGING_ORDER, "_position"], SALES_ID, first_id).drop("_position")
+def stage_lines(lines: DataFrame, first_id: int = 1, line_count: int | None = None) -> DataFrame:
+    """Give each line a gap-free Sales_ID in date order; identical lines each get their own.
+
+    A short digest of the other columns settles ties, so the same lines always get the same ids and
+    the sort key stays narrow. A known `line_count` saves a pass.
+    """
+    others = (F.col(name).cast("string") for name in MART_COLUMNS if name not in STAGING_ORDER)
+    tie_breaks = {
+        "_digest": F.substring(F.md5(F.array_join(F.array(*others), "|", "\\N")), 1, 16),
+        # The position lets even a huge group of identical lines be numbered by many tasks.
+        "_position": file_position(lines),
+    }
+    placed = lines.withColumns(tie_breaks).select(*MART_COLUMNS, *tie_breaks)
+    order = [*STAGING_ORDER, *tie_breaks]
+    return number_rows(placed, order, SALES_ID, first_id, line_count).drop(*tie_breaks)
 
 
 def distinct_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
@@ -46,6 +54,11 @@ def audit_date(run_date: date | None) -> Column:
     return F.lit(run_date.isoformat()).cast("date") if run_date else F.current_date()
 
 
+def is_placeholder() -> Column:
+    """Whether a dimension row only stands in for a lost member. No load has ever seen it."""
+    return F.isnull(LOAD_DATE)
+
+
 def largest_ids(rows: DataFrame, *id_columns: str) -> list[int]:
     """The largest value of each id column, or 0 if there is none."""
     return [largest or 0 for largest in rows.agg(*map(F.max, id_columns)).first()]

@@ -13,30 +13,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import money_sum
+from martwright.functions.measures import revenue_if_any, whole_sum
 from martwright.ingest.landing import restore_landing_folder
+from martwright.maintenance.upkeep import MartUpkeep
 from martwright.operators.frames import union_all
-from martwright.plans.build import EXTRACT_DATE, STAR_TABLES, IfExists, MartBuild, build_from_export
+from martwright.plans.build import (
+    EXTRACT_DATE,
+    FEED_DATE,
+    STAR_TABLES,
+    IfExists,
+    MartBuild,
+    build_from_export,
+)
 from martwright.plans.cleaning import read_sales_lines
-from martwright.plans.load import CHECKS, load_sales_mart
+from martwright.plans.load import build_managed_mart, load_sales_mart
 from martwright.plans.star import Star
 from martwright.quality.reconcile import require_same_totals
+from martwright.quality.recording import CHECKS
 from martwright.schema import (
     ADDRESS,
     CUSTOMERS,
     FACT,
     FACT_COLUMNS,
     ITEMS,
+    MART_COLUMNS,
+    MART_SCHEMA,
     MART_TABLES,
-    MONEY_TOTAL,
     ORDERS,
     REGION,
     REPORT,
     SOURCE,
     STAGING,
 )
+from martwright.session import shuffles_sized_for
 from martwright.sources import catalog
 from martwright.sources.scratch import Scratch, materialize, new_folder
+from martwright.sources.tables import read_feed
 from martwright.sources.warehouse import TableExistsError, Warehouse
 
 _ORDER_CALENDAR = """
@@ -77,6 +89,49 @@ def sales_mart_checks(
     return _load_landed_files(spark, data_dir, target, run_date).read(CHECKS)
 
 
+def sales_mart_upkeep(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the landed files, append the extract, merge the feed, and return the final report.
+
+    This is the life of a mart in three runs. After each, all its tables are current and its checks
+    are recorded. Members keep their ids, and repeating the append or the merge changes nothing.
+    """
+    root = _load_landed_files(spark, data_dir, target, EXTRACT_DATE).root
+    MartUpkeep(Warehouse(spark, root), EXTRACT_DATE).append(read_sales_lines(spark, data_dir))
+    MartUpkeep(Warehouse(spark, root), FEED_DATE).merge(read_feed(spark, data_dir))
+    return Warehouse(spark, root).read(REPORT, MART_SCHEMA).select(*MART_COLUMNS)
+
+
+def managed_mart_build(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_date: date = EXTRACT_DATE,
+    database: str | None = None,
+) -> DataFrame:
+    """Build the mart as nine managed tables of a catalog database, by default a new one.
+
+    SQL users then find every table by name. One row per table gives its type in the catalog, its
+    rows, and its distinct order ids and revenue where it has those columns.
+    """
+    lines, folder = read_sales_lines(spark, data_dir), target or new_folder(spark, "mart")
+    with shuffles_sized_for(lines):
+        mart = build_managed_mart(lines, database or _new_database(), run_date, folder=folder)
+
+    def figures(table: str) -> DataFrame:
+        rows = mart.read(table)
+        has_orders = "Order_Id" in rows.columns
+        parts = rows.groupBy("Order_Id") if has_orders else rows.groupBy()
+        return parts.agg(F.count("*").alias("rows"), revenue_if_any(rows).alias("Total")).agg(
+            F.lit(table).alias("table_name"),
+            F.lit(mart.table_type(table)).alias("table_type"),
+            whole_sum("rows").alias("row_count"),
+            F.when(F.lit(has_orders), F.count("*")).alias("order_id_count"),
+            revenue_if_any(rows).alias("sum_total"),
+        )
+
+    return union_all(map(figures, MART_TABLES))
+
+
 def source_sales_load(
     spark: SparkSession, data_dir: str, target: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -276,11 +331,15 @@ def _load_landed_files(
 
 def _publish(warehouse: Warehouse, tables: Collection[str]) -> str:
     """Register the tables in a new catalog database, and return its name."""
-    database = f"mart_{uuid.uuid4().hex}"
+    database = _new_database()
     catalog.register_tables(warehouse, database, tables)
     return database
 
 
+def _new_database() -> str:
+    return f"mart_{uuid.uuid4().hex}"
+
+
 def _facts_with_ids(warehouse: Warehouse) -> DataFrame:
     business_ids = [d.business_id for d in (ORDERS, ITEMS, CUSTOMERS, ADDRESS)]
     return Star.from_warehouse(warehouse).lines(*business_ids).select(*FACT_COLUMNS, *business_ids)
@@ -291,8 +350,7 @@ def _table_totals(warehouse: Warehouse) -> DataFrame:
 
     def totals(table: str) -> DataFrame:
         rows = warehouse.read(table)
-        revenue = money_sum("Total") if "Total" in rows.columns else F.lit(None).cast(MONEY_TOTAL)
-        figures = rows.agg(F.lit(table), F.count("*"), revenue)
+        figures = rows.agg(F.lit(table), F.count("*"), revenue_if_any(rows))
         return figures.toDF("table_name", "row_count", "sum_total")
 
     return union_all(totals(table) for table in MART_TABLES if warehouse.is_complete(table))

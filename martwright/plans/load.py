@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.ingest.landing import read_landing_folder
 from martwright.ingest.records import QUARANTINE, parse_once
 from martwright.maintenance.append import Load, append_extract
+from martwright.maintenance.upkeep import MartUpkeep
 from martwright.plans.build import DERIVED_TABLES, IfExists, MartBuild
 from martwright.plans.cleaning import clean_sales
-from martwright.plans.star import Star
-from martwright.quality.profile import null_counts
-from martwright.quality.reconcile import check_mart
-from martwright.schema import MART_COLUMNS, MART_TABLES, REPORT, SOURCE
-from martwright.session import run_together, shuffles_sized_for
+from martwright.quality.reconcile import require_same_values
+from martwright.quality.recording import CHECKS, NULL_COUNTS, record_checks
+from martwright.schema import MART_SCHEMA, MART_TABLES, ORDERS, SOURCE
+from martwright.session import shuffles_sized_for
+from martwright.sources.catalog import ManagedDatabase
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 
-NULL_COUNTS, CHECKS = "source_null_counts", "mart_checks"
 LOAD_TABLES = (*MART_TABLES, QUARANTINE, NULL_COUNTS, CHECKS)
 
-log = logging.getLogger(__name__)
-
 
 def load_sales_mart(
     spark: SparkSession,
@@ -38,32 +34,58 @@ def load_sales_mart(
     null_safe: bool = False,
     fmt: str = "parquet",
     csv_options: Mapping[str, str] | None = None,
+    database: str | None = None,
 ) -> Warehouse:
     """Build the mart at `target` from the CSV files in `input_folder`, and check it.
 
     Besides the nine mart tables, the target gets the unsound lines, the source's null counts and
     the results of the source-to-target checks. A failed check is recorded and logged, but does not
     fail the load: lines with null keys are expected to go missing, and the checks say how many.
+
+    With a `database`, all are stored as its managed tables; it is created at `target` if it is new.
     """
-    warehouse = Warehouse(spark, target, fmt)
+    if database:
+        warehouse = ManagedDatabase(spark, database, target, fmt)
+    else:
+        warehouse = Warehouse(spark, target, fmt)
     if if_exists is IfExists.REFUSE:
         warehouse.refuse_existing(LOAD_TABLES)
     fields = read_landing_folder(spark, input_folder, **(csv_options or {}))
     source_is_new = _store_source(warehouse, fields, if_exists)
-    build = MartBuild(warehouse, warehouse.read(SOURCE), run_date, null_safe)
+    build = MartBuild(warehouse, warehouse.read(SOURCE, MART_SCHEMA), run_date, null_safe)
     with shuffles_sized_for(build.lines):
         build.run(DERIVED_TABLES, IfExists.OVERWRITE if source_is_new else IfExists.RESUME)
-        _record_checks(warehouse)
+        record_checks(warehouse)
     return warehouse
 
 
+def build_managed_mart(
+    lines: DataFrame,
+    database: str,
+    run_date: date | None = None,
+    *,
+    if_exists: IfExists = IfExists.REFUSE,
+    folder: str | None = None,
+) -> ManagedDatabase:
+    """Build the mart of cleaned lines as nine managed tables of a catalog database.
+
+    A new database is created in `folder`, or where the catalog puts it. The build fails if the
+    stored order dimension does not have exactly the source's order ids.
+    """
+    mart = ManagedDatabase(lines.sparkSession, database, folder)
+    MartBuild(mart, lines, run_date).run(if_exists=if_exists)
+    require_same_values(mart.read(SOURCE), mart.read(ORDERS.table), "Order_Id", ORDERS.table)
+    return mart
+
+
 def append_csv_files(
     warehouse: Warehouse,
     input_folder: str,
     run_date: date | None = None,
     csv_options: Mapping[str, str] | None = None,
+    null_safe: bool = False,
 ) -> Load:
-    """Add the CSV files in `input_folder` to a mart's dimensions and facts, at most once.
+    """Add the CSV files in `input_folder` to all tables of a mart, or a bare star, at most once.
 
     Their unsound lines go to a quarantine table that is named after the load.
     """
@@ -72,7 +94,10 @@ def append_csv_files(
         with parse_once(fields) as (records, unsound):
             lines, unsound = scratch.save(clean_sales(records)), scratch.save(unsound)
         with shuffles_sized_for(lines):
-            load = append_extract(warehouse, lines, run_date)
+            if warehouse.exists(SOURCE):
+                load = MartUpkeep(warehouse, run_date, null_safe).append(lines)
+            else:
+                load = append_extract(warehouse, lines, run_date)
         warehouse.write(load.own_table(QUARANTINE), unsound, overwrite=True)
     return load
 
@@ -84,20 +109,3 @@ def _store_source(warehouse: Warehouse, fields: DataFrame, if_exists: IfExists)
         if written or (warehouse.committed_at(QUARANTINE) or 0) < warehouse.committed_at(SOURCE):
             warehouse.write(QUARANTINE, unsound, overwrite=True)
     return bool(written)
-
-
-def _record_checks(warehouse: Warehouse) -> None:
-    source = warehouse.read(SOURCE).select(*MART_COLUMNS)
-    star, report = Star.from_warehouse(warehouse), warehouse.read(REPORT)
-
-    def store_null_counts() -> DataFrame:
-        return warehouse.write(NULL_COUNTS, null_counts(source), overwrite=True)
-
-    def store_checks() -> DataFrame:
-        with Scratch(warehouse.spark) as scratch:
-            outcomes = check_mart(source, star, report, scratch.save)
-            return warehouse.write(CHECKS, outcomes, overwrite=True)
-
-    _, checks = run_together(warehouse.spark, [store_null_counts, store_checks])
-    if failed := checks.where(~F.col("passed")).count():
-        log.warning("%d checks failed; see %s", failed, warehouse.location(CHECKS))

@@ -1,10 +1,10 @@
 SELECT *, row_number() OVER (
     ORDER BY Order_Date NULLS FIRST, Order_Id NULLS FIRST, Item_Id NULLS FIRST,
-        Ref_Num NULLS FIRST, Status NULLS FIRST, Year NULLS FIRST, Month NULLS FIRST,
-        Item_Name NULLS FIRST, Category NULLS FIRST, Cust_Id NULLS FIRST, User_Name NULLS FIRST,
-        Gender NULLS FIRST, State NULLS FIRST, County NULLS FIRST, City NULLS FIRST,
-        Place_Name NULLS FIRST, Zip NULLS FIRST, Region NULLS FIRST, Age NULLS FIRST,
-        Discount_Amount NULLS FIRST, Price NULLS FIRST, Qty_Ordered NULLS FIRST,
-        Total NULLS FIRST, Value NULLS FIRST, Discount_Percent NULLS FIRST
+        md5(array_to_string([coalesce(field, '\N') FOR field IN [
+            Ref_Num::TEXT, Status, Year::TEXT, Month::TEXT, Item_Name, Category, Cust_Id::TEXT,
+            User_Name, Gender, State, County, City, Place_Name, Zip, Region, Age::TEXT,
+            Discount_Amount::TEXT, Price::TEXT, Qty_Ordered::TEXT, Total::TEXT, Value::TEXT,
+            Discount_Percent::TEXT
+        ]], '|'))
 ) AS Sales_ID
 FROM (${plans/source_sales_load})

@@ -17,6 +17,7 @@ from martwright.schema import (
     ORDERS,
     SALES_ID,
     Dimension,
+    schema_of,
 )
 from martwright.session import estimated_bytes, run_together
 from martwright.sources.tables import read_stored_dimension, read_stored_fact
@@ -62,8 +63,12 @@ class Star:
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
-        """The star that a build has written."""
-        return cls(warehouse.read(FACT), {d: warehouse.read(d.table) for d in DIMENSIONS})
+        """The star that a build or a stream has written, however its tables are partitioned."""
+
+        def read(table: str, columns: Sequence[str]) -> DataFrame:
+            return warehouse.read(table, schema_of(columns)).select(*columns)
+
+        return cls(read(FACT, FACT_COLUMNS), {d: read(d.table, d.columns) for d in DIMENSIONS})
 
     @classmethod
     def from_data_dir(cls, spark: SparkSession, data_dir: str) -> Star:

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from martwright.functions.measures import money_sum, whole_sum
 from martwright.operators.frames import union_all, with_every
 from martwright.operators.gaps import summarize_ids
+from martwright.plans.dimensions import is_placeholder
 from martwright.plans.star import Star
 from martwright.schema import FACT, ORDERS, SALES_ID, Dimension
 
 
 def duplicate_members(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The natural keys that stand on several rows of a dimension, with the range of their ids."""
+    """The natural keys that stand on several rows of a dimension, with the range of their ids.
+
+    The placeholders of a repair have no natural key and are no duplicates of each other.
+    """
 
     def duplicates(dimension: Dimension, rows: DataFrame) -> DataFrame:
         shown = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in dimension.natural_key]
-        members = rows.groupBy(*dimension.natural_key).agg(
+        members = rows.where(~is_placeholder()).groupBy(*dimension.natural_key).agg(
             F.lit(dimension.table).alias("dimension"),
             F.concat_ws("|", *shown).alias("natural_key"),
             F.count("*").alias("row_count"),

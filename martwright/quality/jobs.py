@@ -14,7 +14,7 @@ from martwright.plans.star import Star
 from martwright.quality import estimates, integrity, profile, reconcile, rules
 from martwright.schema import EXPORT_NAMES, MART_NAMES, REPORT, STAGING
 from martwright.session import run_together
-from martwright.sources.tables import STORED_NAMES, read_export
+from martwright.sources.tables import STORED_NAMES, read_export, read_stored_staging
 from martwright.sources.warehouse import Warehouse
 
 REJECTED_LINES, BUYER_SKETCHES = "fact_rejected_lines", "daily_buyer_sketches"
@@ -175,12 +175,22 @@ def fact_column_check(spark: SparkSession, data_dir: str, target: str | None = N
     """Build the mart and check, column by column, that each fact leads back to its staged line.
 
     Counts and sums stay right when a fact points at the wrong member. One row per mart column gives
-    the lines compared and those that differ.
+    the facts compared and those that differ or lead nowhere.
     """
     mart = build_from_export(spark, data_dir, STAR_TABLES, target)
     return reconcile.compare_columns(mart.read(STAGING), Star.from_warehouse(mart))
 
 
+def stored_fact_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, column by column, that each stored fact leads back to the line it was built from.
+
+    This audits the earlier loads against the staging table that they left behind. A fact whose
+    member or staged line is gone counts as a mismatch.
+    """
+    star = Star.from_data_dir(spark, data_dir)
+    return reconcile.compare_columns(read_stored_staging(spark, data_dir), star)
+
+
 def random_record_check(
     spark: SparkSession, data_dir: str, target: str | None = None, percent: int = 1, seed: int = 0
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +11,21 @@ from pyspark.sql import functions as F
 from martwright.functions.measures import money_sum, whole_sum
 from martwright.functions.rows import none_null, row_hash
 from martwright.operators.frames import join_on, union_all, with_every
-from martwright.operators.lookup import join_lookup, prefilter
+from martwright.operators.lookup import Lookup, join_lookup, join_lookups, prefilter
 from martwright.plans.star import Star
 from martwright.quality.integrity import duplicate_members, order_date_mismatches
-from martwright.schema import ADDRESS, DIMENSIONS, MART_COLUMNS, MONEY_TOTAL, SALES_ID, Dimension
-from martwright.session import run_together
+from martwright.schema import (
+    ADDRESS,
+    CUSTOMERS,
+    ITEMS,
+    MART_COLUMNS,
+    MONEY_TOTAL,
+    ORDERS,
+    REGION,
+    SALES_ID,
+    Dimension,
+)
+from martwright.session import is_small, run_together
 from martwright.sources.scratch import Save, materialize
 
 SUMMED_MEASURES = ("Total", "Discount_Amount", "Qty_Ordered")
@@ -33,59 +44,85 @@ class ReconciliationError(RuntimeError):
 
 def control_totals_of_lines(lines: DataFrame) -> DataFrame:
     """`check_name`, `group_value` and `figure` of a flat table of lines, from one scan."""
-    summary = lines.groupBy("Gender", "Year", "State").agg(*_totals())
+    return control_totals_of_summary(summarize_lines(lines))
+
+
+def summarize_lines(lines: DataFrame, *further: Column) -> DataFrame:
+    """The few rows from which all control totals follow, with any `further` aggregates."""
+    return lines.groupBy("Gender", "Year", "State").agg(*_totals(), *further)
+
+
+def control_totals_of_summary(summary: DataFrame) -> DataFrame:
+    """The control totals from what `summarize_lines` gives."""
     figures = [*_measure_figures(), *_value_figures("Year"), *_value_figures("State")]
     return _add_up([_figures(summary, [*figures, _gender_figure()])])
 
 
 def control_totals_of_star(star: Star, report: DataFrame | None = None) -> DataFrame:
-    """The same figures from a star. Each joins only the dimension it is about.
+    """The same figures from a star, for which the facts are summed once by address, once by order.
 
-    The rows per gender go through all five dimensions, or come from the stored `report`.
+    A figure counts the facts that match the dimension it is about. The rows per gender must match
+    all five, or come from the stored `report`.
     """
     line_count = F.count("*").alias("lines")
-    by_address = star.with_fact(star.fact.groupBy(ADDRESS.id_column).agg(line_count))
     if report is None:
-        genders = star.purchases("Gender", totals=[line_count], matching=DIMENSIONS)
-    else:
-        genders = report.withColumn("lines", F.lit(1))
-
-    def per(column: str, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(column).agg(F.sum("lines").alias("lines"))
-
-    years = star.purchases("Year", totals=[line_count])
+        return _add_up([_figures_by_address(star), _figures_by_purchase(star)])
+    years = star.purchases("Year", totals=[line_count]).groupBy("Year")
     return _add_up(
         [
-            _figures(star.fact.agg(*_totals()), _measure_figures()),
-            _figures(per("Year", years), _value_figures("Year")),
-            _figures(per("State", by_address.lines("State")), _value_figures("State")),
-            _figures(per("Gender", genders), [_gender_figure()]),
+            _figures_by_address(star),
+            _figures(years.agg(F.sum("lines").alias("lines")), _value_figures("Year")),
+            _figures(report.groupBy("Gender").agg(line_count), [_gender_figure()]),
         ]
     )
 
 
 def reconcile(source: DataFrame, star: Star, report: DataFrame | None = None) -> DataFrame:
     """Every control figure of source and mart side by side, with its difference."""
-    return _compare(control_totals_of_lines(source), control_totals_of_star(star, report))
+    return compare_figures(control_totals_of_lines(source), control_totals_of_star(star, report))
 
 
 def check_mart(
     source: DataFrame, star: Star, report: DataFrame | None = None, save: Save = materialize
 ) -> DataFrame:
-    """`reconcile`, plus the checks of the mart whose right figure is 0.
+    """`reconcile`, plus the checks of the mart whose right figure is 0; see `mart_figures`."""
+    found = mart_figures(source, star, report, save)
+    return compare_figures(control_totals_of_lines(source), found)
+
+
+def mart_figures(source: DataFrame, star: Star, report: DataFrame | None, save: Save) -> DataFrame:
+    """The mart's control totals, and its counts of faults.
 
-    These count duplicate members per dimension, facts that reach two order dates, and places at
+    The faults are duplicate members per dimension, facts that reach two order dates, and places at
     which the largest sales of source and mart differ. The checks run at once, side by side, and
     their few rows of figures are stored with `save`.
     """
     steps = [
-        lambda: save(control_totals_of_lines(source)),
         lambda: save(control_totals_of_star(star, report)),
         lambda: save(_key_faults(star)),
         lambda: save(_top_sale_faults(source, star)),
     ]
-    expected, *found = run_together(source.sparkSession, steps)
-    return _compare(expected, union_all(found))
+    return union_all(run_together(source.sparkSession, steps))
+
+
+def compare_figures(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Two sets of figures side by side, with 0 for one that a side lacks."""
+    sides = {"source_value": source, "target_value": target}
+    difference = F.col("source_value") - F.col("target_value")
+    return (
+        union_all(rows.withColumnRenamed("figure", side) for side, rows in sides.items())
+        .groupBy("check_name", "group_value")
+        .agg(*(money_sum(side).alias(side) for side in sides))
+        .withColumns({"difference": difference.cast(MONEY_TOTAL), "passed": difference == 0})
+    )
+
+
+def require_same_values(source: DataFrame, stored: DataFrame, column: str, table: str) -> None:
+    """Raise `ReconciliationError` unless both have the same distinct values, null being one."""
+    sides = (rows.select(column, F.lit(n).alias("side")) for n, rows in enumerate((source, stored)))
+    on_one_side = (F.min("side") == F.max("side")).alias("alone")
+    if strays := union_all(sides).groupBy(column).agg(on_one_side).where("alone").count():
+        raise ReconciliationError(f"{strays} values of {column} are only in the source or {table}")
 
 
 def require_same_totals(source: DataFrame, stored: DataFrame, table: str) -> None:
@@ -100,7 +137,7 @@ def compare_top_sales(source: DataFrame, star: Star, count: int = 10) -> DataFra
     """The largest sales of source and mart by `position`, and whether the two agree there."""
     # Sales that still tie under this order are equal in everything that is shown.
     order = [F.desc_nulls_last("Total"), "Item_Name", "Qty_Ordered", "Category"]
-    sides = {"source": source, "target": star.lines("Item_Name", "Category")}
+    sides = {"source": source, "target": _top_sale_candidates(star, count)}
     largest = union_all(
         rows.select(*TOP_SALE_COLUMNS).orderBy(*order).limit(count).withColumn("side", F.lit(side))
         for side, rows in sides.items()
@@ -114,12 +151,22 @@ def compare_top_sales(source: DataFrame, star: Star, count: int = 10) -> DataFra
 def compare_columns(staging: DataFrame, star: Star) -> DataFrame:
     """Per mart column: how many facts lead to another value than their staged line has.
 
-    Counts and sums cannot tell when a fact points at the wrong member; this check can.
+    Counts and sums cannot tell when a fact points at the wrong member; this check can. Every fact
+    is compared, once for each member that it matches. A missing member is a mismatch in its
+    columns, and a missing staged line in all.
     """
-    reached = star.lines(*MART_COLUMNS).select(SALES_ID, F.struct(*MART_COLUMNS).alias("reached"))
+    members = {
+        d.id_column: rows.select(d.id_column, F.struct(*d.natural_key).alias(d.table))
+        for d, rows in star.dimensions.items()
+    }
+    lookups = [Lookup(rows, [id_column], "left") for id_column, rows in members.items()]
+    member_of = {column: F.col(d.table) for d in star.dimensions for column in d.natural_key}
+    staged = F.col("staged")
 
     def outcome(column: str) -> Column:
-        differs = ~F.equal_null(F.col(column), F.col("reached")[column])
+        holder = member_of.get(column, F.struct(column))
+        leads_nowhere = F.isnull(staged) | F.isnull(holder)
+        differs = leads_nowhere | ~F.equal_null(holder[column], staged[column])
         return F.struct(
             F.lit(column).alias("column_name"),
             F.count("*").alias("compared_lines"),
@@ -127,7 +174,8 @@ def compare_columns(staging: DataFrame, star: Star) -> DataFrame:
         )
 
     return (
-        staging.join(reached, SALES_ID)
+        join_lookups(star.fact, lookups, [SALES_ID])
+        .join(staging.select(SALES_ID, F.struct(*MART_COLUMNS).alias("staged")), SALES_ID, "left")
         .agg(F.array(*map(outcome, MART_COLUMNS)).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("passed", F.col("mismatched_lines") == 0)
@@ -177,6 +225,62 @@ def find_in_report(sample: DataFrame, report: DataFrame) -> DataFrame:
     return looked_up.withColumn("found", F.isnotnull("found"))
 
 
+def _figures_by_address(star: Star) -> DataFrame:
+    """The counts per state, and the sums, in which each fact counts once whatever it matches."""
+    summed = star.fact.groupBy(ADDRESS.id_column).agg(*_totals())
+    states = _rows_per_id(star, ADDRESS, "State")
+    matched = _each_match(summed.join(states, ADDRESS.id_column, "left"), ADDRESS)
+    summary = matched.groupBy("State", "is_first", "is_match").agg(
+        *(F.sum(name).alias(name) for name in ("lines", *SUMMED_MEASURES))
+    )
+    sums = [F.when(F.col("is_first"), figure) for figure in _measure_figures()]
+    counts = [F.when(F.col("is_match"), figure) for figure in _value_figures("State")]
+    return _figures(summary, [*sums, *counts])
+
+
+def _figures_by_purchase(star: Star) -> DataFrame:
+    """The counts per year of all facts, and per gender of their matches in every dimension."""
+    needed = {CUSTOMERS: ["Gender"], ITEMS: [], ADDRESS: [], REGION: []}
+    lookups = [Lookup(_rows_per_id(star, d, *needed[d]), [d.id_column], "left") for d in needed]
+    facts = _each_match(join_lookups(star.fact, lookups, [SALES_ID]), CUSTOMERS)
+    others = (F.array_size(d.table).cast("bigint") for d in (ITEMS, ADDRESS, REGION))
+    summed = facts.groupBy(ORDERS.id_column, "Gender").agg(
+        F.count_if("is_first").alias("lines"),
+        F.sum(F.when(F.col("is_match"), math.prod(others))).alias("matches"),
+    )
+    orders = star.dimensions[ORDERS].select(ORDERS.id_column, "Year")
+    summary = join_lookup(orders, summed, [ORDERS.id_column]).groupBy("Year", "Gender").agg(
+        *(F.sum(name).alias(name) for name in ("lines", "matches"))
+    )
+    genders = F.when(F.isnotnull("matches"), _gender_figure("matches"))
+    return _figures(summary, [*_value_figures("Year"), genders])
+
+
+def _rows_per_id(star: Star, dimension: Dimension, *attributes: str) -> DataFrame:
+    """Each id of a dimension with the list of its rows, of which there is normally one."""
+    rows = F.collect_list(F.struct(F.lit(True).alias("is_match"), *attributes))
+    return star.dimensions[dimension].groupBy(dimension.id_column).agg(rows.alias(dimension.table))
+
+
+def _each_match(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Unpack a list that `_rows_per_id` supplied. Exactly one copy of each row `is_first`."""
+    unpacked = rows.select("*", F.posexplode_outer(dimension.table).alias("nth", "member"))
+    return unpacked.select(*rows.columns, "member.*", (F.zeroifnull("nth") == 0).alias("is_first"))
+
+
+def _top_sale_candidates(star: Star, count: int) -> DataFrame:
+    """Facts with their items that include the `count` largest, found before any shuffle."""
+    if not is_small(star.dimensions[ITEMS]):
+        # Some of the largest facts may have no item, so more than `count` are tried.
+        totals = star.fact.select("Total").dropna().orderBy(F.desc("Total")).take(100 * count)
+        if totals:
+            largest = materialize(star.fact.where(F.col("Total") >= totals[-1].Total))
+            candidates = materialize(star.with_fact(largest).lines(*TOP_SALE_COLUMNS))
+            if candidates.count() >= count:
+                return candidates
+    return star.lines(*TOP_SALE_COLUMNS)
+
+
 def _key_faults(star: Star) -> DataFrame:
     tables = [dimension.table for dimension in star.dimensions]
     duplicates = with_every(duplicate_members(star.dimensions), "dimension", tables)
@@ -219,26 +323,15 @@ def _value_figures(column: str) -> list[Column]:
     return [_figure(f"{name}_count", filled), _figure(f"count_by_{name}", filled, column)]
 
 
-def _gender_figure() -> Column:
-    return _figure("rows_by_gender", F.col("lines"), "Gender")
+def _gender_figure(counted: str = "lines") -> Column:
+    return _figure("rows_by_gender", F.col(counted), "Gender")
 
 
 def _figures(summary: DataFrame, figures: Iterable[Column]) -> DataFrame:
-    """What each row of a summary contributes to each of the figures."""
-    return summary.select(F.inline(F.array(*figures)))
+    """What each row of a summary contributes to each of the figures; nothing to a null one."""
+    return summary.select(F.inline(F.array(*figures))).where(F.isnotnull("check_name"))
 
 
 def _add_up(contributions: Iterable[DataFrame]) -> DataFrame:
     complete = with_every(union_all(contributions), "check_name", _UNGROUPED_CHECKS)
     return complete.groupBy("check_name", "group_value").agg(money_sum("figure").alias("figure"))
-
-
-def _compare(source: DataFrame, target: DataFrame) -> DataFrame:
-    sides = {"source_value": source, "target_value": target}
-    difference = F.col("source_value") - F.col("target_value")
-    return (
-        union_all(rows.withColumnRenamed("figure", side) for side, rows in sides.items())
-        .groupBy("check_name", "group_value")
-        .agg(*(money_sum(side).alias(side) for side in sides))
-        .withColumns({"difference": difference.cast(MONEY_TOTAL), "passed": difference == 0})
-    )

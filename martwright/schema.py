@@ -154,8 +154,9 @@ SOURCE, STAGING, FACT, REPORT = "source_sales", "staging_sales", "fact_sales", "
 DIMENSION_TABLES = tuple(d.table for d in DIMENSIONS)
 MART_TABLES = (SOURCE, STAGING, *DIMENSION_TABLES, FACT, REPORT)
 
-# Which Sales_IDs each appended extract was given. An extract is known by a digest of its lines.
-LEDGER = "load_ledger"
+# Which Sales_IDs each appended extract was given, and which extracts the source table has taken
+# in. An extract is known by a digest of its lines.
+LEDGER, APPENDED = "load_ledger", "appended_extracts"
 LEDGER_SCHEMA = (
     T.StructType().add("digest", _TEXT).add("first_sales_id", _BIGINT).add("last_sales_id", _BIGINT)
 )

@@ -6,20 +6,49 @@ import threading
 from collections.abc import Iterable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.operators.frames import union_all
+from martwright.sources import storage
 from martwright.sources.warehouse import TableExistsError, Warehouse
 
 # A session has one current database for all its threads.
 _database_switch = threading.Lock()
 
 
+class ManagedDatabase(Warehouse):
+    """A warehouse whose tables the catalog owns. They are written and read by name.
+
+    A database that does not exist yet is created in `folder`, or where the catalog puts it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, database: str, folder: str | None = None, fmt: str = "parquet"
+    ) -> None:
+        _create_database(spark, database, folder and storage.qualified(spark, folder))
+        super().__init__(spark, spark.catalog.getDatabase(_quoted(database)).locationUri, fmt)
+        self.database = database
+
+    def exists(self, table: str) -> bool:
+        """Whether the catalog knows the table."""
+        return self.spark.catalog.tableExists(_quoted(self.database, table))
+
+    def table_type(self, table: str) -> str:
+        """What the catalog calls a table: 'MANAGED', 'EXTERNAL' or 'VIEW'."""
+        return self.spark.catalog.getTable(_quoted(self.database, table)).tableType
+
+    def _save(self, table: str, writer: DataFrameWriter) -> None:
+        writer.saveAsTable(_quoted(self.database, table))
+
+    def _load(self, table: str, schema: StructType | None) -> DataFrame:
+        return self.spark.table(_quoted(self.database, table))
+
+
 def create_database(warehouse: Warehouse, database: str) -> None:
     """Create a catalog database unless it exists. Its managed tables lie below the warehouse."""
-    folder = warehouse.location("_catalog").replace("\\", "\\\\").replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{folder}'")
+    _create_database(warehouse.spark, database, warehouse.location("_catalog"))
 
 
 def save_managed_table(
@@ -92,6 +121,14 @@ def describe_tables(spark: SparkSession, database: str, tables: Iterable[str]) -
     return union_all(_describe(spark, database, table) for table in tables)
 
 
+def _create_database(spark: SparkSession, database: str, folder: str | None) -> None:
+    statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
+    if folder:
+        escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
+        statement += f" LOCATION '{escaped}'"
+    spark.sql(statement)
+
+
 def _describe(spark: SparkSession, database: str, table: str) -> DataFrame:
     name = _quoted(database, table)
     names, types = zip(*spark.table(name).dtypes)

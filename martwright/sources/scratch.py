@@ -43,8 +43,7 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        file_system, folder = storage.resolve(self._spark, self._folder)
-        file_system.delete(folder, True)
+        storage.remove_own_folder(self._spark, self._folder)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""

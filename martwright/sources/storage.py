@@ -57,3 +57,9 @@ def mark_success(spark: SparkSession, folder: str) -> None:
     """Write the marker that Spark leaves in a folder when a write has been committed."""
     file_system, marker = resolve(spark, f"{folder}/{SUCCESS_MARKER}")
     file_system.create(marker, True).close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. This is only for those that the caller has itself made in this run."""
+    file_system, hadoop_path = resolve(spark, folder)
+    file_system.delete(hadoop_path, True)

@@ -16,12 +16,15 @@ from martwright.schema import (
     FACT,
     FACT_COLUMNS,
     FEED_SCHEMA,
+    MART_COLUMNS,
+    SALES_ID,
     Dimension,
     schema_of,
 )
 
 # What the tables of an earlier mart are called in a data folder.
 STORED_NAMES = {FACT: "stored_fact", **{d.table: f"stored_{d.name}" for d in DIMENSIONS}}
+STORED_STAGING_COLUMNS = (SALES_ID, *MART_COLUMNS)
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +44,24 @@ def read_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of an earlier mart, under the mart's column names."""
-    return _read_stored(spark, data_dir, FACT, FACT_COLUMNS)
+    return _read_stored(spark, data_dir, STORED_NAMES[FACT], FACT_COLUMNS)
 
 
 def read_stored_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     """A dimension of an earlier mart, under the mart's column names."""
-    return _read_stored(spark, data_dir, dimension.table, dimension.columns)
+    return _read_stored(spark, data_dir, STORED_NAMES[dimension.table], dimension.columns)
+
+
+def read_stored_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged lines from which the earlier mart's facts were built."""
+    return _read_stored(spark, data_dir, "stored_staging", STORED_STAGING_COLUMNS)
 
 
 def _read_stored(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
 ) -> DataFrame:
     schema = StructType([StructField(f.name.lower(), f.dataType) for f in schema_of(columns)])
-    return _read(spark, data_dir, STORED_NAMES[table], schema).toDF(*columns)
+    return _read(spark, data_dir, name, schema).toDF(*columns)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:

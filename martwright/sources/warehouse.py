@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +100,15 @@ class Warehouse:
         """Whatever has been appended to a table so far; no rows if nothing has."""
         return self._load(table, schema) if self.exists(table) else empty_frame(self.spark, schema)
 
+    def read_partitions(
+        self, table: str, schema: StructType, column: str, values: Collection[int]
+    ) -> DataFrame:
+        """Some partitions of a table, if they exist. The others are not even listed."""
+        folders = (f"{table}/{column}={value}" for value in values)
+        if not (present := [self.location(folder) for folder in folders if self.exists(folder)]):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.load(present, self.fmt, schema, basePath=self.location(table))
+
     def write(
         self,
         table: str,
@@ -111,12 +120,8 @@ class Warehouse:
         """Store rows as a table and return the stored rows. Replacing needs `overwrite`."""
         if not overwrite:
             self.refuse_existing([table])
-        self._writer(gather(rows, partition_by) if partition_by else rows).save(
-            self.location(table),
-            mode="overwrite" if overwrite else "errorifexists",
-            partitionBy=partition_by,
-            partitionOverwriteMode="static",
-        )
+        writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        self._save(table, writer.mode("overwrite" if overwrite else "errorifexists"))
         log.info("wrote %s", self.location(table))
         self._schemas[table] = rows.schema
         return self._load(table, rows.schema)
@@ -126,34 +131,31 @@ class Warehouse:
         if self.exists(table):
             self.write(table, empty_frame(self.spark, schema), overwrite=True)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table, creating it if need be."""
         # Hadoop commits all task output it finds under the attempt number, which is 0 by default.
         # A number of its own keeps this append from committing what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
-        self._writer(rows).options(**attempt).mode("append").save(self.location(table))
+        self._save(table, self._writer(rows, partition_by).options(**attempt).mode("append"))
 
-    def rewrite(
-        self,
-        table: str,
-        rows: DataFrame,
-        *,
-        without: Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> DataFrame:
-        """Replace a table by rows that may be derived from that very table.
+    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a table by rows that may be derived from that very table; return those stored.
 
-        An existing table is touched only once the rows are safely stored as the table
-        `_rewrites/<table>`, so a crash never leaves less than one complete copy. Returns the rows,
-        including the columns named in `without`, which the table itself does not get.
+        An existing table is touched only once the rows are safely stored in a new folder
+        `_rewrite-<table>-*`, so a crash never leaves less than one complete copy. That spare copy
+        is removed when the table is whole again.
         """
-        if self.exists(table):
-            rows = self.write(f"_rewrites/{table}", rows, overwrite=True)
-        self.write(table, rows.drop(*without), overwrite=True, partition_by=partition_by)
-        return rows
+        if not self.exists(table):
+            return self.write(table, rows, partition_by=partition_by)
+        spare = self.location(f"_rewrite-{table}-{secrets.token_hex(8)}")
+        self._writer(rows).save(f"{spare}/{table}")
+        rows = self.spark.read.load(f"{spare}/{table}", format=self.fmt, schema=rows.schema)
+        stored = self.write(table, rows, overwrite=True, partition_by=partition_by)
+        storage.remove_own_folder(self.spark, spare)
+        return stored
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, emptied: Collection[str | None] = ()
+        self, table: str, rows: DataFrame, column: str, emptied: Collection[object] = ()
     ) -> None:
         """Replace the partitions in which `rows` fall, and leave all others untouched.
 
@@ -167,6 +169,14 @@ class Warehouse:
             self.replace_partition(table, rows.drop(column).where(F.lit(False)), column, value)
         storage.mark_success(self.spark, self.location(table))
 
+    def restate_partitions(
+        self, table: str, rows: DataFrame, column: str, values: Collection[object]
+    ) -> None:
+        """Make rows the whole content of the partitions with these values; some may be emptied."""
+        filled = {str(value) for (value,) in rows.select(column).distinct().collect()}
+        emptied = [value for value in values if str(value) not in filled]
+        self.replace_partitions(table, gather(rows, column), column, emptied)
+
     def replace_partition(self, table: str, rows: DataFrame, column: str, value: object) -> None:
         """Make rows, which lack `column`, the whole content of the partition with that value."""
         folder = f"{column}={_NULL_PARTITION if value is None else value}"
@@ -176,5 +186,11 @@ class Warehouse:
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(self.location(table), format=self.fmt, schema=schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.fmt).option(_WRITE_SUCCESS_MARKER, True)
+    def _save(self, table: str, writer: DataFrameWriter) -> None:
+        writer.save(self.location(table))
+
+    def _writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+        writer = rows.write
+        if partition_by:
+            writer = gather(rows, partition_by).write.partitionBy(partition_by)
+        return writer.format(self.fmt).option(_WRITE_SUCCESS_MARKER, True)

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.plans.star import Star
 from martwright.sources.tables import read_feed, read_line_archive
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import loads
 from martwright.streaming.replay import StartLoad, replay_csv_files, replay_feed
-from martwright.streaming.star import read_streamed_star, start_star_load
+from martwright.streaming.star import start_star_load
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def stream_star_load(spark: SparkSession, data_dir: str, target: str | None = No
     Each order line shows its newest change, whatever the order of arrival. It has no fact while
     that change voids it or has a null key. Ids never change.
     """
-    return read_streamed_star(_replay(spark, data_dir, target, start_star_load)).report()
+    return Star.from_warehouse(_replay(spark, data_dir, target, start_star_load)).report()
 
 
 def stream_line_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

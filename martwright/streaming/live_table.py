@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,15 @@ class LiveTable:
     So a batch costs what it changes, not the size of the table. To keep reads short, every 32nd
     batch takes in the rows of the last 32, every 1,024th those of the last 1,024, and so on by
     `compact_every`. A row is thus rewritten only a few times in all. Folders are named after their
-    last and first batch; one whose batches lie within another's is no longer read and may be
-    expired. `newest_by` orders a key's rows, by default by the batch that wrote them.
+    last and first batch. One whose batches lie within another's is no longer read. It is removed if
+    this run wrote it; those of earlier runs are left for an expiry rule.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    newest_by: Sequence[str] = (_BATCH,)
     compact_every: int = 32
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.compact_every < 2:
@@ -46,7 +46,13 @@ class LiveTable:
         rows = changed.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
         if span > 1:
             rows = self._newest([rows, *self._parts(since=first, before=batch_id)])
-        self.warehouse.write(f"{self.name}/{batch_id:012d}-from-{first}", rows, overwrite=True)
+        folder = f"{self.name}/{batch_id:012d}-from-{first}"
+        self.warehouse.write(folder, rows, overwrite=True)
+        # This batch may yet be replayed, and would then need all that came before it.
+        for superseded in self._written - {folder, *self._folders(before=batch_id)}:
+            storage.remove_own_folder(self.warehouse.spark, self.warehouse.location(superseded))
+            self._written.remove(superseded)
+        self._written.add(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch: one row per key."""
@@ -56,15 +62,18 @@ class LiveTable:
         return self._newest(parts).drop(_BATCH)
 
     def _newest(self, frames: Sequence[DataFrame]) -> DataFrame:
-        return latest_per_key(union_all(frames), self.keys, self.newest_by)
+        return latest_per_key(union_all(frames), self.keys, [_BATCH])
 
     def _parts(self, since: int = 0, before: float = math.inf) -> list[DataFrame]:
+        return list(map(self.warehouse.read, self._folders(since, before)))
+
+    def _folders(self, since: int = 0, before: float = math.inf) -> list[str]:
         """The fewest finished folders that hold a span of batches."""
-        folders = storage.child_names(self.warehouse.spark, self.warehouse.location(self.name))
-        parts = []
-        for folder in reversed(folders):
-            last, first = map(int, folder.split("-from-"))
-            if since <= last < before and self.warehouse.is_complete(f"{self.name}/{folder}"):
-                parts.append(self.warehouse.read(f"{self.name}/{folder}"))
+        names = storage.child_names(self.warehouse.spark, self.warehouse.location(self.name))
+        folders = []
+        for name in reversed(names):
+            last, first = map(int, name.split("-from-"))
+            if since <= last < before and self.warehouse.is_complete(f"{self.name}/{name}"):
+                folders.append(f"{self.name}/{name}")
                 before = first
-        return parts
+        return folders

@@ -49,7 +49,8 @@ class StreamTarget:
     """Where and how often a stream writes. Checkpoints live beside the tables they describe.
 
     Without an `interval` such as '1 minute', a stream loads what has arrived and stops. The
-    `state_partitions`, by default one per core, are fixed when a stream first starts.
+    `state_partitions` are fixed when a stream first starts. By default they are as many as the
+    cores, or as the session's shuffle partitions if it was given more.
     """
 
     warehouse: Warehouse
@@ -65,7 +66,8 @@ class StreamTarget:
         spark, checkpoint = self.warehouse.spark, f"{CHECKPOINTS}/{table}"
         if not self.warehouse.exists(checkpoint):
             self.warehouse.refuse_existing([table])
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+        partitions = self.state_partitions or max(chosen, spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.warehouse.location(checkpoint))
         with (

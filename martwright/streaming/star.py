@@ -1,13 +1,14 @@
-"""A star schema that the change feed keeps current.
+"""A star schema that the change feed keeps current, in ordinary tables that any reader can use.
 
-Dimensions only gain members. The fact table is a `LiveTable` in which a line's newest change wins,
-whenever it arrives. A change that takes a line out is kept as a deleted row, so that an older
-change cannot bring the line back. The tables are all the state there is, and every step can be
-repeated, so a batch that is replayed after a crash does no harm.
+Everything that grows with the orders is partitioned by ranges of order ids: the facts, the order
+dimension, the lines' ids and the versions applied. A batch reads and rewrites only the ranges that
+it touches. Versions are logged last, voids included, so an older change never overwrites or revives
+a line, and a batch that is replayed after a crash simply applies its changes once more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,28 +16,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.rows import none_null
-from martwright.maintenance.members import extend_dimensions, read_members
-from martwright.operators.frames import union_all
+from martwright.maintenance.members import extend_dimensions
+from martwright.maintenance.merge import APPLIED_COLUMNS, not_yet_applied
+from martwright.maintenance.order_ranges import OrderRanges, order_range
+from martwright.operators.frames import empty_frame, latest_per_key, union_all
 from martwright.plans.cleaning import has_all_keys, is_sale, to_mart_terms
-from martwright.plans.star import Star, look_up_members
+from martwright.plans.dimensions import largest_ids
+from martwright.plans.star import look_up_members
 from martwright.schema import (
     CHANGE_ORDER,
     DIMENSIONS,
     FACT,
     FACT_COLUMNS,
+    FACT_IDS,
     LINE_KEY,
     SALES_ID,
     Dimension,
+    schema_of,
 )
+from martwright.session import run_together
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.live_table import LiveTable
 from martwright.streaming.runner import StreamTarget
 
+VERSIONS, LARGEST_IDS = "line_versions", "largest_ids"
+
 # Order lines get their Sales_ID the way members get theirs, so it outlasts every correction.
 LINES = Dimension(
     "lines", LINE_KEY, id_column=SALES_ID, numbered_by="Order_Id", business_id="Order_Id"
 )
+_NUMBERED = (LINES, *DIMENSIONS)
 
 
 def start_star_load(
@@ -55,25 +64,55 @@ def load_changes(
 ) -> None:
     """Apply one batch of the feed: members first, so that no fact ever lacks one."""
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.save(to_mart_terms(feed).where(none_null(LINE_KEY)).distinct())
-        is_held = is_sale() & has_all_keys()
-        held = changes.where(is_held)
-        dimensions = dict.fromkeys((*DIMENSIONS, LINES), 0)
-        members = extend_dimensions(warehouse, held, dimensions, run_date, scratch)
-        version = (*LINE_KEY, *CHANGE_ORDER)
-        facts = look_up_members(held, members, spread_by="change_id")
-        rows = [
-            facts.select(*FACT_COLUMNS, *version, F.lit(False).alias("deleted")),
-            changes.where(~is_held).select(*version, F.lit(True).alias("deleted")),
+        changes = scratch.save(to_mart_terms(feed).where(none_null(LINE_KEY)))
+        ranges, is_held = OrderRanges.of(warehouse, changes), is_sale() & has_all_keys()
+        _create_dimensions(ranges)
+        marks = warehouse.read_appended(LARGEST_IDS, schema_of(FACT_IDS))
+        in_use = dict(zip(_NUMBERED, largest_ids(marks, *FACT_IDS)))
+
+        def add_members() -> dict[Dimension, DataFrame]:
+            held = changes.where(is_held)
+            return extend_dimensions(warehouse, held, in_use, run_date, scratch, ranges)
+
+        def find_news() -> DataFrame:
+            applied = ranges.read_appended(VERSIONS, schema_of(APPLIED_COLUMNS))
+            winners = latest_per_key(changes, LINE_KEY, CHANGE_ORDER)
+            return not_yet_applied(winners, applied, scratch)
+
+        members, news = run_together(warehouse.spark, [add_members, find_news])
+        added = look_up_members(news.where(is_held), members, spread_by="change_id")
+        added = scratch.save(added.select(*FACT_COLUMNS, order_range()))
+        writes = [
+            lambda: ranges.replace(FACT, _untouched_facts(ranges, news).unionByName(added)),
+            lambda: _store_largest_ids(warehouse, members, in_use, batch_id),
         ]
-        _fact_table(warehouse).commit(union_all(rows), batch_id)
+        run_together(warehouse.spark, writes)
+        ranges.append(VERSIONS, news.select(*APPLIED_COLUMNS))
+
 
+def _create_dimensions(ranges: OrderRanges) -> None:
+    """Make the star readable even while no change has brought a sale."""
+    warehouse = ranges.warehouse
+    for dimension in DIMENSIONS:
+        if not warehouse.exists(dimension.table):
+            tables = ranges if ranges.apply_to(dimension) else warehouse
+            no_members = empty_frame(warehouse.spark, schema_of(dimension.columns))
+            tables.append(dimension.table, no_members)
 
-def read_streamed_star(warehouse: Warehouse) -> Star:
-    """The star as of the last finished batch."""
-    fact = _fact_table(warehouse).read().where(~F.col("deleted")).select(*FACT_COLUMNS)
-    return Star(fact, {d: read_members(warehouse, d) for d in DIMENSIONS})
 
+def _untouched_facts(ranges: OrderRanges, news: DataFrame) -> DataFrame:
+    lines = ranges.read_appended(LINES.table, schema_of(LINES.columns))
+    changed = lines.join(news.select(*LINE_KEY), list(LINE_KEY), "semi").select(SALES_ID)
+    return ranges.read_appended(FACT, schema_of(FACT_COLUMNS)).join(changed, SALES_ID, "anti")
 
-def _fact_table(warehouse: Warehouse) -> LiveTable:
-    return LiveTable(warehouse, FACT, LINE_KEY, newest_by=CHANGE_ORDER)
+
+def _store_largest_ids(
+    warehouse: Warehouse,
+    members: Mapping[Dimension, DataFrame],
+    earlier: Mapping[Dimension, int],
+    batch_id: int,
+) -> None:
+    """Batches write to two partitions in turn, so that a crash leaves the previous batch's row."""
+    ids = union_all(rows.select(d.id_column) for d, rows in members.items())
+    largest = ids.agg(*(F.greatest(F.max(d.id_column), F.lit(earlier[d])) for d in _NUMBERED))
+    warehouse.replace_partition(LARGEST_IDS, largest.toDF(*FACT_IDS), "turn", batch_id % 2)

@@ -136,4 +136,8 @@ def _stored_mart(rng: random.Random, export: list[dict]) -> dict[str, list[dict]
         }
         for sales_id, row in enumerate((_raw_row(rng) for _ in range(200)), start=1)
     ]
-    return {**tables, "stored_fact": _with_copies(rng, facts)}
+    staging = [
+        {"sales_id": sales_id, **{mart.lower(): row[raw] for mart, raw in EXPORT_NAMES.items()}}
+        for sales_id, row in enumerate(export[:300])
+    ]
+    return {**tables, "stored_fact": _with_copies(rng, facts), "stored_staging": staging}

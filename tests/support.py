@@ -28,6 +28,7 @@ from martwright.schema import (
     schema_of,
 )
 from martwright.session import session_settings
+from martwright.sources.tables import STORED_STAGING_COLUMNS
 
 HEADER_LINE = ",".join(CSV_HEADER)
 RUN_DATE = date(2025, 1, 1)
@@ -44,6 +45,7 @@ INPUT_SCHEMAS = {
         T.StructType().add("file_name", "string").add("line_no", "long").add("line_text", "string")
     ),
     "stored_fact": _lower_case(FACT_COLUMNS),
+    "stored_staging": _lower_case(STORED_STAGING_COLUMNS),
     **{f"stored_{d.name}": _lower_case(d.columns) for d in DIMENSIONS},
 }
 

@@ -13,14 +13,17 @@ from martwright.plans import jobs
 from martwright.plans.build import IfExists, MartBuild
 from martwright.plans.cleaning import clean_sales, read_sales_lines, standardize_names
 from martwright.plans.dimensions import stage_lines
-from martwright.plans.load import CHECKS, LOAD_TABLES, NULL_COUNTS, load_sales_mart
+from martwright.plans.load import LOAD_TABLES, build_managed_mart, load_sales_mart
 from martwright.plans.star import Star
 from martwright.quality import reconcile
+from martwright.quality.jobs import distinct_order_ids
+from martwright.quality.recording import CHECKS, NULL_COUNTS
 from martwright.quality.rules import rejected_lines
 from martwright.schema import (
     EXPORT_SCHEMA,
     FACT,
     FACT_COLUMNS,
+    ITEMS,
     MART_COLUMNS,
     MART_TABLES,
     ORDERS,
@@ -29,6 +32,7 @@ from martwright.schema import (
     REPORT,
     SOURCE,
     STAGING,
+    schema_of,
 )
 from martwright.session import session_settings
 from martwright.sources.scratch import materialize
@@ -111,6 +115,23 @@ class TestBuiltMart:
         outcomes = reconcile.compare_columns(mart.read(STAGING), damaged).collect()
         assert [row.column_name for row in outcomes if not row.passed] == ["Region"]
 
+    @pytest.mark.parametrize(
+        "pointer, failing", [("Product_Id", ITEMS.natural_key), ("Sales_ID", MART_COLUMNS)]
+    )
+    def test_the_column_check_sees_facts_that_lead_nowhere(self, mart, pointer, failing):
+        star, is_odd = Star.from_warehouse(mart), F.col("Sales_ID") % 2 == 1
+        lost = star.fact.withColumn(pointer, F.when(is_odd, -1).otherwise(F.col(pointer)))
+        facts, strays = star.fact.count(), star.fact.where(is_odd).count()
+        expected = [(c, facts, strays * (c in failing), c not in failing) for c in MART_COLUMNS]
+        outcomes = reconcile.compare_columns(mart.read(STAGING), star.with_fact(lost))
+        assert bag(outcomes) == bag(expected)
+
+    def test_the_order_dimension_has_the_order_ids_of_the_source(self, spark, awkward_dir, mart):
+        orders = mart.read(ORDERS.table).select("Order_Id")
+        assert bag(orders.distinct()) == bag(distinct_order_ids(spark, awkward_dir))
+        with pytest.raises(reconcile.ReconciliationError, match="1 values"):
+            reconcile.require_same_values(mart.read(SOURCE), orders.dropna(), "Order_Id", "orders")
+
     def test_the_row_check_lists_what_either_side_has_in_excess(self, mart):
         source, report = mart.read(SOURCE), mart.read(REPORT)
         assert reconcile.compare_rows(source, report).isEmpty()
@@ -200,6 +221,28 @@ def test_a_load_records_its_losses_and_stores_no_personal_column(spark, tmp_path
     assert data_files(mart.location(QUARANTINE)) == quarantine
 
 
+def test_a_load_stores_managed_tables_and_replaces_them_only_when_told_to(spark, tmp_path):
+    land_file(tmp_path / "landing", "a.csv", csv_line(sale()))
+    load_sales_mart(spark, str(tmp_path / "landing"), str(tmp_path / "mart"), database="shop")
+    kinds = {table.name: table.tableType for table in spark.catalog.listTables("shop")}
+    assert kinds == dict.fromkeys(LOAD_TABLES, "MANAGED")
+    other = lines_of(spark, sale(order_id=2), sale(order_id=3))
+    with pytest.raises(TableExistsError):
+        build_managed_mart(other, "shop")
+    assert bag(spark.table("shop.report_sales")) == bag(lines_of(spark, sale()))
+    build_managed_mart(other, "shop", if_exists=IfExists.OVERWRITE)
+    assert bag(spark.table("shop.report_sales")) == bag(other)
+
+
+def test_the_top_sales_are_exact_if_all_the_largest_facts_are_orphans(spark, as_if_large):
+    facts = [(n, 1 if n < 3 else 2, 1, Decimal(n)) for n in range(300)]
+    facts = frame(spark, facts, schema_of(["Sales_ID", "Product_Id", "Qty_Ordered", "Total"]))
+    items = frame(spark, [(1, "pan", "Pans")], schema_of(["Product_Id", "Item_Name", "Category"]))
+    star = Star(facts, {ITEMS: items})
+    top = reconcile.compare_top_sales(star.lines("Item_Name", "Category"), star, count=2)
+    assert bag(top.select("Total", "sides_agree")) == {(2, True): 2, (1, True): 2}
+
+
 def test_descriptions_are_those_of_the_stored_files(spark, small_dir):
     described = jobs.mart_table_descriptions(spark, small_dir).orderBy("position").collect()
     assert len(described) == 127

@@ -33,10 +33,15 @@ def test_load_append_merge_and_query(spark, martwright, tmp_path):
     assert spark.table("cli_test.report_sales").count() == 1
     with pytest.raises(SystemExit, match="already holds"):
         martwright("load", tmp_path / "first", mart)
-    assert "1 facts among Sales_ID 2 to 2" in martwright("append", tmp_path / "second", mart)
+    assert "1 lines with Sales_ID 2 to 2" in martwright("append", tmp_path / "second", mart)
     assert "36.00" in martwright("sql", mart, "SELECT sum(Total) FROM fact_sales")
     assert "1 months rewritten" in martwright("merge", tmp_path / "feed", mart)
     assert "refunded" in martwright("sql", mart, "SELECT Status FROM source_sales")
+    resume = ["--if-exists", "resume", "--strict-checks", "--database", "cli_test"]
+    martwright("load", tmp_path / "first", mart, *resume)
+    sales = spark.table("cli_test.report_sales").select("Order_Id", "Status")
+    assert bag(sales) == bag([(1, "refunded"), (2, "complete")])
+    assert spark.table("cli_test.fact_sales").count() == 2
 
 
 def test_strict_checks_fail_the_command_but_not_the_load(spark, martwright, tmp_path):

@@ -9,13 +9,30 @@ import pytest
 
 from martwright.maintenance import jobs, merge, summary
 from martwright.maintenance.append import append_extract
+from martwright.maintenance.archive import archive_sales
+from martwright.maintenance.upkeep import MartUpkeep
 from martwright.plans.build import STAR_TABLES, IfExists, MartBuild
 from martwright.plans.cleaning import clean_sales
 from martwright.plans.star import Star
-from martwright.quality.integrity import audit_surrogate_ids, broken_links, order_date_mismatches
-from martwright.schema import CUSTOMERS, EXPORT_SCHEMA, FACT, FEED_SCHEMA, ITEMS, MEASURES, SOURCE
+from martwright.quality.integrity import (
+    audit_surrogate_ids,
+    broken_links,
+    duplicate_members,
+    order_date_mismatches,
+)
+from martwright.quality.recording import CHECKS
+from martwright.schema import (
+    CUSTOMERS,
+    EXPORT_SCHEMA,
+    FACT,
+    FEED_SCHEMA,
+    ITEMS,
+    MEASURES,
+    REPORT,
+    SOURCE,
+)
 from martwright.sources.warehouse import TableExistsError, Warehouse
-from tests.support import RUN_DATE, bag, change, data_files, frame, sale, write_data_dir
+from tests.support import RUN_DATE, bag, change, data_files, frame, local_path, sale, write_data_dir
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
 
@@ -35,6 +52,7 @@ def lines_of(spark, *rows):
         jobs.source_sales_merge,
         jobs.monthly_summary_refresh,
         jobs.customer_address_history,
+        jobs.stored_mart_archive,
     ],
 )
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, warehouse, job):
@@ -178,7 +196,78 @@ def test_a_repaired_star_reports_each_fact_once(spark, awkward_dir, warehouse):
     assert all(row.passed for row in broken_links(after).collect())
     assert order_date_mismatches(after).first().passed
     added = bag(after.dimensions[ITEMS]) - bag(before.dimensions[ITEMS])
-    assert added == bag([(None, None, None, RUN_DATE, RUN_DATE, RUN_DATE, 2**46)])
+    assert added == bag([(None, None, None, None, RUN_DATE, RUN_DATE, 2**46)])
+
+
+def test_placeholders_are_neither_duplicates_nor_merged(spark, warehouse):
+    MartBuild(warehouse, lines_of(spark, *(sale(cust_id=n) for n in range(3)))).run(STAR_TABLES)
+    warehouse.rewrite(CUSTOMERS.table, warehouse.read(CUSTOMERS.table).where("Cust_Id = 0"))
+    jobs.stored_mart_repair(spark, "unused", warehouse.root)
+    assert duplicate_members(Star.from_warehouse(warehouse).dimensions).isEmpty()
+    repaired = jobs.customer_dimension_repair(spark, "unused", warehouse.root)
+    assert bag(repaired.select("User_Id", "action")) == bag((n, "kept") for n in (1, 2, 3))
+    assert {folder.name for folder in local_path(warehouse.root).iterdir()} == set(STAR_TABLES)
+
+
+def test_an_interrupted_archiving_is_completed_and_loses_no_sale(spark, warehouse, monkeypatch):
+    days = [JANUARY, JANUARY, FEBRUARY, MARCH]
+    lines = lines_of(spark, *(sale(order_id=day.month, order_date=day) for day in days))
+    MartBuild(warehouse, lines).run(STAR_TABLES)
+    archive = Warehouse(spark, warehouse.location("archive"))
+
+    def rewrite_only_the_facts(table, rows):
+        if table != FACT:
+            raise InterruptedError
+        Warehouse.rewrite(warehouse, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "rewrite", rewrite_only_the_facts)
+        archive_sales(warehouse, archive, FEBRUARY)
+    archive_sales(warehouse, archive, FEBRUARY)
+    with pytest.raises(TableExistsError, match="holds other sales"):
+        archive_sales(warehouse, archive, MARCH)
+    assert bag(Star.from_warehouse(archive).report()) == bag(lines.where("Order_Id = 1"))
+    assert bag(Star.from_warehouse(warehouse).report()) == bag(lines.where("Order_Id > 1"))
+    assert warehouse.read("dim_orders").count() == 2
+
+
+def test_upkeep_keeps_all_tables_current_through_crashes_and_repeats(spark, warehouse, monkeypatch):
+    def state():
+        star = Star.from_warehouse(warehouse)
+        rows = star.lines("Order_Id").select("Order_Id", "Sales_ID", "Purchase_Id").collect()
+        return sorted(map(tuple, rows))
+
+    def crashing_before(table, run):
+        def replace(name, *arguments):
+            if name == table:
+                raise InterruptedError
+            Warehouse.replace_partitions(warehouse, name, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(warehouse, "replace_partitions", replace)
+            run()
+
+    first = [sale(order_id=1, order_date=JANUARY), sale(order_id=2, order_date=FEBRUARY)]
+    appended = [sale(order_id=3), sale(order_id=4), sale(order_id=5, zip=None)]
+    feed = [change(1, 0, order_id=2), change(2, 0, order_id=3, qty_ordered=1)]
+    extract, feed = lines_of(spark, *appended), frame(spark, feed, FEED_SCHEMA)
+    MartBuild(warehouse, lines_of(spark, *first), RUN_DATE).run()
+    upkeep = MartUpkeep(warehouse, RUN_DATE)
+
+    crashing_before(SOURCE, lambda: upkeep.append(extract))
+    upkeep.append(extract)
+    assert state() == [(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 4, 4)]
+    january = {file for file in data_files(warehouse.root) if "2024-01-01" in file}
+    crashing_before(FACT, lambda: upkeep.merge(feed))
+    upkeep.merge(feed)
+    upkeep.append(extract)
+    assert not upkeep.merge(feed).all
+    assert state() == [(1, 1, 1), (2, 6, 6), (4, 4, 4)]
+    assert len(january) == 4 and january <= data_files(warehouse.root)
+    expected = lines_of(spark, first[0], sale(order_id=2), *appended[1:])
+    assert bag(warehouse.read(SOURCE).select(expected.columns)) == bag(expected)
+    assert bag(warehouse.read(REPORT).drop(merge.MONTH)) == bag(expected.dropna(subset="Zip"))
+    assert warehouse.read(CHECKS).where("check_name = 'row_count'").first()[2:4] == (4, 3)
 
 
 @pytest.mark.parametrize(

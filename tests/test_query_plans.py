@@ -6,10 +6,15 @@ import re
 
 import pytest
 
+from martwright.ingest.landing import read_sales_csv
+from martwright.operators.baskets import frequent_sets
+from martwright.plans.cleaning import read_sales_lines
+from martwright.plans.dimensions import stage_lines
 from martwright.plans.star import Star
 from martwright.quality import jobs as quality
 from martwright.reports import jobs as reports
-from tests.support import plan_of
+from martwright.sources.scratch import Scratch
+from tests.support import frame, land_file, plan_of
 
 
 def columns_read(plan: str) -> set[str]:
@@ -63,3 +68,33 @@ def test_large_dimensions_are_never_broadcast(spark, small_dir, as_if_large):
 
 def test_top_items_are_cut_before_the_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(reports.top_items_per_region(spark, small_dir))
+
+
+def test_the_control_totals_scan_the_facts_twice(spark, small_dir, as_if_large):
+    plan = plan_of(quality.stored_mart_control_totals(spark, small_dir))
+    assert len(re.findall(r"Location: .*stored_fact", plan)) == 2
+
+
+def test_sound_records_take_one_scan_of_the_files(spark, tmp_path):
+    land_file(tmp_path, "a.csv")
+    assert operators(plan_of(read_sales_csv(spark, str(tmp_path))), "Scan") == 1
+
+
+def test_lines_are_numbered_by_a_narrow_key(spark, small_dir, as_if_large):
+    plan = plan_of(stage_lines(read_sales_lines(spark, small_dir)))
+    sorted_by = set(re.findall(r"(\w+)#\d+L? ASC", plan))
+    assert sorted_by == {"_range", "Order_Date", "Order_Id", "Item_Id", "_digest", "_position"}
+
+
+def test_items_are_paired_up_once_per_level(spark, as_if_large, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def recording_save(scratch, rows):
+        plans.append(plan_of(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", recording_save)
+    entries = frame(spark, [(b, i) for b in range(2) for i in range(4)], "basket int, item int")
+    sets = frequent_sets(entries, min_baskets=2)
+    assert sets.count() == 6 + 4 + 1
+    assert sum(plan.count("posexplode(members") for plan in [*plans, plan_of(sets)]) == 3

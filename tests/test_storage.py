@@ -56,9 +56,10 @@ def test_a_rewrite_may_read_its_own_table_and_fails_safely(spark, warehouse):
     stored = warehouse.write("t", spark.range(3))
     with pytest.raises(PySparkException):
         warehouse.rewrite("t", failing(stored))
-    doubled = warehouse.read("t").select((F.col("id") * 2).alias("id"), F.col("id").alias("old"))
-    assert bag(warehouse.rewrite("t", doubled, without=["old"])) == bag([(0, 0), (2, 1), (4, 2)])
-    assert bag(warehouse.read("t")) == bag([(0,), (2,), (4,)])
+    left_by_the_failure = set(local_path(warehouse.root).iterdir())
+    doubled = warehouse.rewrite("t", warehouse.read("t").select((F.col("id") * 2).alias("id")))
+    assert bag(doubled) == bag(warehouse.read("t")) == bag([(0,), (2,), (4,)])
+    assert set(local_path(warehouse.root).iterdir()) == left_by_the_failure
 
 
 def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):

@@ -9,14 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.ingest.records import QUARANTINE
+from martwright.maintenance.order_ranges import ORDERS_PER_RANGE
+from martwright.plans.star import Star
 from martwright.quality.integrity import duplicate_members
 from martwright.registry import expected_sql
-from martwright.schema import FEED_SCHEMA, SOURCE
+from martwright.schema import FACT, FEED_SCHEMA, ORDERS, SOURCE
+from martwright.sources.catalog import query_warehouse
 from martwright.sources.warehouse import TableExistsError
 from martwright.streaming import jobs, loads
 from martwright.streaming.live_table import LiveTable
 from martwright.streaming.runner import CHECKPOINTS, StreamTarget, csv_stream, feed_stream
-from martwright.streaming.star import load_changes, read_streamed_star, start_star_load
+from martwright.streaming.star import LINES, VERSIONS, load_changes, start_star_load
 from tests.support import (
     ask_duckdb,
     bag,
@@ -31,7 +34,7 @@ from tests.support import (
 
 FEED_LOADS = {
     jobs.stream_feed_dedup: (loads.start_feed_dedup, loads.read_changes),
-    jobs.stream_star_load: (start_star_load, lambda mart: read_streamed_star(mart).report()),
+    jobs.stream_star_load: (start_star_load, lambda mart: Star.from_warehouse(mart).report()),
     jobs.stream_line_status: (loads.start_line_status, loads.read_line_status),
     jobs.stream_hourly_revenue: (loads.start_hourly_revenue, loads.read_hourly_revenue),
     jobs.stream_load_monitor: (loads.start_load_monitor, loads.read_load_monitor),
@@ -110,7 +113,7 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
 def test_ids_outlast_corrections_deletions_and_returns(spark, warehouse):
     def star_after(batch_id, *changes):
         load_changes(warehouse, frame(spark, changes, FEED_SCHEMA), batch_id)
-        star = read_streamed_star(warehouse)
+        star = Star.from_warehouse(warehouse)
         facts = star.lines("Order_Id").select("Order_Id", "Sales_ID", "Purchase_Id").collect()
         return star, {order_id: tuple(ids) for order_id, *ids in facts}
 
@@ -124,6 +127,24 @@ def test_ids_outlast_corrections_deletions_and_returns(spark, warehouse):
     assert duplicate_members(star.dimensions).isEmpty()
 
 
+def test_a_batch_leaves_other_ranges_of_orders_unread(spark, warehouse):
+    def load(batch_id, *changes):
+        load_changes(warehouse, frame(spark, changes, FEED_SCHEMA), batch_id)
+
+    load(0, change(1, 0, order_id=1), change(2, 0, order_id=ORDERS_PER_RANGE))
+    other_range = local_path(warehouse.root).glob("*/order_range=1/part-*")
+    files = {file: file.read_bytes() for file in other_range}
+    assert {file.parts[-3] for file in files} == {FACT, ORDERS.table, LINES.table, VERSIONS}
+    # The files are corrupted on purpose, so that any read of them would fail the batch.
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    load(1, change(3, 1, order_id=1, qty_ordered=1), change(4, 1, order_id=2))
+    for file, content in files.items():
+        file.write_bytes(content)
+    statement = "SELECT Order_Id, Sales_ID FROM fact_sales LEFT JOIN dim_orders USING (Purchase_Id)"
+    assert bag(query_warehouse(warehouse, statement)) == bag([(ORDERS_PER_RANGE, 2), (2, 3)])
+
+
 def test_a_live_table_survives_compactions_replays_and_half_written_batches(spark, warehouse):
     table, expected = LiveTable(warehouse, "t", ["k"], compact_every=2), {}
     for batch_id in (0, 1, 2, 2, 3, 3, 4, 5, 6):
@@ -133,5 +154,6 @@ def test_a_live_table_survives_compactions_replays_and_half_written_batches(spar
         assert bag(table.read()) == bag(expected.items())
     folders_read = {file.split("/")[-2].lstrip("0") for file in table.read().inputFiles()}
     assert folders_read == {"3-from-0", "5-from-4", "6-from-6"}
+    assert len(list(local_path(warehouse.location("t")).iterdir())) == len(folders_read)
     (local_path(warehouse.location("t")) / "000000000007-from-0").mkdir()
     assert bag(table.read()) == bag(expected.items())
