@@ -14,6 +14,7 @@ bucket stays crowded and the result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -21,17 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import (
-    PrefixHashes,
-    binary_array,
-    flat_bytes,
-    flat_values,
-    list_array,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-)
+from martwright.llm.arrays import PrefixHashes, flat_bytes, flat_values, mix, owners
 from martwright.llm.suffix_sort import sort_suffixes
 from martwright.llm.tasks import (
     ROW_KEY,
@@ -48,8 +39,9 @@ from martwright.sources.scratch import Save, materialize
 
 MIN_BYTES = 400
 BUCKET_PIECES = 8_192
+SECTION_BYTES = 2**19
 
-# In successive rounds, the number of places in a window at which its anchor may start.
+# In successive passes, the number of places in a window at which its anchor may start.
 _ANCHOR_CHOICES = (256, 16, 1)
 _PLACE = [*ROW_KEY, "start"]
 _SPAN = [*_PLACE, "stop"]
@@ -74,18 +66,25 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be positive, not {min_bytes}")
     keyed = with_row_key(docs)
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = keyed.select(*ROW_KEY, F.lit(0).alias("start"), data.alias("data"))
-    texts = spread(texts.where(F.length("data") >= min_bytes))
+    texts = spread(_sections(keyed.select(*ROW_KEY, data.alias("data")), min_bytes))
     with workspace(docs.sparkSession) as save:
         spans = _repeated_spans(texts, min_bytes, bucket_pieces, save)
         packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
         cuts = materialize(spans.groupBy(*ROW_KEY).agg(F.collect_set(packed).alias("_spans")))
     fields = "n_bytes long, n_removed long, span_starts array<int>, span_stops array<int>"
     marked = keyed.join(cuts, ROW_KEY, "left")
-    cut = annotate(marked, _cut, [data, F.col("_spans")], f"{fields}, kept binary")
+    cut = annotate(marked, _cut_texts, [data, F.col("_spans")], f"{fields}, kept binary")
     return cut.drop(*ROW_KEY, "_spans")
 
 
+def _sections(texts: DataFrame, width: int) -> DataFrame:
+    """Cut very long texts into overlapping sections, such that each window lies in exactly one."""
+    last_window = F.length("data") - width
+    start = F.explode(F.sequence(F.lit(0), last_window, F.lit(SECTION_BYTES)))
+    section = F.substring("data", F.col("start") + 1, SECTION_BYTES + width - 1).alias("data")
+    return texts.where(last_window >= 0).withColumn("start", start).select(*_PLACE, section)
+
+
 def _repeated_spans(texts: DataFrame, width: int, bucket_pieces: int, save: Save) -> DataFrame:
     """Spans, which may overlap, that together cover exactly the repeated windows."""
     spans = []
@@ -229,24 +228,18 @@ class _Agreement:
         return np.cumsum(self._common < depth)[self._ranks[suffixes]]
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
-    """Merge each text's spans, packed as start and stop in one number, and leave them out."""
-    data, offsets = flat_bytes(texts)
-    packed, span_offsets = flat_values(spans)
-    rows = owners(span_offsets)
-    packed = packed.to_numpy()[np.lexsort([packed.to_numpy(), rows])]
-    starts, stops = np.divmod(packed, 2**32) + offsets[rows]
-    stops = np.maximum.accumulate(stops)
-    opens = (np.diff(rows, prepend=-1) > 0) | (starts > np.roll(stops, 1))
-    rows, starts, stops = rows[opens], starts[opens], stops[np.roll(opens, -1)]
-    span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
-    removed_before = offsets_of(stops - starts)[span_offsets]
-    gap_starts = np.append(0, stops)
-    kept = data[ranges(gap_starts, np.append(starts, len(data)) - gap_starts)]
-    return (
-        np.diff(offsets),
-        np.diff(removed_before),
-        list_array(starts - offsets[rows], span_offsets),
-        list_array(stops - offsets[rows], span_offsets),
-        binary_array(kept, offsets - removed_before),
-    )
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> Iterable:
+    return zip(*map(_cut, texts.to_pylist(), spans.to_pylist()))
+
+
+def _cut(data: bytes, packed_spans: list[int] | None) -> tuple:
+    """Merge a text's spans, each a start and a stop packed into one number, and leave them out."""
+    starts, stops = [], []
+    for start, stop in (divmod(span, 2**32) for span in sorted(packed_spans or ())):
+        if stops and start <= stops[-1]:
+            stops[-1] = max(stops[-1], stop)
+        else:
+            starts.append(start)
+            stops.append(stop)
+    kept = b"".join(data[start:stop] for start, stop in zip([0, *stops], [*starts, len(data)]))
+    return len(data), len(data) - len(kept), starts, stops, kept

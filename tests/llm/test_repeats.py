@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import jobs
 from martwright.llm.arrays import HASH_BASE
-from martwright.llm.repeats import remove_repeats
+from martwright.llm.repeats import SECTION_BYTES, remove_repeats
 from martwright.llm.suffix_sort import sort_suffixes
 from tests.llm.oracles import ODD_TEXTS, by_id, digest, documents, prose, stored, without_repeats
 from tests.support import bag, frame
@@ -43,10 +43,11 @@ def test_suffixes_are_sorted_even_if_hashes_collide(hash_base):
 
 
 def test_odd_rows_and_lengths_at_the_limit(spark):
-    passage = prose(0, 300)
+    passage, long_text = prose(0, 300), prose(1, 170_000)
     texts = [
         *ODD_TEXTS,
-        f"{prose(1, 150_000)}|{passage}|",
+        f"{long_text}|{passage}|",
+        *(long_text[start : start + 400] for start in (SECTION_BYTES - 1, SECTION_BYTES + 5_000)),
         f"<{passage[100:499]}>",
         f"<{passage[600:1000]}>",
         passage[1100:1500] + passage[200:600],
