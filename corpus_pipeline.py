@@ -10,6 +10,7 @@ return exactly the columns that they were given, whatever further ones are among
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from martwright.llm.pii import find_pii
 from martwright.llm.pretokens import vocabulary_path
 from martwright.llm.tables import read_benchmark, read_documents
 from martwright.llm.toxicity import score_toxicity
+from martwright.session import create_session
 from martwright.sources.scratch import Scratch, materialize
 
 
@@ -93,3 +95,11 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     needed = ("doc_id", "text", "n_chars")
     names = [name if name in needed else f"_kept_{i}" for i, name in enumerate(docs.columns)]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(create_session(), args.data_dir).write.parquet(args.output)

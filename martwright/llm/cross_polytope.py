@@ -1,7 +1,7 @@
 """Cross-polytope hashing for angular distance (Andoni et al., NeurIPS 2015).
 
 A vector is rotated at random and hashed to the nearest vertex of the cross-polytope: its largest
-coordinate, with the sign. Three rounds of random sign flips and Hadamard transforms stand in for
+coordinate, with the sign. Three Hadamard transforms, each after random sign flips, stand in for
 the rotation, at d log d steps instead of d squared.
 """
 
@@ -18,7 +18,7 @@ MIN_SIZE = 64
 # A bucket's number has its table above this many bits, so numbers sort by table.
 TABLE_SHIFT = 48
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 _TRIAL_PAIRS = 1_000
 
 
@@ -69,7 +69,7 @@ class CrossPolytopeHash:
         cells, closeness = np.zeros((count, 1), np.int64), np.zeros((count, 1), np.float32)
         for left in range(self.bits, 0, -self.size.bit_length()):
             bits, rotated = min(left, self.size.bit_length()), columns
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.size, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_TRANSFORMS, self.size, 1)):
                 rotated = hadamard(rotated * signs)
             axes = rotated[: 2 ** (bits - 1)].T
             vertices, nearness = _largest(np.hstack([axes, -axes]))

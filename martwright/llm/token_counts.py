@@ -105,7 +105,7 @@ def _chunk_maps(
     From its first word start on, a chunk does the same in any entry state, so that part is read
     once. The head before it is read from `START` and from each state that the previous chunk's map
     can end in. In a word longer than a chunk, a new state is offered to ever more of the following
-    chunks, since a periodic word would otherwise hand it on one chunk per round.
+    chunks, since a periodic word would otherwise hand it on one chunk at a time.
     """
     chunks = np.arange(len(starts))
     restarts = np.append(np.flatnonzero(tape.restarts), len(tape.data))

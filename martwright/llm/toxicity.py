@@ -39,7 +39,7 @@ PER_EDIT, QUOTED, DISCUSSED, ADDRESSED = 0.9, 0.1, 0.3, 1.5
 _EXPECTED_TERMS = 50
 _CHANCES = (0.5, 0.75, 0.99)
 _MIN_BELIEF, _MIN_WEIGHT = 0.1, 0.1
-_FITTING_ROUNDS = 60
+_FITTING_STEPS = 60
 _STEM_LENGTHS = (4, 5, 6)
 # The lengths from which a term may be one and two edits away.
 _EDIT_LENGTHS = (4, 9)
@@ -249,7 +249,7 @@ def _fit(suspects: dict[str, float], examples: DataFrame) -> Lexicon:
     terms, rows, toxic = terms.to_numpy(), owners(offsets), found["toxic"].to_numpy()
     weights = ceilings = max(_CHANCES) * np.array(list(suspects.values()))
     trials = np.bincount(terms, minlength=len(weights)) + 1 - ceilings
-    for _ in range(_FITTING_ROUNDS):
+    for _ in range(_FITTING_STEPS):
         innocence = np.exp(row_sums(np.log1p(-weights[terms]), offsets))
         blame = np.bincount(terms, toxic[rows] / (1 + 1e-9 - innocence[rows]), len(weights))
         weights = np.minimum(weights * blame / trials, ceilings)

@@ -12,9 +12,18 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow.parquet as pq
 import tiktoken
+from pyspark.sql.types import StructType
 
 from martwright.llm.pretokens import SPLIT_PATTERN
-from tests.support import frame
+from tests.support import frame, write_table
+
+# The documents have two further columns, named like results of the operators.
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, n_chars long, score string, item_id int",
+    "labels": "doc_id long, toxic int",
+    "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+}
 
 # Made up for the tests: what trips up splitting, decoding and offsets.
 ODD_TEXTS = [
@@ -37,6 +46,15 @@ def documents(spark, texts):
     return frame(spark, list(enumerate(texts)), "doc_id long, text string")
 
 
+def write_corpus(folder, **tables) -> str:
+    """Write a data folder. Tables that are not given are empty, and missing values null."""
+    for name, columns in SCHEMAS.items():
+        schema = StructType.fromDDL(columns)
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        write_table(folder / f"{name}.parquet", rows, schema)
+    return str(folder)
+
+
 def stored(data_dir: str, table: str) -> list[dict]:
     """The rows of a table of a data folder."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

@@ -8,22 +8,8 @@ import corpus_pipeline
 from martwright.llm import bpe
 from martwright.llm.jobs import ENCODING_VOCABULARY
 from martwright.llm.pretokens import vocabulary_path
-from tests.llm.oracles import library_encoding, prose
-from tests.support import bag, write_table
-
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, n_chars long, score string, item_id int",
-    "labels": "doc_id long, toxic int",
-    "benchmark": "item_id long, text string",
-}
-
-
-def write_corpus(folder, **tables) -> str:
-    for name, columns in SCHEMAS.items():
-        schema = StructType.fromDDL(columns)
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        write_table(folder / f"{name}.parquet", rows, schema)
-    return str(folder)
+from tests.llm.oracles import SCHEMAS, library_encoding, prose, write_corpus
+from tests.support import bag
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
