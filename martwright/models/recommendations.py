@@ -49,13 +49,10 @@ def recommend_items(purchases: DataFrame, count: int = 10) -> DataFrame:
     deepest = F.least(F.col("first_slot") + F.col("count") + (count - 1), F.col("last_slot"))
     browsing = join_lookup(visits, shelves, ["shelf"], null_safe=True).withColumn("weight", weight)
     wanted = expand_range(browsing, F.col("first_slot"), deepest, "slot")
+    wanted = materialize(wanted.select("Cust_Id", "slot", "weight"))
     by_score = Window.partitionBy("Cust_Id").orderBy(F.desc("score"), "Item_Id")
     return (
-        join_lookup(
-            wanted.select("Cust_Id", "slot", "weight"),
-            slots.select("slot", "Item_Id", "buyers"),
-            ["slot"],
-        )
+        join_lookup(wanted, slots.select("slot", "Item_Id", "buyers"), ["slot"])
         .groupBy("Cust_Id", "Item_Id")
         .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
         .join(bought, ["Cust_Id", "Item_Id"], "anti")

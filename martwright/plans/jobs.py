@@ -26,9 +26,10 @@ from martwright.plans.build import (
     build_from_export,
 )
 from martwright.plans.cleaning import read_sales_lines
+from martwright.plans.dimensions import stage_lines
 from martwright.plans.load import build_managed_mart, load_sales_mart
 from martwright.plans.star import Star
-from martwright.quality.reconcile import require_same_totals
+from martwright.quality.reconcile import require_totals, row_totals
 from martwright.quality.recording import CHECKS
 from martwright.schema import (
     ADDRESS,
@@ -150,8 +151,12 @@ def staging_sales_build(spark: SparkSession, data_dir: str, target: str | None =
     The extract has no key, so this id is what ties a fact to its line. Undated lines come first,
     and identical lines each get their own id.
     """
-    staging = build_from_export(spark, data_dir, [STAGING], target).read(STAGING)
-    require_same_totals(read_sales_lines(spark, data_dir), staging, STAGING)
+    lines = read_sales_lines(spark, data_dir)
+    expected = row_totals(lines)
+    with shuffles_sized_for(lines):
+        numbered = stage_lines(lines, line_count=expected.lines)
+        staging = Warehouse.at(spark, target).write(STAGING, numbered)
+    require_totals(expected, staging, STAGING)
     return staging
 
 
@@ -230,7 +235,7 @@ def fact_sales_null_safe(
     the job fails if row count or sums differ.
     """
     warehouse = build_from_export(spark, data_dir, STAR_TABLES, target, run_date, null_safe=True)
-    require_same_totals(read_sales_lines(spark, data_dir), warehouse.read(FACT), FACT)
+    require_totals(row_totals(read_sales_lines(spark, data_dir)), warehouse.read(FACT), FACT)
     return _facts_with_ids(warehouse)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import money_sum, whole_sum
@@ -125,11 +125,14 @@ def require_same_values(source: DataFrame, stored: DataFrame, column: str, table
         raise ReconciliationError(f"{strays} values of {column} are only in the source or {table}")
 
 
-def require_same_totals(source: DataFrame, stored: DataFrame, table: str) -> None:
-    """Raise `ReconciliationError` unless a stored table has the source's row count and sums."""
-    steps = [rows.agg(*_totals()).first for rows in (source, stored)]
-    expected, found = run_together(source.sparkSession, steps)
-    if expected != found:
+def row_totals(rows: DataFrame) -> Row:
+    """The number of `lines` of a table and the sums of its measures."""
+    return rows.agg(*_totals()).first()
+
+
+def require_totals(expected: Row, stored: DataFrame, table: str) -> None:
+    """Raise `ReconciliationError` unless a stored table has the source's `row_totals`."""
+    if (found := row_totals(stored)) != expected:
         raise ReconciliationError(f"rows and sums of {table} are {found}, the source's {expected}")
 
 

@@ -37,17 +37,17 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = storage.NewFolder(spark, new_folder(spark, "scratch"))
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        storage.remove_own_folder(self._spark, self._folder)
+        self._folder.remove()
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows into the folder and read them back."""

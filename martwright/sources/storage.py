@@ -59,7 +59,15 @@ def mark_success(spark: SparkSession, folder: str) -> None:
     file_system.create(marker, True).close()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder. This is only for those that the caller has itself made in this run."""
-    file_system, hadoop_path = resolve(spark, folder)
-    file_system.delete(hadoop_path, True)
+class NewFolder:
+    """A path at which there was nothing when this run claimed it. No other is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._hadoop_path = resolve(spark, path)
+        if self._file_system.exists(self._hadoop_path):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Remove whatever has been written there since."""
+        self._file_system.delete(self._hadoop_path, True)

@@ -104,8 +104,8 @@ class Warehouse:
         self, table: str, schema: StructType, column: str, values: Collection[int]
     ) -> DataFrame:
         """Some partitions of a table, if they exist. The others are not even listed."""
-        folders = (f"{table}/{column}={value}" for value in values)
-        if not (present := [self.location(folder) for folder in folders if self.exists(folder)]):
+        folders = (self._partition(table, column, value) for value in values)
+        if not (present := [folder for folder in folders if storage.exists(self.spark, folder)]):
             return empty_frame(self.spark, schema)
         return self.spark.read.load(present, self.fmt, schema, basePath=self.location(table))
 
@@ -147,11 +147,11 @@ class Warehouse:
         """
         if not self.exists(table):
             return self.write(table, rows, partition_by=partition_by)
-        spare = self.location(f"_rewrite-{table}-{secrets.token_hex(8)}")
-        self._writer(rows).save(f"{spare}/{table}")
-        rows = self.spark.read.load(f"{spare}/{table}", format=self.fmt, schema=rows.schema)
+        name = f"_rewrite-{table}-{secrets.token_hex(8)}"
+        spare = storage.NewFolder(self.spark, self.location(name))
+        rows = Warehouse(self.spark, spare.path, self.fmt).write(table, rows)
         stored = self.write(table, rows, overwrite=True, partition_by=partition_by)
-        storage.remove_own_folder(self.spark, spare)
+        spare.remove()
         return stored
 
     def replace_partitions(
@@ -172,17 +172,29 @@ class Warehouse:
     def restate_partitions(
         self, table: str, rows: DataFrame, column: str, values: Collection[object]
     ) -> None:
-        """Make rows the whole content of the partitions with these values; some may be emptied."""
-        filled = {str(value) for (value,) in rows.select(column).distinct().collect()}
-        emptied = [value for value in values if str(value) not in filled]
-        self.replace_partitions(table, gather(rows, column), column, emptied)
+        """Make rows the whole content of the partitions with these values; some may be emptied.
+
+        Every write names its files anew, so a partition that still has its old ones got no rows.
+        """
+
+        def files(value: object) -> list[str]:
+            return storage.child_names(self.spark, self._partition(table, column, value))
+
+        before = {value: files(value) for value in values}
+        self.replace_partitions(table, gather(rows, column), column)
+        nothing = empty_frame(self.spark, rows.drop(column).schema)
+        for value, old_files in before.items():
+            if old_files and old_files == files(value):
+                self.replace_partition(table, nothing, column, value)
 
     def replace_partition(self, table: str, rows: DataFrame, column: str, value: object) -> None:
         """Make rows, which lack `column`, the whole content of the partition with that value."""
-        folder = f"{column}={_NULL_PARTITION if value is None else value}"
-        self._writer(rows).mode("overwrite").save(self.location(f"{table}/{folder}"))
+        self._writer(rows).mode("overwrite").save(self._partition(table, column, value))
         storage.mark_success(self.spark, self.location(table))
 
+    def _partition(self, table: str, column: str, value: object) -> str:
+        return self.location(f"{table}/{column}={_NULL_PARTITION if value is None else value}")
+
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(self.location(table), format=self.fmt, schema=schema)
 

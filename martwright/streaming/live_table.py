@@ -31,7 +31,7 @@ class LiveTable:
     name: str
     keys: Sequence[str]
     compact_every: int = 32
-    _written: set[str] = field(default_factory=set, init=False, compare=False)
+    _own: dict[str, storage.NewFolder] = field(default_factory=dict, init=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.compact_every < 2:
@@ -47,12 +47,13 @@ class LiveTable:
         if span > 1:
             rows = self._newest([rows, *self._parts(since=first, before=batch_id)])
         folder = f"{self.name}/{batch_id:012d}-from-{first}"
+        if not self.warehouse.exists(folder):
+            location = self.warehouse.location(folder)
+            self._own[folder] = storage.NewFolder(self.warehouse.spark, location)
         self.warehouse.write(folder, rows, overwrite=True)
         # This batch may yet be replayed, and would then need all that came before it.
-        for superseded in self._written - {folder, *self._folders(before=batch_id)}:
-            storage.remove_own_folder(self.warehouse.spark, self.warehouse.location(superseded))
-            self._written.remove(superseded)
-        self._written.add(folder)
+        for superseded in self._own.keys() - {folder, *self._folders(before=batch_id)}:
+            self._own.pop(superseded).remove()
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch: one row per key."""

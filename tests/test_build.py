@@ -95,7 +95,7 @@ class TestBuiltMart:
         failed = failed_checks(reconcile.check_mart(mart.read(SOURCE), damaged))
         assert failed >= {"row_count", "sum_total", "count_by_state", "top_sales_differences"}
         with pytest.raises(reconcile.ReconciliationError):
-            reconcile.require_same_totals(mart.read(SOURCE), damaged.fact, FACT)
+            reconcile.require_totals(reconcile.row_totals(mart.read(SOURCE)), damaged.fact, FACT)
 
     def test_replayed_members_fail_the_checks(self, mart):
         star = Star.from_warehouse(mart)
