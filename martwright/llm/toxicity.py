@@ -185,9 +185,10 @@ def _verdict(matches: Sequence[_Match], company: float) -> tuple[float, int, int
 
 
 def _sightings(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
-    """Per word and stem the number of clean texts with it, and its neighbours in each toxic one.
+    """Per word the number of clean texts with it, and its neighbours in each toxic one.
 
-    Toxic texts are counted by distinct neighbours, so copies of one text count as one.
+    Toxic texts are counted by distinct neighbours, so copies of one text count as one. A stem gets
+    the sightings of all its words.
     """
     words = Words(texts.to_pylist(), joiners=_MASKS)
     examples, numbers = words.distinct()
@@ -195,19 +196,18 @@ def _sightings(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
     neighbours, same_text = np.zeros(len(rows), np.int64), rows[1:] == rows[:-1]
     neighbours[1:] += hashes[:-1] * same_text
     neighbours[:-1] += 3 * hashes[1:] * same_text
-    is_clean = ~toxic.to_numpy(zero_copy_only=False)[rows]
+    _, firsts = np.unique(rows * len(examples) + numbers, return_index=True)
+    numbers, lengths = numbers[firsts], (words.stops - words.starts)[firsts]
+    is_clean = ~toxic.to_numpy(zero_copy_only=False)[rows[firsts]]
     spellings = pa.array(words.spellings(examples), pa.string())
-    places = {"row": rows, "context": pa.array(neighbours, mask=is_clean), "clean": 1 * is_clean}
+    places = {"context": pa.array(neighbours[firsts], mask=is_clean), "clean": 1 * is_clean}
     seen = [pa.table({"word": spellings.take(numbers), **places})]
     for length in _STEM_LENGTHS:
         beginnings = pc.utf8_slice_codeunits(spellings, 0, length)
         stems = pc.binary_join_element_wise(beginnings, OPEN_END, "")
-        long_enough = words.stops - words.starts >= length
-        seen.append(pa.table({"word": stems.take(numbers), **places}).filter(long_enough))
-    per_text = pa.concat_tables(seen).group_by(["word", "row"], use_threads=False)
-    per_text = per_text.aggregate([("context", "min"), ("clean", "min")])
-    per_word = per_text.group_by(["word", "context_min"], use_threads=False)
-    per_word = per_word.aggregate([("clean_min", "sum")])
+        seen.append(pa.table({"word": stems.take(numbers), **places}).filter(lengths >= length))
+    per_word = pa.concat_tables(seen).group_by(["word", "context"], use_threads=False)
+    per_word = per_word.aggregate([("clean", "sum")])
     return [column.combine_chunks() for column in per_word.columns]
 
 
