@@ -26,10 +26,13 @@ from martwright.llm.arrays import list_array, offsets_of, ranges
 from martwright.llm.clusters import smallest_reachable, spanning_links
 from martwright.llm.cross_polytope import MIN_SIZE, PROBES, TABLE_SHIFT, CrossPolytopeHash
 from martwright.llm.tasks import annotate, map_groups, workspace
+from martwright.operators.frames import union_all
 from martwright.operators.lookup import join_lookup
+from martwright.session import estimated_bytes
 from martwright.sources.scratch import Save, materialize
 
 BLOCK_ROWS = 1_024
+PASS_BYTES_PER_CORE, MAX_PASSES = 2**23, 8
 _DIGEST = ["digest_a", "digest_b"]
 _BUCKET = ["length", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
@@ -65,8 +68,9 @@ def link_embeddings(
         points = save(_with_buckets(rows.dropna(subset=_DIGEST), min_cosine, miss_rate))
         points = _with_cliques(points, min_cosine, block_rows, save)
         verify = partial(_verify_tiles, min_cosine=min_cosine)
-        compared = map_groups(_tiles(points, block_rows, save), _TILE, verify, _FOUND_FIELDS)
-        found = save(compared.union(_links_within_cliques(points)))
+        shares = _in_passes(_tiles(points, block_rows, save), estimated_bytes(points))
+        compared = [save(map_groups(tiles, _TILE, verify, _FOUND_FIELDS)) for tiles in shares]
+        found = union_all([*compared, _links_within_cliques(points)])
         outcomes = materialize(
             points.select(*_DIGEST, "id", "copies")
             .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -148,7 +152,7 @@ def _links_within_cliques(points: DataFrame) -> DataFrame:
     members = points.select("id", "copies", "clique").dropna()
     sizes = members.groupBy("clique").agg(F.sum("copies").alias("size"))
     sized = join_lookup(members, sizes, ["clique"])
-    return sized.select("id", F.col("size") - F.col("copies"), "clique")
+    return sized.select("id", F.col("size") - F.col("copies"), "clique").toDF("id", "links", "root")
 
 
 def _tiles(points: DataFrame, block_rows: int, save: Save) -> DataFrame:
@@ -186,6 +190,13 @@ def _tiles(points: DataFrame, block_rows: int, save: Save) -> DataFrame:
     )
 
 
+def _in_passes(tiles: DataFrame, stored_bytes: int) -> list[DataFrame]:
+    """Divide a large table's buckets, so that not all copies of a vector are on disk at once."""
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
+    passes = min(stored_bytes // (cores * PASS_BYTES_PER_CORE) + 1, MAX_PASSES)
+    return [tiles.where(F.pmod(F.xxhash64("bucket"), passes) == n) for n in range(passes)]
+
+
 def _verify_tiles(batch: pa.RecordBatch, offsets: np.ndarray, min_cosine: float) -> np.ndarray:
     tiles = (batch[start:stop] for start, stop in pairwise(offsets))
     return np.hstack([_verify(tile, min_cosine) for tile in tiles])

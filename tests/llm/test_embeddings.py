@@ -37,7 +37,9 @@ def test_pairs_at_the_threshold_meet_at_every_table_size(rows):
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(left, right)]) >= 0.99
 
 
-def test_links_equal_those_of_all_pairs_with_crowded_buckets(spark, as_if_large):
+def test_links_equal_those_of_all_pairs_with_crowded_buckets(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(embeddings, "PASS_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(embeddings, "MAX_PASSES", 2)
     random = np.random.default_rng(0)
     originals = random.standard_normal((150, 48))
     near_threshold = at_cosine(originals, random.uniform(0.88, 0.92, (150, 1)), seed=1)
