@@ -9,6 +9,7 @@ from martwright.llm import bpe
 from martwright.llm.decontamination import find_contamination
 from martwright.llm.embeddings import link_embeddings
 from martwright.llm.language import identify_language, train_language_model
+from martwright.llm.lexicon import Lexicon, learn_lexicon
 from martwright.llm.minhash import group_near_duplicates
 from martwright.llm.pii import KINDS, find_pii
 from martwright.llm.pretokens import vocabulary_path
@@ -16,7 +17,7 @@ from martwright.llm.repeats import remove_repeats
 from martwright.llm.sharding import assign_shards, stored_size
 from martwright.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels
 from martwright.llm.token_counts import count_tokens
-from martwright.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from martwright.llm.toxicity import score_toxicity
 from martwright.llm.transducer import Merges
 
 TOXIC_SCORE = 0.5

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from martwright.llm import jobs
 from martwright.llm.levenshtein import LexiconAutomaton
-from martwright.llm.toxicity import Lexicon, Term, learn_lexicon, score_toxicity
+from martwright.llm.lexicon import Lexicon, Term, learn_lexicon
+from martwright.llm.toxicity import score_toxicity
 from martwright.llm.words import Words
 from tests.llm.oracles import ODD_TEXTS, by_id, documents, edit_distance, prose, stored
 from tests.support import frame
