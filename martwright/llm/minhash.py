@@ -5,28 +5,35 @@ with a leader, the smallest id in its largest bucket, which settles a tight grou
 however large it is. Two documents of a bucket that are not both close to the same leader still
 have to meet. They are dealt into blocks of bounded size, and a task compares two blocks by a
 matrix product and returns a spanning forest. No candidate is dropped and no pairs are listed.
+
+Boilerplate can fill a bucket with a crowd of documents that have little else in common. Such a
+crowd is bucketed anew by each document's rarest shingles, of which any two similar ones must share
+one (the prefix filter of Chaudhuri et al., ICDE 2006).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import matrix_array
+from martwright.llm.arrays import matrix_array, owners
 from martwright.llm.clusters import smallest_reachable, spanning_links
-from martwright.llm.shingles import ShingleSets, are_similar, bands_needed
-from martwright.llm.tasks import annotate, map_groups, plain_text, spread, workspace
+from martwright.llm.shingles import ShingleSets, are_similar, bands_needed, prefix_lengths
+from martwright.llm.tasks import annotate, flat_map, map_groups, plain_text, spread, workspace
 from martwright.operators.lookup import join_lookup
 from martwright.sources.scratch import Save, materialize
 
 BLOCK_DOCUMENTS = 400
 # A document takes one more place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 1_024
+# Beyond this many blocks, counting shingles is cheaper than sending each text to every block.
+CROWD_BLOCKS = 8
 _DIGEST = ["digest_a", "digest_b"]
 
 
@@ -52,7 +59,7 @@ def group_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), plain_text().alias("text"))
     sketch = partial(_sketch, width=shingle_words, bands=bands_needed(threshold, miss_rate))
     fields = "n_shingles long, digest_a long, digest_b long, buckets array<long>"
-    rule = {"width": shingle_words, "threshold": threshold}
+    rule = _Rule(shingle_words, threshold, block_documents)
     with workspace(docs.sparkSession) as save:
         sketches = save(annotate(spread(texts), sketch, [F.col("text")], fields).drop("text"))
         sets = save(
@@ -60,11 +67,7 @@ def group_near_duplicates(
             .groupBy(*_DIGEST, "n_shingles", "buckets")
             .agg(F.min("id").alias("id"))
         )
-        members = save(_bucket_members(sets, save))
-        candidates = save(_compare_with_leaders(texts, members, partial(_are_close, **rule), save))
-        tiles = _open_tiles(candidates, members, block_documents, save)
-        forests = map_groups(tiles, ["tile"], partial(_link_tiles, **rule), "id long, leader long")
-        links = forests.union(candidates.where("close").select("id", "leader"))
+        links = _links(texts, sets.select("id", F.explode("buckets").alias("bucket")), rule, save)
         components = save(
             sets.join(smallest_reachable(links, save), "id", "left").select(
                 *_DIGEST, F.coalesce("component_id", "id").alias("component_id")
@@ -101,69 +104,108 @@ def _sketch(texts: pa.Array, width: int, bands: int) -> tuple:
     return sets.sizes, *sets.digests(), matrix_array(sets.buckets(bands))
 
 
-def _bucket_members(sets: DataFrame, save: Save) -> DataFrame:
-    """The entries of the buckets that hold several sets, with each bucket's size and first id."""
-    entries = sets.select("id", F.explode("buckets").alias("bucket"))
+@dataclass(frozen=True)
+class _Rule:
+    """When two texts are linked, and the work on batches of texts that follows from it."""
+
+    width: int
+    threshold: float
+    block_places: int
+
+    def compare_pairwise(self, texts: pa.Array, others: pa.Array) -> tuple:
+        """Whether each text is close to the other beside it, and its places in a block."""
+        own, theirs = ShingleSets.of(texts, self.width), ShingleSets.of(others, self.width)
+        shared = (np.intersect1d(own[i], theirs[i], assume_unique=True) for i in range(len(texts)))
+        common = np.fromiter(map(len, shared), np.int64)
+        close = are_similar(common, own.sizes + theirs.sizes, self.threshold)
+        return close, 1 + own.sizes // _SHINGLES_PER_PLACE
+
+    def link_tiles(self, batch: pa.RecordBatch, tiles: np.ndarray) -> np.ndarray:
+        """Both ends of the links of a spanning forest for each tile."""
+        sets, links = ShingleSets.of(batch["text"], self.width), []
+        for start, stop in pairwise(tiles):
+            offsets = sets.offsets[start : stop + 1]
+            tile = ShingleSets(sets.hashes[offsets[0] : offsets[-1]], offsets - offsets[0])
+            size_sums = np.add.outer(tile.sizes, tile.sizes)
+            similar = are_similar(tile.intersections(), size_sums, self.threshold)
+            links.append(start + np.array(spanning_links(*np.nonzero(similar), stop - start)))
+        return batch["id"].to_numpy()[np.hstack(links)]
+
+    def list_shingles(self, ids: pa.Array, texts: pa.Array) -> tuple:
+        """Each shingle with its text's id and digest, and how many of them make the prefix."""
+        sets = ShingleSets.of(texts, self.width)
+        rows, prefixes = owners(sets.offsets), prefix_lengths(sets.sizes, self.threshold)
+        return sets.hashes.view(np.int64), ids.take(rows), sets.digests()[0][rows], prefixes[rows]
+
+
+def _links(
+    texts: DataFrame, entries: DataFrame, rule: _Rule, save: Save, split_crowds: bool = True
+) -> DataFrame:
+    """Confirmed links that connect any two similar texts which `entries` puts into one bucket."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    return join_lookup(entries, save(buckets.where("size > 1")), ["bucket"])
+    members = save(join_lookup(entries, save(buckets.where("size > 1")), ["bucket"]))
+    candidates = save(_compare_with_leaders(texts, members, rule, save))
+    blocks = F.ceil(F.sum("places") / rule.block_places)
+    is_crowd = (blocks > CROWD_BLOCKS) & ~F.bool_or("close") & F.lit(split_crowds)
+    parties = save(candidates.groupBy("party").agg(blocks.alias("blocks"), is_crowd.alias("crowd")))
+    tiles = _open_tiles(candidates, members, parties, save)
+    forests = map_groups(tiles, ["tile"], rule.link_tiles, "id long, leader long")
+    links = forests.union(candidates.where("close").select("id", "leader"))
+    if parties.where("crowd").isEmpty():
+        return links
+    crowd = join_lookup(candidates, parties.where("crowd"), ["party"], "semi").select("id", "text")
+    crowd = save(crowd)
+    rebucketed = save(_rarest_shingles(crowd, rule, save))
+    return links.union(_links(crowd, rebucketed, rule, save, split_crowds=False))
 
 
 def _compare_with_leaders(
-    texts: DataFrame, members: DataFrame, are_close: partial, save: Save
+    texts: DataFrame, members: DataFrame, rule: _Rule, save: Save
 ) -> DataFrame:
-    """Each member once: its `text`, its `leader`, whether it is `close` to that, and its places."""
+    """Each member once: its `text`, its `leader`, whether it is `close` to that, and its `party`.
+
+    A party is the documents that are close to one leader, or those that follow it but are not.
+    """
     leader = F.min_by("first", F.struct(-F.col("size"), "first")).alias("leader")
     leaders = save(members.groupBy("id").agg(leader))
     candidates = save(texts.join(leaders, "id").distinct())
     leading = candidates.select(F.col("id").alias("leader"), F.col("text").alias("leading"))
     pairs = join_lookup(candidates, leading.join(leaders, "leader", "semi"), ["leader"])
     inputs = [F.col("text"), F.col("leading")]
-    return annotate(pairs, are_close, inputs, "close boolean, places long").drop("leading")
-
-
-def _are_close(texts: pa.Array, leading: pa.Array, width: int, threshold: float) -> tuple:
-    own, theirs = ShingleSets.of(texts, width), ShingleSets.of(leading, width)
-    common = [len(np.intersect1d(own[i], theirs[i], assume_unique=True)) for i in range(len(texts))]
-    close = are_similar(np.array(common), own.sizes + theirs.sizes, threshold)
-    return close, 1 + own.sizes // _SHINGLES_PER_PLACE
+    compared = annotate(pairs, rule.compare_pairwise, inputs, "close boolean, places long")
+    return compared.drop("leading").withColumn("party", F.xxhash64("leader", "close"))
 
 
 def _open_tiles(
-    candidates: DataFrame, members: DataFrame, block_places: int, save: Save
+    candidates: DataFrame, members: DataFrame, parties: DataFrame, save: Save
 ) -> DataFrame:
     """Send texts to tiles so that any two meet that share a bucket and are not yet connected.
 
-    A party is the documents that are close to one leader, or those that are not. Each party is cut
-    into blocks. A document visits all blocks of every party with which it shares a bucket.
+    Each party is cut into blocks, and a document visits all blocks of every party with which it
+    shares a bucket. Two documents that are both in crowds are left to their rarest shingles.
     """
-    parties = candidates.withColumn("party", F.xxhash64("leader", "close"))
-    blocks = F.ceil(F.sum("places") / block_places).alias("blocks")
-    party_blocks = save(parties.groupBy("party").agg(blocks))
-    seated = join_lookup(parties.drop("text"), party_blocks, ["party"])
-    own_block = F.xxhash64("party", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
-    seats = seated.select("id", "close", "party", "blocks", own_block)
-    entries = save(members.select("id", "bucket").join(seats, "id"))
-    hosts = save(entries.select("bucket", F.col("party").alias("host"), "blocks").distinct())
-    visited = F.xxhash64("host", "number")
+    own_block = F.xxhash64("party", F.pmod(F.xxhash64("id"), "blocks"))
+    seats = join_lookup(candidates.select("id", "close", "party"), parties, ["party"])
+    guests = save(members.select("id", "bucket").join(seats.withColumn("block", own_block), "id"))
+    hosts = guests.select("bucket", F.struct(*parties.columns).alias("host")).distinct()
+    tile = F.xxhash64(F.sort_array(F.array("block", F.xxhash64("host.party", "number"))))
     visits = (
-        join_lookup(entries.drop("blocks"), hosts, ["bucket"])
-        .where("NOT close OR host != party")
-        .select("id", "block", "host", "blocks")
+        join_lookup(guests, save(hosts), ["bucket"])
+        .where("NOT (close AND party = host.party) AND NOT (crowd AND host.crowd)")
+        .select("id", "block", "host")
         .distinct()
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("host.blocks") - 1)))
         .groupBy("id")
-        .agg(F.collect_set(F.xxhash64(F.sort_array(F.array("block", visited)))).alias("tiles"))
+        .agg(F.collect_set(tile).alias("tiles"))
     )
     return candidates.join(visits, "id").select(F.explode("tiles").alias("tile"), "id", "text")
 
 
-def _link_tiles(
-    batch: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float
-) -> np.ndarray:
-    sets, ids, links = ShingleSets.of(batch["text"], width), batch["id"].to_numpy(), []
-    for start, stop in pairwise(tiles):
-        offsets = sets.offsets[start : stop + 1]
-        tile = ShingleSets(sets.hashes[offsets[0] : offsets[-1]], offsets - offsets[0])
-        similar = are_similar(tile.intersections(), np.add.outer(tile.sizes, tile.sizes), threshold)
-        links.append(start + np.array(spanning_links(*np.nonzero(similar), stop - start)))
-    return ids[np.hstack(links)]
+def _rarest_shingles(texts: DataFrame, rule: _Rule, save: Save) -> DataFrame:
+    """`id` and `bucket` for the shingles that make up each text's prefix, the rarest first."""
+    fields = "bucket long, id long, digest long, prefix long"
+    shingles = save(flat_map(texts, rule.list_shingles, fields))
+    recurring = save(shingles.groupBy("bucket").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("id", "digest").orderBy("count", "bucket"))
+    ranked = join_lookup(shingles, recurring, ["bucket"], "left").withColumn("rank", rank)
+    return ranked.where("rank <= prefix AND count > 1").select("id", "bucket")

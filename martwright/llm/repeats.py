@@ -72,7 +72,7 @@ def remove_repeats(
         packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
         cuts = materialize(spans.groupBy(*ROW_KEY).agg(F.collect_set(packed).alias("_spans")))
     fields = "n_bytes long, n_removed long, span_starts array<int>, span_stops array<int>"
-    marked = keyed.join(cuts, ROW_KEY, "left")
+    marked = keyed.drop("_spans").join(cuts, ROW_KEY, "left")
     cut = annotate(marked, _cut_texts, [data, F.col("_spans")], f"{fields}, kept binary")
     return cut.drop(*ROW_KEY, "_spans")
 

@@ -115,5 +115,15 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
 
 def are_similar(common: np.ndarray, size_sum: np.ndarray, threshold: float) -> np.ndarray:
     """Whether Jaccard similarities reach a threshold, in integers so that a tie is exact."""
-    exact = Fraction(threshold).limit_denominator(10**6)
+    exact = _as_fraction(threshold)
     return common * exact.denominator >= (size_sum - common) * exact.numerator
+
+
+def prefix_lengths(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """One more than the shingles of a set that a similar set may lack."""
+    spare = 1 - _as_fraction(threshold)
+    return sizes * spare.numerator // spare.denominator + 1
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)

@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from martwright.llm import jobs
+from martwright.llm import jobs, minhash
 from martwright.llm.minhash import drop_near_duplicates, group_near_duplicates
 from martwright.llm.shingles import ShingleSets
+from martwright.llm.tasks import map_groups
 from tests.llm.oracles import ODD_TEXTS, by_id, documents, near_duplicate_rows, prose, stored
 from tests.support import bag, frame
 
@@ -45,6 +46,21 @@ def test_groups_equal_those_of_all_pairs_with_crowded_buckets(spark, as_if_large
     assert by_id(found) == near_duplicate_rows(dict(enumerate(texts)), 85)
 
 
+def test_a_crowd_with_common_boilerplate_is_split_by_rare_shingles(spark, monkeypatch):
+    shipped = []
+
+    def counting_map_groups(tiles, *arguments):
+        shipped.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "map_groups", counting_map_groups)
+    texts = [f"{prose(0, 150)} {prose(seed, 40)}" for seed in range(1, 400)]
+    texts += [edited(text, edits, 0) for text in texts[100:130] for edits in (2, 3)]
+    found = group_near_duplicates(documents(spark, texts), 0.85, block_documents=1)
+    assert by_id(found) == near_duplicate_rows(dict(enumerate(texts)), 85)
+    assert len(shipped) == 2 and sum(shipped) < len(texts) ** 2 / 10
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
     stay = [(1, text), (3, None), (4, None), (5, "twice"), (None, text)]
