@@ -19,7 +19,7 @@ MIN_SIZE = 64
 TABLE_SHIFT = 48
 
 _TRANSFORMS = 3
-_TRIAL_PAIRS = 1_000
+_TRIAL_PAIRS, _TRIAL_COMPONENTS = 1_000, 2**22
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -49,12 +49,13 @@ class CrossPolytopeHash:
         How often one table misses a pair right at the threshold is measured on random pairs.
         """
         one = cls(size, max(size.bit_length(), (rows * PROBES // BUCKET_ROWS).bit_length()))
-        first, other = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, size))
+        trials = min(_TRIAL_PAIRS, _TRIAL_COMPONENTS // size + 1)
+        first, other = np.random.default_rng(0).standard_normal((2, trials, size))
         first = _unit(first)
         other = _unit(other - first * (first * other).sum(axis=1, keepdims=True))
         second = min_cosine * first + math.sqrt(1 - min_cosine**2) * other
         met = (one.buckets(first)[:, :, None] == one.buckets(second)[:, None]).any(axis=(1, 2))
-        missed = (np.sum(~met) + 3) / (_TRIAL_PAIRS + 6)
+        missed = (np.sum(~met) + 3) / (trials + 6)
         return replace(one, tables=math.ceil(math.log(miss_rate) / math.log(missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
