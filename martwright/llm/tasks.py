@@ -43,10 +43,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to the cores, since one task may be all that its scan gets."""
+    """Deal a small table of few files out to the cores, since its scan may be a single task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if PIECE_BYTES < size < cores * _SMALL_BYTES_PER_CORE:
+    if PIECE_BYTES < size < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores:
         return rows.repartition(min(cores, size // PIECE_BYTES + 1))
     return rows
 
