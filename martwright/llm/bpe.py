@@ -42,7 +42,8 @@ from martwright.llm.tasks import (
     with_row_key,
     workspace,
 )
-from martwright.sources.scratch import materialize
+from martwright.operators.lookup import join_lookup
+from martwright.sources.scratch import Save, materialize
 
 COMMON_WORDS = 2**18
 COMMON_WORD_BYTES = 32
@@ -89,20 +90,18 @@ def encode(
     `common_words` words of at most 32 bytes.
     """
     spark = docs.sparkSession
-    keyed = spread(with_row_key(docs))
-    encode_words = partial(_encode_words, ranks=spark.sparkContext.broadcast(dict(ranks)))
+    keyed = spread(with_row_key(docs)).drop("_fills")
+    shared_ranks = spark.sparkContext.broadcast(dict(ranks))
+    commonest = _commonest_words(keyed, common_words)
     with workspace(spark) as save:
-        commonest = _commonest_words(keyed, common_words)
-        encoded = encode_words(commonest.repartition(spark.sparkContext.defaultParallelism))
-        table = encoded.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        dealt_out = commonest.repartition(spark.sparkContext.defaultParallelism)
+        table = _encode_words(dealt_out, shared_ranks).toArrow()
+        table = table.sort_by([("count", "descending"), ("word", "ascending")])
         common = spark.sparkContext.broadcast(table.select(["word", "ids"]).combine_chunks())
-
-        texts = keyed.select(*ROW_KEY, plain_text().alias("text"))
-        fields = "_row_id long, _row_text int, position int, word binary"
-        rare = save(flat_map(texts, partial(_rare_words, common=common), fields, _PIECE_BYTES))
-        dictionary = save(encode_words(rare.select("word").distinct()))
+        # A text's words are scattered over all tasks, so none could be aggregated before this.
+        by_text = _encode_rare_words(keyed, common, shared_ranks, save).repartition(*ROW_KEY)
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        fills = materialize(rare.join(dictionary, "word").groupBy(*ROW_KEY).agg(in_order.alias("_fills")))
+        fills = materialize(by_text.groupBy(*ROW_KEY).agg(in_order.alias("_fills")))
 
     outline, assemble = partial(_outline, common=common), partial(_assemble, common=common)
     outlines = annotate(keyed, outline, [plain_text()], "_outline binary", _PIECE_BYTES)
@@ -156,13 +155,28 @@ def _encode_words(words: DataFrame, ranks: Broadcast) -> DataFrame:
     return annotate(words, encode_each, [F.col("word")], "ids array<int>")
 
 
+def _encode_rare_words(
+    docs: DataFrame, common: Broadcast, ranks: Broadcast, save: Save
+) -> DataFrame:
+    """The text, `position` and `ids` of every word that is not common, stored with `save`."""
+    texts = docs.select(*ROW_KEY, plain_text().alias("text"))
+    fields = "_row_id long, _row_text int, position int, word binary"
+    exploded = flat_map(texts, partial(_rare_words, common=common), fields, _PIECE_BYTES)
+    with workspace(docs.sparkSession) as save_briefly:
+        rare = save_briefly(exploded)
+        dictionary = save_briefly(_encode_words(rare.select("word").distinct(), ranks))
+        return save(join_lookup(rare, dictionary, ["word"]).drop("word"))
+
+
 def _look_up(texts: pa.Array, common: Broadcast) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of some texts, their offsets, and their numbers from 1 among the common words."""
     words, offsets = split_words(texts)
     return words, offsets, pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
 
 
-def _rare_words(row_ids: pa.Array, row_texts: pa.Array, texts: pa.Array, common: Broadcast) -> tuple:
+def _rare_words(
+    row_ids: pa.Array, row_texts: pa.Array, texts: pa.Array, common: Broadcast
+) -> tuple:
     words, offsets, numbers = _look_up(texts, common)
     rare = np.flatnonzero(numbers == _GAP)
     rows = owners(offsets)[rare]
