@@ -66,7 +66,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids` and `n_tokens`. The `text` is now what the ids decode to; null is empty."""
     ranks = bpe.read_ranks(vocabulary_path(ENCODING_VOCABULARY))
-    tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
+    tokens = bpe.encode(docs, ranks, round_trip=True)
     counted = tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
     return counted.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 

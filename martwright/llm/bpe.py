@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import (
@@ -81,13 +81,18 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], common_words: int = COMMON_WORDS
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    common_words: int = COMMON_WORDS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Replace the `text` of documents by `token_ids`, as tiktoken's `encode_ordinary` gives them.
 
     A null or empty text has no tokens. `doc_id` may be null or shared, repeated rows stay, and
     other columns are kept, except an earlier `token_ids`. The broadcast table has at most
     `common_words` words of at most 32 bytes.
+
+    `round_trip` also does what `decode` does, without a second Python worker for every task.
     """
     spark = docs.sparkSession
     keyed = spread(with_row_key(docs)).drop("_fills")
@@ -103,10 +108,18 @@ def encode(
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         fills = materialize(by_text.groupBy(*ROW_KEY).agg(in_order.alias("_fills")))
 
-    outline, assemble = partial(_outline, common=common), partial(_assemble, common=common)
+    token_bytes = _broadcast_token_bytes(spark, ranks) if round_trip else None
+
+    def assemble(outlines: pa.Array, fills: pa.Array) -> tuple:
+        token_ids = _assemble(outlines, fills, common)
+        return (token_ids, *_join_bytes(token_ids, token_bytes)) if round_trip else (token_ids,)
+
+    outline = partial(_outline, common=common)
     outlines = annotate(keyed, outline, [plain_text()], "_outline binary", _PIECE_BYTES)
-    parts = outlines.drop("text").join(fills, ROW_KEY, "left")
-    tokens = annotate(parts, assemble, [F.col("_outline"), F.col("_fills")], "token_ids array<int>")
+    # The fills grow with the corpus, and a broadcast would chain two Python workers in one task.
+    parts = outlines.drop("text").join(fills.hint("merge"), ROW_KEY, "left")
+    fields = "token_ids array<int>" + (", decoded binary" if round_trip else "")
+    tokens = annotate(parts, assemble, [F.col("_outline"), F.col("_fills")], fields)
     return tokens.drop(*ROW_KEY, "_outline", "_fills")
 
 
@@ -116,17 +129,21 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty list gives no bytes, and a list with a null or unknown id gives null. Repeated
     rows stay, and an earlier column `decoded` is replaced.
     """
+    join_bytes = partial(_join_bytes, table=_broadcast_token_bytes(rows.sparkSession, ranks))
+    return annotate(rows, join_bytes, [F.col("token_ids").cast("array<int>")], "decoded binary")
+
+
+def _broadcast_token_bytes(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
+    """The bytes of each id, and at the end a null for all unknown ones."""
     tokens = {rank: token for token, rank in ranks.items()}
     by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
-    table = rows.sparkSession.sparkContext.broadcast(by_id)
+    return spark.sparkContext.broadcast(by_id)
 
-    def join_bytes(token_ids: pa.Array) -> tuple:
-        ids, offsets = flat_values(token_ids)
-        ids = np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), len(table.value) - 1)
-        parts = list_array(table.value.take(ids), offsets)
-        return (pc.binary_join(parts, b""),)
 
-    return annotate(rows, join_bytes, [F.col("token_ids").cast("array<int>")], "decoded binary")
+def _join_bytes(token_ids: pa.Array, table: Broadcast) -> tuple:
+    ids, offsets = flat_values(token_ids)
+    ids = np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), len(table.value) - 1)
+    return (pc.binary_join(list_array(table.value.take(ids), offsets), b""),)
 
 
 def _commonest_words(docs: DataFrame, limit: int) -> DataFrame:
@@ -206,11 +223,11 @@ def _read_outlines(outlines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(lasts, offsets)
 
 
-def _assemble(outlines: pa.Array, fills: pa.Array, common: Broadcast) -> tuple:
+def _assemble(outlines: pa.Array, fills: pa.Array, common: Broadcast) -> pa.Array:
     numbers, offsets = _read_outlines(outlines)
     gaps = numbers == _GAP
     numbers[gaps] = len(common.value) + 1 + np.arange(gaps.sum())
     known = common.value["ids"]
     encodings = pa.concat_arrays([*known.chunks, fills.flatten().cast(known.type)])
     ids, word_offsets = flat_values(encodings.take(numbers - 1))
-    return (list_array(ids, word_offsets[offsets]),)
+    return list_array(ids, word_offsets[offsets])

@@ -87,7 +87,7 @@ def bpe_round_trip(
     """Encode every document and decode it again, with digests of the ids and the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_path(ENCODING_VOCABULARY, tokenizer_dir))
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
+    return bpe.encode(_texts(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),

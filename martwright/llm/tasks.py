@@ -77,6 +77,7 @@ def annotate(
         for batch in batches:
             for piece in _pieces(pa.RecordBatch.from_struct_array(batch), piece_bytes):
                 yield _batch(compute(*piece.columns), arrow_schema).to_struct_array()
+        _release_memory()
 
     # The mark only keeps the optimizer from repeating the call for each use of its result.
     udf = F.arrow_udf(run, schema).asNondeterministic()
@@ -95,6 +96,7 @@ def flat_map(
         for batch in batches:
             for piece in _pieces(batch, piece_bytes):
                 yield _batch(compute(*piece.columns), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -109,10 +111,16 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, fields: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in _whole_groups(batches, keys):
             yield _batch(compute(batch, offsets), arrow_schema)
+        _release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, fields)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle workers, and Arrow would keep in each all the memory that it ever used."""
+    pa.default_memory_pool().release_unused()
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
