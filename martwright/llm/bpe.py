@@ -50,7 +50,7 @@ COMMON_WORD_BYTES = 32
 SAMPLE_DOCUMENTS = 50_000
 
 _GAP = 0
-_PIECE_BYTES = 3 * PIECE_BYTES
+_PIECE_BYTES = 3 * PIECE_BYTES // 2
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
