@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 HASH_BASE = 0x9E3779B97F4A7C15
+HASHED_AT_ONCE = 2**16
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -129,3 +130,17 @@ class PrefixHashes:
     def windows(self, width: int) -> np.ndarray:
         """The hashes of all stretches of one width, by their start."""
         return self.of(slice(max(len(self._sums) - width, 0)), slice(width, None))
+
+
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A well-mixed hash of each `values[start:stop]`, for starts and stops that both ascend.
+
+    Prefix hashes take 16 bytes per value, so they are made for a few stretches at a time.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + 1, HASHED_AT_ONCE))
+    for first, last in pairwise(np.unique([*cuts, len(starts)]).tolist()):
+        some, origin = slice(first, last), starts[first]
+        prefixes = PrefixHashes(values[origin : stops[last - 1]])
+        hashes[some] = mix(prefixes.of(starts[some] - origin, stops[some] - origin))
+    return hashes

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Alphabet, PrefixHashes, list_array, offsets_of, ranges
 from martwright.llm.tasks import ROW_KEY, flat_map, plain_text, spread, with_row_key, workspace
-from martwright.llm.words import Words
+from martwright.llm.words import Section, Words
 from martwright.operators.lookup import join_lookup
 from martwright.sources.scratch import materialize
 
@@ -98,9 +98,10 @@ class Templates:
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        words = Words(texts, joiners=".,:/", joins=str.isdigit)
+        words = Words(Section.whole(texts), joiners=".,:/", joins=str.isdigit)
         self.words, self.offsets = words.hashes(), words.offsets
-        listed = pd.Index(Words(NUMBER_WORDS + UNIT_WORDS).hashes()).get_indexer(self.words)
+        slot_words = Words(Section.whole(NUMBER_WORDS + UNIT_WORDS))
+        listed = pd.Index(slot_words.hashes()).get_indexer(self.words)
         first, second = (Alphabet(words.points[words.starts + i]) for i in range(2))
         self.kinds = np.zeros(len(listed), np.int8)
         self.kinds[first.map(str.isupper, bool) & second.map(str.islower, bool)] = NAME

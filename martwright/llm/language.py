@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import PrefixHashes, mix, offsets_of, ranges, row_sums
 from martwright.llm.tasks import PIECE_BYTES, annotate, plain_text, spread
-from martwright.llm.words import Words, is_letter
+from martwright.llm.words import Section, Words, is_letter, sections
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2_000
@@ -43,16 +43,17 @@ class LanguageModel:
     min_confidence: float = 0.5
 
     def logits(self, texts: Sequence[str]) -> np.ndarray:
-        """A row per text. Each distinct word of the batch is embedded only once."""
-        words = Words(texts, is_letter)
+        """A row per text, from the mean embedding of all its n-grams."""
+        *sums, counts = sum(self._totals(Words(section, is_letter)) for section in sections(texts))
+        return (np.array(sums) / np.maximum(counts, 1)).T @ self.weights
+
+    def _totals(self, words: Words) -> np.ndarray:
+        """Per text, the sum in each dimension and then the count. A word is embedded only once."""
         examples, numbers = words.distinct()
         buckets, offsets = _subwords(words, examples)
-        sums = [
-            row_sums(row_sums(values.take(buckets), offsets).take(numbers), words.offsets)
-            for values in self.embeddings
-        ]
-        counts = row_sums(np.diff(offsets)[numbers], words.offsets)
-        return (np.array(sums) / np.maximum(counts, 1)).T @ self.weights
+        per_word = [row_sums(values.take(buckets), offsets) for values in self.embeddings]
+        per_word.append(np.diff(offsets))
+        return np.array([row_sums(values.take(numbers), words.offsets) for values in per_word])
 
 
 def train_language_model(
@@ -148,7 +149,7 @@ def _descend(languages: list[str], passages: np.ndarray, truth: np.ndarray) -> L
     weights = random.standard_normal((DIMENSIONS, len(languages))).astype(np.float32)
     if not languages:
         return LanguageModel(languages, embeddings, weights)
-    words = Words(passages, is_letter)
+    words = Words(Section.whole(passages), is_letter)
     buckets, offsets = _subwords(words, np.arange(len(words.starts)))
     offsets = offsets[words.offsets]
     balanced = 1 / np.bincount(truth)[truth] / len(languages)

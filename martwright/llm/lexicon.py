@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,7 +22,7 @@ from martwright.llm.arrays import flat_values, list_array, owners, row_sums
 from martwright.llm.context import context_weight
 from martwright.llm.levenshtein import OPEN_END, LexiconAutomaton
 from martwright.llm.tasks import flat_map, plain_text, spread, workspace
-from martwright.llm.words import Words
+from martwright.llm.words import Words, sections
 
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 5_000
@@ -75,6 +75,11 @@ class Lexicon:
         return LexiconAutomaton(words, [len(term.weights) - 1 for term in self.terms])
 
 
+def masked_words(texts: pa.Array) -> Iterator[Words]:
+    """The words of some texts, section by section, in which `MASKS` may stand for letters."""
+    return (Words(section, joiners=MASKS) for section in sections(texts.to_pylist()))
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
@@ -113,9 +118,13 @@ def _sightings(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
     """Per word the number of clean texts with it, and its neighbours in each toxic one.
 
     Toxic texts are counted by distinct neighbours, so copies of one text count as one. A stem gets
-    the sightings of all its words.
+    the sightings of all its words. Each section of a very long text counts as a text.
     """
-    words = Words(texts.to_pylist(), joiners=MASKS)
+    seen = pa.concat_tables(_section_sightings(words, toxic) for words in masked_words(texts))
+    return [column.combine_chunks() for column in seen.columns]
+
+
+def _section_sightings(words: Words, toxic: pa.Array) -> pa.Table:
     examples, numbers = words.distinct()
     rows, hashes = owners(words.offsets), words.hashes().view(np.int64)
     neighbours, same_text = np.zeros(len(rows), np.int64), rows[1:] == rows[:-1]
@@ -132,8 +141,7 @@ def _sightings(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
         stems = pc.binary_join_element_wise(beginnings, OPEN_END, "")
         seen.append(pa.table({"word": stems.take(numbers), **places}).filter(lengths >= length))
     per_word = pa.concat_tables(seen).group_by(["word", "context"], use_threads=False)
-    per_word = per_word.aggregate([("clean", "sum")])
-    return [column.combine_chunks() for column in per_word.columns]
+    return per_word.aggregate([("clean", "sum")])
 
 
 def _suspects(counts: DataFrame, max_terms: int) -> dict[str, float]:
@@ -163,13 +171,14 @@ def _fit(suspects: dict[str, float], examples: DataFrame) -> Lexicon:
     """
     automaton = LexiconAutomaton(list(suspects), [0] * len(suspects))
 
-    def matches(texts: pa.Array, toxic: pa.Array) -> tuple:
-        words = Words(texts.to_pylist(), joiners=MASKS)
+    def meant_words(words: Words) -> tuple:
         matched, terms, _ = automaton.match(words)
-        places = zip(words.starts[matched], words.stops[matched])
-        meant = np.array([context_weight(words.text, *place) >= 1 for place in places], bool)
+        meant = np.array([context_weight(*words.in_text(word)) >= 1 for word in matched], bool)
         matched, terms = matched[meant], terms[meant]
-        spelled = [owners(words.offsets)[matched], words.hashes()[matched].view(np.int64), terms]
+        return owners(words.offsets)[matched], words.hashes()[matched].view(np.int64), terms
+
+    def matches(texts: pa.Array, toxic: pa.Array) -> tuple:
+        spelled = np.hstack([meant_words(words) for words in masked_words(texts)])
         rows, _, terms = np.unique(spelled, axis=1)
         return list_array(terms, np.searchsorted(rows, np.arange(len(texts) + 1))), toxic
 
@@ -196,9 +205,12 @@ def _without_lookalikes(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
     automaton = lexicon.automaton()
 
     def near_matches(texts: pa.Array) -> tuple:
-        words = Words(texts.to_pylist(), joiners=MASKS)
-        matched, terms, edits = automaton.match(words)
-        return words.spellings(matched[edits > 0]), terms[edits > 0], edits[edits > 0]
+        spellings, nearest = [], []
+        for words in masked_words(texts):
+            matched, terms, edits = automaton.match(words)
+            spellings += words.spellings(matched[edits > 0])
+            nearest.append((terms[edits > 0], edits[edits > 0]))
+        return spellings, *np.hstack(nearest)
 
     found = flat_map(clean.select("text"), near_matches, "spelling string, term int, edits int")
     counted = found.groupBy(*found.columns).count().orderBy(F.desc("count"), "spelling")

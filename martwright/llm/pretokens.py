@@ -12,7 +12,10 @@ from martwright.llm.arrays import Alphabet, binary_array, code_points, flat_byte
 
 # The words are the matches of this pattern, which the byte-level vocabularies share.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SECTION_BYTES = 2**18
 
+# Whether a word starts at a character depends on fewer bytes than these on either side of it.
+_CONTEXT_BYTES = 32
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # Control characters that Python takes for white space, though Unicode does not.
@@ -32,11 +35,28 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte of some UTF-8 texts, whether a match of `SPLIT_PATTERN` starts there.
+    """For each byte of some UTF-8 texts, whether a match of `SPLIT_PATTERN` starts there."""
+    flags = np.empty(len(data), bool)
+    for start in range(0, len(data), SECTION_BYTES):
+        stop = start + SECTION_BYTES
+        first = _next_character(data, max(start - _CONTEXT_BYTES, 0))
+        last = _next_character(data, min(stop + _CONTEXT_BYTES, len(data)))
+        found = _starts_in_section(data[first:last], np.clip(offsets, first, last) - first)
+        flags[start:stop] = found[start - first : stop - first]
+    return flags
+
+
+def _next_character(data: np.ndarray, place: int) -> int:
+    while place < len(data) and data[place] & 0xC0 == 0x80:
+        place += 1
+    return place
+
+
+def _starts_in_section(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A word is a run of one class of characters, with two exceptions.
 
-    A word is a run of one class of characters, with two exceptions. The last of a run of white
-    space is split off, and joins the next word if it is a blank. And an apostrophe that starts a
-    word takes an English ending with it.
+    The last of a run of white space is split off, and joins the next word if it is a blank. And an
+    apostrophe that starts a word takes an English ending with it.
     """
     places = np.flatnonzero(data & 0xC0 != 0x80)
     points = code_points(data.tobytes().decode() + "\0" * 3)

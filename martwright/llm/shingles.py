@@ -12,13 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from martwright.llm.arrays import (
-    PrefixHashes,
     flat_bytes,
     mix,
     offsets_of,
     owners,
     ranges,
     row_sums,
+    stretch_hashes,
 )
 
 PERMUTATIONS_PER_BAND = 3
@@ -38,16 +38,11 @@ class ShingleSets:
 
         Words are parted by ASCII white space, and A to Z count as a to z.
         """
-        closed = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
-        data, text_offsets = flat_bytes(closed)
-        inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        words = mix(PrefixHashes(data).of(edges[::2], edges[1::2]))
-        word_offsets = np.searchsorted(edges[::2], text_offsets)
+        words, word_offsets = _hashed_words(texts)
         widths = np.minimum(np.diff(word_offsets), width)
         counts = np.diff(word_offsets) - widths + (widths > 0)
         starts, offsets = ranges(word_offsets[:-1], counts), offsets_of(counts)
-        hashes = mix(PrefixHashes(words).of(starts, starts + np.repeat(widths, counts)))
+        hashes = stretch_hashes(words, starts, starts + np.repeat(widths, counts))
         for start, stop in pairwise(offsets.tolist()):
             hashes[start:stop].sort()
         is_new = hashes != np.roll(hashes, 1)
@@ -125,5 +120,14 @@ def prefix_lengths(sizes: np.ndarray, threshold: float) -> np.ndarray:
     return sizes * spare.numerator // spare.denominator + 1
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
+    data, text_offsets = flat_bytes(closed)
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, stops = edges[::2], edges[1::2]
+    return stretch_hashes(data, starts, stops), np.searchsorted(starts, text_offsets)
+
+
 def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)

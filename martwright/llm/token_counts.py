@@ -9,6 +9,7 @@ associatively, so a parallel scan joins those of a text in a logarithmic number
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from martwright.llm.tasks import annotate, plain_text, spread
 from martwright.llm.transducer import START, CountingTransducer, Merges
 
 CHUNK_BYTES = 128
+SECTION_BYTES = 2**21
 MAX_STATES = 600_000
 
 # A map's entry is numbered by its chunk, shifted by this many bits, and its entry state.
@@ -59,14 +61,27 @@ class TokenCounter:
         return row_sums(self._count_ordinary(parts) + 1, offsets) - 1
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
+        """Long texts are cut at word starts, where the transducer can start afresh."""
+        data, offsets = flat_bytes(texts)
+        restarts = word_starts(data, offsets)
+        marks = range(0, len(data), SECTION_BYTES)
+        places = (mark + restarts[mark : mark + SECTION_BYTES].argmax() for mark in marks)
+        counts = np.zeros(len(texts), np.int64)
+        for start, stop in pairwise([*(place for place in places if restarts[place]), len(data)]):
+            within = np.clip(offsets, start, stop) - start
+            counts += self._count_section(data[start:stop], restarts[start:stop], within)
+        return counts
+
+    def _count_section(
+        self, data: np.ndarray, restarts: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         if self._transducer is None or len(self._transducer) > MAX_STATES:
             self._transducer = CountingTransducer(self._merges)
-        data, offsets = flat_bytes(texts)
         first_chunks = offsets_of(-(-np.diff(offsets) // self._chunk_bytes))
         rows = owners(first_chunks)
         starts = offsets[rows] + (np.arange(len(rows)) - first_chunks[rows]) * self._chunk_bytes
         stops = np.minimum(starts + self._chunk_bytes, offsets[rows + 1])
-        tape = _Tape(self._transducer, data, word_starts(data, offsets))
+        tape = _Tape(self._transducer, data, restarts)
         entries, exits, counts = _chunk_maps(tape, starts, stops, stops < offsets[rows + 1])
         totals = _scan(np.searchsorted(entries, exits), counts)
         from_start = np.searchsorted(entries, first_chunks[:-1] << _CHUNK_SHIFT | START)

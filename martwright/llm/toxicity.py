@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import owners
 from martwright.llm.context import context_weight
-from martwright.llm.lexicon import MASKS, MAX_WEIGHT, Lexicon
+from martwright.llm.lexicon import MAX_WEIGHT, Lexicon, masked_words
 from martwright.llm.tasks import annotate, plain_text, spread
-from martwright.llm.words import Words
 
 _SCORE_FIELDS = "score double, n_matches int, n_quoted int, terms array<string>"
 
@@ -33,15 +32,15 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     automaton = lexicon.automaton()
 
     def score(texts: pa.Array) -> Iterable:
-        words = Words(texts.to_pylist(), joiners=MASKS)
-        matched, terms, distances = automaton.match(words)
         found: list[list[_Match]] = [[] for _ in range(len(texts))]
-        rows, spellings = owners(words.offsets)[matched], words.spellings(matched)
-        for word, row, spelling, term, edits in zip(matched, rows, spellings, terms, distances):
-            if not edits or spelling not in lexicon.harmless:
-                context = context_weight(words.text, words.starts[word], words.stops[word])
-                weight = lexicon.terms[term].weights[edits]
-                found[row].append(_Match(spelling, edits, weight, context))
+        for words in masked_words(texts):
+            matched, terms, distances = automaton.match(words)
+            rows, spellings = owners(words.offsets)[matched], words.spellings(matched)
+            for word, row, spelling, term, edits in zip(matched, rows, spellings, terms, distances):
+                if not edits or spelling not in lexicon.harmless:
+                    context = context_weight(*words.in_text(word))
+                    weight = lexicon.terms[term].weights[edits]
+                    found[row].append(_Match(spelling, edits, weight, context))
         return zip(*(_summary(matches, lexicon.company) for matches in found))
 
     return annotate(spread(docs), score, [plain_text()], _SCORE_FIELDS)

@@ -1,14 +1,21 @@
-"""The words of a batch of texts, found for all of them at once."""
+"""The words of a batch of texts, found for many texts at once and for a long one in sections."""
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 
-from martwright.llm.arrays import Alphabet, PrefixHashes, code_points, mix, offsets_of
+from martwright.llm.arrays import Alphabet, code_points, offsets_of, stretch_hashes
+
+SECTION_CHARACTERS = 2**20
+
+# White space, and the stop and comma of scripts that leave none.
+_BETWEEN_WORDS = re.compile(r"[\s。，]")
 
 
 def is_letter(character: str) -> bool:
@@ -21,24 +28,57 @@ def is_letter_or_digit(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
 
 
+@dataclass(frozen=True, eq=False)
+class Section:
+    """The part `text[start:stop]` of a batch, which begins and ends between two words.
+
+    `text` is all texts of the batch with a line feed before and after each, at the `borders`.
+    """
+
+    text: str
+    borders: np.ndarray
+    start: int
+    stop: int
+
+    @classmethod
+    def whole(cls, texts: Sequence[str]) -> Section:
+        """One section for texts that are known to be short."""
+        text = "\n".join(["", *texts, ""])
+        borders = offsets_of(np.array([len(each) + 1 for each in texts], np.int64))
+        return cls(text, borders, 0, len(text))
+
+
+def sections(texts: Sequence[str]) -> Iterator[Section]:
+    """Sections in which each word of a batch lies once, to bound the memory for very long texts.
+
+    Only texts of over `SECTION_CHARACTERS` are cut, at places that do not depend on their batch.
+    """
+    rest = Section.whole(texts)
+    for row in np.flatnonzero(np.diff(rest.borders) > SECTION_CHARACTERS):
+        done, end = rest.borders[row : row + 2]
+        while gap := _BETWEEN_WORDS.search(rest.text, done + SECTION_CHARACTERS, end):
+            yield replace(rest, stop=gap.end())
+            rest, done = replace(rest, start=gap.start()), gap.start()
+    yield rest
+
+
 class Words:
-    """Maximal runs of word characters.
+    """The maximal runs of word characters in a section, from whose start all positions count.
 
-    All positions refer to `text`, which is the texts with a line feed before and after each.
-    `lower` holds its characters in lower case. The words of text `i` are those from `offsets[i]`
-    to `offsets[i + 1]`. One of the `joiners` continues a word if `joins` accepts the characters
-    on both sides of it.
+    `points` holds its characters, and `lower` the same in lower case. Its words of the batch's text
+    `i` are those from `offsets[i]` to `offsets[i + 1]`. One of the `joiners` continues a word if
+    `joins` accepts the characters on both sides of it.
     """
 
     def __init__(
         self,
-        texts: Sequence[str],
+        section: Section,
         is_part: Callable[[str], bool] = is_letter_or_digit,
         joiners: str = "",
         joins: Callable[[str], bool] = is_letter_or_digit,
     ) -> None:
-        self.text = "\n".join(["", *texts, ""])
-        self.points = code_points(self.text)
+        self._section = section
+        self.points = code_points(section.text[section.start : section.stop])
         alphabet = Alphabet(self.points)
         self.lower = alphabet.map(lambda character: ord(character.lower()[0]), np.uint32)
         self.inside = alphabet.map(is_part, bool)
@@ -48,12 +88,16 @@ class Words:
             self.inside[1:-1] |= sides[:-2] & joining[1:-1] & sides[2:]
         edges = np.flatnonzero(self.inside[1:] != self.inside[:-1]) + 1
         self.starts, self.stops = edges[::2], edges[1::2]
-        text_starts = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
-        self.offsets = np.searchsorted(self.starts, text_starts)
+        self.offsets = np.searchsorted(self.starts, section.borders - section.start)
+
+    def in_text(self, word: int) -> tuple[str, int, int]:
+        """The text of the whole batch, and where in it a word starts and stops."""
+        origin = self._section.start
+        return self._section.text, origin + self.starts[word], origin + self.stops[word]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word in lower case."""
-        return mix(PrefixHashes(self.lower).of(self.starts, self.stops))
+        return stretch_hashes(self.lower, self.starts, self.stops)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One occurrence of each distinct word, and for every word the number of its own."""

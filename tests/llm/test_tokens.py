@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
 import regex
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martwright.llm import bpe, jobs, token_counts
+from martwright.llm import bpe, jobs, pretokens, token_counts
 from martwright.llm.pretokens import SPLIT_PATTERN, split_words, vocabulary_path
 from martwright.llm.token_counts import TokenCounter, count_tokens
 from martwright.llm.transducer import Merges
@@ -18,6 +20,7 @@ from tests.support import bag, frame
 
 TRICKY = st.text(" \n\u00a0'strevmldA1²=.é日🙂", max_size=30)
 TEXTS = st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=6)
+SECTION_SIZES = st.sampled_from([1, 7, 2**20])
 LONG_WORDS = [" x" + "a" * 50_001, "abc" * 9_000, "=" * 5_000, prose(0, 4_000).replace(" ", "")]
 
 
@@ -49,9 +52,10 @@ def library_count():
 
 
 @settings(max_examples=300, deadline=None)
-@given(TEXTS)
-def test_words_are_the_matches_of_the_split_pattern(texts):
-    words, offsets = split_words(pa.array(texts, pa.string()))
+@given(TEXTS, SECTION_SIZES)
+def test_words_are_the_matches_of_the_split_pattern(texts, section_bytes):
+    with patch.object(pretokens, "SECTION_BYTES", section_bytes):
+        words, offsets = split_words(pa.array(texts, pa.string()))
     for text, start, stop in zip(texts, offsets, offsets[1:]):
         expected = [word.encode() for word in regex.findall(SPLIT_PATTERN, text)]
         assert words[start:stop].to_pylist() == expected
@@ -75,9 +79,10 @@ def test_unknown_ids_decode_to_null(spark, ranks):
 
 
 @settings(max_examples=200, deadline=None)
-@given(TEXTS)
-def test_counts_equal_the_library_wherever_chunks_end(tiny_chunks, library_count, texts):
-    counts = tiny_chunks.count(pa.array(texts, pa.string()))
+@given(TEXTS, SECTION_SIZES)
+def test_counts_equal_the_library_wherever_chunks_end(tiny_chunks, library_count, texts, section):
+    with patch.object(token_counts, "SECTION_BYTES", section):
+        counts = tiny_chunks.count(pa.array(texts, pa.string()))
     assert counts.tolist() == list(map(library_count, texts))
 
 

@@ -12,7 +12,7 @@ from martwright.llm import jobs
 from martwright.llm.levenshtein import LexiconAutomaton
 from martwright.llm.lexicon import Lexicon, Term, learn_lexicon
 from martwright.llm.toxicity import score_toxicity
-from martwright.llm.words import Words
+from martwright.llm.words import Section, Words
 from tests.llm.oracles import ODD_TEXTS, by_id, documents, edit_distance, prose, stored
 from tests.support import frame
 
@@ -33,7 +33,7 @@ def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
         distances = [(distance_to(term, word), i, terms[term]) for i, term in enumerate(terms)]
         if near := [(distance, i) for distance, i, allowed in distances if distance <= allowed]:
             expected.append((place, *reversed(min(near))))
-    found = LexiconAutomaton(list(terms), list(terms.values())).match(Words([" ".join(words)]))
+    found = LexiconAutomaton(list(terms), list(terms.values())).match(Words(Section.whole(words)))
     assert list(zip(*found)) == expected
 
 
