@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,28 +12,45 @@ from martwright.llm.words import Words
 
 # A term that ends in this character is a stem, which any letters may follow.
 OPEN_END = "-"
+# Pairs of a digit or sign and a letter that it is written for.
+STAND_INS = ("0o", "1i", "1l", "3e", "4a", "5s", "7t", "@a", "$s", "!i")
 
 _ROOT, _DEAD, _START, _OTHER_LETTER = 0, 0, 1, 0
+# A cost counts each edit twice, and its lowest bit tells whether the word is stylised as well.
+_EDIT, _STYLISED = 2, 1
+
+
+class _State(NamedTuple):
+    """Nodes with their costs, and half-read swaps: the letter that is due, its node and cost."""
+
+    nodes: frozenset[tuple[int, int]]
+    swaps: frozenset[tuple[int, int, int]]
 
 
 class LexiconAutomaton:
     """The intersection of a Levenshtein automaton with the trie of a lexicon.
 
-    A state is the set of trie nodes within reach of the letters read so far, each with its fewest
-    edits. States and transitions are made when a word first needs them, and from then on a letter
+    An edit adds, drops or replaces a letter, or swaps two neighbours. A stylised word draws letters
+    out or uses `STAND_INS`; however often it does so, that counts as one more edit.
+
+    A state is the set of trie nodes within reach of the letters read so far, each with its lowest
+    cost. States and transitions are made when a word first needs them, and from then on a letter
     costs one table lookup, however large the lexicon is.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: Sequence[int]) -> None:
-        self._letters = {letter: i for i, letter in enumerate(sorted(set("".join(terms))), 1)}
+        alphabet = sorted(set("".join([*terms, *STAND_INS])))
+        self._letters = {letter: i for i, letter in enumerate(alphabet, 1)}
+        self._stand_ins = [(self._letters[sign], self._letters[meant]) for sign, meant in STAND_INS]
         self._children: list[dict[int, int]] = [{}]
-        self._budget = [max(max_edits, default=0)]
+        self._budget = [_EDIT * max(max_edits, default=0)]
+        self._last_letter: list[int | None] = [None]
         self._term_at: dict[int, tuple[int, int]] = {}
         self._open_end_of: dict[int, int] = {}
         for number, (term, edits) in enumerate(zip(terms, max_edits, strict=True)):
             self._term_at[self._insert(term, edits)] = (number, edits)
-        self._states: list[frozenset[tuple[int, int]]] = []
-        self._numbers: dict[frozenset[tuple[int, int]], int] = {}
+        self._states: list[_State] = []
+        self._numbers: dict[_State, int] = {}
         self._next = np.full((2, len(self._letters) + 1), -1, np.int32)
         self._accepts = np.full((2, 2), -1, np.int32)
         self._state([])
@@ -41,7 +59,7 @@ class LexiconAutomaton:
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words within a term's edits: their numbers, their nearest terms and the distances.
 
-        Of equally near terms, the earlier one in the lexicon is taken.
+        Of equally near terms, the earlier one in the lexicon is taken. A number misspells nothing.
         """
         letters = Alphabet(words.lower).map(lambda c: self._letters.get(c, _OTHER_LETTER), np.int32)
         final = np.full(len(words.starts), _DEAD, np.int32)
@@ -52,6 +70,8 @@ class LexiconAutomaton:
             goes_on = np.flatnonzero((states != _DEAD) & words.inside[places + 1])
             running, places, states = running[goes_on], places[goes_on] + 1, states[goes_on]
         matched = np.flatnonzero(self._accepts[final, 0] >= 0)
+        is_number = np.array([spelling.isdigit() for spelling in words.spellings(matched)], bool)
+        matched = matched[~is_number | (self._accepts[final[matched], 0] == 0)]
         distances, terms = self._accepts[final[matched]].T
         return matched, terms, distances
 
@@ -65,7 +85,8 @@ class LexiconAutomaton:
             if node == len(self._children):
                 self._children.append({})
                 self._budget.append(0)
-            self._budget[node] = max(self._budget[node], edits)
+                self._last_letter.append(self._letters[letter])
+            self._budget[node] = max(self._budget[node], _EDIT * edits)
         return node
 
     def _advance(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -78,40 +99,48 @@ class LexiconAutomaton:
         return following
 
     def _step(self, state: int, letter: int) -> int:
-        """Read a letter as itself or, at the price of an edit, as surplus or as another letter."""
-        moves = []
-        for node, edits in self._states[state]:
-            children = self._children[node]
-            if edits < self._budget[node]:
-                moves += [(other, edits + 1) for other in (node, *children.values())]
+        """Read a letter as itself, as stylised, or as surplus, wrong or too early at an edit."""
+        nodes, begun = self._states[state]
+        meant = [plain for sign, plain in self._stand_ins if sign == letter]
+        moves, swaps = [(node, cost) for due, node, cost in begun if due == letter], []
+        for node, cost in nodes:
+            children, edited = self._children[node], cost + _EDIT
             if letter in children:
-                moves.append((children[letter], edits))
+                moves.append((children[letter], cost))
             if node in self._open_end_of:
-                moves.append((self._open_end_of[node], edits))
-        return self._state(moves)
-
-    def _state(self, moves: list[tuple[int, int]]) -> int:
+                moves.append((self._open_end_of[node], cost))
+            if letter == self._last_letter[node]:
+                moves.append((node, cost | _STYLISED))
+            moves += [(children[plain], cost | _STYLISED) for plain in meant if plain in children]
+            if edited <= self._budget[node]:
+                moves += [(other, edited) for other in (node, *children.values())]
+                ends = ((due, self._children[child].get(letter)) for due, child in children.items())
+                swaps += [(due, end, edited) for due, end in ends if end is not None]
+        return self._state(moves, swaps)
+
+    def _state(self, moves: list[tuple[int, int]], swaps: Iterable[tuple] = ()) -> int:
         """The state of these nodes and of those that lie a missing letter further."""
         reached: dict[int, int] = {}
         while moves:
-            node, edits = moves.pop()
-            if edits < reached.get(node, self._budget[node] + 1):
-                reached[node] = edits
+            node, cost = moves.pop()
+            if cost < reached.get(node, self._budget[node] + 1):
+                reached[node] = cost
                 if node in self._open_end_of:
-                    moves.append((self._open_end_of[node], edits))
-                if edits < self._budget[node]:
-                    moves += [(child, edits + 1) for child in self._children[node].values()]
-        state = frozenset(reached.items())
+                    moves.append((self._open_end_of[node], cost))
+                if cost + _EDIT <= self._budget[node]:
+                    moves += [(child, cost + _EDIT) for child in self._children[node].values()]
+        state = _State(frozenset(reached.items()), frozenset(swaps))
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._add(state)
         return number
 
-    def _add(self, state: frozenset[tuple[int, int]]) -> None:
+    def _add(self, state: _State) -> None:
         if len(self._states) == len(self._next):
             self._next = np.vstack([self._next, np.full_like(self._next, -1)])
             self._accepts = np.vstack([self._accepts, np.full_like(self._accepts, -1)])
-        ends = [(edits, *self._term_at[node]) for node, edits in state if node in self._term_at]
+        reached = [(node, sum(divmod(cost, _EDIT))) for node, cost in state.nodes]
+        ends = [(edits, *self._term_at[node]) for node, edits in reached if node in self._term_at]
         accepted = [(edits, term) for edits, term, allowed in ends if edits <= allowed]
         self._accepts[len(self._states)] = min(accepted, default=-1)
         self._states.append(state)

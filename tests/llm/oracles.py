@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import cache
 from hashlib import sha256
 from itertools import combinations, groupby
 from string import ascii_lowercase, ascii_uppercase
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 import tiktoken
 from pyspark.sql.types import StructType
 
+from martwright.llm.levenshtein import STAND_INS
 from martwright.llm.pretokens import SPLIT_PATTERN
 from tests.support import frame, write_table
 
@@ -77,13 +79,25 @@ def digest(text: str | bytes) -> str:
     return sha256(text.encode() if isinstance(text, str) else text).hexdigest()
 
 
-def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
-    for i, letter in enumerate(left, 1):
-        above, row = row, [i]
-        for j, other in enumerate(right, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other)))
-    return row[-1]
+def edit_distance(word: str, term: str) -> int:
+    """The fewest edits, swaps included. One more buys all drawn-out letters and stand-ins."""
+
+    @cache
+    def fewest(i: int, j: int, stylised: bool) -> int:
+        if not i or not j:
+            return i + j
+        same = word[i - 1] == term[j - 1]
+        stands_in = stylised and word[i - 1] + term[j - 1] in STAND_INS
+        ways = [
+            fewest(i - 1, j - 1, stylised) + (not same and not stands_in),
+            fewest(i - 1, j, stylised) + (not (same and stylised)),
+            fewest(i, j - 1, stylised) + 1,
+        ]
+        if min(i, j) > 1 and word[i - 2 : i] == term[j - 2 : j][::-1]:
+            ways.append(fewest(i - 2, j - 2, stylised) + 1)
+        return min(ways)
+
+    return min(fewest(len(word), len(term), stylised) + stylised for stylised in (False, True))
 
 
 def smallest_reachable(ids, links) -> dict:

@@ -18,11 +18,13 @@ from tests.support import frame
 
 LEXICON = Lexicon([Term.of("idiot"), Term.of("worthless"), Term.of("loser")], frozenset({"closer"}))
 WORD = st.text("abcé", min_size=1, max_size=6)
+SPELLING = st.text("abcé4", min_size=1, max_size=8).filter(lambda word: not word.isdigit())
 STEM = WORD.map("{}-".format)
+TERMS = st.dictionaries(WORD | STEM, st.integers(0, 2), max_size=6)
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.dictionaries(WORD | STEM, st.integers(0, 2), max_size=6), st.lists(WORD, max_size=30))
+@settings(max_examples=400, deadline=None)
+@given(TERMS, st.lists(SPELLING, max_size=30))
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
     def distance_to(term, word):
         ends = range(len(word) + 1) if term.endswith("-") else [len(word)]
@@ -42,6 +44,9 @@ def test_misspellings_count_and_quotations_do_not(spark):
         "You are an idiot.": True,
         "what an ID1OT": True,
         "such a l*ser": True,
+        "what an idoit": True,
+        "what an 1d10t": True,
+        "such a loooooserrr": True,
         "utterly wurthles, that one": True,
         'He said "hello" and, idiot that he is, "goodbye".': True,
         "I said that you are a loser": True,
@@ -56,6 +61,11 @@ def test_misspellings_count_and_quotations_do_not(spark):
     assert {row.text: row.score >= 0.5 for row in scored} == is_abuse
 
 
+def test_a_number_is_no_stylised_word():
+    words = Words(Section.whole(["1057 l057"]))
+    assert list(zip(*LexiconAutomaton(["lost"], [1]).match(words))) == [(1, 0, 1)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(0, 200_000) + " idiot"
     rows = [(None, text, "old", 1) for text in [*ODD_TEXTS, long_text, long_text]]
