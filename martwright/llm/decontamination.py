@@ -1,9 +1,9 @@
 """Find benchmark items in documents, also where their numbers, names or units were changed.
 
-A text is read twice: word for word, and as a template in which numbers, names and units are typed
-placeholders. Windows of both readings are hashed and joined with those of the benchmark. A match
-of templates counts only if its slots are filled consistently: where the item repeats a value, the
-document must repeat its own. Case and punctuation never matter.
+A text is read word for word, and as a template in which numbers, names and units are typed
+placeholders. Windows of both are hashed and joined with those of the benchmark. A match of
+templates counts only if its slots are filled consistently: where the item repeats a value, the
+document must repeat its own. A verbatim copy is found whatever its case and punctuation.
 
 A bit filter of bounded size keeps nearly all windows of clean text out of the join. It can only
 let too many through, so the result does not depend on it.
@@ -11,19 +11,18 @@ let too many through, so the result does not depend on it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import Alphabet, PrefixHashes, list_array, offsets_of, ranges
+from martwright.llm.arrays import list_array, offsets_of, ranges
 from martwright.llm.tasks import ROW_KEY, flat_map, plain_text, spread, with_row_key, workspace
-from martwright.llm.words import Section, Words
+from martwright.llm.templates import LITERAL, Reading, readings
 from martwright.operators.lookup import join_lookup
 from martwright.sources.scratch import materialize
 
@@ -31,25 +30,11 @@ WINDOW_WORDS = 8
 MIN_ITEM_WORDS = 5
 MAX_FILTER_BITS = 2**28
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
-
-# English words that fill number slots and unit slots.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
-UNIT_WORDS = """
-    mm cm m km inch inches foot feet yard yards mile miles meter meters metre metres
-    centimeter centimeters kilometer kilometers kilometre kilometres mph kph
-    mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
-    ml l liter liters litre litres gallon gallons cup cups pint pints
-    second seconds minute minutes hour hours day days week weeks month months year years
-    cent cents dollar dollars euro euros yen percent degree degrees celsius fahrenheit
-""".split()
-
 _FILTER_BITS_PER_WINDOW = 512
-_WINDOW_FIELDS = "window long, start int, words array<long>"
+_WINDOW_FIELDS = "window long, start int, span int, words array<long>"
+_ITEM_FIELDS = (
+    "item_id long, item long, length int, by_phrase boolean, kinds array<byte>, places array<int>"
+)
 _RESULTS = ["item_id", "n_items", "matched_words", "coverage", "changed_slots"]
 
 
@@ -66,6 +51,7 @@ def find_contamination(
     A document holds an item if matching windows cover `min_words` of the item's words or the share
     `min_coverage` of them. Windows with changed slots count if at least the share
     `min_consistency` of the item's repeated values in that passage is repeated in the document.
+    A value that was replaced by one of more or fewer words counts as one word.
 
     Adds `contaminated` and `n_items`, and for the best covered item (the smallest id on a tie)
     `item_id`, `matched_words`, `coverage` and `changed_slots`; a clean document has no `item_id`
@@ -76,13 +62,13 @@ def find_contamination(
     keyed = with_row_key(docs).drop(*_RESULTS)
     items = benchmark.groupBy(plain_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     items = items.select(F.col("item_id").cast("long"), F.xxhash64("text").alias("item"), "text")
-    item_fields = f"item_id long, item long, length int, kinds array<byte>, {_WINDOW_FIELDS}"
+    item_fields = f"{_ITEM_FIELDS}, {_WINDOW_FIELDS}"
     with workspace(docs.sparkSession) as save:
         known = save(flat_map(items, partial(_item_windows, width=window_words), item_fields))
         scan = partial(_document_windows, wanted=_WindowFilter.of(known))
         texts = spread(keyed.select(*ROW_KEY, plain_text().alias("text")))
         seen = save(flat_map(texts, scan, f"_row_id long, _row_text int, {_WINDOW_FIELDS}"))
-        known = known.withColumnsRenamed({"start": "item_start", "words": "item_words"})
+        known = known.withColumnsRenamed({c: f"item_{c}" for c in ("start", "span", "words")})
         overlaps = _overlaps(join_lookup(seen, known, ["window"]), min_consistency)
         enough = (F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage)
         leaks = materialize(_best_items(overlaps.where(enough)))
@@ -90,45 +76,6 @@ def find_contamination(
     return marked.withColumn("contaminated", F.col("n_items") > 0)
 
 
-class Templates:
-    """The words of a batch of texts as hashes, and the kind of slot that each fills.
-
-    A name is any word in title case. That includes the first word of a sentence, which costs
-    nothing: it is a slot on both sides, and filled with the same word.
-    """
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        words = Words(Section.whole(texts), joiners=".,:/", joins=str.isdigit)
-        self.words, self.offsets = words.hashes(), words.offsets
-        slot_words = Words(Section.whole(NUMBER_WORDS + UNIT_WORDS))
-        listed = pd.Index(slot_words.hashes()).get_indexer(self.words)
-        first, second = (Alphabet(words.points[words.starts + i]) for i in range(2))
-        self.kinds = np.zeros(len(listed), np.int8)
-        self.kinds[first.map(str.isupper, bool) & second.map(str.islower, bool)] = NAME
-        self.kinds[first.map(str.isdigit, bool) | (listed >= 0)] = NUMBER
-        self.kinds[listed >= len(NUMBER_WORDS)] = UNIT
-        template = np.where(self.kinds == LITERAL, self.words, self.kinds.astype(np.uint64))
-        self._readings = PrefixHashes(self.words), PrefixHashes(template)
-        self._slots_before = offsets_of(self.kinds != LITERAL)
-
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The starts and hashes of windows in each reading; some may cross the end of a text.
-
-        A template that is mostly slots, like a row of numbers, would match anything of its shape,
-        so such a window is only read word for word.
-        """
-        verbatim, template = self._readings
-        hashes = verbatim.windows(width)
-        yield np.arange(len(hashes)), hashes.view(np.int64)
-        slots = self._slots_before[width:] - self._slots_before[: len(hashes)]
-        starts = np.flatnonzero((slots > 0) & (3 * slots <= 2 * width))
-        yield starts, template.of(starts, starts + width).view(np.int64)
-
-    def rows_of(self, starts: np.ndarray) -> np.ndarray:
-        """The text in which each of some words stands."""
-        return np.searchsorted(self.offsets, starts, side="right") - 1
-
-
 @dataclass(frozen=True, eq=False)
 class _WindowFilter:
     """The widths of the benchmark's windows, and a Bloom filter with two bits for each window."""
@@ -163,60 +110,78 @@ class _WindowFilter:
         return kept
 
 
-def _item_windows(item_ids: pa.Array, items: pa.Array, texts: pa.Array, width: int) -> tuple:
+def _item_windows(item_ids: pa.Array, items: pa.Array, texts: pa.Array, width: int) -> list:
     """All windows of the items; one that is shorter than a window is a window itself."""
-    templates = Templates(texts.to_pylist())
-    lengths = np.diff(templates.offsets)
-    own_width = np.minimum(lengths, width) * (lengths >= MIN_ITEM_WORDS)
-    found = []
-    for each in np.unique(own_width[own_width > 0]):
-        for starts, hashes in templates.windows(each):
-            fits = own_width[templates.rows_of(starts)] == each
-            found.append((starts[fits], hashes[fits], np.full(fits.sum(), each)))
-    rows, kinds, *window = _window_columns(templates, found)
-    return item_ids.take(rows), items.take(rows), lengths[rows], kinds, *window
+
+    def columns(reading: Reading) -> tuple:
+        sizes, found = np.diff(reading.offsets), []
+        own_width = np.minimum(sizes, width) * (sizes >= MIN_ITEM_WORDS)
+        for each in np.unique(own_width[own_width > 0]):
+            for starts, hashes in reading.windows(each):
+                fits = own_width[reading.rows_of(starts)] == each
+                found.append((starts[fits], hashes[fits], np.full(fits.sum(), each)))
+        rows, tokens, offsets, window = _window_columns(reading, found)
+        first_words = reading.places[reading.offsets]
+        places = reading.places[tokens] - first_words[reading.rows_of(tokens)]
+        return (
+            item_ids.take(rows),
+            items.take(rows),
+            pa.array(np.diff(first_words)[rows]),
+            pa.repeat(reading.by_phrase, len(rows)),
+            list_array(reading.kinds[tokens], offsets),
+            list_array(places, offsets),
+            *window,
+        )
+
+    return [*map(pa.concat_arrays, zip(*map(columns, readings(texts.to_pylist()))))]
 
 
 def _document_windows(
     row_ids: pa.Array, row_texts: pa.Array, texts: pa.Array, wanted: _WindowFilter
-) -> tuple:
-    templates = Templates(texts.to_pylist())
-    found = []
-    for width in wanted.widths:
-        for starts, hashes in templates.windows(width):
-            kept = wanted.passing(hashes)
-            found.append((starts[kept], hashes[kept], np.full(len(kept), width)))
-    rows, _, *window = _window_columns(templates, found)
-    return row_ids.take(rows), row_texts.take(rows), *window
-
-
-def _window_columns(templates: Templates, found: list[tuple]) -> tuple:
-    """Row, slot kinds, hash, start and words of the windows that stay within their text."""
+) -> list:
+    """The windows of some documents that may be the benchmark's."""
+
+    def columns(reading: Reading) -> tuple:
+        found = []
+        for width in wanted.widths:
+            for starts, hashes in reading.windows(width):
+                kept = wanted.passing(hashes)
+                found.append((starts[kept], hashes[kept], np.full(len(kept), width)))
+        rows, _, _, window = _window_columns(reading, found)
+        return row_ids.take(rows), row_texts.take(rows), *window
+
+    return [*map(pa.concat_arrays, zip(*map(columns, readings(texts.to_pylist()))))]
+
+
+def _window_columns(reading: Reading, found: list[tuple]) -> tuple:
+    """Of the windows that stay within their text: rows, tokens with offsets, `_WINDOW_FIELDS`."""
     windows = np.hstack([np.empty((3, 0), np.int64), *found])
-    rows = templates.rows_of(windows[0])
-    within = windows[0] + windows[2] <= templates.offsets[rows + 1]
+    rows = reading.rows_of(windows[0])
+    within = windows[0] + windows[2] <= reading.offsets[rows + 1]
     rows, (starts, hashes, widths) = rows[within], windows[:, within]
-    places, offsets = ranges(starts, widths), offsets_of(widths)
-    kinds = list_array(templates.kinds[places], offsets)
-    words = list_array(templates.words[places].view(np.int64), offsets)
-    return rows, kinds, hashes, starts - templates.offsets[rows], words
+    tokens, offsets = ranges(starts, widths), offsets_of(widths)
+    spans = reading.places[starts + widths] - reading.places[starts]
+    words = list_array(reading.values[tokens].view(np.int64), offsets)
+    return rows, tokens, offsets, (*map(pa.array, (hashes, starts, spans)), words)
 
 
 def _overlaps(matches: DataFrame, min_consistency: float) -> DataFrame:
     """Per document and item, the words that verbatim or consistent windows cover.
 
     The windows that lay an item over a document at the same shift form one passage. Its sets hold
-    at most one entry for each word of the item.
+    at most one entry for each word of the item. Phrases hide some repeats of values, so they decide
+    only where a slot changed its length and the words alone cannot be aligned.
     """
     pair = [*ROW_KEY, "item", "item_id", "length"]
     aligned = matches.select(
         *pair,
-        "item_start",
+        "by_phrase",
         (F.col("start") - F.col("item_start")).alias("shift"),
         (F.col("words") == F.col("item_words")).alias("verbatim"),
-        F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("offset", "word"),
+        (~F.col("by_phrase") | (F.col("span") != F.col("item_span"))).alias("decides"),
+        F.explode(F.arrays_zip("kinds", "places", "item_words", "words")).alias("word"),
     )
-    place = F.col("item_start") + F.col("offset")
+    place = F.col("word.places")
     is_slot = F.col("word.kinds") != LITERAL
     was, now = F.col("word.item_words"), F.col("word.words")
 
@@ -228,10 +193,10 @@ def _overlaps(matches: DataFrame, min_consistency: float) -> DataFrame:
     conflicts = F.size(distinct(F.struct(was, now), is_slot)) - values
     consistent = repeats - conflicts >= min_consistency * repeats
     covered = F.struct(place.alias("place"), (was != now).alias("changed"))
-    counted = F.when(consistent, F.collect_set(covered))
+    counted = F.when(consistent & F.bool_or("decides"), F.collect_set(covered))
     counted = counted.otherwise(distinct(covered, F.col("verbatim")))
     return (
-        aligned.groupBy(*pair, "shift")
+        aligned.groupBy(*pair, "by_phrase", "shift")
         .agg(counted.alias("counted"))
         .select(*pair, F.inline("counted"))
         .groupBy(*pair)

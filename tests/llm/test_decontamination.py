@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from itertools import permutations
 
-from martwright.llm import jobs
+from martwright.llm import jobs, templates
 from martwright.llm.decontamination import find_contamination
 from tests.llm.oracles import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import bag, frame
@@ -48,6 +49,37 @@ def test_verbatim_and_reparameterised_items_are_found(spark, as_if_large):
         assert found[i].contaminated == found[i].n_items == (outcome[0] is not None)
 
 
+def test_values_may_be_replaced_by_longer_and_shorter_ones(spark):
+    question = "{} pays {} for {} pears, so how many does {} get for {} in {}?"
+    brief = question.format("Tom", "$6", "3", "Tom", "$10", "Rome")
+    wordy = ("Ann Lee", "twenty-five euros", "two dozen", "Ann Lee", "50 euros", "San Remo")
+    jumbled = question.format(*wordy[:3], "Max Roe", *wordy[4:])
+    for item, copy in permutations([brief, question.format(*wordy)]):
+        texts = [f"{prose(0, 30)} {text} {prose(1, 30)}" for text in (copy, jumbled)]
+        found = by_id(find_contamination(documents(spark, texts), benchmark(spark, [item])))
+        assert (found[0].matched_words, found[0].changed_slots) == (len(brief.split()), 6)
+        assert item != brief or not found[1].contaminated
+
+
+def test_a_short_item_of_mostly_names_matches_only_verbatim(spark):
+    item = "Who is the French President"
+    docs = documents(spark, [f"{item}?", "Autumn is the Rainy Season there."])
+    found = by_id(find_contamination(docs, benchmark(spark, [item])))
+    assert [found[i].contaminated for i in range(2)] == [True, False]
+
+
+def test_sections_of_long_texts_give_the_same_windows(monkeypatch):
+    def windows():
+        texts = ["", QUESTION.format(**RENAMED) * 3, "Ann Lee Roe has twenty two km " * 9]
+        parts = (part for reading in templates.readings(texts) for part in reading.windows(8))
+        return sorted(window for part in parts for window in zip(*part))
+
+    expected = windows()
+    monkeypatch.setattr("martwright.llm.words.SECTION_CHARACTERS", 7)
+    monkeypatch.setattr(templates, "WINDOWS_AT_ONCE", 5)
+    assert expected and windows() == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     leak = f"{prose(0, 200_000)} {SHORT}"
     clean = [*ODD_TEXTS, "which gas do", "green plants absorb"]
