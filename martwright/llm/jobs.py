@@ -118,7 +118,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's personal identifiers as `kind:start:end`.
 
-    The counts and `base_sha256` cover the plainly written ones; `spans` adds the disguised ones.
+    The counts and `base_sha256` cover the plainly written ones; `spans` adds the disguised ones
+    and those that stand within a longer run of numbers.
     """
 
     def listed(spans: Column) -> Column:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import code_points
 from martwright.llm.disguises import Deobfuscator
 from martwright.llm.tasks import annotate, plain_text, spread
 
@@ -31,6 +32,11 @@ KINDS = tuple(PATTERNS)
 # If a match fails at the start of a run of these, it fails within the run too. Not trying again
 # keeps the search linear on very long words and numbers.
 _RUN_STARTS = {"email": f"(?<!{_LOCAL_PART})", "ip": "(?<![0-9])"}
+# A card number of the large networks, grouped as printed, which can be told from numbers beside it.
+_PRINTED_CARD = re.compile(
+    r"[3-6](?<![\w.-][3-6])"
+    r"(?=([0-9]{3}([ -]?)(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?![\w-]))"
+)
 _DOUBLED_DIGITS = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 _SPANS_FIELD = "pii_spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 
@@ -48,8 +54,9 @@ def find_pii(docs: DataFrame) -> DataFrame:
     """Add `pii_spans` and `redacted` to rows with a `text`.
 
     Spans come by kind, in the order of `KINDS`, and then by position. Those marked `disguised` were
-    found only after deobfuscation; the others are the valid ones among the leftmost
-    non-overlapping matches of `PATTERNS`. In `redacted`, each is replaced by a tag like `<EMAIL>`.
+    found only after deobfuscation, or within a longer run of numbers. The others are the valid ones
+    among the leftmost non-overlapping matches of `PATTERNS`. In `redacted`, each is replaced by a
+    tag like `<EMAIL>`.
 
     A null text has no spans and stays null. Repeated rows stay, and columns named like the results
     are replaced.
@@ -73,7 +80,8 @@ def find_spans(text: str, deobfuscator: Deobfuscator) -> list[Span]:
     """The plain and the disguised identifiers of one text."""
     spans = set(_identifiers(text))
     steps = deobfuscator.normalise(text)
-    for kind, start, end, _ in _identifiers(steps[-1].text) if steps else ():
+    plain, found = (steps[-1].text, set(_identifiers(steps[-1].text))) if steps else (text, spans)
+    for kind, start, end, _ in found | _run_together(plain, found):
         for step in reversed(steps):
             start, end = step.source_span(start, end)
         if Span(kind, start, end) not in spans:
@@ -101,6 +109,18 @@ def _identifiers(text: str) -> Iterator[Span]:
             done = match.end()
 
 
+def _run_together(text: str, found: set[Span]) -> set[Span]:
+    """Identifiers whose match fails only because it runs on into a neighbour or an expiry date."""
+    printed = (Span("card", match.start(), match.end(1)) for match in _PRINTED_CARD.finditer(text))
+    cards = {span for span in printed if _is_valid("card", text[span.start : span.end])}
+    if not found and not cards:
+        return set()
+    rest = code_points(text).copy()
+    for span in found | cards:
+        rest[span.start : span.end] = 0
+    return cards.union(_identifiers(rest.tobytes().decode("utf-32-le")))
+
+
 def _is_valid(kind: str, found: str) -> bool:
     if kind == "ip":
         parts = [part.lstrip("0") or "0" for part in found.split(".")]

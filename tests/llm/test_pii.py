@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,11 +68,28 @@ def test_overlapping_spans_are_redacted_together(spark):
     assert found.redacted == "to <EMAIL>, <PHONE>."
 
 
-def test_the_job_equals_the_plain_patterns(spark, medium_dir):
+def test_identifiers_that_run_into_other_numbers_are_redacted(spark):
+    expected = {
+        "+1 (555) 010-0199 192.0.2.117": "<PHONE> <IP>",
+        "+1 (555) 010-4199 4111 1111 1111 1111": "<PHONE> <CARD>",
+        "4111111111111111 3782-822463-10005": "<CARD> <CARD>",
+        "192.0.2.7 4111 1l11 1111 1111 12/27": "<IP> <CARD> 12/27",
+        "in 2016 2017 2018 2019 2020 2021 2022": "in 2016 2017 2018 2019 2020 2021 2022",
+    }
+    found = find_pii(documents(spark, expected)).collect()
+    assert {row.text: row.redacted for row in found} == expected
+
+
+def test_the_job_equals_the_plain_patterns_and_adds_adjacent_cards(spark, medium_dir):
+    def listed(spans):
+        in_order = sorted(spans, key=lambda span: (KINDS.index(span[0]), span))
+        return ",".join(":".join(map(str, span)) for span in in_order)
+
     expected = {}
     for row in stored(medium_dir, "documents"):
-        spans = plain_identifiers(row["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        i, spans = row["doc_id"], set(plain_identifiers(row["text"]))
+        numbers = re.finditer(r"\b[0-9]{16}\b", row["text"])
+        added = {("card", *each.span()) for each in numbers if plain_identifiers(each[0])} - spans
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
-        expected[row["doc_id"]] = (row["doc_id"], *counts, digest(listed), listed, 0)
+        expected[i] = (i, *counts, digest(listed(spans)), listed(spans | added), len(added))
     assert by_id(jobs.personal_data(spark, medium_dir)) == expected
