@@ -92,11 +92,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     groups = group_near_duplicates(docs, threshold).where(F.isnotnull("doc_id"))
     per_id = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     touched = materialize(per_id.where("NOT kept OR rows > 1"))
-    untouched = docs.join(touched, "doc_id", "anti").select(*map(docs.__getitem__, docs.columns))
+    untouched = docs.join(touched, docs["doc_id"] == touched["doc_id"], "anti")
     repeated = touched.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.unionByName(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
+    copies = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "semi")
+    return untouched.union(copies.dropDuplicates(["doc_id"]))
 
 
 def _sketch(texts: pa.Array, width: int, bands: int) -> tuple:

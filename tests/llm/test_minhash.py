@@ -65,8 +65,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
     stay = [(1, text), (3, None), (4, None), (5, "twice"), (None, text)]
     go = [(2, edited(text, 1, 0)), (2, edited(text, 1, 0)), (5, "twice")]
-    rows = [("mine", *row, 0) for row in stay + go]
-    docs = frame(spark, rows, "kept string, doc_id long, text string, rows int")
+    rows = [("mine", *row, 0, 1) for row in stay + go]
+    docs = frame(spark, rows, "kept string, doc_id long, text string, rows int, `meta.id` int")
     assert bag(drop_near_duplicates(docs)) == bag(rows[: len(stay)])
 
 
