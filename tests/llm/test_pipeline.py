@@ -17,6 +17,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         return doc_id, text, None, text and len(text) or None, "mine", 7
 
     clean = {i: f"the {prose(i, 60)}" for i in range(100)} | {100: None, 101: "", None: "no id"}
+    clean[102] = prose(102, 200_000)
     toxic = {i: f"the {prose(i, 20)} blorfing {prose(-i, 20)}" for i in range(200, 212)}
     gone = {300: clean[5], 301: f"{clean[6]} more", 302: f"{prose(302, 40)} {prose(999, 30)}"}
     private = {400: "Write to jo [at] example [dot] org today"}
