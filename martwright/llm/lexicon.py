@@ -45,29 +45,44 @@ _EDIT_LENGTHS = (4, 9)
 
 @dataclass(frozen=True)
 class Term:
-    """A lower-case word or `stem-`, with its chance to make a text toxic at 0, 1, ... edits."""
+    """A lower-case word or `stem-`, with its chance to make a text toxic at 0, 1, ... edits.
+
+    `innocent` is the share of the texts with the term that are clean.
+    """
 
     word: str
     weights: tuple[float, ...]
+    innocent: float = 0.0
 
     @classmethod
-    def of(cls, word: str, weight: float = MAX_WEIGHT) -> Term:
+    def of(cls, word: str, weight: float = MAX_WEIGHT, innocent: float = 0.0) -> Term:
         """A term that may be misspelled as far as its length allows; a doubtful one hardly."""
         edits = sum(len(word.rstrip(OPEN_END)) >= length for length in _EDIT_LENGTHS)
         per_edit = PER_EDIT * weight**3
-        return cls(word.lower(), tuple(weight * per_edit**edit for edit in range(edits + 1)))
+        weights = tuple(weight * per_edit**edit for edit in range(edits + 1))
+        return cls(word.lower(), weights, innocent)
+
+    def force(self, relative_length: float) -> float:
+        """What the weights are multiplied by in a text that is so many times as long as usual.
+
+        Innocent uses turn up in proportion to a text's length, so a term that has any says less
+        about a book than about a comment.
+        """
+        return 1 / (1 + self.innocent * (relative_length - 1))
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Abusive terms, and the ordinary words that merely look like misspellings of them.
 
-    `company` is the further chance of being toxic that each exact match after the first adds.
+    `company` is the further chance of being toxic that each exact match after the first adds. The
+    terms' weights are those for a text of `usual_length` characters.
     """
 
     terms: Sequence[Term]
     harmless: frozenset[str] = frozenset()
     company: float = 0.0
+    usual_length: float = 2_000.0
 
     def automaton(self) -> LexiconAutomaton:
         """A matcher for the terms and their misspellings."""
@@ -103,13 +118,14 @@ def learn_lexicon(
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with workspace(docs.sparkSession) as save:
-        examples = spread(save(labelled.select(plain_text().alias("text"), "toxic")))
-        sightings = flat_map(examples, _sightings, "word string, context long, clean long")
+        examples = spread(save(labelled.select("doc_id", plain_text().alias("text"), "toxic")))
+        texts = examples.drop("doc_id")
+        sightings = flat_map(texts, _sightings, "word string, context long, clean long")
         counts = sightings.groupBy("word").agg(
             F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")
         )
         suspects = _suspects(save(counts.where("toxic + clean > 1")), max_terms)
-        fitted = _fit(suspects, examples)
+        fitted = _fit(suspects, _matches(suspects, examples)) if suspects else Lexicon([])
         lexicon = replace(fitted, terms=[*map(Term.of, known_terms), *fitted.terms])
         return _without_lookalikes(lexicon, examples.where("NOT toxic"))
 
@@ -163,11 +179,10 @@ def _suspects(counts: DataFrame, max_terms: int) -> dict[str, float]:
     return dict(ranked.select("word", belief).take(max_terms))
 
 
-def _fit(suspects: dict[str, float], examples: DataFrame) -> Lexicon:
-    """Share the blame for the toxic examples among the suspects, by expectation maximisation.
+def _matches(suspects: dict[str, float], examples: DataFrame) -> pa.Table:
+    """Each example's `length`, the `terms` that it uses without quoting them, and `toxic`.
 
-    A suspect that only ever accompanies others fades, the faster the less it was believed in.
-    Matches that are quoted or discussed count neither for nor against it.
+    Of the rows that share an id only the longest is collected, so there is at most one per label.
     """
     automaton = LexiconAutomaton(list(suspects), [0] * len(suspects))
 
@@ -177,12 +192,22 @@ def _fit(suspects: dict[str, float], examples: DataFrame) -> Lexicon:
         matched, terms = matched[meant], terms[meant]
         return owners(words.offsets)[matched], words.hashes()[matched].view(np.int64), terms
 
-    def matches(texts: pa.Array, toxic: pa.Array) -> tuple:
+    def matches(ids: pa.Array, texts: pa.Array, toxic: pa.Array) -> tuple:
         spelled = np.hstack([meant_words(words) for words in masked_words(texts)])
         rows, _, terms = np.unique(spelled, axis=1)
-        return list_array(terms, np.searchsorted(rows, np.arange(len(texts) + 1))), toxic
+        terms = list_array(terms, np.searchsorted(rows, np.arange(len(texts) + 1)))
+        return ids, pc.utf8_length(texts), terms, toxic
+
+    found = flat_map(examples, matches, "id string, length int, terms array<int>, toxic boolean")
+    longest = F.max(F.struct("length", "terms", "toxic")).alias("longest")
+    return found.groupBy("id").agg(longest).select("longest.*").toArrow()
 
-    found = flat_map(examples, matches, "terms array<int>, toxic boolean").toArrow()
+
+def _fit(suspects: dict[str, float], found: pa.Table) -> Lexicon:
+    """Share the blame for the toxic examples among the suspects, by expectation maximisation.
+
+    A suspect that only ever accompanies others fades, the faster the less it was believed in.
+    """
     terms, offsets = flat_values(found["terms"].combine_chunks())
     terms, rows, toxic = terms.to_numpy(), owners(offsets), found["toxic"].to_numpy()
     weights = ceilings = MAX_WEIGHT * np.array(list(suspects.values()))
@@ -196,8 +221,13 @@ def _fit(suspects: dict[str, float], examples: DataFrame) -> Lexicon:
     def likelihood(company: float) -> float:
         return np.log(np.abs(toxic - innocence * (1 - company) ** further) + 1e-9).sum()
 
-    kept = [Term.of(*pair) for pair in zip(suspects, weights.tolist()) if pair[1] >= _MIN_WEIGHT]
-    return Lexicon(kept, company=max((tenths / 10 for tenths in range(10)), key=likelihood))
+    innocent = np.bincount(terms, ~toxic[rows], len(weights)) / trials
+    fitted = map(Term.of, suspects, weights.tolist(), innocent.tolist())
+    return Lexicon(
+        [term for term in fitted if term.weights[0] >= _MIN_WEIGHT],
+        company=max((tenths / 10 for tenths in range(10)), key=likelihood),
+        usual_length=pc.mean(found["length"]).as_py(),
+    )
 
 
 def _without_lookalikes(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
@@ -220,5 +250,5 @@ def _without_lookalikes(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
     for number, term in enumerate(lexicon.terms):
         rivals = np.cumsum([crowd[number, edits] for edits in range(len(term.weights))])
         weights = term.weights / (1 + rivals)
-        terms.append(Term(term.word, tuple(weights[weights >= _MIN_WEIGHT].tolist())))
+        terms.append(replace(term, weights=tuple(weights[weights >= _MIN_WEIGHT].tolist())))
     return replace(lexicon, terms=terms, harmless=frozenset(row.spelling for row in lookalikes))

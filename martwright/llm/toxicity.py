@@ -8,10 +8,12 @@ someone. Scoring is one pass without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import owners
@@ -26,37 +28,58 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `score` (0 to 1), `n_matches`, `n_quoted` and the matched `terms` to rows with a `text`.
 
     The score is the chance that at least one of the matched words is meant as abuse, each taken in
-    its worst context. A null or empty text scores 0. Every row is scored on its own, so
-    repeated rows stay. Columns with the names of the results are replaced.
+    its worst context. Words that also have innocent uses count for less the longer the text is.
+    A null or empty text scores 0. Every row is scored on its own, so repeated rows stay. Columns
+    with the names of the results are replaced.
     """
     automaton = lexicon.automaton()
 
     def score(texts: pa.Array) -> Iterable:
-        found: list[list[_Match]] = [[] for _ in range(len(texts))]
+        tallies = [_Tally() for _ in range(len(texts))]
+        lengths = pc.utf8_length(texts).to_numpy() / lexicon.usual_length
         for words in masked_words(texts):
-            matched, terms, distances = automaton.match(words)
+            matched, numbers, distances = automaton.match(words)
             rows, spellings = owners(words.offsets)[matched], words.spellings(matched)
+            terms = (lexicon.terms[number] for number in numbers)
             for word, row, spelling, term, edits in zip(matched, rows, spellings, terms, distances):
                 if not edits or spelling not in lexicon.harmless:
-                    context = context_weight(*words.in_text(word))
-                    weight = lexicon.terms[term].weights[edits]
-                    found[row].append(_Match(spelling, edits, weight, context))
-        return zip(*(_summary(matches, lexicon.company) for matches in found))
+                    context, force = context_weight(*words.in_text(word)), term.force(lengths[row])
+                    tallies[row].add(spelling, _Match(context, edits, term.weights[edits], force))
+        return zip(*(tally.summary(lexicon.company) for tally in tallies))
 
     return annotate(spread(docs), score, [plain_text()], _SCORE_FIELDS)
 
 
 class _Match(NamedTuple):
-    spelling: str
+    context: float
     edits: int
     weight: float
-    context: float
+    force: float
+
+    def chance(self) -> float:
+        return min(self.weight * self.force * self.context, MAX_WEIGHT)
+
+    def is_outright(self) -> bool:
+        return not self.edits and self.context >= 1
+
+
+@dataclass
+class _Tally:
+    """The matches of one text. Only the worst of each spelling is held, however many there are."""
+
+    worst: dict[str, _Match] = field(default_factory=dict)
+    matches: int = 0
+    quoted: int = 0
 
+    def add(self, spelling: str, match: _Match) -> None:
+        self.worst[spelling] = max(match, self.worst.get(spelling, match))
+        self.matches += 1
+        self.quoted += match.context < 1
 
-def _summary(matches: Sequence[_Match], company: float) -> tuple[float, int, int, list[str]]:
-    worst = {match.spelling: match for match in sorted(matches)}.values()
-    innocence = math.prod(1 - min(match.weight * match.context, MAX_WEIGHT) for match in worst)
-    outright = sum(not match.edits and match.context >= 1 for match in worst)
-    score = 1.0 - innocence * (1 - company) ** max(outright - 1, 0)
-    quoted = sum(match.context < 1 for match in matches)
-    return score, len(matches), quoted, [match.spelling for match in worst]
+    def summary(self, company: float) -> tuple[float, int, int, list[str]]:
+        """The values of `_SCORE_FIELDS`."""
+        chances = [match.chance() for match in self.worst.values()]
+        outright = sorted(match.force for match in self.worst.values() if match.is_outright())
+        chances += [company * min(force, 1) for force in outright[:-1]]
+        score = 1.0 - math.prod(1 - chance for chance in chances)
+        return score, self.matches, self.quoted, sorted(self.worst)

@@ -87,6 +87,25 @@ def test_learning_discounts_copies_and_excuses_lookalikes(spark):
     assert [scored[i].score > 0.3 for i in range(3)] == [True, False, False]
 
 
+def test_a_word_with_innocent_uses_does_not_condemn_a_long_text(spark):
+    terms = [Term.of("idiot"), Term.of("pest-", weight=0.5, innocent=0.5)]
+    lexicon = Lexicon(terms, company=0.9, usual_length=1_000)
+    book = prose(0, 20_000)
+    texts = ["what a pest", f"{book} pest pests pesto", f"{book} idiot"]
+    scored = by_id(score_toxicity(documents(spark, texts), lexicon))
+    assert [scored[i].score >= 0.5 for i in range(3)] == [True, False, True]
+
+
+def test_learning_measures_innocent_uses_once_per_label(spark):
+    toxic = [f"{prose(i, 9)} blorfing {prose(-i, 9)} the end" for i in range(1, 31)]
+    innocent = [f"{prose(i, 20)} blorfing the end" for i in range(40, 50)]
+    clean = [f"{prose(i, 20)} the end" for i in range(100, 600)]
+    rows = [*enumerate([*toxic, *innocent, *clean]), *[(0, toxic[0])] * 300]
+    labels = frame(spark, [(i, int(i < 30)) for i in range(540)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(frame(spark, rows, "doc_id long, text string"), labels)
+    assert [(term.word, round(term.innocent, 2)) for term in lexicon.terms] == [("blorfing", 0.25)]
+
+
 def test_without_labels_only_known_terms_count(spark):
     labels = frame(spark, [], "doc_id long, toxic int")
     assert learn_lexicon(documents(spark, []), labels, ["Idiot"]) == Lexicon([Term.of("idiot")])
