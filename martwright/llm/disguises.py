@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from bisect import bisect_right
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+import numpy as np
 
 # Cyrillic and Greek letters, dashes and stops, and the ASCII characters that they look like.
 LOOKALIKES = {
@@ -37,20 +40,20 @@ _ANY_DIGIT_WORD = "|".join(DIGIT_WORDS)
 _LAST_LETTER_PLANE = 0x1FFFF
 
 
-@dataclass
+@dataclass(frozen=True, eq=False)
 class Rewriting:
-    """The output of a transducer, with the edits as (output start, stop, input start, stop)."""
+    """A transducer's output, with a row of (output start, stop, input start, stop) per edit."""
 
     text: str
-    edits: list[tuple[int, int, int, int]] = field(default_factory=list)
+    edits: np.ndarray
 
     def source_span(self, start: int, stop: int) -> tuple[int, int]:
         """The input characters that became `text[start:stop]`."""
         return self._source_of(start)[0], self._source_of(stop - 1)[1]
 
     def _source_of(self, place: int) -> tuple[int, int]:
-        passed = bisect_right(self.edits, place, key=lambda edit: edit[0])
-        _, stop, source_start, source_stop = self.edits[passed - 1] if passed else (0, 0, 0, 0)
+        passed = bisect_right(self.edits[:, 0], place)
+        _, stop, source_start, source_stop = self.edits[passed - 1].tolist() if passed else [0] * 4
         if place < stop:
             return source_start, source_stop
         return source_stop + place - stop, source_stop + place - stop + 1
@@ -58,52 +61,61 @@ class Rewriting:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Copies a text from left to right, except that each match of `pattern` becomes `output`."""
+    """Copies a text from left to right, except that each match of `pattern` becomes `output`.
+
+    An output as long as its match stands for it character by character, and needs no edit.
+    """
 
     pattern: re.Pattern
     output: Callable[[re.Match], str]
 
     def apply(self, text: str) -> Rewriting:
         """Rewrite a text."""
-        edits, growth = [], 0
+        edits, growth = array("i"), 0
 
         def rewrite(match: re.Match) -> str:
             nonlocal growth
             output, start = self.output(match), match.start() + growth
-            edits.append((start, start + len(output), *match.span()))
-            growth += len(output) - len(match[0])
+            if len(output) != len(match[0]):
+                edits.extend((start, start + len(output), *match.span()))
+                growth += len(output) - len(match[0])
             return output
 
-        return Rewriting(self.pattern.sub(rewrite, text), edits)
+        rewritten = self.pattern.sub(rewrite, text)
+        return Rewriting(rewritten, np.asarray(edits).reshape(-1, 4))
 
 
 class Deobfuscator:
     """A cascade of transducers: homoglyphs, letters for digits, spelled digits, `at` and `dot`.
 
-    `cue` is an RE2 pattern that every text matches in which there could be an identifier after the
-    cascade: one needs an at sign or a digit in some form.
+    None of them reads across a line feed. `cue` is an RE2 pattern that every text matches in which
+    the cascade could uncover an identifier.
     """
 
     def __init__(self) -> None:
         glyphs = _homoglyphs()
-        glyph = f"[{_as_ranges(glyphs)}]"
+        visible = _any_of(glyph for glyph, plain in glyphs.items() if plain)
+        invisible = _any_of(glyph for glyph, plain in glyphs.items() if not plain)
+        table = str.maketrans(glyphs)
         self._cascade = [
-            Transducer(re.compile(glyph), lambda match: glyphs[match[0]]),
+            Transducer(re.compile(f"{visible}+|{invisible}+"), lambda run: run[0].translate(table)),
             _letters_for_digits(),
             _spelled_digits(),
             _spelled_signs(),
         ]
-        spelled_pair = rf"\b({_ANY_DIGIT_WORD})\W+(({DOT_WORDS})\W+)?({_ANY_DIGIT_WORD})\b"
-        spelled_at = rf"[\[({{<_] ?({AT_WORDS}) ?[\])}}>_]|[\[({{<_ ]({DOT_WORDS}|\.) ?[\])}}>_ ]"
-        self.cue = rf"[@0-9]|{glyph}|(?i:{spelled_pair}|{spelled_at})"
+        word = rf"\b({_ANY_DIGIT_WORD})\b"
+        spelled_number = rf"{word}\W+({word}|[0-9])|[0-9]\W+{word}|plus [0-9]"
+        spelled_sign = rf"[\[({{<_] ?({AT_WORDS}) ?[\])}}>_]|[\[({{<_ ]({DOT_WORDS}|\.) ?[\])}}>_ ]"
+        self.cue = rf"{_any_of(glyphs)}|[0-9][OoIl]+[0-9]|(?i:{spelled_number}|{spelled_sign})"
 
     def normalise(self, text: str) -> list[Rewriting]:
         """The steps that changed the text, in order. The last holds the text without disguises."""
         steps = []
         for transducer in self._cascade:
-            step = transducer.apply(steps[-1].text if steps else text)
-            if step.edits:
+            step = transducer.apply(text)
+            if step.text != text:
                 steps.append(step)
+                text = step.text
         return steps
 
 
@@ -123,11 +135,13 @@ def _homoglyphs() -> dict[str, str]:
     return glyphs
 
 
-def _as_ranges(characters: dict[str, str]) -> str:
+def _any_of(characters: Iterable[str]) -> str:
+    """A character class, written as ranges."""
     points = set(map(ord, characters))
     firsts = sorted(point for point in points if point - 1 not in points)
     lasts = sorted(point for point in points if point + 1 not in points)
-    return "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+    return f"[{ranges}]"
 
 
 def _letters_for_digits() -> Transducer:

@@ -3,32 +3,40 @@
 Each text is searched twice: as it stands, and after transducers have undone homoglyphs, spelled
 digits and `at` and `dot` disguises. What the second search finds is mapped back, through the
 transducers' edits, to the characters of the original. It is one pass without a shuffle.
+
+No identifier crosses a line feed, so Python sees only the lines in which Arrow finds a cue of one.
 """
 
 from __future__ import annotations
 
 import re
+import string
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import code_points
+from martwright.llm.arrays import code_points, flat_values, offsets_of, owners
 from martwright.llm.disguises import Deobfuscator
 from martwright.llm.tasks import annotate, plain_text, spread
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
+# A group that ends a pattern is repeated possessively, or each of its repeats would take memory.
 PATTERNS = {
-    "email": rf"{_LOCAL_PART}+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": rf"{_LOCAL_PART}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
 
+# Every valid match of the patterns holds one of these.
+_PLAIN_CUE = r"@|[0-9](\.[0-9]+){3}|[0-9]([ -]?[0-9]){12}|\+[0-9]"
 # If a match fails at the start of a run of these, it fails within the run too. Not trying again
 # keeps the search linear on very long words and numbers.
 _RUN_STARTS = {"email": f"(?<!{_LOCAL_PART})", "ip": "(?<![0-9])"}
@@ -49,6 +57,10 @@ class Span(NamedTuple):
     end: int
     disguised: bool = False
 
+    def shifted(self, by: int) -> Span:
+        """The same span in a text that has so many more characters before it."""
+        return self._replace(start=self.start + by, end=self.end + by)
+
 
 def find_pii(docs: DataFrame) -> DataFrame:
     """Add `pii_spans` and `redacted` to rows with a `text`.
@@ -65,17 +77,23 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
     def search(texts: pa.Array) -> tuple:
         spans, redacted = [[]] * len(texts), [None] * len(texts)
-        has_cue = pc.match_substring_regex(texts, deobfuscator.cue)
-        for row in pc.indices_nonzero(has_cue).to_pylist():
-            text = texts[row].as_py()
-            if found := find_spans(text, deobfuscator):
-                spans[row], redacted[row] = found, redact(text, found)
+        for row, found in spans_by_row(texts, deobfuscator).items():
+            spans[row], redacted[row] = found, redact(texts[row].as_py(), found)
         return spans, redacted
 
     searched = annotate(spread(docs), search, [plain_text()], f"{_SPANS_FIELD}, redacted string")
     return searched.withColumn("redacted", F.coalesce("redacted", "text"))
 
 
+def spans_by_row(texts: pa.Array, deobfuscator: Deobfuscator) -> dict[int, list[Span]]:
+    """What `find_spans` gives for those texts of a batch that have any identifier."""
+    found = defaultdict(list)
+    for row, start, line in _lines_matching(texts, f"{_PLAIN_CUE}|{deobfuscator.cue}"):
+        for span in find_spans(line, deobfuscator):
+            found[row].append(span.shifted(start))
+    return {row: _by_kind(spans) for row, spans in found.items()}
+
+
 def find_spans(text: str, deobfuscator: Deobfuscator) -> list[Span]:
     """The plain and the disguised identifiers of one text."""
     spans = set(_identifiers(text))
@@ -86,7 +104,7 @@ def find_spans(text: str, deobfuscator: Deobfuscator) -> list[Span]:
             start, end = step.source_span(start, end)
         if Span(kind, start, end) not in spans:
             spans.add(Span(kind, start, end, disguised=True))
-    return sorted(spans, key=lambda span: (KINDS.index(span.kind), span))
+    return _by_kind(spans)
 
 
 def redact(text: str, spans: Iterable[Span]) -> str:
@@ -99,6 +117,19 @@ def redact(text: str, spans: Iterable[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _lines_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, int, str]]:
+    """The lines in which an RE2 pattern occurs, each with its row and its start in that text."""
+    lines, offsets = flat_values(pc.split_pattern(texts, "\n"))
+    rows, starts = owners(offsets), offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    for line in np.flatnonzero(pc.match_substring_regex(lines, pattern)):
+        row = int(rows[line])
+        yield row, int(starts[line] - starts[offsets[row]]), lines[line].as_py()
+
+
+def _by_kind(spans: Iterable[Span]) -> list[Span]:
+    return sorted(spans, key=lambda span: (KINDS.index(span.kind), span))
+
+
 def _identifiers(text: str) -> Iterator[Span]:
     for kind, pattern in PATTERNS.items():
         here, further = re.compile(pattern), re.compile(_RUN_STARTS.get(kind, "") + pattern)
@@ -125,8 +156,12 @@ def _is_valid(kind: str, found: str) -> bool:
     if kind == "ip":
         parts = [part.lstrip("0") or "0" for part in found.split(".")]
         return all(len(part) <= 3 and int(part) <= 255 for part in parts)
-    digits = [int(character) for character in reversed(found) if character.isdigit()]
-    if kind == "card":
-        luhn_sum = sum(digits[::2]) + sum(_DOUBLED_DIGITS[digit] for digit in digits[1::2])
-        return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
-    return kind == "email" or 9 <= len(digits) <= 15
+    if kind == "email":
+        return True
+    length = sum(map(found.count, string.digits))
+    return 9 <= length <= 15 if kind == "phone" else 13 <= length <= 19 and _passes_luhn(found)
+
+
+def _passes_luhn(number: str) -> bool:
+    digits = [int(character) for character in reversed(number) if character.isdigit()]
+    return (sum(digits[::2]) + sum(_DOUBLED_DIGITS[digit] for digit in digits[1::2])) % 10 == 0

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martwright.llm import jobs
 from martwright.llm.disguises import Deobfuscator
-from martwright.llm.pii import KINDS, find_pii, find_spans
+from martwright.llm.pii import KINDS, find_pii, find_spans, spans_by_row
 from tests.llm.oracles import ODD_TEXTS, by_id, digest, documents, plain_identifiers, stored
 from tests.support import bag, frame
 
 DEOBFUSCATOR = Deobfuscator()
 FRAGMENTS = [*"a@._ -(0", "+1", "255", "256", "1.2.3", "4111111111111111"]
+STAND_INS = {
+    "@": [" [at] ", "(AT)", " at ", "_at_", " @ ", "＠"],
+    ".": [" dot ", "[.]", " (punkt) ", " . ", "。"],
+    "+": ["plus ", "＋"],
+    "0": ["O", "zero", " zéro ", "٠"],
+    "1": ["l", "one", " ONE ", "-eins-", "１", "1\u200b"],
+    "2": ["two", " dos, "],
+    "o": ["\u043e"],
+}
 DISGUISED = {
     "jo [at] example [dot] org": "email",
     "jo(at)example.org": "email",
@@ -39,6 +51,35 @@ def test_plain_spans_are_the_leftmost_matches_of_the_patterns(fragments):
     assert plain == plain_identifiers(text)
 
 
+@st.composite
+def partly_disguised(draw):
+    """An identifier in which up to three characters are written in another way."""
+    plain = draw(st.sampled_from(["jo@example.org", "192.0.2.1", "4111111111111111", "+155501001"]))
+    written = list(plain)
+    for place in draw(st.sets(st.integers(0, len(plain) - 1), max_size=3)):
+        written[place] = draw(st.sampled_from(STAND_INS.get(plain[place], [plain[place]])))
+    return "".join(written)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(partly_disguised() | st.sampled_from("\n 🙂"), max_size=4), max_size=4))
+def test_searching_only_the_lines_with_a_cue_misses_nothing(batch):
+    texts = ["".join(parts) for parts in batch]
+    whole = {row: find_spans(text, DEOBFUSCATOR) for row, text in enumerate(texts)}
+    expected = {row: spans for row, spans in whole.items() if spans}
+    assert spans_by_row(pa.array(texts, pa.string()), DEOBFUSCATOR) == expected
+
+
+@pytest.mark.parametrize("repeated", ["7", "7 ", ".c", "сорока ехала "])
+def test_one_very_long_line_takes_little_memory(repeated):
+    text = "a@b" + repeated * (200_000 // len(repeated))
+    tracemalloc.start()
+    find_spans(text, DEOBFUSCATOR)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(text)
+
+
 def test_disguised_identifiers_map_back_to_their_characters(spark):
     before, after = "🙂 Twenty\u00ad two, ﬁne: ", " ; thanks"
     found = by_id(find_pii(documents(spark, [before + text + after for text in DISGUISED])))
