@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.llm.arrays import slices
-from martwright.session import estimated_bytes, session_settings
+from martwright.session import estimated_bytes, session_defaults, session_settings
 from martwright.sources.scratch import Save, Scratch
 
 PIECE_BYTES = 2**20
@@ -55,10 +55,16 @@ def spread(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """A way to store the steps of a job in the shared folder until the block ends.
 
-    A stored step survives the loss of executors, so its shuffle files are released at once.
+    A stored step survives the loss of executors, so its shuffle files are released at once. Its
+    Arrow batches are kept to a few pieces, as each is held by both the JVM and Python.
     """
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(spark, release), Scratch(spark) as scratch:
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)}
+    with (
+        session_settings(spark, release),
+        session_defaults(spark, batches),
+        Scratch(spark) as scratch,
+    ):
         yield scratch.save
 
 
