@@ -23,9 +23,10 @@ from martwright.llm.minhash import drop_near_duplicates
 from martwright.llm.pii import find_pii
 from martwright.llm.pretokens import vocabulary_path
 from martwright.llm.tables import read_benchmark, read_documents
+from martwright.llm.tasks import workspace
 from martwright.llm.toxicity import score_toxicity
-from martwright.session import create_session
-from martwright.sources.scratch import Scratch, materialize
+from martwright.session import create_session, shuffles_sized_for
+from martwright.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,12 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Only the last one's table is kept."""
+    """Apply all stages to the documents of a data folder. Only the last one's table is kept.
+
+    Shuffles get more partitions than the session sets if the size of the documents calls for it.
+    """
     *filters, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    with Scratch(spark) as scratch:
+    with shuffles_sized_for(docs), workspace(spark) as save:
         for _, stage in filters:
-            docs = scratch.save(stage(spark, docs, sf_dir))
+            docs = save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
 
 
