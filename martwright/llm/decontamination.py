@@ -6,7 +6,9 @@ templates counts only if its slots are filled consistently: where the item repea
 document must repeat its own. A verbatim copy is found whatever its case and punctuation.
 
 A bit filter of bounded size keeps nearly all windows of clean text out of the join. It can only
-let too many through, so the result does not depend on it.
+let too many through, so the result does not depend on it. What a text shares with the benchmark is
+its excerpt, and equal excerpts are judged once. So a passage that stands in a million texts and in
+a thousand items, such as a benchmark's instructions, is not paired up a billion times.
 """
 
 from __future__ import annotations
@@ -17,20 +19,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import list_array, offsets_of, ranges
 from martwright.llm.tasks import ROW_KEY, flat_map, plain_text, spread, with_row_key, workspace
 from martwright.llm.templates import LITERAL, Reading, readings
 from martwright.operators.lookup import join_lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import Save, materialize
 
 WINDOW_WORDS = 8
 MIN_ITEM_WORDS = 5
 MAX_FILTER_BITS = 2**28
 
 _FILTER_BITS_PER_WINDOW = 512
+_EXCERPT = ["excerpt_a", "excerpt_b"]
+_WINDOW = ["window", "start", "span", "words"]
 _WINDOW_FIELDS = "window long, start int, span int, words array<long>"
 _ITEM_FIELDS = (
     "item_id long, item long, length int, by_phrase boolean, kinds array<byte>, places array<int>"
@@ -68,10 +72,12 @@ def find_contamination(
         scan = partial(_document_windows, wanted=_WindowFilter.of(known))
         texts = spread(keyed.select(*ROW_KEY, plain_text().alias("text")))
         seen = save(flat_map(texts, scan, f"_row_id long, _row_text int, {_WINDOW_FIELDS}"))
-        known = known.withColumnsRenamed({c: f"item_{c}" for c in ("start", "span", "words")})
-        overlaps = _overlaps(join_lookup(seen, known, ["window"]), min_consistency)
+        holders, excerpts = _excerpts(seen, save(known.select("window").distinct()), save)
+        known = known.withColumnsRenamed({name: f"item_{name}" for name in _WINDOW[1:]})
+        overlaps = _overlaps(join_lookup(excerpts, known, ["window"]), min_consistency)
         enough = (F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage)
-        leaks = materialize(_best_items(overlaps.where(enough)))
+        verdicts = save(_best_items(overlaps.where(enough)))
+        leaks = materialize(join_lookup(holders, verdicts, _EXCERPT).drop(*_EXCERPT))
     marked = keyed.join(leaks, ROW_KEY, "left").drop(*ROW_KEY).fillna(0, _RESULTS[1:])
     return marked.withColumn("contaminated", F.col("n_items") > 0)
 
@@ -165,14 +171,29 @@ def _window_columns(reading: Reading, found: list[tuple]) -> tuple:
     return rows, tokens, offsets, (*map(pa.array, (hashes, starts, spans)), words)
 
 
+def _excerpts(seen: DataFrame, wanted: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """Which excerpt each text holds, and the windows of each distinct excerpt.
+
+    Starts are counted from the first wanted window, so it does not matter where a passage stands.
+    An excerpt is named by a digest of 128 bits, and is never gathered into one row.
+    """
+    text = Window.partitionBy(*ROW_KEY)
+    digests = {name: F.bit_xor(F.xxhash64(F.lit(name), *_WINDOW)).over(text) for name in _EXCERPT}
+    shared = join_lookup(seen, wanted, ["window"], "semi").distinct()
+    shifted = shared.withColumn("start", F.col("start") - F.min("start").over(text))
+    named = save(shifted.withColumns(digests))
+    holders, windows = named.select(*ROW_KEY, *_EXCERPT), named.select(*_EXCERPT, *_WINDOW)
+    return save(holders.distinct()), save(windows.distinct())
+
+
 def _overlaps(matches: DataFrame, min_consistency: float) -> DataFrame:
-    """Per document and item, the words that verbatim or consistent windows cover.
+    """Per excerpt and item, the words that verbatim or consistent windows cover.
 
-    The windows that lay an item over a document at the same shift form one passage. Its sets hold
+    The windows that lay an item over an excerpt at the same shift form one passage. Its sets hold
     at most one entry for each word of the item. Phrases hide some repeats of values, so they decide
     only where a slot changed its length and the words alone cannot be aligned.
     """
-    pair = [*ROW_KEY, "item", "item_id", "length"]
+    pair = [*_EXCERPT, "item", "item_id", "length"]
     aligned = matches.select(
         *pair,
         "by_phrase",
@@ -211,5 +232,5 @@ def _overlaps(matches: DataFrame, min_consistency: float) -> DataFrame:
 def _best_items(overlaps: DataFrame) -> DataFrame:
     details = F.struct("item_id", "matched_words", "coverage", "changed_slots")
     best = F.min_by(details, F.struct(-F.col("coverage"), "item_id", "item")).alias("best")
-    per_document = overlaps.groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), best)
-    return per_document.select(*ROW_KEY, "n_items", "best.*")
+    per_excerpt = overlaps.groupBy(*_EXCERPT).agg(F.count("*").alias("n_items"), best)
+    return per_excerpt.select(*_EXCERPT, "n_items", "best.*")
