@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from itertools import permutations
 
-from martwright.llm import jobs, templates
+from martwright.llm import decontamination, jobs, templates
 from martwright.llm.decontamination import find_contamination
 from tests.llm.oracles import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import bag, frame
@@ -61,6 +61,22 @@ def test_values_may_be_replaced_by_longer_and_shorter_ones(spark):
         assert item != brief or not found[1].contaminated
 
 
+def test_a_passage_of_many_texts_and_items_is_matched_once(spark, monkeypatch):
+    matched, overlaps = [], decontamination._overlaps
+
+    def counting_overlaps(matches, *arguments):
+        matched.append(matches.where("NOT by_phrase").count())
+        return overlaps(matches, *arguments)
+
+    monkeypatch.setattr(decontamination, "_overlaps", counting_overlaps)
+    instructions, windows = prose(0, 20), 20 - decontamination.WINDOW_WORDS + 1
+    items = [f"{instructions} {prose(i, 10)}" for i in range(1, 51)]
+    texts = [f"{prose(i, i % 90)} {instructions} {prose(i, 5)}" for i in range(100, 400)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert bag(found.select("n_items", "item_id", "matched_words")) == {(50, 0, 20): 300}
+    assert matched == [windows * len(items)]
+
+
 def test_a_short_item_of_mostly_names_matches_only_verbatim(spark):
     item = "Who is the French President"
     docs = documents(spark, [f"{item}?", "Autumn is the Rainy Season there."])
