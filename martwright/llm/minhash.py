@@ -35,6 +35,7 @@ _SHINGLES_PER_PLACE = 1_024
 # Beyond this many blocks, counting shingles is cheaper than sending each text to every block.
 CROWD_BLOCKS = 8
 _DIGEST = ["digest_a", "digest_b"]
+_SPARE_NUMBERS = 2**62
 
 
 def group_near_duplicates(
@@ -87,17 +88,29 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id, with all columns.
 
-    Of several rows under that id, one stays. Rows that link with nothing stay, null texts too.
+    Rows that link with nothing stay, null texts and null ids too. Of the rows with one id and one
+    text, one stays. Different texts under one id are judged apart; all but one of them, chosen by
+    a hash, give way to any near duplicate that has an id of its own.
     """
-    groups = group_near_duplicates(docs, threshold).where(F.isnotnull("doc_id"))
-    per_id = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    touched = materialize(per_id.where("NOT kept OR rows > 1"))
-    untouched = docs.join(touched, docs["doc_id"] == touched["doc_id"], "anti")
-    repeated = touched.where("kept")
-    if repeated.isEmpty():
-        return untouched
-    copies = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "semi")
-    return untouched.union(copies.dropDuplicates(["doc_id"]))
+    names = [name if name in ("doc_id", "text") else f"_{i}" for i, name in enumerate(docs.columns)]
+    rows = _numbered(docs.toDF(*names))
+    groups = group_near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), threshold)
+    gone = materialize(groups.where("NOT kept").select(F.col("doc_id").alias("number")))
+    return rows.join(gone, "number", "anti").select(*names).toDF(*docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each id and text once, with a unique `number`: the id, or a huge one if that is taken."""
+    rows = docs.withColumn("number", F.col("doc_id").cast("long"))
+    reused = materialize(rows.groupBy("number").count().where("count > 1").dropna())
+    if reused.isEmpty():
+        return rows
+    sharing = materialize(rows.join(reused, "number", "semi").dropDuplicates(["number", "text"]))
+    spare = _SPARE_NUMBERS + F.pmod(F.xxhash64("number", "text"), _SPARE_NUMBERS)
+    holders = sharing.groupBy("number").agg(F.min(spare).alias("holder"))
+    number = F.when(spare == F.col("holder"), F.col("number")).otherwise(spare)
+    renumbered = join_lookup(sharing, holders, ["number"]).withColumn("number", number)
+    return rows.join(reused, "number", "anti").unionByName(renumbered.drop("holder"))
 
 
 def _sketch(texts: pa.Array, width: int, bands: int) -> tuple:

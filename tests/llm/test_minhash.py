@@ -63,10 +63,13 @@ def test_a_crowd_with_common_boilerplate_is_split_by_rare_shingles(spark, monkey
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
-    stay = [(1, text), (3, None), (4, None), (5, "twice"), (None, text)]
+    stay = [(0, text), (1, "alone"), (3, None), (4, None), (5, "twice"), (None, text)]
     go = [(2, edited(text, 1, 0)), (2, edited(text, 1, 0)), (5, "twice")]
+    # Unrelated texts under the id of a kept and of a dropped row, and a copy under a third.
+    stay += [(1, prose(1, 100)), (2, prose(2, 100))]
+    go += [(5, text)]
     rows = [("mine", *row, 0, 1) for row in stay + go]
-    docs = frame(spark, rows, "kept string, doc_id long, text string, rows int, `meta.id` int")
+    docs = frame(spark, rows, "kept string, doc_id long, text string, number int, `meta.id` int")
     assert bag(drop_near_duplicates(docs)) == bag(rows[: len(stay)])
 
 
