@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.llm.arrays import slices
-from martwright.session import estimated_bytes, session_defaults, session_settings
+from martwright.session import estimated_bytes, session_settings
 from martwright.sources.scratch import Save, Scratch
 
 PIECE_BYTES = 2**20
@@ -27,6 +27,7 @@ ROW_KEY = ["_row_id", "_row_text"]
 # A function from input columns to output columns, each an Arrow array, a NumPy array or a list.
 Compute = Callable[..., Sequence]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BYTES_PER_CORE = 2**22
 _RESULT = "_new_columns"
 
@@ -55,16 +56,10 @@ def spread(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """A way to store the steps of a job in the shared folder until the block ends.
 
-    A stored step survives the loss of executors, so its shuffle files are released at once. Its
-    Arrow batches are kept to a few pieces, as each is held by both the JVM and Python.
+    A stored step survives the loss of executors, so its shuffle files are released at once.
     """
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)}
-    with (
-        session_settings(spark, release),
-        session_defaults(spark, batches),
-        Scratch(spark) as scratch,
-    ):
+    with session_settings(spark, release), Scratch(spark) as scratch:
         yield scratch.save
 
 
@@ -85,6 +80,7 @@ def annotate(
                 yield _batch(compute(*piece.columns), arrow_schema).to_struct_array()
         _release_memory()
 
+    _limit_batches(rows.sparkSession)
     # The mark only keeps the optimizer from repeating the call for each use of its result.
     udf = F.arrow_udf(run, schema).asNondeterministic()
     arguments = F.struct(*(column.alias(f"_{i}") for i, column in enumerate(inputs)))
@@ -104,6 +100,7 @@ def flat_map(
                 yield _batch(compute(*piece.columns), arrow_schema)
         _release_memory()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -119,9 +116,19 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, fields: s
             yield _batch(compute(batch, offsets), arrow_schema)
         _release_memory()
 
+    _limit_batches(rows.sparkSession)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, fields)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to a few pieces, as each is held outside the JVM's heap and in Python.
+
+    Results are lazy, so the limit has to stay in the session. One that the user has set is kept.
+    """
+    limit = spark.conf.get(_BATCH_BYTES_SETTING, str(4 * PIECE_BYTES))
+    spark.conf.set(_BATCH_BYTES_SETTING, limit)
+
+
 def _release_memory() -> None:
     """Spark keeps idle workers, and Arrow would keep in each all the memory that it ever used."""
     pa.default_memory_pool().release_unused()

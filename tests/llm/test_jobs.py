@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from martwright.llm import jobs
 from martwright.llm.__main__ import JOBS, main
-from martwright.llm.tasks import workspace
+from martwright.llm.pii import find_pii
+from martwright.llm.tasks import PIECE_BYTES, workspace
 from martwright.session import session_settings
 from martwright.sources.scratch import Scratch
-from tests.llm.oracles import write_corpus
+from tests.llm.oracles import documents, write_corpus
 from tests.support import bag, plan_of
 from tests.test_lost_executors import forget_all_shuffle_output
 
@@ -29,6 +30,15 @@ def test_tables_of_nothing_but_nulls_give_a_row_each(spark, tmp_path):
             assert sorted(row[0] for row in rows) == [1, 2, 3]
 
 
+def test_a_lazy_result_has_small_batches_unless_the_user_chose_a_size(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    with session_settings(session, {setting: "32m"}):
+        find_pii(documents(session, ["text"]))
+        assert session.conf.get(setting, None) == "32m"
+    find_pii(documents(session, ["text"]))
+    assert session.conf.get(setting, None) == str(4 * PIECE_BYTES)
+
+
 def test_sharding_runs_no_python(spark, small_dir, monkeypatch):
     plans, save = [], Scratch.save
 
