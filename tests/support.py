@@ -137,10 +137,10 @@ def write_data_dir(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def ask_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def ask_duckdb(data_dir: str, sql: str, tables=INPUT_SCHEMAS) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
         return result.columns, result.fetchall()
