@@ -88,7 +88,12 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_line_archive(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+def unpack_line_archive(
+    archive: DataFrame,
+    folder: str,
+    lines_per_part: int | None = None,
+    compression: str | None = None,
+) -> None:
     """Write archived lines into a landing folder as the files they came from.
 
     A long file becomes several parts, so no task writes it alone. Each part starts with the file's
@@ -118,14 +123,16 @@ def unpack_line_archive(archive: DataFrame, folder: str, lines_per_part: int | N
         .drop("line_no")
         .write.mode("append")
         .partitionBy("file_name", "part")
-        .text(folder)
+        .text(folder, compression)
     )
 
 
-def restore_landing_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+def restore_landing_folder(
+    spark: SparkSession, data_dir: str, folder: str | None = None, compression: str | None = None
+) -> str:
     """Unpack a data folder's line archive, by default into scratch space, and return the path."""
     folder = folder or new_folder(spark, "landing")
-    unpack_line_archive(read_line_archive(spark, data_dir), folder)
+    unpack_line_archive(read_line_archive(spark, data_dir), folder, compression=compression)
     return folder
 
 

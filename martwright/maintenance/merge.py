@@ -12,7 +12,13 @@ from pyspark.sql.types import DateType
 from martwright.functions.dates import month_start
 from martwright.functions.rows import none_null
 from martwright.operators.frames import latest_per_key, union_all
-from martwright.operators.lookup import join_lookup, keys_to_match, prefilter
+from martwright.operators.lookup import (
+    Lookup,
+    join_in_ranges,
+    join_lookup,
+    keys_to_match,
+    prefilter,
+)
 from martwright.plans.cleaning import is_sale, to_mart_terms
 from martwright.schema import CHANGE_ORDER, LINE_KEY, MART_COLUMNS, SOURCE, schema_of
 from martwright.session import is_small, run_together
@@ -46,8 +52,10 @@ class Edits:
     removed: DataFrame
     added: DataFrame
 
-    def survivors(self, lines: DataFrame) -> DataFrame:
-        """The lines that no change names."""
+    def survivors(self, lines: DataFrame, ordered_by: str | None = None) -> DataFrame:
+        """The lines that no change names. Stored ones can stay in ranges of an id, `ordered_by`."""
+        if ordered_by:
+            return join_in_ranges(lines, [Lookup(self.removed, LINE_KEY, "anti")], [ordered_by])
         return join_lookup(lines, self.removed, LINE_KEY, "anti")
 
     def apply(self, lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from martwright.functions.measures import whole_quotient
 from martwright.schema import Dimension
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Warehouse, gather
 
 RANGE = "order_range"
 ORDERS_PER_RANGE = 1_000_000
@@ -54,4 +54,4 @@ class OrderRanges:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make rows, which have the column `RANGE`, the whole content of these ranges."""
-        self.warehouse.restate_partitions(table, rows, RANGE, self.touched)
+        self.warehouse.restate_partitions(table, gather(rows, RANGE), RANGE, self.touched)

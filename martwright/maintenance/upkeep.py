@@ -3,10 +3,14 @@
 On first use, source, staging, fact and report are partitioned by order month. A run then works out
 the new staged lines of the months that it touches, and replaces just those months everywhere. What
 makes it count as done is written last, so a run that failed is completed by running it again.
+
+Sales_IDs ascend with the order date within a run. Lines, facts and report rows stay in ranges of
+them, so each task writes to few months and no table is shuffled just to be stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -19,7 +23,8 @@ from martwright.maintenance import merge
 from martwright.maintenance.append import Load, reserve_ids
 from martwright.maintenance.members import extend_dimensions
 from martwright.maintenance.merge import MERGED_COLUMNS, MONTH, Edits, TouchedMonths, with_month
-from martwright.operators.frames import union_all
+from martwright.operators.frames import content_digest, union_all
+from martwright.operators.lookup import Lookup, join_in_ranges, join_lookup
 from martwright.operators.ordering import number_rows
 from martwright.plans.cleaning import has_all_keys
 from martwright.plans.dimensions import STAGING_ORDER, largest_ids, stage_lines
@@ -31,14 +36,16 @@ from martwright.schema import (
     FACT,
     FACT_COLUMNS,
     LEDGER_SCHEMA,
+    LINE_KEY,
     MART_COLUMNS,
+    MEASURES,
     REPORT,
     SALES_ID,
     SOURCE,
     STAGING,
     schema_of,
 )
-from martwright.session import run_together
+from martwright.session import is_small, run_together
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import IncompleteTableError, Warehouse
 
@@ -64,9 +71,8 @@ class MartUpkeep:
         if done.where(F.col("digest") == load.digest).isEmpty():
             days = with_month(lines).select(F.col(MONTH).cast("string")).distinct().collect()
             months = TouchedMonths(tuple(day for (day,) in days), emptied=())
-            others = self._staged(months).where(~load.owns_fact())
             added = with_month(stage_lines(lines, load.first_sales_id, load.line_count))
-            self._restate(months, union_all([others, added]))
+            self._restate(months, load, added)
             self._replace(SOURCE, self._staged(months).drop(SALES_ID), months)
             load.enter_in(self.warehouse, APPENDED)
         record_checks(self.warehouse)
@@ -80,7 +86,7 @@ class MartUpkeep:
             added = edits.added.select(*MERGED_COLUMNS)
             load = self._reserve_ids(added)
             added = with_month(number_rows(added, STAGING_ORDER, SALES_ID, load.first_sales_id))
-            self._restate(months, edits.survivors(self._staged(months)).unionByName(added))
+            self._restate(months, load, added, edits)
 
         months = merge.merge_feed(self.warehouse, feed, before_source=follow)
         record_checks(self.warehouse)
@@ -92,14 +98,17 @@ class MartUpkeep:
         if not warehouse.is_partitioned(STAGING):
             if warehouse.committed_at(STAGING) < (warehouse.committed_at(SOURCE) or 0):
                 raise IncompleteTableError(f"{STAGING} is older than {SOURCE}; resume the load")
-            staging = warehouse.rewrite(STAGING, with_month(staging), MONTH)
+            staging = warehouse.rewrite(STAGING, with_month(staging), MONTH, arranged=True)
         months = staging.select(SALES_ID, MONTH)
         dated = {
             FACT: Star.from_warehouse(warehouse).fact.join(months, SALES_ID, "left"),
             REPORT: with_month(self._report()),
         }
         flat = [table for table in dated if not warehouse.is_partitioned(table)]
-        rewrites = [partial(warehouse.rewrite, table, dated[table], MONTH) for table in flat]
+        rewrites = [
+            partial(warehouse.rewrite, table, dated[table], MONTH, arranged=table == REPORT)
+            for table in flat
+        ]
         run_together(warehouse.spark, rewrites)
         if not warehouse.is_partitioned(SOURCE):
             merge.store_mergeable_source(warehouse, warehouse.read(SOURCE))
@@ -114,19 +123,62 @@ class MartUpkeep:
     def _report(self) -> DataFrame:
         return self.warehouse.read(REPORT, schema_of(MART_COLUMNS))
 
-    def _restate(self, months: TouchedMonths, staged: DataFrame) -> None:
-        """Make these the months' staged lines, and bring members, facts and report in line."""
+    def _of_months(self, table: str, columns: Sequence[str], months: TouchedMonths) -> DataFrame:
+        rows = self.warehouse.read(table, schema_of(columns).add(MONTH, DateType()))
+        return rows.where(months.include(F.col(MONTH)))
+
+    def _restate(
+        self, months: TouchedMonths, load: Load, added: DataFrame, edits: Edits | None = None
+    ) -> None:
+        """Stage a load's lines beside those the edits leave; members, facts and report follow.
+
+        The other lines keep their facts and report rows if they have exactly those. Otherwise, as
+        after a failed run, all lines of the months are looked up anew.
+        """
         warehouse = self.warehouse
         null_safe = self.null_safe or not self._report().where(~has_all_keys()).isEmpty()
-        self._replace(STAGING, staged, months)
+        others = self._staged(months).where(~load.owns_fact())
         with Scratch(warehouse.spark) as scratch:
-            staged, unreserved = self._staged(months), dict.fromkeys(DIMENSIONS, 0)
+            matched = others if null_safe else others.where(has_all_keys())
+            kept = self._carried_over(months, matched, edits, scratch)
+
+            def due(table: str, rows: DataFrame) -> DataFrame:
+                return rows.where(load.owns_fact()) if table in kept else rows
+
+            def store(table: str, rows: DataFrame) -> None:
+                rows = union_all([kept[table], rows]) if table in kept else rows
+                self._replace(table, rows, months)
+
+            kept[STAGING] = edits.survivors(others, SALES_ID) if edits else others
+            store(STAGING, added)
+            staged, unreserved = due(FACT, self._staged(months)), dict.fromkeys(DIMENSIONS, 0)
             members = extend_dimensions(warehouse, staged, unreserved, self.run_date, scratch)
-            facts = look_up_members(staged, members, null_safe=null_safe)
-            self._replace(FACT, facts.select(*FACT_COLUMNS, MONTH), months)
-        facts = warehouse.read(FACT, schema_of(FACT_COLUMNS).add(MONTH, DateType()))
-        star = Star.from_warehouse(warehouse).with_fact(facts.where(months.include(F.col(MONTH))))
-        self._replace(REPORT, star.lines(*MART_COLUMNS).select(*MART_COLUMNS, MONTH), months)
+            facts = look_up_members(
+                staged, members, null_safe=null_safe, in_order=True, all_known=True
+            )
+            store(FACT, facts.select(*FACT_COLUMNS, MONTH))
+            facts = due(REPORT, self._of_months(FACT, FACT_COLUMNS, months))
+            star = Star.from_warehouse(warehouse).with_fact(facts)
+            store(REPORT, star.report(keep=[MONTH], in_order=True))
+
+    def _carried_over(
+        self, months: TouchedMonths, lines: DataFrame, edits: Edits | None, scratch: Scratch
+    ) -> dict[str, DataFrame]:
+        """The months' facts and report rows that stay, unless they are not those of the lines."""
+        facts = self._of_months(FACT, FACT_COLUMNS, months)
+        report = self._of_months(REPORT, MART_COLUMNS, months)
+        digests = content_digest([SALES_ID, *MEASURES]), content_digest(MART_COLUMNS)
+        scans = [lines.agg(*digests), facts.agg(digests[0]), report.agg(digests[1])]
+        expected, *found = run_together(self.warehouse.spark, [scan.first for scan in scans])
+        if list(expected) != [digest for (digest,) in found]:
+            return {}
+        if not edits:
+            return {FACT: facts, REPORT: report}
+        named = join_lookup(lines.select(*LINE_KEY, SALES_ID), edits.removed, LINE_KEY, "semi")
+        gone = Lookup(scratch.save(named.select(SALES_ID)), [SALES_ID], "anti")
+        kept = {FACT: join_in_ranges(facts, [gone], [SALES_ID])}
+        # Without a broadcast, it is cheaper to rebuild the wide report rows than to shuffle them.
+        return {**kept, REPORT: edits.survivors(report)} if is_small(edits.removed) else kept
 
     def _replace(self, table: str, rows: DataFrame, months: TouchedMonths) -> None:
         self.warehouse.restate_partitions(table, rows, MONTH, months.all)

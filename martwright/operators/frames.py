@@ -37,12 +37,20 @@ def with_every(rows: DataFrame, column: str, values: Sequence[object]) -> DataFr
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on same-named keys, of which only the left side's are kept; null may match null."""
-    theirs = {key: f"_right_{key}" for key in keys}
-    equal = F.equal_null if null_safe else operator.eq
-    condition = all_of(equal(F.col(key), F.col(theirs[key])) for key in keys)
+    """Join on same-named keys, of which only the left side's are kept; null may match null.
+
+    `within` are further keys that always compare plainly, so that a partitioning by them holds.
+    """
+    theirs = {key: f"_right_{key}" for key in (*within, *keys)}
+    equal = {key: F.equal_null if null_safe and key in keys else operator.eq for key in theirs}
+    condition = all_of(equal[key](F.col(key), F.col(theirs[key])) for key in theirs)
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

@@ -3,11 +3,13 @@
 A table within the session's broadcast threshold is left for Spark to broadcast. For a larger one,
 the hot keys are found in a sample of the rows. Their rows are salted over many tasks, and only the
 table's rows for those keys are copied to every salt. Where a key is hot in the table instead, the
-two sides change roles for that key. The result is always that of the plain join.
+two sides change roles for that key. Rows that have an order of their own can instead be joined in
+ranges of it. The result is always that of the plain join.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.rows import file_position
 from martwright.operators.frames import join_on
+from martwright.operators.ordering import split_order
 from martwright.session import is_small, shuffle_partitions
 from martwright.sources.scratch import Save, materialize
 
 MAX_SALTS = 4_096
+JOIN_RANGE_ROWS = 1_000_000
 _SAMPLES_PER_SALT = 200
-_SALT, _SPREAD = "_salt", "_spread"
+_SALT, _SPREAD, _RANGE = "_salt", "_spread", "_join_range"
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
 
@@ -79,6 +83,36 @@ def join_lookups(
     return rows.drop(_SPREAD)
 
 
+def join_in_ranges(
+    rows: DataFrame, lookups: Sequence[Lookup], order_by: Sequence[str]
+) -> DataFrame:
+    """Like `join_lookups`, but the rows are shuffled once at most, and neighbours stay together.
+
+    Each task takes one range of `order_by`, in which few rows may tie, and is sent the rows of the
+    large tables that its range asks for. A range asks for a key once, however hot that is. `rows`
+    is read once more for every large table, so give a stored table. No lookup `may_repeat`.
+    """
+    for lookup in lookups:
+        _validate(rows, lookup)
+    large = [lookup for lookup in lookups if not is_small(lookup.table)]
+    if large:
+        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        ranges = split_order(rows, order_by, max(cores, math.ceil(total / JOIN_RANGE_ROWS)), total)
+        rows = ranges.assign(rows, _RANGE)
+    joined = rows
+    for lookup in lookups:
+        table, keys, within = lookup.table, lookup.keys, []
+        if lookup in large:
+            asked = rows.select(_RANGE, *keys).distinct()
+            sent = join_on(asked, table, keys, "inner", lookup.null_safe)
+            table = sent.repartitionById(len(ranges), _RANGE).hint("shuffle_hash")
+            within = [_RANGE]
+            if lookup is large[0]:
+                joined = joined.repartitionById(len(ranges), _RANGE)
+        joined = join_on(joined, table, keys, lookup.how, lookup.null_safe, within)
+    return joined.drop(_RANGE)
+
+
 def keys_to_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], save: Save) -> DataFrame:
     """Distinct keys of `table`, stored with `save`, that include all of them which `rows` have.
 

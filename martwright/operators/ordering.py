@@ -79,13 +79,20 @@ def number_rows(
     id_column: str,
     first: int = 1,
     total: int | None = None,
+    stand_ins: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add gap-free bigint ids from `first`, equal to a `row_number` over the whole table."""
+    """Add gap-free bigint ids from `first`, equal to a `row_number` over the whole table.
+
+    `stand_ins` replace columns of the order after the shuffle, unless the ranges depend on them.
+    Those columns are then not shuffled.
+    """
     ranges = split_order(rows, order_by, total=total)
     ranged = ranges.assign(rows, _RANGE)
     before = _totals_before(ranged, ranges, {id_column: F.count("*")})[id_column]
     number = before + F.row_number().over(_window(order_by)) + (first - 1)
-    return _one_task_per_range(ranged, ranges).withColumn(id_column, number).drop(_RANGE)
+    late = {name: c for name, c in (stand_ins or {}).items() if name not in ranges.key.names}
+    moved = _one_task_per_range(ranged, ranges).withColumns(late)
+    return moved.withColumn(id_column, number).drop(_RANGE)
 
 
 def with_running_totals(

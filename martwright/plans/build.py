@@ -9,7 +9,9 @@ from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.maintenance.merge import MONTH, with_month
 from martwright.plans.cleaning import read_sales_lines
 from martwright.plans.dimensions import distinct_members, number_members, stage_lines
 from martwright.plans.star import Star, build_fact
@@ -23,6 +25,7 @@ from martwright.schema import (
     MART_COLUMNS,
     MART_TABLES,
     REPORT,
+    SALES_ID,
     SOURCE,
     STAGING,
 )
@@ -62,13 +65,15 @@ class MartBuild:
 
     Each table is computed from the stored tables before it, so facts always carry the ids that
     are in storage. `run_date` becomes the audit dates and defaults to today. With `null_safe`,
-    lines that have null keys reach the fact table too.
+    lines that have null keys reach the fact table too. With `by_month`, source, staging, fact and
+    report get the layout of appends and merges, which then need not rewrite them first.
     """
 
     warehouse: Warehouse
     lines: DataFrame
     run_date: date | None = None
     null_safe: bool = False
+    by_month: bool = False
 
     def run(
         self, tables: Collection[str] = MART_TABLES, if_exists: IfExists = IfExists.REFUSE
@@ -88,7 +93,8 @@ class MartBuild:
             due = [table for table in layer if table in tables]
             if if_exists is IfExists.RESUME:
                 due = [table for table in due if not self._is_finished(table, written)]
-            writes = [partial(self._write, table, lines, overwrite) for table in due]
+            all_known = set(_INPUTS[FACT]) <= set(written)
+            writes = [partial(self._write, table, lines, overwrite, all_known) for table in due]
             run_together(self.warehouse.spark, writes)
             written += due
             if SOURCE in layer and SOURCE in tables:
@@ -110,23 +116,37 @@ class MartBuild:
         warehouse, tables = self.warehouse, (SOURCE, STAGING)
         return all(warehouse.is_complete(t) and warehouse.is_partitioned(t) for t in tables)
 
-    def _write(self, table: str, lines: DataFrame, overwrite: bool) -> None:
+    def _write(self, table: str, lines: DataFrame, overwrite: bool, all_known: bool) -> None:
         # Appended lines go with the old source, and new facts give out the reserved ids anew.
         if ledger := {SOURCE: APPENDED, FACT: LEDGER}.get(table):
             self.warehouse.truncate(ledger, LEDGER_SCHEMA)
         with Scratch(self.warehouse.spark) as scratch:
-            self.warehouse.write(table, self._rows(table, lines, scratch), overwrite=overwrite)
-
-    def _rows(self, table: str, lines: DataFrame, scratch: Scratch) -> DataFrame:
+            rows, layout = self._rows(table, lines, scratch, all_known), {}
+            if self.by_month and table in (SOURCE, STAGING):
+                unchanged = F.lit(None).cast("bigint").alias("change_id")
+                ids = [SALES_ID] if table == STAGING else []
+                rows = with_month(rows.select(*MART_COLUMNS, unchanged, *ids))
+            if MONTH in rows.columns:
+                layout = {"partition_by": MONTH, "arranged": table != SOURCE}
+            self.warehouse.write(table, rows, overwrite=overwrite, **layout)
+
+    def _rows(self, table: str, lines: DataFrame, scratch: Scratch, all_known: bool) -> DataFrame:
+        keep = [MONTH] if self.by_month else []
         if table == SOURCE:
             return lines.select(*MART_COLUMNS)
         if table == STAGING:
             return stage_lines(lines)
         if table == FACT:
             members = {d: self.warehouse.read(d.table) for d in DIMENSIONS}
-            return build_fact(self.warehouse.read(STAGING), members, self.null_safe)
+            staging = self.warehouse.read(STAGING)
+            return build_fact(
+                staging, members, self.null_safe, keep=keep, in_order=True, all_known=all_known
+            )
         if table == REPORT:
-            return Star.from_warehouse(self.warehouse).report()
+            star = Star.from_warehouse(self.warehouse)
+            if self.by_month:
+                star = star.with_fact(self.warehouse.read(FACT))
+            return star.report(keep=keep, in_order=True)
         dimension = DIMENSIONS[DIMENSION_TABLES.index(table)]
         members = scratch.save(distinct_members(lines, dimension))
         return number_members(members, dimension, self.run_date)

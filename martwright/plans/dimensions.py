@@ -29,7 +29,9 @@ def stage_lines(lines: DataFrame, first_id: int = 1, line_count: int | None = No
     }
     placed = lines.withColumns(tie_breaks).select(*MART_COLUMNS, *tie_breaks)
     order = [*STAGING_ORDER, *tie_breaks]
-    return number_rows(placed, order, SALES_ID, first_id, line_count).drop(*tie_breaks)
+    # Within one task, it is all the same which of several identical lines gets which id.
+    stand_ins = {**tie_breaks, "_position": F.lit(0)}
+    return number_rows(placed, order, SALES_ID, first_id, line_count, stand_ins).drop(*tie_breaks)
 
 
 def distinct_members(lines: DataFrame, dimension: Dimension) -> DataFrame:

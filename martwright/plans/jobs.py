@@ -46,7 +46,7 @@ from martwright.schema import (
     SOURCE,
     STAGING,
 )
-from martwright.session import shuffles_sized_for
+from martwright.session import compact_files, shuffles_sized_for
 from martwright.sources import catalog
 from martwright.sources.scratch import Scratch, materialize, new_folder
 from martwright.sources.tables import read_feed
@@ -96,9 +96,12 @@ def sales_mart_upkeep(spark: SparkSession, data_dir: str, target: str | None = N
     This is the life of a mart in three runs. After each, all its tables are current and its checks
     are recorded. Members keep their ids, and repeating the append or the merge changes nothing.
     """
-    root = _load_landed_files(spark, data_dir, target, EXTRACT_DATE).root
-    MartUpkeep(Warehouse(spark, root), EXTRACT_DATE).append(read_sales_lines(spark, data_dir))
-    MartUpkeep(Warehouse(spark, root), FEED_DATE).merge(read_feed(spark, data_dir))
+    lines = read_sales_lines(spark, data_dir)
+    with compact_files(spark):
+        root = _load_landed_files(spark, data_dir, target, EXTRACT_DATE, by_month=True).root
+        with shuffles_sized_for(lines):
+            MartUpkeep(Warehouse(spark, root), EXTRACT_DATE).append(lines)
+            MartUpkeep(Warehouse(spark, root), FEED_DATE).merge(read_feed(spark, data_dir))
     return Warehouse(spark, root).read(REPORT, MART_SCHEMA).select(*MART_COLUMNS)
 
 
@@ -327,11 +330,12 @@ def managed_state_summary(
 
 
 def _load_landed_files(
-    spark: SparkSession, data_dir: str, target: str | None, run_date: date
+    spark: SparkSession, data_dir: str, target: str | None, run_date: date, by_month: bool = False
 ) -> Warehouse:
     with Scratch(spark) as scratch:
-        landing = restore_landing_folder(spark, data_dir, scratch.new_path())
-        return load_sales_mart(spark, landing, target or new_folder(spark, "mart"), run_date)
+        landing = restore_landing_folder(spark, data_dir, scratch.new_path(), compression="gzip")
+        target = target or new_folder(spark, "mart")
+        return load_sales_mart(spark, landing, target, run_date, by_month=by_month)
 
 
 def _publish(warehouse: Warehouse, tables: Collection[str]) -> str:

@@ -35,6 +35,7 @@ def load_sales_mart(
     fmt: str = "parquet",
     csv_options: Mapping[str, str] | None = None,
     database: str | None = None,
+    by_month: bool = False,
 ) -> Warehouse:
     """Build the mart at `target` from the CSV files in `input_folder`, and check it.
 
@@ -43,7 +44,10 @@ def load_sales_mart(
     fail the load: lines with null keys are expected to go missing, and the checks say how many.
 
     With a `database`, all are stored as its managed tables; it is created at `target` if it is new.
+    `by_month` lays a new mart in a folder out for the appends and merges that are to follow.
     """
+    if by_month and (database or if_exists is not IfExists.REFUSE):
+        raise ValueError("only a new mart in a folder can be loaded by month")
     if database:
         warehouse = ManagedDatabase(spark, database, target, fmt)
     else:
@@ -51,8 +55,8 @@ def load_sales_mart(
     if if_exists is IfExists.REFUSE:
         warehouse.refuse_existing(LOAD_TABLES)
     fields = read_landing_folder(spark, input_folder, **(csv_options or {}))
-    source_is_new = _store_source(warehouse, fields, if_exists)
-    build = MartBuild(warehouse, warehouse.read(SOURCE, MART_SCHEMA), run_date, null_safe)
+    source_is_new = _store_source(warehouse, fields, if_exists, by_month)
+    build = MartBuild(warehouse, warehouse.read(SOURCE, MART_SCHEMA), run_date, null_safe, by_month)
     with shuffles_sized_for(build.lines):
         build.run(DERIVED_TABLES, IfExists.OVERWRITE if source_is_new else IfExists.RESUME)
         record_checks(warehouse)
@@ -102,10 +106,13 @@ def append_csv_files(
     return load
 
 
-def _store_source(warehouse: Warehouse, fields: DataFrame, if_exists: IfExists) -> bool:
+def _store_source(
+    warehouse: Warehouse, fields: DataFrame, if_exists: IfExists, by_month: bool
+) -> bool:
     """Store the source table, then the unsound lines. False if a resumed load kept its source."""
     with parse_once(fields) as (records, unsound):
-        written = MartBuild(warehouse, clean_sales(records)).run([SOURCE], if_exists)
+        build = MartBuild(warehouse, clean_sales(records), by_month=by_month)
+        written = build.run([SOURCE], if_exists)
         if written or (warehouse.committed_at(QUARANTINE) or 0) < warehouse.committed_at(SOURCE):
             warehouse.write(QUARANTINE, unsound, overwrite=True)
     return bool(written)

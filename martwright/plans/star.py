@@ -8,7 +8,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from martwright.operators.lookup import Lookup, join_lookup, join_lookups
+from martwright.functions.rows import row_hash
+from martwright.operators.lookup import Lookup, join_in_ranges, join_lookup, join_lookups
+from martwright.plans.cleaning import has_all_keys
 from martwright.schema import (
     DIMENSIONS,
     FACT,
@@ -19,7 +21,7 @@ from martwright.schema import (
     Dimension,
     schema_of,
 )
-from martwright.session import estimated_bytes, run_together
+from martwright.session import estimated_bytes, is_small, run_together
 from martwright.sources.tables import read_stored_dimension, read_stored_fact
 from martwright.sources.warehouse import Warehouse
 
@@ -29,29 +31,51 @@ def look_up_members(
     members: Mapping[Dimension, DataFrame],
     spread_by: str = SALES_ID,
     null_safe: bool = False,
+    in_order: bool = False,
+    all_known: bool = False,
 ) -> DataFrame:
     """Add each dimension's surrogate id to the lines, matching on the full natural key.
 
     Small dimensions go first. Each lookup swaps several text columns for one id, so rows are at
-    their narrowest when they must be shuffled for a large dimension.
+    their narrowest when they must be shuffled for a large dimension. With `in_order`, stored lines
+    stay in ranges of `spread_by`.
+
+    `all_known` promises that the members include every line's key. A hash that no two members
+    share then identifies a line's member exactly, and is shuffled in place of the key.
     """
-    lookups = [
-        Lookup(rows.select(*d.natural_key, d.id_column), d.natural_key, null_safe=null_safe)
-        for d, rows in members.items()
-    ]
+    if all_known and not null_safe:
+        lines = lines.where(has_all_keys())
+    lookups = []
+    for dimension, rows in members.items():
+        keys, id_column = dimension.natural_key, dimension.id_column
+        table = rows.select(*keys, id_column)
+        if all_known and not is_small(table):
+            hashed, name = row_hash(keys), f"_{dimension.name}_hash"
+            if table.groupBy(hashed).count().where("count > 1").isEmpty():
+                lines, keys = lines.withColumn(name, hashed), [name]
+                table = table.select(hashed.alias(name), id_column)
+        lookups.append(Lookup(table, keys, null_safe=null_safe))
     lookups.sort(key=lambda lookup: estimated_bytes(lookup.table))
-    return join_lookups(lines, lookups, spread_by=[spread_by])
+    join = join_in_ranges if in_order else join_lookups
+    return join(lines, lookups, [spread_by]).drop(*(f"_{d.name}_hash" for d in members))
 
 
 def build_fact(
-    staging: DataFrame, members: Mapping[Dimension, DataFrame], null_safe: bool = False
+    staging: DataFrame,
+    members: Mapping[Dimension, DataFrame],
+    null_safe: bool = False,
+    *,
+    keep: Sequence[str] = (),
+    in_order: bool = False,
+    all_known: bool = False,
 ) -> DataFrame:
-    """Six ids and seven measures per staged line.
+    """Six ids and seven measures per staged line, and any further columns to `keep`.
 
     A line with a null in a dimension column equals no member and is left out, unless `null_safe`
-    matches it to the member with the same nulls.
+    matches it to the member with the same nulls. For the other options, see `look_up_members`.
     """
-    return look_up_members(staging, members, null_safe=null_safe).select(*FACT_COLUMNS)
+    facts = look_up_members(staging, members, SALES_ID, null_safe, in_order, all_known)
+    return facts.select(*FACT_COLUMNS, *keep)
 
 
 @dataclass(frozen=True)
@@ -91,11 +115,14 @@ class Star:
         """The same dimensions around other facts, such as a summary or a subset."""
         return replace(self, fact=fact)
 
-    def lines(self, *attributes: str, matching: Sequence[Dimension] = ()) -> DataFrame:
+    def lines(
+        self, *attributes: str, matching: Sequence[Dimension] = (), in_order: bool = False
+    ) -> DataFrame:
         """The facts with the given dimension attributes: one row per match, by surrogate id.
 
         Only the dimensions that own an attribute, and those in `matching`, are joined. Large ones
-        go first, while the rows to shuffle are still narrow.
+        go first, while the rows to shuffle are still narrow. With `in_order`, which is for stars
+        whose ids do not repeat, the facts stay in ranges of Sales_ID.
         """
         lookups = []
         for dimension, rows in self.dimensions.items():
@@ -106,7 +133,8 @@ class Star:
                 lookups.append(Lookup(table, [dimension.id_column], may_repeat=dimension == ORDERS))
         lookups.sort(key=lambda lookup: estimated_bytes(lookup.table), reverse=True)
         spread_by = [SALES_ID] if SALES_ID in self.fact.columns else None
-        return join_lookups(self.fact, lookups, spread_by)
+        join = join_in_ranges if in_order else join_lookups
+        return join(self.fact, lookups, spread_by)
 
     def purchases(
         self, *attributes: str, totals: Sequence[Column], matching: Sequence[Dimension] = ()
@@ -123,6 +151,6 @@ class Star:
         orders = self.dimensions[ORDERS].select(ORDERS.id_column, *own)
         return join_lookup(orders, summed, [ORDERS.id_column])
 
-    def report(self) -> DataFrame:
+    def report(self, *, keep: Sequence[str] = (), in_order: bool = False) -> DataFrame:
         """The flat sales report: all 25 mart columns for every fact that matches everywhere."""
-        return self.lines(*MART_COLUMNS).select(*MART_COLUMNS)
+        return self.lines(*MART_COLUMNS, in_order=in_order).select(*MART_COLUMNS, *keep)

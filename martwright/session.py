@@ -95,6 +95,15 @@ def shuffles_sized_for(table: DataFrame) -> AbstractContextManager[None]:
     return session_settings(spark, raised)
 
 
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write dense Parquet, and read it in pieces that a task can sort in memory."""
+    defaults = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.files.maxPartitionBytes": str(FILE_BYTES_PER_PARTITION),
+    }
+    return session_defaults(spark, defaults)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones leave no executor idle.
 

@@ -116,11 +116,16 @@ class Warehouse:
         *,
         overwrite: bool = False,
         partition_by: str | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
-        """Store rows as a table and return the stored rows. Replacing needs `overwrite`."""
+        """Store rows as a table and return the stored rows. Replacing needs `overwrite`.
+
+        Rows are gathered by partition first, unless they are `arranged` that way already.
+        """
         if not overwrite:
             self.refuse_existing([table])
-        writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        writer = self._writer(rows, partition_by, arranged)
+        writer = writer.option("partitionOverwriteMode", "static")
         self._save(table, writer.mode("overwrite" if overwrite else "errorifexists"))
         log.info("wrote %s", self.location(table))
         self._schemas[table] = rows.schema
@@ -138,7 +143,9 @@ class Warehouse:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
         self._save(table, self._writer(rows, partition_by).options(**attempt).mode("append"))
 
-    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def rewrite(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, arranged: bool = False
+    ) -> DataFrame:
         """Replace a table by rows that may be derived from that very table; return those stored.
 
         An existing table is touched only once the rows are safely stored in a new folder
@@ -146,11 +153,13 @@ class Warehouse:
         is removed when the table is whole again.
         """
         if not self.exists(table):
-            return self.write(table, rows, partition_by=partition_by)
+            return self.write(table, rows, partition_by=partition_by, arranged=arranged)
         name = f"_rewrite-{table}-{secrets.token_hex(8)}"
         spare = storage.NewFolder(self.spark, self.location(name))
         rows = Warehouse(self.spark, spare.path, self.fmt).write(table, rows)
-        stored = self.write(table, rows, overwrite=True, partition_by=partition_by)
+        stored = self.write(
+            table, rows, overwrite=True, partition_by=partition_by, arranged=arranged
+        )
         spare.remove()
         return stored
 
@@ -174,6 +183,7 @@ class Warehouse:
     ) -> None:
         """Make rows the whole content of the partitions with these values; some may be emptied.
 
+        The rows are written as they come, so `gather` them unless they are already arranged.
         Every write names its files anew, so a partition that still has its old ones got no rows.
         """
 
@@ -181,7 +191,7 @@ class Warehouse:
             return storage.child_names(self.spark, self._partition(table, column, value))
 
         before = {value: files(value) for value in values}
-        self.replace_partitions(table, gather(rows, column), column)
+        self.replace_partitions(table, rows, column)
         nothing = empty_frame(self.spark, rows.drop(column).schema)
         for value, old_files in before.items():
             if old_files and old_files == files(value):
@@ -201,8 +211,11 @@ class Warehouse:
     def _save(self, table: str, writer: DataFrameWriter) -> None:
         writer.save(self.location(table))
 
-    def _writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, partition_by: str | None = None, arranged: bool = False
+    ) -> DataFrameWriter:
         writer = rows.write
         if partition_by:
-            writer = gather(rows, partition_by).write.partitionBy(partition_by)
+            rows = rows if arranged else gather(rows, partition_by)
+            writer = rows.write.partitionBy(partition_by)
         return writer.format(self.fmt).option(_WRITE_SUCCESS_MARKER, True)
