@@ -101,15 +101,18 @@ def join_in_ranges(
         rows = ranges.assign(rows, _RANGE)
     joined = rows
     for lookup in lookups:
-        table, keys, within = lookup.table, lookup.keys, []
-        if lookup in large:
-            asked = rows.select(_RANGE, *keys).distinct()
-            sent = join_on(asked, table, keys, "inner", lookup.null_safe)
-            table = sent.repartitionById(len(ranges), _RANGE).hint("shuffle_hash")
-            within = [_RANGE]
-            if lookup is large[0]:
-                joined = joined.repartitionById(len(ranges), _RANGE)
-        joined = join_on(joined, table, keys, lookup.how, lookup.null_safe, within)
+        table, keys, how, null_safe = lookup.table, lookup.keys, lookup.how, lookup.null_safe
+        if lookup not in large:
+            joined = join_on(joined, table, keys, how, null_safe)
+            continue
+        answers = join_on(rows.select(_RANGE, *keys).distinct(), table, keys, how, null_safe)
+        answers = answers.repartitionById(len(ranges), _RANGE).hint("shuffle_hash")
+        if lookup is large[0]:
+            joined = joined.repartitionById(len(ranges), _RANGE)
+        # Spark would move a semi or anti join ahead of that shuffle, so rows meet the answers in an
+        # inner join. Those of a left or anti join include null keys.
+        null_safe = null_safe or how in ("left", "anti")
+        joined = join_on(joined, answers, keys, "inner", null_safe, within=[_RANGE])
     return joined.drop(_RANGE)
 
 

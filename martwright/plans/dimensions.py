@@ -29,8 +29,8 @@ def stage_lines(lines: DataFrame, first_id: int = 1, line_count: int | None = No
     }
     placed = lines.withColumns(tie_breaks).select(*MART_COLUMNS, *tie_breaks)
     order = [*STAGING_ORDER, *tie_breaks]
-    # Within one task, it is all the same which of several identical lines gets which id.
-    stand_ins = {**tie_breaks, "_position": F.lit(0)}
+    # The digest does not compress, so it is worked out after the shuffle.
+    stand_ins = {"_digest": tie_breaks["_digest"]}
     return number_rows(placed, order, SALES_ID, first_id, line_count, stand_ins).drop(*tie_breaks)
 
 
