@@ -149,6 +149,24 @@ def without_repeats(texts: list, width: int) -> list[tuple[int, int, int, bytes]
     return results
 
 
+def repeated_word_runs(texts: list, width: int) -> list[tuple[int, list[int], list[int]]]:
+    """Per text: its words in a repeated sequence, and the bytes where their runs start and stop."""
+    words = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    windows = [
+        [tuple(word[0] for word in each[i : i + width]) for i in range(len(each) - width + 1)]
+        for each in words
+    ]
+    seen = Counter(window for each in windows for window in each)
+    results = []
+    for own, sequences in zip(words, windows):
+        firsts = [i for i, sequence in enumerate(sequences) if seen[sequence] > 1]
+        covered = {first + i for first in firsts for i in range(width)}
+        starts = [own[i].start() for i in sorted(covered) if i - 1 not in covered]
+        stops = [own[i].end() for i in sorted(covered) if i + 1 not in covered]
+        results.append((len(covered), starts, stops))
+    return results
+
+
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 

@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 
 from martwright.llm import jobs
 from martwright.llm.arrays import HASH_BASE
-from martwright.llm.repeats import SECTION_BYTES, remove_repeats
+from martwright.llm.repeats import SECTION_BYTES, WORD_BYTES, remove_repeats
 from martwright.llm.suffix_sort import sort_suffixes
-from tests.llm.oracles import ODD_TEXTS, by_id, digest, documents, prose, stored, without_repeats
+from tests.llm.oracles import (
+    ODD_TEXTS,
+    by_id,
+    digest,
+    documents,
+    prose,
+    repeated_word_runs,
+    stored,
+    without_repeats,
+    write_corpus,
+)
 from tests.support import bag, frame
 
 
@@ -27,6 +37,15 @@ def assert_as_brute_force(spark, rows, width, **options):
     assert bag(found) == bag((i, *outcome) for (i, _), outcome in zip(rows, expected))
 
 
+def assert_reported_as_brute_force(spark, rows, width, **options):
+    docs = frame(spark, rows, "doc_id long, text string")
+    found = remove_repeats(docs, report_words=width, **options)
+    found = found.select("doc_id", "n_repeated_words", "passage_starts", "passage_stops")
+    expected = repeated_word_runs([text for _, text in rows], width)
+    expected = [(i, *outcome) for (i, _), outcome in zip(rows, expected)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
 # With base 1, all anagrams collide.
 @pytest.mark.parametrize("hash_base", [HASH_BASE, 1])
 def test_suffixes_are_sorted_even_if_hashes_collide(hash_base):
@@ -82,7 +101,51 @@ def test_an_empty_table(spark):
 def test_the_job_equals_brute_force(spark, small_dir):
     rows = stored(small_dir, "documents")
     outcomes = without_repeats([row["text"] for row in rows], 400)
+    passages = repeated_word_runs([row["text"] for row in rows], 51)
     assert by_id(jobs.repeated_passages(spark, small_dir)) == {
-        row["doc_id"]: (row["doc_id"], *counts, digest(kept))
-        for row, (*counts, kept) in zip(rows, outcomes)
+        row["doc_id"]: (row["doc_id"], *counts, digest(kept), words)
+        for row, (*counts, kept), (words, _, _) in zip(rows, outcomes, passages)
     }
+
+
+def test_the_job_reports_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    over, at_limit = prose(0, 51), prose(1, 50)
+    parts = [over, over, at_limit, at_limit, prose(2, 500)]
+    texts = [f"{prose(10 + i, 30)} {part} {prose(20 + i, 30)}" for i, part in enumerate(parts)]
+    data_dir = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    assert by_id(jobs.repeated_passages(spark, data_dir)) == {
+        i: (i, len(text), 0, 0, digest(text), words)
+        for i, (text, words) in enumerate(zip(texts, [51, 51, 0, 0, 0]))
+    }
+
+
+def test_reported_passages_in_odd_rows(spark):
+    words, long_text = prose(0, 200, "abé日").split(), prose(1, 140_000).split()
+    border = SECTION_BYTES // WORD_BYTES
+    texts = [
+        *ODD_TEXTS,
+        " " * 500,
+        " ".join(words),
+        "\n \t".join(["", *words[:51], ""]),
+        " ".join(words[52:103]),
+        " ".join(words[120:150]),
+        " ".join(words[150:]),
+        " ".join(words).upper(),
+        "a " * 51,
+        "b " * 52,
+        f"{prose(2, 9)} {'c d ' * 900}{prose(3, 9)}",
+        " ".join(long_text),
+        " ".join(long_text[border - 1 : border + 51]),
+    ]
+    others = [(12, prose(4, 60)), (None, prose(4, 55)), *[(50, prose(5, 51))] * 2]
+    assert_reported_as_brute_force(spark, [*enumerate(texts), *others], 51)
+
+
+def test_a_differing_word_between_widely_shared_passages_is_not_reported(spark, as_if_large):
+    texts = [f"a{i} {prose(0, 51)} b{i} {prose(1, 52)} c{i} {prose(2, 50)}" for i in range(1_000)]
+    assert_reported_as_brute_force(spark, list(enumerate(texts)), 51, bucket_pieces=100)
+
+
+def test_passages_must_have_words(spark):
+    with pytest.raises(ValueError, match="report_words"):
+        remove_repeats(documents(spark, ["text"]), report_words=0)
