@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import month_start
 from martwright.maintenance.members import extend_dimensions
-from martwright.operators.frames import content_digest
+from martwright.operators.frames import add_digests, content_digest
 from martwright.plans.cleaning import has_all_keys
 from martwright.plans.dimensions import largest_ids, stage_lines
 from martwright.plans.star import Star, build_fact
@@ -36,18 +37,27 @@ from martwright.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Load:
-    """The Sales_IDs of one extract's lines, and the number of facts they give."""
+    """The Sales_IDs of one extract's lines, the number of facts they give, and their months.
+
+    Order months are first days in ISO form; None is 'no date'.
+    """
 
     digest: str
     first_sales_id: int
     last_sales_id: int
     fact_count: int
+    months: frozenset[str | None] = frozenset()
 
     @property
     def line_count(self) -> int:
         """The number of the extract's lines."""
         return self.last_sales_id - self.first_sales_id + 1
 
+    @property
+    def sales_ids(self) -> range:
+        """The Sales_IDs of the extract's lines."""
+        return range(self.first_sales_id, self.last_sales_id + 1)
+
     def enter_in(self, warehouse: Warehouse, ledger: str) -> None:
         """Append this load to a ledger table."""
         entry = [F.lit(getattr(self, f.name)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA]
@@ -97,14 +107,25 @@ def append_extract(warehouse: Warehouse, lines: DataFrame, run_date: date | None
 
 def reserve_ids(warehouse: Warehouse, lines: DataFrame, largest_stored: int) -> Load:
     """Unused Sales_IDs for some rows, or those that an earlier attempt with the same rows got."""
-    digest, line_count, fact_count = lines.agg(
-        content_digest(lines.columns), F.count("*"), F.count_if(has_all_keys())
-    ).first()
+    by_month = (
+        lines.groupBy(month_start("Order_Date").alias("first_day"))
+        .agg(
+            content_digest(lines.columns).alias("digest"),
+            F.count("*").alias("lines"),
+            F.count_if(has_all_keys()).alias("facts"),
+        )
+        .withColumn("first_day", F.col("first_day").cast("string"))
+        .collect()
+    )
+    months = frozenset(month.first_day for month in by_month)
+    digest = add_digests(month.digest for month in by_month)
+    line_count = sum(month.lines for month in by_month)
+    fact_count = sum(month.facts for month in by_month)
     ledger = warehouse.read_appended(LEDGER, LEDGER_SCHEMA)
     own_entry = F.when(F.col("digest") == digest, F.col("first_sales_id"))
     own_first, last_reserved = ledger.agg(F.min(own_entry), F.max("last_sales_id")).first()
     first = own_first or max(largest_stored, last_reserved or 0) + 1
-    load = Load(digest, first, first + line_count - 1, fact_count)
+    load = Load(digest, first, first + line_count - 1, fact_count, months)
     if own_first is None:
         load.enter_in(warehouse, LEDGER)
     return load

@@ -53,10 +53,11 @@ def extend_dimensions(
         stored = read()
         members = scratch.save(_incoming_members(stored, lines, dimension))
         unknown = members.where(F.isnull(id_column))
-        if unknown.isEmpty():
+        if not (new_count := unknown.count()):
             return members
         first_id = max(*largest_ids(stored, id_column), ids_in_use[dimension]) + 1
-        tables.append(dimension.table, number_members(unknown, dimension, run_date, first_id))
+        numbered = number_members(unknown, dimension, run_date, first_id, new_count)
+        tables.append(dimension.table, numbered)
         added = read().where(F.col(id_column) >= first_id)
         return members.where(F.isnotnull(id_column)).unionByName(added.select(*key, id_column))
 

@@ -35,6 +35,7 @@ from martwright.schema import (
     DIMENSIONS,
     FACT,
     FACT_COLUMNS,
+    LEDGER,
     LEDGER_SCHEMA,
     LINE_KEY,
     MART_COLUMNS,
@@ -69,8 +70,7 @@ class MartUpkeep:
         load = self._reserve_ids(lines.select(*MART_COLUMNS))
         done = self.warehouse.read_appended(APPENDED, LEDGER_SCHEMA)
         if done.where(F.col("digest") == load.digest).isEmpty():
-            days = with_month(lines).select(F.col(MONTH).cast("string")).distinct().collect()
-            months = TouchedMonths(tuple(day for (day,) in days), emptied=())
+            months = TouchedMonths(tuple(load.months), emptied=())
             added = with_month(stage_lines(lines, load.first_sales_id, load.line_count))
             self._restate(months, load, added)
             self._replace(SOURCE, self._staged(months).drop(SALES_ID), months)
@@ -85,8 +85,9 @@ class MartUpkeep:
         def follow(edits: Edits, months: TouchedMonths) -> None:
             added = edits.added.select(*MERGED_COLUMNS)
             load = self._reserve_ids(added)
-            added = with_month(number_rows(added, STAGING_ORDER, SALES_ID, load.first_sales_id))
-            self._restate(months, load, added, edits)
+            first_id = load.first_sales_id
+            added = number_rows(added, STAGING_ORDER, SALES_ID, first_id, load.line_count)
+            self._restate(months, load, with_month(added), edits)
 
         months = merge.merge_feed(self.warehouse, feed, before_source=follow)
         record_checks(self.warehouse)
@@ -114,7 +115,11 @@ class MartUpkeep:
             merge.store_mergeable_source(warehouse, warehouse.read(SOURCE))
 
     def _reserve_ids(self, lines: DataFrame) -> Load:
-        [largest] = largest_ids(self.warehouse.read(STAGING, _STAGED_SCHEMA), SALES_ID)
+        ledger = self.warehouse.read_appended(LEDGER, LEDGER_SCHEMA)
+        [reserved] = largest_ids(ledger, "last_sales_id")
+        # New ids lie above the reserved ones anyway, so file statistics can skip earlier loads.
+        staged = self.warehouse.read(STAGING, _STAGED_SCHEMA).where(F.col(SALES_ID) > reserved)
+        [largest] = largest_ids(staged, SALES_ID)
         return reserve_ids(self.warehouse, lines, largest)
 
     def _staged(self, months: TouchedMonths) -> DataFrame:
@@ -145,6 +150,9 @@ class MartUpkeep:
             def due(table: str, rows: DataFrame) -> DataFrame:
                 return rows.where(load.owns_fact()) if table in kept else rows
 
+            def due_ids(table: str) -> range | None:
+                return load.sales_ids if table in kept else None
+
             def store(table: str, rows: DataFrame) -> None:
                 rows = union_all([kept[table], rows]) if table in kept else rows
                 self._replace(table, rows, months)
@@ -154,12 +162,17 @@ class MartUpkeep:
             staged, unreserved = due(FACT, self._staged(months)), dict.fromkeys(DIMENSIONS, 0)
             members = extend_dimensions(warehouse, staged, unreserved, self.run_date, scratch)
             facts = look_up_members(
-                staged, members, null_safe=null_safe, in_order=True, all_known=True
+                staged,
+                members,
+                null_safe=null_safe,
+                in_order=True,
+                all_known=True,
+                ids=due_ids(FACT),
             )
             store(FACT, facts.select(*FACT_COLUMNS, MONTH))
             facts = due(REPORT, self._of_months(FACT, FACT_COLUMNS, months))
             star = Star.from_warehouse(warehouse).with_fact(facts)
-            store(REPORT, star.report(keep=[MONTH], in_order=True))
+            store(REPORT, star.report(keep=[MONTH], in_order=True, ids=due_ids(REPORT)))
 
     def _carried_over(
         self, months: TouchedMonths, lines: DataFrame, edits: Edits | None, scratch: Scratch

@@ -116,3 +116,9 @@ def content_digest(columns: Sequence[str]) -> Column:
     """An aggregate that identifies a multiset of rows, whatever their order or partitioning."""
     hash_sum = F.sum(row_hash(columns).cast("decimal(28,0)"))
     return F.concat_ws(":", F.count("*"), hash_sum)
+
+
+def add_digests(digests: Iterable[str]) -> str:
+    """The `content_digest` of all rows, from those of their groups."""
+    parts = zip(*(digest.split(":") for digest in digests))
+    return ":".join(str(sum(map(int, part))) for part in parts) or "0"

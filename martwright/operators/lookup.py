@@ -84,20 +84,25 @@ def join_lookups(
 
 
 def join_in_ranges(
-    rows: DataFrame, lookups: Sequence[Lookup], order_by: Sequence[str]
+    rows: DataFrame, lookups: Sequence[Lookup], order_by: Sequence[str], ids: range | None = None
 ) -> DataFrame:
     """Like `join_lookups`, but the rows are shuffled once at most, and neighbours stay together.
 
     Each task takes one range of `order_by`, in which few rows may tie, and is sent the rows of the
     large tables that its range asks for. A range asks for a key once, however hot that is. `rows`
     is read once more for every large table, so give a stored table. No lookup `may_repeat`.
+
+    Rows that are ordered by known `ids` are neither counted nor sampled. The ids only balance the
+    ranges; the result does not depend on them.
     """
     for lookup in lookups:
         _validate(rows, lookup)
     large = [lookup for lookup in lookups if not is_small(lookup.table)]
     if large:
-        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        ranges = split_order(rows, order_by, max(cores, math.ceil(total / JOIN_RANGE_ROWS)), total)
+        total = rows.count() if ids is None else len(ids)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = max(cores, math.ceil(total / JOIN_RANGE_ROWS))
+        ranges = split_order(rows, order_by, count, total, ids)
         rows = ranges.assign(rows, _RANGE)
     joined = rows
     for lookup in lookups:

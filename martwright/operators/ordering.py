@@ -11,6 +11,7 @@ them a stored table, or something as cheap and repeatable. Orders ascend, with n
 from __future__ import annotations
 
 import decimal
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -57,16 +58,24 @@ class Ranges:
 
 
 def split_order(
-    rows: DataFrame, order_by: Sequence[str], count: int | None = None, total: int | None = None
+    rows: DataFrame,
+    order_by: Sequence[str],
+    count: int | None = None,
+    total: int | None = None,
+    ids: range | None = None,
 ) -> Ranges:
     """Cut an order into `count` ranges of similar size; by default, as many as suit the data.
 
     Only the leading columns are read, unless one combination of them fills a whole range. Then
     all of `order_by` is used, which divides that combination's rows too. `total` is the number of
-    rows, if the caller knows it already.
+    rows, if the caller knows it already. If the first column numbers the rows with known `ids`,
+    those are cut evenly and no sample is needed.
     """
     total = rows.count() if total is None else total
     count = min(count or _range_count(rows, total), total)
+    if ids:
+        bounds = [json.dumps({order_by[0]: ids[n * len(ids) // count]}) for n in range(1, count)]
+        return Ranges(rows.select(order_by[0]).schema, bounds)
     leading = _sample_ranges(rows.select(*order_by[:_LEADING_COLUMNS]), total, count)
     if len(order_by) <= _LEADING_COLUMNS or len(set(leading.bounds)) == len(leading.bounds):
         return leading

@@ -40,12 +40,19 @@ def distinct_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def number_members(
-    members: DataFrame, dimension: Dimension, run_date: date | None, first_id: int = 1
+    members: DataFrame,
+    dimension: Dimension,
+    run_date: date | None,
+    first_id: int = 1,
+    member_count: int | None = None,
 ) -> DataFrame:
-    """Turn a stored table of new natural keys into dimension rows with ids and audit dates."""
+    """Turn a stored table of new natural keys into dimension rows with ids and audit dates.
+
+    A known `member_count` saves a pass.
+    """
     keys = members.select(*dimension.natural_key)
     return (
-        number_rows(keys, dimension.numbering_order, dimension.id_column, first_id)
+        number_rows(keys, dimension.numbering_order, dimension.id_column, first_id, member_count)
         .withColumns(dict.fromkeys(AUDIT_COLUMNS, audit_date(run_date)))
         .select(*dimension.columns)
     )

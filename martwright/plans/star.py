@@ -33,18 +33,17 @@ def look_up_members(
     null_safe: bool = False,
     in_order: bool = False,
     all_known: bool = False,
+    ids: range | None = None,
 ) -> DataFrame:
     """Add each dimension's surrogate id to the lines, matching on the full natural key.
 
     Small dimensions go first. Each lookup swaps several text columns for one id, so rows are at
     their narrowest when they must be shuffled for a large dimension. With `in_order`, stored lines
-    stay in ranges of `spread_by`.
+    stay in ranges of `spread_by`, which take two passes to find unless its `ids` are given.
 
     `all_known` promises that the members include every line's key. A hash that no two members
     share then identifies a line's member exactly, and is shuffled in place of the key.
     """
-    if all_known and not null_safe:
-        lines = lines.where(has_all_keys())
     lookups = []
     for dimension, rows in members.items():
         keys, id_column = dimension.natural_key, dimension.id_column
@@ -56,8 +55,11 @@ def look_up_members(
                 table = table.select(hashed.alias(name), id_column)
         lookups.append(Lookup(table, keys, null_safe=null_safe))
     lookups.sort(key=lambda lookup: estimated_bytes(lookup.table))
-    join = join_in_ranges if in_order else join_lookups
-    return join(lines, lookups, [spread_by]).drop(*(f"_{d.name}_hash" for d in members))
+    join = partial(join_in_ranges, ids=ids) if in_order else join_lookups
+    found = join(lines, lookups, [spread_by]).drop(*(f"_{d.name}_hash" for d in members))
+    # Spark moves this filter down to the scan of whole lines. Placed ahead of the join, it would
+    # make the pass for each dimension read the keys of all the others too.
+    return found.where(has_all_keys()) if all_known and not null_safe else found
 
 
 def build_fact(
@@ -116,13 +118,17 @@ class Star:
         return replace(self, fact=fact)
 
     def lines(
-        self, *attributes: str, matching: Sequence[Dimension] = (), in_order: bool = False
+        self,
+        *attributes: str,
+        matching: Sequence[Dimension] = (),
+        in_order: bool = False,
+        ids: range | None = None,
     ) -> DataFrame:
         """The facts with the given dimension attributes: one row per match, by surrogate id.
 
         Only the dimensions that own an attribute, and those in `matching`, are joined. Large ones
         go first, while the rows to shuffle are still narrow. With `in_order`, which is for stars
-        whose ids do not repeat, the facts stay in ranges of Sales_ID.
+        whose ids do not repeat, the facts stay in ranges of Sales_ID, cut from its `ids` if given.
         """
         lookups = []
         for dimension, rows in self.dimensions.items():
@@ -133,7 +139,7 @@ class Star:
                 lookups.append(Lookup(table, [dimension.id_column], may_repeat=dimension == ORDERS))
         lookups.sort(key=lambda lookup: estimated_bytes(lookup.table), reverse=True)
         spread_by = [SALES_ID] if SALES_ID in self.fact.columns else None
-        join = join_in_ranges if in_order else join_lookups
+        join = partial(join_in_ranges, ids=ids) if in_order else join_lookups
         return join(self.fact, lookups, spread_by)
 
     def purchases(
@@ -151,6 +157,8 @@ class Star:
         orders = self.dimensions[ORDERS].select(ORDERS.id_column, *own)
         return join_lookup(orders, summed, [ORDERS.id_column])
 
-    def report(self, *, keep: Sequence[str] = (), in_order: bool = False) -> DataFrame:
+    def report(
+        self, *, keep: Sequence[str] = (), in_order: bool = False, ids: range | None = None
+    ) -> DataFrame:
         """The flat sales report: all 25 mart columns for every fact that matches everywhere."""
-        return self.lines(*MART_COLUMNS, in_order=in_order).select(*MART_COLUMNS, *keep)
+        return self.lines(*MART_COLUMNS, in_order=in_order, ids=ids).select(*MART_COLUMNS, *keep)

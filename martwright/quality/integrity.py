@@ -35,6 +35,12 @@ def duplicate_members(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     return union_all(duplicates(*entry) for entry in dimensions.items())
 
 
+def has_ambiguous_dates(orders: DataFrame) -> bool:
+    """Whether any purchase id of an order dimension stands for two different dates."""
+    differ = (F.min("Order_Date") < F.max("Order_Date")).alias("differ")
+    return not orders.groupBy(ORDERS.id_column).agg(differ).where("differ").isEmpty()
+
+
 def order_date_mismatches(star: Star) -> DataFrame:
     """Count the ways in which a fact reaches two different order dates through its purchase id.
 

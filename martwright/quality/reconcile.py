@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,11 @@ from martwright.functions.rows import none_null, row_hash
 from martwright.operators.frames import join_on, union_all, with_every
 from martwright.operators.lookup import Lookup, join_lookup, join_lookups, prefilter
 from martwright.plans.star import Star
-from martwright.quality.integrity import duplicate_members, order_date_mismatches
+from martwright.quality.integrity import (
+    duplicate_members,
+    has_ambiguous_dates,
+    order_date_mismatches,
+)
 from martwright.schema import (
     ADDRESS,
     CUSTOMERS,
@@ -29,6 +34,7 @@ from martwright.session import is_small, run_together
 from martwright.sources.scratch import Save, materialize
 
 SUMMED_MEASURES = ("Total", "Discount_Amount", "Qty_Ordered")
+TOP_SALE_COUNT = 10
 TOP_SALE_COLUMNS = ("Item_Name", "Qty_Ordered", "Category", "Total")
 _UNGROUPED_CHECKS = (
     "row_count",
@@ -90,17 +96,23 @@ def check_mart(
     return compare_figures(control_totals_of_lines(source), found)
 
 
-def mart_figures(source: DataFrame, star: Star, report: DataFrame | None, save: Save) -> DataFrame:
+def mart_figures(
+    source: DataFrame,
+    star: Star,
+    report: DataFrame | None,
+    save: Save,
+    floor: Decimal | None = None,
+) -> DataFrame:
     """The mart's control totals, and its counts of faults.
 
     The faults are duplicate members per dimension, facts that reach two order dates, and places at
     which the largest sales of source and mart differ. The checks run at once, side by side, and
-    their few rows of figures are stored with `save`.
+    their few rows of figures are stored with `save`. For `floor`, see `compare_top_sales`.
     """
     steps = [
         lambda: save(control_totals_of_star(star, report)),
         lambda: save(_key_faults(star)),
-        lambda: save(_top_sale_faults(source, star)),
+        lambda: save(_top_sale_faults(source, star, floor)),
     ]
     return union_all(run_together(source.sparkSession, steps))
 
@@ -136,11 +148,25 @@ def require_totals(expected: Row, stored: DataFrame, table: str) -> None:
         raise ReconciliationError(f"rows and sums of {table} are {found}, the source's {expected}")
 
 
-def compare_top_sales(source: DataFrame, star: Star, count: int = 10) -> DataFrame:
-    """The largest sales of source and mart by `position`, and whether the two agree there."""
+def top_sale_floor(summary: DataFrame, largest: str) -> Decimal | None:
+    """A Total that all top sales reach, from each group's `largest`; None with too few groups."""
+    # Lines with null keys are not in the mart, so the floor leaves room for some to be missing.
+    totals = summary.select(largest).dropna().orderBy(F.desc(largest)).take(2 * TOP_SALE_COUNT)
+    return totals[-1][largest] if len(totals) >= TOP_SALE_COUNT else None
+
+
+def compare_top_sales(
+    source: DataFrame, star: Star, count: int = TOP_SALE_COUNT, floor: Decimal | None = None
+) -> DataFrame:
+    """The largest sales of source and mart by `position`, and whether the two agree there.
+
+    `floor` is a Total that `count` source lines are known to reach. Scans skip what lies below it.
+    """
+    if floor is not None:
+        source = source.where(F.col("Total") >= floor)
     # Sales that still tie under this order are equal in everything that is shown.
     order = [F.desc_nulls_last("Total"), "Item_Name", "Qty_Ordered", "Category"]
-    sides = {"source": source, "target": _top_sale_candidates(star, count)}
+    sides = {"source": source, "target": _top_sale_candidates(star, count, floor)}
     largest = union_all(
         rows.select(*TOP_SALE_COLUMNS).orderBy(*order).limit(count).withColumn("side", F.lit(side))
         for side, rows in sides.items()
@@ -271,16 +297,19 @@ def _each_match(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return unpacked.select(*rows.columns, "member.*", (F.zeroifnull("nth") == 0).alias("is_first"))
 
 
-def _top_sale_candidates(star: Star, count: int) -> DataFrame:
+def _top_sale_candidates(star: Star, count: int, floor: Decimal | None) -> DataFrame:
     """Facts with their items that include the `count` largest, found before any shuffle."""
     if not is_small(star.dimensions[ITEMS]):
+        facts = star.fact if floor is None else star.fact.where(F.col("Total") >= floor)
         # Some of the largest facts may have no item, so more than `count` are tried.
-        totals = star.fact.select("Total").dropna().orderBy(F.desc("Total")).take(100 * count)
+        totals = facts.select("Total").dropna().orderBy(F.desc("Total")).take(100 * count)
         if totals:
             largest = materialize(star.fact.where(F.col("Total") >= totals[-1].Total))
             candidates = materialize(star.with_fact(largest).lines(*TOP_SALE_COLUMNS))
             if candidates.count() >= count:
                 return candidates
+        if floor is not None:
+            return _top_sale_candidates(star, count, floor=None)
     return star.lines(*TOP_SALE_COLUMNS)
 
 
@@ -289,16 +318,18 @@ def _key_faults(star: Star) -> DataFrame:
     duplicates = with_every(duplicate_members(star.dimensions), "dimension", tables)
     counted = duplicates.groupBy("dimension").agg(F.count("row_count").alias("members"))
     mismatches = _figure("order_date_mismatches", F.col("mismatch_count"))
+    # Where every purchase id has one date, no fact can reach two, and none needs to be read.
+    suspects = star.fact if has_ambiguous_dates(star.dimensions[ORDERS]) else star.fact.limit(0)
     return union_all(
         [
             _figures(counted, [_figure("duplicate_members", F.col("members"), "dimension")]),
-            _figures(order_date_mismatches(star), [mismatches]),
+            _figures(order_date_mismatches(star.with_fact(suspects)), [mismatches]),
         ]
     )
 
 
-def _top_sale_faults(source: DataFrame, star: Star) -> DataFrame:
-    differing = compare_top_sales(source, star).where(~F.col("sides_agree"))
+def _top_sale_faults(source: DataFrame, star: Star, floor: Decimal | None) -> DataFrame:
+    differing = compare_top_sales(source, star, floor=floor).where(~F.col("sides_agree"))
     counted = differing.agg(F.count_distinct("position").alias("positions"))
     return _figures(counted, [_figure("top_sales_differences", F.col("positions"))])
 

@@ -23,20 +23,26 @@ log = logging.getLogger(__name__)
 def record_checks(warehouse: Warehouse) -> None:
     """Store the source's null counts and the source-to-target checks, and log failed ones.
 
-    One aggregate of the source gives both its null counts and its control totals.
+    One aggregate of the source gives its null counts, its control totals, and a floor below which
+    neither source nor facts need to be searched for the largest sales.
     """
     source = warehouse.read(SOURCE, MART_SCHEMA).select(*MART_COLUMNS)
     star, report = Star.from_warehouse(warehouse), warehouse.read(REPORT, MART_SCHEMA)
     with Scratch(warehouse.spark) as scratch:
+        nulls = (F.count_if(F.isnull(name)).alias(f"null_{name}") for name in MART_COLUMNS)
+        largest = F.max("Total").alias("largest")
+        summary = scratch.save(reconcile.summarize_lines(source, largest, *nulls))
+
+        def check_star() -> DataFrame:
+            floor = reconcile.top_sale_floor(summary, "largest")
+            return reconcile.mart_figures(source, star, report, scratch.save, floor)
 
         def profile_source() -> DataFrame:
-            nulls = (F.count_if(F.isnull(name)).alias(f"null_{name}") for name in MART_COLUMNS)
-            summary = scratch.save(reconcile.summarize_lines(source, *nulls))
             counts = summary.agg(*(whole_sum(f"null_{name}").alias(name) for name in MART_COLUMNS))
             warehouse.write(NULL_COUNTS, counts, overwrite=True)
             return reconcile.control_totals_of_summary(summary)
 
-        steps = [profile_source, lambda: reconcile.mart_figures(source, star, report, scratch.save)]
+        steps = [profile_source, check_star]
         outcomes = reconcile.compare_figures(*run_together(warehouse.spark, steps))
         checks = warehouse.write(CHECKS, outcomes, overwrite=True)
     if failed := checks.where(~F.col("passed")).count():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
@@ -186,6 +187,23 @@ def plan_of(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def rows_read(spark, action) -> int:
+    """The number of rows that Spark's tasks read from storage while `action` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def local_path(location: str) -> Path:
     """The path of a `file:` location."""
     return Path(location.removeprefix("file:"))
