Count lines and orders once in managed_mart_build

Symptom: managed_mart_build scanned its stored tables again for counts that it had already taken.
Evidence: At ten times sf0.1 it read 32,001,724 rows in 62 scans and 116 stages. Staging and facts were each counted and sampled to cut their gap-free Sales_IDs into ranges, and source and dim_orders were grouped by order id twice.
Fix: One count of the lines sizes the numbering and gives the ranges of both joins. The pass that verifies the order ids also gives the returned figures of the two tables that it reads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1231 -> 1268 s, shuffle 3.31 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.98 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 253 -> 253 MB; at 6 GB of input CPU 5154 -> 4544 s, shuffle 24.04 -> 23.92 GB, spill 0.00 -> 0.00 GB, read 31.83 -> 20.47 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1296 -> 1225 s, shuffle 3.54 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.12 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -88,13 +88,16 @@ class MartBuild:
         if if_exists is IfExists.REFUSE:
             self.warehouse.refuse_existing(tables)
         overwrite = if_exists is not IfExists.REFUSE
-        lines, written = self.lines, []
+        lines, written, ids = self.lines, [], None
         for layer in _LAYERS:
             due = [table for table in layer if table in tables]
             if if_exists is IfExists.RESUME:
                 due = [table for table in due if not self._is_finished(table, written)]
+            if STAGING in due:
+                # Sales_IDs have no gaps, so one count serves the numbering and both joins.
+                ids = range(1, lines.count() + 1)
             all_known = set(_INPUTS[FACT]) <= set(written)
-            writes = [partial(self._write, table, lines, overwrite, all_known) for table in due]
+            writes = [partial(self._write, t, lines, overwrite, all_known, ids) for t in due]
             run_together(self.warehouse.spark, writes)
             written += due
             if SOURCE in layer and SOURCE in tables:
@@ -116,12 +119,14 @@ class MartBuild:
         warehouse, tables = self.warehouse, (SOURCE, STAGING)
         return all(warehouse.is_complete(t) and warehouse.is_partitioned(t) for t in tables)
 
-    def _write(self, table: str, lines: DataFrame, overwrite: bool, all_known: bool) -> None:
+    def _write(
+        self, table: str, lines: DataFrame, overwrite: bool, all_known: bool, ids: range | None
+    ) -> None:
         # Appended lines go with the old source, and new facts give out the reserved ids anew.
         if ledger := {SOURCE: APPENDED, FACT: LEDGER}.get(table):
             self.warehouse.truncate(ledger, LEDGER_SCHEMA)
         with Scratch(self.warehouse.spark) as scratch:
-            rows, layout = self._rows(table, lines, scratch, all_known), {}
+            rows, layout = self._rows(table, lines, scratch, all_known, ids), {}
             if self.by_month and table in (SOURCE, STAGING):
                 unchanged = F.lit(None).cast("bigint").alias("change_id")
                 ids = [SALES_ID] if table == STAGING else []
@@ -130,23 +135,31 @@ class MartBuild:
                 layout = {"partition_by": MONTH, "arranged": table != SOURCE}
             self.warehouse.write(table, rows, overwrite=overwrite, **layout)
 
-    def _rows(self, table: str, lines: DataFrame, scratch: Scratch, all_known: bool) -> DataFrame:
+    def _rows(
+        self, table: str, lines: DataFrame, scratch: Scratch, all_known: bool, ids: range | None
+    ) -> DataFrame:
         keep = [MONTH] if self.by_month else []
         if table == SOURCE:
             return lines.select(*MART_COLUMNS)
         if table == STAGING:
-            return stage_lines(lines)
+            return stage_lines(lines, line_count=len(ids))
         if table == FACT:
             members = {d: self.warehouse.read(d.table) for d in DIMENSIONS}
             staging = self.warehouse.read(STAGING)
             return build_fact(
-                staging, members, self.null_safe, keep=keep, in_order=True, all_known=all_known
+                staging,
+                members,
+                self.null_safe,
+                keep=keep,
+                in_order=True,
+                all_known=all_known,
+                ids=ids,
             )
         if table == REPORT:
             star = Star.from_warehouse(self.warehouse)
             if self.by_month:
                 star = star.with_fact(self.warehouse.read(FACT))
-            return star.report(keep=keep, in_order=True)
+            return star.report(keep=keep, in_order=True, ids=ids)
         dimension = DIMENSIONS[DIMENSION_TABLES.index(table)]
         members = scratch.save(distinct_members(lines, dimension))
         return number_members(members, dimension, self.run_date)

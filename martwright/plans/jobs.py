@@ -40,6 +40,7 @@ from martwright.schema import (
     MART_COLUMNS,
     MART_SCHEMA,
     MART_TABLES,
+    MONEY_TOTAL,
     ORDERS,
     REGION,
     REPORT,
@@ -121,6 +122,16 @@ def managed_mart_build(
     with shuffles_sized_for(lines):
         mart = build_managed_mart(lines, database or _new_database(), run_date, folder=folder)
 
+    def verified(table: str) -> DataFrame:
+        row_count, order_id_count, revenue = mart.verified[table]
+        return spark.range(1, numPartitions=1).select(
+            F.lit(table).alias("table_name"),
+            F.lit(mart.table_type(table)).alias("table_type"),
+            F.lit(row_count).cast("bigint").alias("row_count"),
+            F.lit(order_id_count).cast("bigint").alias("order_id_count"),
+            F.lit(revenue).cast(MONEY_TOTAL).alias("sum_total"),
+        )
+
     def figures(table: str) -> DataFrame:
         rows = mart.read(table)
         has_orders = "Order_Id" in rows.columns
@@ -133,7 +144,7 @@ def managed_mart_build(
             revenue_if_any(rows).alias("sum_total"),
         )
 
-    return union_all(map(figures, MART_TABLES))
+    return union_all(verified(t) if t in mart.verified else figures(t) for t in MART_TABLES)
 
 
 def source_sales_load(

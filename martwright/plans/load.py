@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,15 @@ from martwright.sources.warehouse import Warehouse
 LOAD_TABLES = (*MART_TABLES, QUARANTINE, NULL_COUNTS, CHECKS)
 
 
+class ManagedMart(ManagedDatabase):
+    """A built mart of managed tables.
+
+    `verified` has the rows, distinct order ids and revenue of the tables that the build read back.
+    """
+
+    verified: Mapping[str, tuple[int, int, Decimal | None]]
+
+
 def load_sales_mart(
     spark: SparkSession,
     input_folder: str,
@@ -70,15 +80,19 @@ def build_managed_mart(
     *,
     if_exists: IfExists = IfExists.REFUSE,
     folder: str | None = None,
-) -> ManagedDatabase:
+) -> ManagedMart:
     """Build the mart of cleaned lines as nine managed tables of a catalog database.
 
     A new database is created in `folder`, or where the catalog puts it. The build fails if the
     stored order dimension does not have exactly the source's order ids.
     """
-    mart = ManagedDatabase(lines.sparkSession, database, folder)
+    mart = ManagedMart(lines.sparkSession, database, folder)
     MartBuild(mart, lines, run_date).run(if_exists=if_exists)
-    require_same_values(mart.read(SOURCE), mart.read(ORDERS.table), "Order_Id", ORDERS.table)
+    seen = require_same_values(mart.read(SOURCE), mart.read(ORDERS.table), "Order_Id", ORDERS.table)
+    mart.verified = {
+        SOURCE: (seen.source_rows, seen.values, seen.source_total),
+        ORDERS.table: (seen.stored_rows, seen.values, None),
+    }
     return mart
 
 

@@ -70,13 +70,14 @@ def build_fact(
     keep: Sequence[str] = (),
     in_order: bool = False,
     all_known: bool = False,
+    ids: range | None = None,
 ) -> DataFrame:
     """Six ids and seven measures per staged line, and any further columns to `keep`.
 
     A line with a null in a dimension column equals no member and is left out, unless `null_safe`
     matches it to the member with the same nulls. For the other options, see `look_up_members`.
     """
-    facts = look_up_members(staging, members, SALES_ID, null_safe, in_order, all_known)
+    facts = look_up_members(staging, members, SALES_ID, null_safe, in_order, all_known, ids)
     return facts.select(*FACT_COLUMNS, *keep)
 
 

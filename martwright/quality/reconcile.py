@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import money_sum, whole_sum
+from martwright.functions.measures import money_sum, revenue_if_any, whole_sum
 from martwright.functions.rows import none_null, row_hash
 from martwright.operators.frames import join_on, union_all, with_every
 from martwright.operators.lookup import Lookup, join_lookup, join_lookups, prefilter
@@ -129,12 +129,28 @@ def compare_figures(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def require_same_values(source: DataFrame, stored: DataFrame, column: str, table: str) -> None:
-    """Raise `ReconciliationError` unless both have the same distinct values, null being one."""
-    sides = (rows.select(column, F.lit(n).alias("side")) for n, rows in enumerate((source, stored)))
-    on_one_side = (F.min("side") == F.max("side")).alias("alone")
-    if strays := union_all(sides).groupBy(column).agg(on_one_side).where("alone").count():
+def require_same_values(source: DataFrame, stored: DataFrame, column: str, table: str) -> Row:
+    """Raise `ReconciliationError` unless both have the same distinct values, null being one.
+
+    Returns what the pass has counted: `values`, `source_rows`, `stored_rows` and `source_total`.
+    """
+    sides = {"source_rows": source, "stored_rows": stored.select(column)}
+    found = (
+        union_all(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
+        .groupBy(column)
+        .agg(*(F.count(side).alias(side) for side in sides), revenue_if_any(source).alias("_total"))
+        .select(*sides, F.col("_total").alias("Total"))
+        .agg(
+            F.count_if(F.least(*sides) == 0).alias("strays"),
+            F.count("*").alias("values"),
+            *(whole_sum(side).alias(side) for side in sides),
+            revenue_if_any(source).alias("source_total"),
+        )
+        .first()
+    )
+    if strays := found.strays:
         raise ReconciliationError(f"{strays} values of {column} are only in the source or {table}")
+    return found
 
 
 def row_totals(rows: DataFrame) -> Row:

@@ -6,10 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from martwright import registry
 from martwright.maintenance import upkeep
 from martwright.maintenance.append import reserve_ids
 from martwright.operators.frames import content_digest, join_on
 from martwright.operators.lookup import Lookup, join_in_ranges
+from martwright.plans import jobs
 from martwright.plans.build import MartBuild
 from martwright.plans.cleaning import clean_sales, has_all_keys
 from martwright.plans.star import Star
@@ -18,7 +20,7 @@ from martwright.quality.recording import CHECKS, record_checks
 from martwright.schema import EXPORT_SCHEMA, FACT, MART_COLUMNS, REPORT, SOURCE
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
-from tests.support import RUN_DATE, bag, frame, rows_read, sale
+from tests.support import RUN_DATE, ask_duckdb, bag, frame, rows_read, sale, write_data_dir
 
 # Many lines on few members, so that only the passes over lines and facts show in the rows read.
 LINES = 5_000
@@ -32,12 +34,16 @@ ODD_SALES = [
 ]
 
 
-def stored_lines(spark, count=LINES):
+def sales_of(count):
     usual = [
         sale(order_id=n % 3, state=f"State {n % 25}", total=Decimal(n // 2))
         for n in range(count - len(ODD_SALES))
     ]
-    return materialize(clean_sales(frame(spark, usual + ODD_SALES, EXPORT_SCHEMA)))
+    return usual + ODD_SALES
+
+
+def stored_lines(spark, count=LINES):
+    return materialize(clean_sales(frame(spark, sales_of(count), EXPORT_SCHEMA)))
 
 
 def passes(spark, action) -> int:
@@ -83,6 +89,18 @@ def test_an_extract_is_known_by_the_digest_of_all_its_lines(spark, warehouse, sa
     assert (load.sales_ids, load.fact_count) == (range(8, 8 + len(sales)), len(sales[4:]))
 
 
+def test_a_managed_build_counts_its_lines_and_orders_once(spark, tmp_path, as_if_large):
+    data_dir, results = write_data_dir(tmp_path, sales_export=sales_of(LINES)), []
+
+    def build():
+        results.append(bag(jobs.managed_mart_build(spark, data_dir)))
+
+    # Source 1, numbering 5, members 5, facts 6, report 6, verification 1 and figures 3.
+    assert passes(spark, build) == 27
+    _, expected = ask_duckdb(data_dir, registry.expected_sql(jobs.managed_mart_build))
+    assert results == [bag(expected)]
+
+
 class TestRecordedChecks:
     @pytest.fixture(scope="class")
     @classmethod
