@@ -28,6 +28,7 @@ from martwright.schema import (
     SALES_ID,
     SOURCE,
     STAGING,
+    schema_of,
 )
 from martwright.session import run_together, shuffles_sized_for
 from martwright.sources.scratch import Scratch
@@ -93,6 +94,8 @@ class MartBuild:
             due = [table for table in layer if table in tables]
             if if_exists is IfExists.RESUME:
                 due = [table for table in due if not self._is_finished(table, written)]
+                if FACT in due and STAGING not in written:
+                    ids = self._kept_sales_ids()
             if STAGING in due:
                 # Sales_IDs have no gaps, so one count serves the numbering and both joins.
                 ids = range(1, lines.count() + 1)
@@ -119,6 +122,12 @@ class MartBuild:
         warehouse, tables = self.warehouse, (SOURCE, STAGING)
         return all(warehouse.is_complete(t) and warehouse.is_partitioned(t) for t in tables)
 
+    def _kept_sales_ids(self) -> range | None:
+        """The ids that an earlier build has staged; unknown if merges may have left gaps since."""
+        if self._is_kept_up():
+            return None
+        return range(1, self.warehouse.read(STAGING, schema_of([SALES_ID])).count() + 1)
+
     def _write(
         self, table: str, lines: DataFrame, overwrite: bool, all_known: bool, ids: range | None
     ) -> None:

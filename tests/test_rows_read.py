@@ -101,6 +101,18 @@ def test_a_managed_build_counts_its_lines_and_orders_once(spark, tmp_path, as_if
     assert results == [bag(expected)]
 
 
+def test_a_resumed_build_counts_the_kept_lines_once(spark, tmp_path, as_if_large):
+    data_dir, results = write_data_dir(tmp_path, sales_export=sales_of(LINES)), []
+
+    def restart():
+        results.append(bag(jobs.sales_mart_restart(spark, data_dir)))
+
+    # Source 1, numbering 5, members 5, the count 1, facts 6, report 6 and figures 4.
+    assert passes(spark, restart) == 28
+    _, expected = ask_duckdb(data_dir, registry.expected_sql(jobs.sales_mart_restart))
+    assert results == [bag(expected)]
+
+
 class TestRecordedChecks:
     @pytest.fixture(scope="class")
     @classmethod
